@@ -5,14 +5,22 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.text import clean, first_non_empty, or_else
+from wardlake.functions.text import clean, first_non_empty, or_else, translate
 from wardlake.functions.times import leading_date
 from wardlake.operators.frames import unnest
 from wardlake.operators.picks import keep_greatest
 from wardlake.sources.xml import Each, First, Shape, read_xml
 
 DELIVERY_KEY = ("file_name", "load_ts")
-DOCUMENT_COLUMNS = (*DELIVERY_KEY, "status", "reason", "patient_id", "document_id", "patient_ids_all")
+DOCUMENT_COLUMNS = (*DELIVERY_KEY, "status", "reason", "error", "patient_id", "document_id", "patient_ids_all")
+
+# How the manifest words each problem.
+_REASONS = {
+    "empty": "empty input",
+    "malformed": "XML parse failed",
+    "wrong_root": "Root element is not ClinicalDocument.",
+    "failed": "Document could not be read",
+}
 
 _SECTIONS = ".//structuredBody/component/section"
 _PATIENT_ROLE = ".//recordTarget/patientRole"
@@ -55,8 +63,8 @@ def parse_documents(
     """One row per document, with ``DOCUMENT_COLUMNS`` and the ``problem`` behind its status.
 
     ``status`` is ``parsed``, ``rejected`` (blank, ill-formed or no clinical document) or ``failed``
-    (unreadable for another reason). Only parsed documents have ids and content. A document that names no
-    patient, or has no id of its own, gets the MD5 of its text instead.
+    (unreadable for another reason), and ``error`` has the parser's own words. Only parsed documents have ids
+    and content. A document that names no patient, or has no id of its own, gets the MD5 of its text instead.
 
     ``section_parts`` adds the array ``sections``, with each section's title, code and those parts.
     ``with_person`` adds the struct ``person``, which ``demographics`` reads.
@@ -83,7 +91,8 @@ def parse_documents(
         *DELIVERY_KEY,
         problem,
         F.when(problem.isNull(), "parsed").when(problem == "failed", "failed").otherwise("rejected").alias("status"),
-        _reason(problem).alias("reason"),
+        or_else(translate(problem, _REASONS), "OK").alias("reason"),
+        F.when(problem != "empty", F.coalesce("syntax_error", "failure")).alias("error"),
         *(F.when(problem.isNull(), value).alias(name) for name, value in content.items()),
     )
 
@@ -140,16 +149,6 @@ def _problem() -> Column:
     )
 
 
-def _reason(problem: Column) -> Column:
-    return (
-        F.when(problem.isNull(), "OK")
-        .when(problem == "empty", "empty input")
-        .when(problem == "malformed", F.concat(F.lit("XML parse failed: "), "syntax_error"))
-        .when(problem == "wrong_root", "Root element is not ClinicalDocument.")
-        .otherwise(F.col("failure"))
-    )
-
-
 def _best_patient_id(ids: Column) -> Column:
     """The first extension that an authority vouches for, else the first extension, else the first root."""
     extended = F.filter(ids, lambda identifier: identifier["extension"] != "")

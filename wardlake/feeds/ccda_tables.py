@@ -77,9 +77,9 @@ def unite_domain_tables(tables: Sequence[DataFrame]) -> DataFrame:
 
 
 def manifest(extracted: DataFrame) -> DataFrame:
-    """Each document's outcome and its number of statements per domain, followed by ``load_ts``."""
+    """Each document's outcome and its number of statements per domain, followed by ``load_ts`` and ``error``."""
     counts = [F.zeroifnull(F.array_size(name)).cast("long").alias(f"count_{name}") for name in LOADED_DOMAINS]
-    return extracted.select("file_name", "status", "reason", "patient_id", "document_id", *counts, "load_ts")
+    return extracted.select("file_name", "status", "reason", "patient_id", "document_id", *counts, "load_ts", "error")
 
 
 def load_summary(manifest_rows: DataFrame) -> DataFrame:

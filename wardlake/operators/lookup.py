@@ -1,4 +1,4 @@
-"""The equi-join that the library uses wherever a key may be hot."""
+"""The equi-joins that the library uses wherever a key may be hot."""
 
 from collections.abc import Sequence
 
@@ -21,3 +21,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     keyed = with_keys(table, keys).withColumnsRenamed({key: f"_lookup_{key}" for key in keys})
     same_keys = [F.col(key).eqNullSafe(F.col(f"_lookup_{key}")) for key in keys]
     return rows.join(keyed, same_keys, how).drop(*(f"_lookup_{key}" for key in keys))
+
+
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``wanted`` in all its columns. Here nulls match nulls."""
+    return _filter_by(rows, wanted, "left_semi")
+
+
+def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys do not occur in ``history``. Nulls match nulls, and ``rows`` is read twice.
+
+    A plain anti-join would shuffle the whole history. Cutting it down to the rows' own keys first lets Spark
+    merely scan it when the rows are few.
+    """
+    return _filter_by(rows, matching(history.select(*keys), rows.select(*keys)), "left_anti")
+
+
+def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    renamed = keys.toDF(*(f"_lookup_{key}" for key in keys.columns))
+    return rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"_lookup_{key}")) for key in keys.columns], how)

@@ -156,8 +156,8 @@ def publish_med_errors(run: Run) -> None:
     """
     parse_once(run, SEGMENTS, DOMAINS)
     run.hold(medication_terms, allergy_terms, silver_encounters)
-    unseeded = [] if run.store.version(contraindication_rules.path) else [contraindication_rules]
-    run.publish(med_errors_detected, monthly_volumes, *unseeded)
+    run.publish_once(contraindication_rules)
+    run.publish(med_errors_detected, monthly_volumes)
     run.publish(med_errors)
     run.publish(med_errors_linked, med_error_link_counts, med_errors_in_horizon)
     run.publish(med_errors_enriched, med_errors_monthly, med_error_checks)

@@ -11,9 +11,7 @@ from wardlake.plans.run import Run
 from wardlake.sources import landing
 from wardlake.sources.filesystem import Folder
 from wardlake.sources.inputs import InputError, check_inputs, read_input
-from wardlake.sources.schemas import CLINICAL_EXTRACTS
-
-_KEPT_BY_HAND = ("patient_xref", "allergen_map")
+from wardlake.sources.schemas import CLINICAL_EXTRACTS, KEPT_BY_HAND
 
 
 @dataclass(frozen=True)
@@ -56,4 +54,4 @@ class DeliveredFiles:
         """Raise ``InputError`` unless the folder exists, with those of the hand-kept tables that are named."""
         if not Folder(spark, self.folder).has("."):
             raise InputError(f"{self.folder} does not exist")
-        check_inputs(spark, self.folder, [name for name in names if name in _KEPT_BY_HAND])
+        check_inputs(spark, self.folder, [name for name in names if name in KEPT_BY_HAND])

@@ -118,6 +118,13 @@ class Run:
         """Replace tables that do not depend on each other in the store, at the same time."""
         self.for_each(tables, lambda each: self._write(each, lambda: self._replace(each, each(self))))
 
+    def publish_once(self, *tables: Table) -> None:
+        """Publish those of the tables that the store lacks, and take the others as they are stored."""
+        missing = [each for each in tables if not self.store.version(each.path)]
+        self.publish(*missing)
+        for each in tables:
+            self.provide(each, self.store.read(each.path))
+
     def append(self, *tables: Table, clearing: DataFrame | None = None) -> None:
         """Add this run's rows to the stored tables, in place of the stored rows that match ``clearing``."""
         if self.from_empty:

@@ -13,7 +13,7 @@ def ccda_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all documents into the eleven domain tables, and return each file's outcome and row counts."""
     run = open_run(spark, data_dir)
     ccda_feed.load_ccda(run)
-    return ccda_feed.ccda_silver_load(run).drop("load_ts")
+    return ccda_feed.ccda_silver_load(run).drop("load_ts", "error")
 
 
 def ccda_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def provider_crosswalk(hl7_pv1: DataFrame, csv_providers: DataFrame) -> DataFram
     )
     from_csv = csv_providers.select(
         clean("id").alias("id"),
-        _capitals(clean("name")).alias("provider_name"),
+        F.upper(clean("name")).alias("provider_name"),
         clean("organization").alias("organization_id"),
     ).withColumn("key", join_all("|", "provider_name", "organization_id"))
     return _master_rows("provider", "PROV", from_hl7, from_csv, key="key")

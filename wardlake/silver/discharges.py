@@ -96,6 +96,21 @@ def post_discharge_contacts(careplans: DataFrame, masters: DataFrame, whole_text
     return under_master_id(contacts, masters)
 
 
+def patient_events(encounters: DataFrame, notifications: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The three tables as one list of events, each with its ``kind``, time and ``detail``."""
+
+    def events(rows: DataFrame, kind: str, time: str, detail: str, *more: str) -> DataFrame:
+        described = (F.col(time).alias("event_ts"), F.col(detail).alias("detail"), *more)
+        return rows.select(F.lit(kind).alias("kind"), "mpi_id", "encounter_id", "source_system", *described)
+
+    of_visit = ("discharge_ts", "facility_id", "provider_id", "payer_id")
+    return stack(
+        events(encounters, "encounter", "admit_ts", "encounter_class", *of_visit),
+        events(notifications, "notification", "notif_ts", "notif_type"),
+        events(contacts, "contact", "contact_ts", "contact_type"),
+    )
+
+
 def _statement_id() -> Column:
     """A C-CDA statement has no visit id; its code and start stand in, and without a start there is none."""
     return F.concat(or_else(clean("code"), ""), F.lit(":"), F.col("start_iso").cast("string"))

@@ -60,6 +60,9 @@ CLINICAL_EXTRACTS = (
     "immunizations",
 )
 
+# The inputs that people maintain, as opposed to feeds that deliver ever more rows.
+KEPT_BY_HAND = ("patient_xref", "allergen_map")
+
 # Where an extract row came from. Of two rows, the one with the greater lineage is the newer.
 EXTRACT_LINEAGE = ("src_filename", "src_row_number")
 

@@ -21,16 +21,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlake.operators.frames import stack
 from wardlake.sources.filesystem import Folder
 
+# How many commits a stream that watches a table takes in one batch.
+_COMMITS_PER_BATCH = 1000
+
 
 @dataclass(frozen=True)
 class _Commit:
-    """A table's state: its last full write, the folders added since, and each writer's latest batch."""
+    """A table's state: the folder of its last full write, those appended since, and each writer's last batch."""
 
     number: int = 0
     schema: dict = field(default_factory=dict)
-    base: str = ""
+    base: str | None = None
     additions: list[str] = field(default_factory=list)
     cleared_by: list[str] = field(default_factory=list)
     batches: dict[str, str] = field(default_factory=dict)
@@ -96,34 +100,49 @@ class TableStore:
         rows and the cleared keys are written, however large the table is. Readers leave the cleared rows out
         until ``compact`` drops them.
         """
-        last = self._latest(table)
-        if not last.number:
-            return self.replace(table, rows)
         if not self.has_batch(table):
+            last = self._latest(table)
+            if not last.number:
+                last, clearing = _Commit(schema=rows.schema.jsonValue()), None
             cleared_by = last.cleared_by if clearing is None else sorted(clearing.columns)
             _check_fit(table, last, rows, cleared_by)
             added = rows.withColumn("_clears", F.lit(False))
             if clearing is not None:
-                added = added.unionByName(clearing.withColumn("_clears", F.lit(True)), allowMissingColumns=True)
+                added = stack(added, clearing.withColumn("_clears", F.lit(True)))
             name = self._write(table, last, added.withColumn("_commit", F.lit(last.number + 1)))
             self._commit(table, replace(last, additions=[*last.additions, name], cleared_by=cleared_by))
         return self.read(table)
 
     def compact(self, table: str) -> DataFrame:
-        """Rewrite a table that has grown by many appends as one folder."""
+        """Rewrite a table that has grown by appends as one folder of plain Parquet."""
         return self.replace(table, self.read(table))
 
+    def watch(self, table: str) -> DataFrame:
+        """A stream of the table's commits. ``appended`` gives the rows behind each batch of it."""
+        reader = self.spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=_COMMITS_PER_BATCH)
+        return reader.schema("additions array<string>").json(self.folder.path(f"{table}/_commits"))
+
+    def appended(self, table: str, commits: DataFrame) -> DataFrame:
+        """The rows that these commits appended. Replacing or compacting a table appends none."""
+        names = [row[0] for row in commits.select(F.try_element_at("additions", F.lit(-1))).dropna().collect()]
+        schema = StructType.fromJson(self._latest(table).schema)
+        return self._additions(table, schema, names).where("NOT _clears").select(*schema.names)
+
     def _rows(self, table: str, commit: _Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
-        base, *additions = [self.folder.path(f"{table}/{name}") for name in (commit.base, *commit.additions)]
-        rows = self.spark.read.schema(schema).parquet(base)
-        if additions:
-            marked = StructType(list(schema)).add("_clears", "boolean").add("_commit", "integer")
-            added = self.spark.read.schema(marked).parquet(*additions)
-            rows = rows.withColumn("_commit", F.lit(0)).unionByName(added.where("NOT _clears").drop("_clears"))
-            if commit.cleared_by:
-                rows = _without_cleared(rows, added.where("_clears"), commit.cleared_by)
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        bases = [self.folder.path(f"{table}/{commit.base}")] if commit.base else []
+        parts = [self.spark.read.schema(schema).parquet(base).withColumn("_commit", F.lit(0)) for base in bases]
+        if not commit.additions:
+            return parts[0].select(*schema.names)
+        added = self._additions(table, schema, commit.additions)
+        rows = stack(*parts, added.where("NOT _clears"))
+        if commit.cleared_by:
+            rows = _without_cleared(rows, added.where("_clears"), commit.cleared_by)
+        return rows.select(*schema.names)
+
+    def _additions(self, table: str, schema: StructType, names: Sequence[str]) -> DataFrame:
+        marked = StructType(list(schema)).add("_clears", "boolean").add("_commit", "integer")
+        return self.spark.read.schema(marked).parquet(*(self.folder.path(f"{table}/{name}") for name in names))
 
     def _write(self, table: str, last: _Commit, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         name = f"{last.number + 1:06d}-{uuid4().hex[:8]}"

@@ -37,16 +37,13 @@ class Expected:
         return pa.table(self.connection.sql(sql))
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Fail unless both have the same columns and the same rows, equally often, in any order."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert found.column_names == wanted.column_names
+    found, wanted = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    assert found.column_names == wanted.column_names, f"{found.column_names} != {wanted.column_names}"
     found_rows, wanted_rows = (Counter(map(_comparable, table.to_pylist())) for table in (found, wanted))
-    surplus, missing = list(found_rows - wanted_rows), list(wanted_rows - found_rows)
-    if surplus or missing:
-        shown_surplus, shown_missing = sorted(surplus, key=repr)[:3], sorted(missing, key=repr)[:3]
-        raise AssertionError(f"{len(surplus)} surplus rows {shown_surplus}\n{len(missing)} missing rows {shown_missing}")
+    surplus, missing = sorted(found_rows - wanted_rows, key=repr), sorted(wanted_rows - found_rows, key=repr)
+    assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
 
 
 def _comparable(value: object) -> object:

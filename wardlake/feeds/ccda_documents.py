@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.reuse import reused
 from wardlake.functions.text import clean, first_non_empty, or_else, translate
 from wardlake.functions.times import leading_date
 from wardlake.operators.frames import unnest
@@ -81,19 +82,19 @@ def parse_documents(
     judged = parsed.select(*DELIVERY_KEY, "md5", "doc.*").withColumn("problem", _problem())
 
     content = {
-        "patient_id": first_non_empty(_best_patient_id(F.col("content.patient_ids")), "md5"),
+        "patient_id": _patient_id(),
         "document_id": first_non_empty("content.id.extension", "content.id.root", "md5"),
         "patient_ids_all": F.col("content.patient_ids"),
         **{name: F.col(f"content.{name}") for name in optional},
     }
-    problem = F.col("problem")
+    is_parsed = F.isnull("problem")
     return judged.select(
         *DELIVERY_KEY,
-        problem,
-        F.when(problem.isNull(), "parsed").when(problem == "failed", "failed").otherwise("rejected").alias("status"),
-        or_else(translate(problem, _REASONS), "OK").alias("reason"),
-        F.when(problem != "empty", F.coalesce("syntax_error", "failure")).alias("error"),
-        *(F.when(problem.isNull(), value).alias(name) for name, value in content.items()),
+        "problem",
+        _status().alias("status"),
+        _reason().alias("reason"),
+        F.when(F.isnotnull("md5"), F.coalesce("syntax_error", "failure")).alias("error"),
+        *(F.when(is_parsed, value).alias(name) for name, value in content.items()),
     )
 
 
@@ -140,6 +141,7 @@ def demographics(documents: DataFrame) -> DataFrame:
     )
 
 
+@reused
 def _problem() -> Column:
     return (
         F.when(F.isnull("md5"), "empty")
@@ -149,13 +151,27 @@ def _problem() -> Column:
     )
 
 
-def _best_patient_id(ids: Column) -> Column:
+@reused
+def _status() -> Column:
+    return F.when(F.isnull("problem"), "parsed").when(F.col("problem") == "failed", "failed").otherwise("rejected")
+
+
+@reused
+def _reason() -> Column:
+    return or_else(translate("problem", _REASONS), "OK")
+
+
+@reused
+def _patient_id() -> Column:
     """The first extension that an authority vouches for, else the first extension, else the first root."""
+    ids = F.col("content.patient_ids")
     extended = F.filter(ids, lambda identifier: identifier["extension"] != "")
     vouched = F.filter(extended, lambda identifier: identifier["assigning_authority_name"] != "")
-    return F.coalesce(F.get(vouched, 0)["extension"], F.get(extended, 0)["extension"], F.get(ids, 0)["root"])
+    fallback = first_non_empty(F.get(ids, 0)["root"], "md5")
+    return F.coalesce(F.get(vouched, 0)["extension"], F.get(extended, 0)["extension"], fallback)
 
 
+@reused
 def _telecom(scheme: str) -> Column:
     address = F.get(F.filter("person.telecoms", lambda value: value.startswith(scheme)), 0)
     return clean(F.substr(address, F.lit(len(scheme) + 1)))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.feeds.ccda_documents import DOCUMENT_COLUMNS, parse_documents
-from wardlake.feeds.ccda_domains import DOMAINS, LOADED_DOMAINS, STATEMENT_FIELDS, Domain
+from wardlake.feeds.ccda_domains import DOMAINS, LOADED_DOMAINS, STATEMENT_FIELDS
+from wardlake.functions.reuse import reused
 from wardlake.functions.text import or_else
 from wardlake.functions.times import ccda_wall_clock
 from wardlake.operators.frames import stack
@@ -28,7 +29,7 @@ def extract_domains(docs: DataFrame, domains: Sequence[str], with_person: bool =
     return parse_documents(docs, parts or None, with_person).select(
         *DOCUMENT_COLUMNS,
         *(["person"] if with_person else []),
-        *(_statements_of_document(DOMAINS[domain]).alias(domain) for domain in domains),
+        *(_statements_of_document(domain).alias(domain) for domain in domains),
     )
 
 
@@ -40,25 +41,13 @@ def statement_rows(extracted: DataFrame, domains: Sequence[str]) -> DataFrame:
     """
     by_domain = F.create_map(*(item for domain in domains for item in (F.lit(domain), F.col(domain))))
     lists = extracted.select(*DOCUMENT_COLUMNS, F.explode(by_domain).alias("record_type", "statements"))
-    rows = lists.select(*DOCUMENT_COLUMNS, "record_type", F.inline("statements"))
-
-    def filled(name: str) -> Column:
-        having = [domain for domain in domains if name in DOMAINS[domain].fields]
-        return F.when(F.col("record_type").isin(having), or_else(name, ""))
-
-    typed = rows.withColumns({name: filled(name) for name in STATEMENT_FIELDS}).withColumns(
-        {
-            "source_system": F.lit("CCDA"),
-            "start_iso": ccda_wall_clock("start_raw"),
-            "stop_iso": ccda_wall_clock("stop_raw"),
-        }
-    )
-    return typed.select(*LINEAGE_COLUMNS, *STATEMENT_COLUMNS)
+    rows = lists.select("*", F.inline("statements"), F.lit("CCDA").alias("source_system"))
+    return rows.select(*LINEAGE_COLUMNS, *map(_statement_column, STATEMENT_COLUMNS))
 
 
 def domain_columns(domain: str) -> list[str]:
     """Those of ``STATEMENT_COLUMNS`` that the domain has."""
-    return [name for name in STATEMENT_COLUMNS if name.replace("_iso", "_raw") in DOMAINS[domain].fields]
+    return [name for name in STATEMENT_COLUMNS if _source_field(name) in DOMAINS[domain].fields]
 
 
 def domain_table(extracted: DataFrame, domain: str) -> DataFrame:
@@ -91,6 +80,20 @@ def load_summary(manifest_rows: DataFrame) -> DataFrame:
     )
 
 
-def _statements_of_document(domain: Domain) -> Column:
+@reused
+def _statements_of_document(name: str) -> Column:
+    domain = DOMAINS[name]
     per_section = F.transform(F.filter("sections", domain.is_fed_by), domain.statements)
     return F.flatten(F.array_compact(per_section))
+
+
+@reused
+def _statement_column(name: str) -> Column:
+    field = _source_field(name)
+    value = or_else(field, "") if field == name else ccda_wall_clock(field)
+    having = [domain for domain in DOMAINS if field in DOMAINS[domain].fields]
+    return F.when(F.col("record_type").isin(having), value).alias(name)
+
+
+def _source_field(column: str) -> str:
+    return column.replace("_iso", "_raw")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions import hl7
+from wardlake.functions.reuse import reused
 from wardlake.operators.lookup import lookup
 from wardlake.operators.running import LINES_PER_BLOCK, fill_down
 
@@ -56,7 +57,8 @@ def tie_to_messages(
     return tied.select(*LINE_KEY, "segment_type", "message_id", "patient.*", "line", "load_ts")
 
 
-def best_patient_id(id_list: Column) -> Column:
+@reused
+def best_patient_id(id_list: str) -> Column:
     """The patient columns of the best repeat in PID-3, with the whole field as ``patient_id_list``.
 
     Record identifiers beat all others, then the greatest assigning authority wins, then the earliest repeat.
@@ -64,7 +66,8 @@ def best_patient_id(id_list: Column) -> Column:
 
     def ranked(repeat: Column, index: Column) -> Column:
         parts = {name: hl7.component(repeat, number) for name, number in PATIENT_COMPONENTS.items()}
-        patient = F.struct(*(part.alias(name) for name, part in parts.items()), id_list.alias("patient_id_list"))
+        parts["patient_id_list"] = F.col(id_list)
+        patient = F.struct(*(part.alias(name) for name, part in parts.items()))
         is_record_id = parts["patient_id_type"].isin(*RECORD_ID_TYPES)
         return F.struct(is_record_id, parts["patient_id_auth"], -index, patient.alias("patient"))
 
@@ -83,8 +86,7 @@ def record_ids(lines: DataFrame) -> DataFrame:
 def _mark(lines: DataFrame, segment_types: Collection[str] | None) -> DataFrame:
     """Put ``message_id`` on each MSH line and ``patient`` on each PID line."""
     typed = lines.withColumn("segment_type", hl7.segment_type("line"))
-    kind, line = F.col("segment_type"), F.col("line")
-    items = hl7.fields(line)
+    kind, line, items = F.col("segment_type"), F.col("line"), hl7.fields("line")
     if segment_types is not None:
         typed = typed.where(kind.isin("MSH", "PID", *segment_types))
         line = F.when(kind.isin(*segment_types), line)
@@ -96,7 +98,7 @@ def _mark(lines: DataFrame, segment_types: Collection[str] | None) -> DataFrame:
         F.when(kind == "MSH", hl7.field(items, _MESSAGE_ID_ITEM)).alias("message_id"),
         F.when(kind == "PID", hl7.field(items, _PATIENT_ID_LIST)).alias("id_list"),
     )
-    return marked.withColumn("patient", best_patient_id(F.col("id_list"))).drop("id_list")
+    return marked.withColumn("patient", best_patient_id("id_list")).drop("id_list")
 
 
 def _tie_short_files(marked: DataFrame) -> DataFrame:

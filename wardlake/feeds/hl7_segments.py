@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.feeds.hl7_messages import LINE_KEY, PATIENT_COMPONENTS
 from wardlake.functions import hl7
+from wardlake.functions.reuse import reused
 from wardlake.functions.text import WHITE_SPACE, null_if_empty, trim
 from wardlake.functions.times import compact_wall_clock, hl7_instant, leading_date
 
@@ -194,7 +195,9 @@ def segment_table(tied_lines: DataFrame, segment_type: str, layout: Layout | Non
 
 
 def _value(position: Position) -> Column:
-    if isinstance(position, int):
-        return hl7.field("_items", position)
-    field, component = position
-    return hl7.component(F.get("_items", field), component)
+    return hl7.field("_items", position) if isinstance(position, int) else _component(*position)
+
+
+@reused
+def _component(field: int, number: int) -> Column:
+    return hl7.component(F.get("_items", field), number)

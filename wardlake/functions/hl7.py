@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardlake.functions.reuse import reused
 from wardlake.functions.text import ColumnOrName, as_column, or_else
 
 
@@ -12,16 +13,19 @@ def present_line(line: ColumnOrName) -> Column:
     return F.when(~line.isin("", "NULL"), line)
 
 
+@reused
 def segment_type(line: ColumnOrName) -> Column:
     """The text before the first ``|``, or the whole line; null if there is no line."""
     return F.substring_index(present_line(line), "|", 1)
 
 
+@reused
 def fields(line: ColumnOrName) -> Column:
     """The line's items; item 0 is the segment type."""
     return F.split(line, r"\|")
 
 
+@reused
 def field(items: ColumnOrName, number: int) -> Column:
     """Field ``number`` out of a line's ``fields``; ``''`` if the line is too short."""
     return or_else(F.get(items, number), "")

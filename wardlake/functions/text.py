@@ -5,17 +5,21 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardlake.functions.reuse import reused
+
 ColumnOrName = Column | str
 
 # The characters that the feeds pad their values with.
 WHITE_SPACE = " \t\r\n"
 
 
+@reused
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
 
 
+@reused
 def trim(text: ColumnOrName) -> Column:
     """The text without spaces, tabs and line breaks at either end."""
     return F.trim(text, F.lit(WHITE_SPACE))
@@ -27,6 +31,7 @@ def null_if_empty(text: ColumnOrName) -> Column:
     return F.when(text != "", text)
 
 
+@reused
 def clean(text: ColumnOrName) -> Column:
     """The trimmed text, or null if nothing is left."""
     return null_if_empty(trim(text))
@@ -35,19 +40,27 @@ def clean(text: ColumnOrName) -> Column:
 def cleaned(*names: str, **renamed: str) -> list[Column]:
     """A select list of clean columns; ``cleaned("city", zip="postal_code")`` renames the second."""
     sources = {name: name for name in names} | renamed
-    return [clean(source).alias(name) for name, source in sources.items()]
+    return [_clean_as(source, name) for name, source in sources.items()]
+
+
+@reused
+def _clean_as(source: str, name: str) -> Column:
+    return clean(source).alias(name)
 
 
+@reused
 def first_clean(*texts: ColumnOrName) -> Column:
     """The first text that is not blank, trimmed."""
     return F.coalesce(*map(clean, texts))
 
 
+@reused
 def first_non_empty(*texts: ColumnOrName) -> Column:
     """The first text that is neither null nor ``''``, as written."""
     return F.coalesce(*map(null_if_empty, texts))
 
 
+@reused
 def or_else(text: ColumnOrName, default: str) -> Column:
     """The text, or ``default`` in place of null."""
     return F.coalesce(text, F.lit(default))

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardlake.functions.reuse import reused
 from wardlake.functions.text import ColumnOrName, as_column, trim
 
 MINUTE = 60
@@ -29,6 +30,7 @@ def _leading(text: ColumnOrName, form: str) -> Column:
     return F.regexp_substr(text, F.lit(rf"\A(?!0000){form}"))
 
 
+@reused
 def compact_wall_clock(text: ColumnOrName, form: str) -> Column:
     """Read the ``yyyyMMdd[HHmm[ss]]`` digits that the pattern ``form`` finds at the start of the text."""
     digits = F.rpad(_leading(text, form), 14, "0")
@@ -36,21 +38,25 @@ def compact_wall_clock(text: ColumnOrName, form: str) -> Column:
     return iso.try_cast("timestamp_ntz")
 
 
+@reused
 def leading_date(text: ColumnOrName) -> Column:
     """The first eight characters as ``yyyyMMdd``, whatever follows."""
     return compact_wall_clock(text, r"\d{8}").cast("date")
 
 
+@reused
 def csv_wall_clock(text: ColumnOrName) -> Column:
     """``yyyy-MM-dd``, alone or with ``HH:mm:ss`` and an optional ``Z`` or ``±HH:MM``."""
     return _leading(trim(text), _CSV_FORM).try_cast("timestamp_ntz")
 
 
+@reused
 def hl7_wall_clock(text: ColumnOrName) -> Column:
     """``yyyyMMdd``, or ``yyyyMMddHHmmss`` with an optional ``±HHMM``."""
     return compact_wall_clock(trim(text), _HL7_FORM)
 
 
+@reused
 def ccda_wall_clock(text: ColumnOrName) -> Column:
     """8, 12 or 14 digits with an optional ``Z`` or ``±HHMM``; narrative tables use the CSV form."""
     return F.coalesce(compact_wall_clock(trim(text), _CCDA_FORM), csv_wall_clock(text))
@@ -63,16 +69,19 @@ def _apply_offset(wall_clock: Column, text: ColumnOrName) -> Column:
     return F.timestamp_seconds(wall_seconds(wall_clock) - offset)
 
 
+@reused
 def csv_instant(text: ColumnOrName) -> Column:
     """The instant of a CSV time."""
     return _apply_offset(csv_wall_clock(text), text)
 
 
+@reused
 def hl7_instant(text: ColumnOrName) -> Column:
     """The instant of an HL7 time."""
     return _apply_offset(hl7_wall_clock(text), text)
 
 
+@reused
 def ccda_instant(text: ColumnOrName) -> Column:
     """The instant of a C-CDA time."""
     return _apply_offset(ccda_wall_clock(text), text)
@@ -83,6 +92,7 @@ def wall_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+@reused
 def wall_seconds(wall_clock: ColumnOrName) -> Column:
     """Seconds from 1970-01-01 00:00:00 to a wall-clock time."""
     return (as_column(wall_clock) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("long")
@@ -94,6 +104,7 @@ def utc_wall_clock(instant: ColumnOrName) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + elapsed
 
 
+@reused
 def month_of(day_or_wall_clock: ColumnOrName) -> Column:
     """The first day of the month."""
     return F.trunc(as_column(day_or_wall_clock).cast("date"), "month")

@@ -89,10 +89,14 @@ def coverage(enriched: DataFrame) -> DataFrame:
         F.count("*").alias("doses")
     )
 
-    def is_first_row(*within: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*SLICE, "patient_id", *within).orderBy(month, group)) == 1
-
-    firsts = {"new_in_month": is_first_row(month), "new_in_group": is_first_row(group), "new": is_first_row()}
+    history = Window.partitionBy("patient_id", *SLICE).orderBy(month, group)
+    group_history = Window.partitionBy("patient_id", *SLICE, group).orderBy(month)
+    month_before = F.lag(month).over(history)
+    firsts = {
+        "new": month_before.isNull(),
+        "new_in_month": ~month_before.eqNullSafe(F.col(month)),
+        "new_in_group": F.row_number().over(group_history) == 1,
+    }
     cells = (
         per_patient.withColumns(firsts)
         .groupBy(*SLICE, month, group)
@@ -103,10 +107,13 @@ def coverage(enriched: DataFrame) -> DataFrame:
         )
     )
 
+    # Sorting is fastest with the most varied column first.
+    months = Window.partitionBy(*reversed(SLICE)).orderBy(month)
+    group_months = Window.partitionBy(*reversed(SLICE), group).orderBy(month)
     vaccinated = F.col("vaccinated")
-    patients = F.sum("new_in_month").over(Window.partitionBy(*SLICE, month))
-    ever_vaccinated = F.sum("new_in_group").over(Window.partitionBy(*SLICE, group).orderBy(month))
-    ever_patients = F.sum("new").over(Window.partitionBy(*SLICE).orderBy(month))
+    patients = F.sum("new_in_month").over(months.rangeBetween(Window.currentRow, Window.currentRow))
+    ever_vaccinated = F.sum("new_in_group").over(group_months)
+    ever_patients = F.sum("new").over(months)
     return cells.select(
         F.year(month).alias("year"),
         F.month(month).alias("month"),

@@ -1,4 +1,4 @@
-"""Reshaping of whole frames: stacking, conforming and unnesting."""
+"""Reshaping of whole frames: stacking, conforming, unnesting and spreading."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.text import ColumnOrName
 
+_SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null in its rows."""
@@ -43,3 +45,15 @@ def unnest(rows: DataFrame, array: ColumnOrName, item: str, number: str | None =
     if number:
         items = items.withColumn(number, F.col("_index") + 1)
     return items.drop("_index")
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a small input, ahead of work that is slow per byte.
+
+    Spark sizes tasks by their bytes, and would leave a few megabytes, such as one batch of a stream, to one
+    or two cores. A large input has enough partitions and is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    return rows.repartition(cores) if size < cores * _SMALL_BYTES_PER_CORE else rows

@@ -63,6 +63,11 @@ def followup_flags(run: Run) -> DataFrame:
     return followup.flag_notifications(followup_first_contacts(run), encounter_union(run), run.settings.followup_hours)
 
 
+@table(GOLD)
+def followup_recent(run: Run) -> DataFrame:
+    return followup.recent_notifications(followup_flags(run), run.settings.as_of, run.settings.recent_days)
+
+
 @table(GOLD)
 def followup_attribution(run: Run) -> DataFrame:
     return followup.attribute_notifications(followup_flags(run), encounter_union(run))
@@ -80,8 +85,8 @@ def publish_followup_silver(run: Run) -> None:
 
 
 def publish_followup(run: Run) -> None:
-    """Replace the silver tables, the first contacts, readmit pairs and flags, and the monthly measure."""
+    """Replace the silver tables, the first contacts, readmit pairs and flags, the measure and the worklist."""
     publish_followup_silver(run)
     run.publish(followup_first_contacts, readmit_pairs)
     run.publish(followup_flags)
-    run.publish(followup_kpi_monthly)
+    run.publish(followup_kpi_monthly, followup_recent)

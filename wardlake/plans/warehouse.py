@@ -2,7 +2,7 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from wardlake.plans import (
     readmission,
     scorecard,
 )
-from wardlake.plans.run import GOLD, Origin, Run, Table, table
+from wardlake.plans.run import GOLD, Job, Origin, Run, Table, publishing, table
 from wardlake.plans.settings import Settings
 from wardlake.sources.schemas import CLINICAL_EXTRACTS
 from wardlake.sources.scratch import Scratch
@@ -29,8 +29,6 @@ from wardlake.sources.store import TableStore
 
 _log = logging.getLogger(__name__)
 
-Job = Callable[[Run], None]
-
 # The inputs that bronze keeps as they are. The two kinds of lines are kept in their split form.
 _COPIED_INPUTS = ("ccda_docs", "patient_xref", *CLINICAL_EXTRACTS)
 REQUIRED_INPUTS = ("csv_lines", "hl7_lines", *_COPIED_INPUTS)
@@ -57,11 +55,6 @@ REPORTED_TABLES = (
 )
 
 
-def publishing(*tables: Table) -> Job:
-    """The job that does nothing but publish these tables."""
-    return lambda run: run.publish(*tables)
-
-
 def _load_documents(run: Run) -> None:
     ccda_feed.load_ccda(run)
     run.publish(ccda_feed.ccda_statements)

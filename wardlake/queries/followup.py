@@ -4,7 +4,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.gold.followup import recent_notifications
 from wardlake.operators.copies import expand_copies
 from wardlake.plans import followup
 from wardlake.queries.common import DEFAULT_SETTINGS, open_run
@@ -42,8 +41,7 @@ def followup_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def followup_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The care team's worklist: the last 30 days' notifications with their follow-up state, newest first."""
-    run = open_run(spark, data_dir)
-    return recent_notifications(followup.followup_flags(run), run.settings.as_of, run.settings.recent_days)
+    return followup.followup_recent(open_run(spark, data_dir))
 
 
 def followup_kpi_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

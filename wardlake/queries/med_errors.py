@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.operators.copies import expand_copies
-from wardlake.plans import med_errors
+from wardlake.plans import med_errors as plan
 from wardlake.plans.parsing import parse_once
 from wardlake.queries.common import open_run
 from wardlake.silver.clinical_terms import all_terms
@@ -13,55 +13,55 @@ def med_error_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The medications, allergies and diagnoses of all feeds, as error detection sees them."""
     run = open_run(spark, data_dir)
     parse_once(run, ["AL1", "DG1"], ["medications", "allergies", "problems"])
-    return all_terms(med_errors.medication_terms(run), med_errors.allergy_terms(run), med_errors.diagnosis_terms(run))
+    return all_terms(plan.medication_terms(run), plan.allergy_terms(run), plan.diagnosis_terms(run))
 
 
 def drug_allergy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prescription with every allergy of its patient that its text names."""
     run = open_run(spark, data_dir)
     parse_once(run, ["AL1"], ["medications", "allergies"])
-    return expand_copies(med_errors.drug_allergy_conflicts(run))
+    return expand_copies(plan.drug_allergy_conflicts(run))
 
 
 def drug_contraindications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prescription with every diagnosis of its patient that a rule forbids it for."""
     run = open_run(spark, data_dir)
     parse_once(run, ["DG1"], ["medications", "problems"])
-    return expand_copies(med_errors.drug_contraindications(run))
+    return expand_copies(plan.drug_contraindications(run))
 
 
 def cancelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled HL7 orders as procedure errors, with their ordering providers."""
-    return expand_copies(med_errors.cancelled_orders(open_run(spark, data_dir)))
+    return expand_copies(plan.cancelled_orders(open_run(spark, data_dir)))
 
 
-def latest_med_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def med_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detected error once, at its latest incident, marked if it lies in the reporting horizon."""
-    return med_errors.med_errors(open_run(spark, data_dir))
+    return plan.med_errors(open_run(spark, data_dir))
 
 
 def med_errors_linked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each error with each of its patient's encounter rows within 48 hours, and its missing context filled."""
-    return expand_copies(med_errors.med_errors_enriched(open_run(spark, data_dir)))
+    return expand_copies(plan.med_errors_enriched(open_run(spark, data_dir)))
 
 
 def med_errors_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each error once, with only the encounter admitted closest to it, for case-by-case follow-up."""
-    return med_errors.med_errors_nearest(open_run(spark, data_dir))
+    return plan.med_errors_nearest(open_run(spark, data_dir))
 
 
 def med_errors_per_1000_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all medication error tables, and return the monthly rate per 1,000 members."""
     run = open_run(spark, data_dir)
-    med_errors.publish_med_errors(run)
-    return med_errors.med_errors_per_1000_members(run)
+    plan.publish_med_errors(run)
+    return plan.med_errors_per_1000_members(run)
 
 
 def med_errors_per_1000_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly rate of medication errors per 1,000 encounters."""
-    return med_errors.med_errors_per_1000_encounters(open_run(spark, data_dir))
+    return plan.med_errors_per_1000_encounters(open_run(spark, data_dir))
 
 
 def med_error_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that says whether the error tables can be trusted."""
-    return med_errors.med_error_checks(open_run(spark, data_dir))
+    return plan.med_error_checks(open_run(spark, data_dir))

@@ -2,26 +2,35 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# These can only be set while the session starts.
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs the same few hundred generated classes in every batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.ui.enabled": "false",
+}
+
+TUNING_SETTINGS = {
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and the widest segment tables would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Instants are shown in the zone in which the measures count months and hours.
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams list many small files, which needs far fewer tasks than one per file.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    # Recording the Python call site of every column expression makes wide plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(app_name: str = "wardlake", overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. What ``spark-submit`` or ``overrides`` set wins over ``RECOMMENDED_SETTINGS``."""
-    conf = SparkConf().setAppName(app_name)
-    for name, value in RECOMMENDED_SETTINGS.items():
-        conf.setIfMissing(name, value)
-    return SparkSession.builder.config(conf=conf).config(map=dict(overrides or {})).getOrCreate()
+    """Start a session. What ``spark-submit`` or ``overrides`` set wins over ``TUNING_SETTINGS``."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(overrides or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    # Feeds come as many small files in many folders; listing them needs no more tasks than there are cores.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (TUNING_SETTINGS | listing).items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark

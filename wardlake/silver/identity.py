@@ -33,7 +33,7 @@ def master_ids(patient_xref: DataFrame) -> DataFrame:
     own_claims = F.count_if("own")
     return (
         patient_xref.select("mpi_id", F.inline(F.array(*claims)))
-        .groupBy(*SOURCE_ID)
+        .groupBy("patient_id", "source_system")
         .agg(
             F.coalesce(F.min(F.when(F.col("own"), F.col("mpi_id"))), F.min("mpi_id")).alias("mpi_id"),
             F.when(own_claims > 0, own_claims).otherwise(F.count("*")).alias("master_ids"),

@@ -62,6 +62,10 @@ class TableStore:
         """Whether the table already holds the batch that ``for_batch`` named."""
         return bool(self._batch) and self._batch.items() <= self._latest(table).batches.items()
 
+    def writers(self, table: str) -> list[str]:
+        """The names under which batches have written the table."""
+        return list(self._latest(table).batches)
+
     def version(self, table: str) -> int:
         """How many times the table has been written."""
         return self._latest(table).number

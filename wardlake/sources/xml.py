@@ -8,15 +8,17 @@ What to fetch is declared as a *shape*, which is one of:
 
 * a path to one value, such as ``"code/@code"``, ``"title"`` or ``"."``. It takes the first child of each
   name, and ends in an attribute or else in all the text inside the element, trimmed;
-* ``First(selector, shape)`` or ``Each(selector, shape)``, for the first or every element that an
-  ElementTree selector finds, such as ``".//observation"``;
+* ``First(selector, shape)`` or ``Each(selector, shape)``, for the first or every element that a selector
+  finds. As in XPath, ``/`` steps to the children of a name and ``//`` to any depth: ``".//entry/act"``;
 * a dict of shapes, which gives a struct.
 
 Whatever is absent is null. Element names count without their namespace.
 """
 
+import re
 import sys
 from collections.abc import Callable, Iterator, Mapping
+from operator import methodcaller
 from typing import Any, NamedTuple
 from xml.etree import ElementTree
 
@@ -28,6 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from wardlake.functions.text import WHITE_SPACE
+from wardlake.operators.frames import spread_if_small
 
 # Tasks carry this module's code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -47,6 +50,7 @@ class Each(NamedTuple):
     shape: "Shape"
 
 
+Element = ElementTree.Element
 Shape = str | First | Each | Mapping[str, "Shape"]
 
 
@@ -67,11 +71,11 @@ def read_xml(rows: DataFrame, column: str, shape: Mapping[str, Shape]) -> DataFr
             yield batch.drop_columns([column]).append_column(column, pa.array(parsed, arrow_type))
 
     # As bytes, a document that is not valid UTF-8 is ill-formed on its own and does not fail its batch.
-    encoded = rows.withColumn(column, F.col(column).cast("binary"))
+    encoded = spread_if_small(rows).withColumn(column, F.col(column).cast("binary"))
     return encoded.mapInArrow(parse_batches, StructType([*others, StructField(column, parsed_type)]))
 
 
-def _parse(text: bytes, read: Callable[[ElementTree.Element], Any]) -> dict[str, Any]:
+def _parse(text: bytes, read: Callable[[Element], Any]) -> dict[str, Any]:
     try:
         root = ElementTree.fromstring(text, ElementTree.XMLParser(encoding="utf-8"))
         for element in root.iter():
@@ -95,30 +99,44 @@ def _data_type(shape: Shape) -> DataType:
             return StructType([StructField(name, _data_type(part)) for name, part in shape.items()])
 
 
-def _reader(shape: Shape) -> Callable[[ElementTree.Element], Any]:
+def _reader(shape: Shape) -> Callable[[Element], Any]:
     match shape:
         case str():
             return _value_reader(shape)
         case First(selector, inner):
-            read = _reader(inner)
-            return lambda element: None if (found := element.find(selector)) is None else read(found)
+            select, read = _selector(selector), _reader(inner)
+            return lambda element: read(found[0]) if (found := select(element)) else None
         case Each(selector, inner):
-            read = _reader(inner)
-            return lambda element: [read(found) for found in element.findall(selector)]
+            select, read = _selector(selector), _reader(inner)
+            return lambda element: [read(found) for found in select(element)]
         case _:
             parts = [_reader(part) for part in shape.values()]
             return lambda element: tuple([read_part(element) for read_part in parts])
 
 
-def _value_reader(path: str) -> Callable[[ElementTree.Element], str | None]:
+def _selector(selector: str) -> Callable[[Element], list[Element]]:
+    """Like ``findall``, but from its single steps, which run in C and are several times faster."""
+    axis, name, rest = re.fullmatch(r"\.?(/*)(\w+)(.*)", selector).groups()
+
+    def descendants(element: Element) -> list[Element]:
+        return [found for found in element.iter(name) if found is not element]
+
+    step = descendants if axis == "//" else methodcaller("findall", name)
+    if not rest:
+        return step
+    select_rest = _selector(rest)
+    return lambda element: [found for between in step(element) for found in select_rest(between)]
+
+
+def _value_reader(path: str) -> Callable[[Element], str | None]:
     route, _, attribute = path.partition("@")
     children = [name for name in route.split("/") if name not in ("", ".")]
 
-    def read(element: ElementTree.Element) -> str | None:
+    def read(element: Element) -> str | None:
         for name in children:
             element = element.find(name)
             if element is None:
                 return None
         return element.get(attribute) if attribute else "".join(element.itertext()).strip(WHITE_SPACE)
 
-    return read
+    return methodcaller("get", attribute) if attribute and not children else read

@@ -1,6 +1,6 @@
 """Running an update on every micro-batch, exactly once."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.operators.frames import stack
 from wardlake.plans.inputs import INPUTS
-from wardlake.plans.run import Origin, Run
+from wardlake.plans.run import Job, Origin, Run, Table
 from wardlake.plans.settings import Settings
-from wardlake.sources.inputs import empty_input
+from wardlake.sources.inputs import InputError, empty_input
 from wardlake.sources.schemas import KEPT_BY_HAND
 from wardlake.sources.scratch import Scratch
 from wardlake.sources.store import TableStore
@@ -24,11 +24,14 @@ class StreamJob:
 
     The update gets a run whose inputs hold only the rows of one batch. It may write each table once. If it
     stops halfway it is called again with the same rows, and the tables that it had written are skipped.
+
+    A stream that ``owns`` a table counts on having written all of it, and refuses to start on another job's.
     """
 
     name: str
     feeds: tuple[str, ...]
-    update: Callable[[Run], None]
+    update: Job
+    owns: Table | None = None
 
     def start(
         self,
@@ -44,7 +47,9 @@ class StreamJob:
         off what has arrived and stops, or with ``every`` (such as ``"5 minutes"``) keeps running.
         """
         if not arrivals or not set(arrivals) <= set(self.feeds):
-            raise ValueError(f"{self.name} streams some of {', '.join(self.feeds)}; got {sorted(arrivals)}")
+            raise InputError(f"{self.name} streams some of {', '.join(self.feeds)}; got {sorted(arrivals)}")
+        if self.owns and store.version(self.owns.path) and self.name not in store.writers(self.owns.path):
+            raise InputError(f"Another job wrote {self.owns.path}; give {self.name} an output folder of its own")
 
         def process(batch: DataFrame, batch_id: int) -> None:
             with Scratch(store.spark) as scratch:

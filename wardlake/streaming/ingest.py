@@ -31,9 +31,9 @@ def update_documents(run: Run) -> None:
     if logged is not None:
         versions = stack(versions, matching(logged.select(*versions.columns), versions.select(*_DOCUMENT_KEY)))
     latest = versions.groupBy(*_DOCUMENT_KEY).agg(F.max("load_ts").alias("load_ts"))
-    winning = run.scratch.hold(matching(parsed.select(*latest.columns), latest))
+    winning = run.scratch.hold(matching(parsed, latest))
 
-    run.provide(ccda_feed.parsed_documents, matching(parsed, winning))
+    run.provide(ccda_feed.parsed_documents, winning)
     run.append(*ccda_feed.LOADED_TABLES, clearing=winning.select(*_DOCUMENT_KEY))
     run.provide(ccda_feed.parsed_documents, parsed)
     run.append(ccda_feed.ccda_attempts)
@@ -50,4 +50,4 @@ FOLLOWUP_FEEDS = ("encounters", "careplans", "hl7_lines", "ccda_docs")
 HL7_INGEST = StreamJob("hl7-ingest", ("hl7_lines",), lambda run: run.append(inputs.hl7_lines))
 CCDA_INGEST = StreamJob("ccda-ingest", ("ccda_docs",), lambda run: run.append(inputs.ccda_docs))
 CCDA_SILVER = StreamJob("ccda-silver", ("ccda_docs",), update_documents)
-FOLLOWUP_SILVER = StreamJob("followup-silver", FOLLOWUP_FEEDS, append_followup_silver)
+FOLLOWUP_SILVER = StreamJob("followup-silver", FOLLOWUP_FEEDS, append_followup_silver, followup.encounter_union)

@@ -95,7 +95,9 @@ def _with_stored(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     return rows if stored is None else rows.unionByName(stored.select(*rows.columns))
 
 
-ADMISSIONS = StreamJob("admissions", ("encounters", "hl7_lines", "ccda_docs"), update_admissions)
-FOLLOWUP = StreamJob("followup", FOLLOWUP_FEEDS, update_followup)
-COVERAGE = StreamJob("coverage", ("immunizations", "ccda_docs"), update_coverage)
-ERROR_RATES = StreamJob("med-errors", ("medications",), update_error_rates)
+ADMISSIONS = StreamJob(
+    "admissions", ("encounters", "hl7_lines", "ccda_docs"), update_admissions, readmission.monthly_volumes
+)
+FOLLOWUP = StreamJob("followup", FOLLOWUP_FEEDS, update_followup, followup.encounter_union)
+COVERAGE = StreamJob("coverage", ("immunizations", "ccda_docs"), update_coverage, immunization.immunization_union)
+ERROR_RATES = StreamJob("med-errors", ("medications",), update_error_rates, med_errors.med_errors)

@@ -69,6 +69,8 @@ def test_interval_joins_equal_the_between_join(spark):
     assert same(intervals.join_covering(*given, ["k"], **bounds, cell_widths=[2, 1000, 10**7]), pairs)
     counts = [(k, t, len(covering(k, t))) for k, t in points]
     assert same(intervals.count_covering(*given, ["k"], **bounds, weights={"n": F.lit(1)}), counts)
+    shortest = {(k, t, min(b - a for a, b in covering(k, t))) for k, t in points if covering(k, t)}
+    assert same(intervals.least_covering(*given, ["k"], **bounds, value=F.col("b") - F.col("a")), shortest)
 
 
 def test_contained_terms_are_found_anywhere_in_a_text(spark):

@@ -104,7 +104,8 @@ def _add_run_options(command: argparse.ArgumentParser, needs_input: bool) -> Non
     for name in ("--readmission-days", "--followup-hours", "--recent-days", "--link-hours"):
         command.add_argument(name, type=int, metavar="N")
     command.add_argument("--patient-cutover", type=date.fromisoformat, metavar="DATE")
-    command.add_argument("--whole-text-keywords", action=argparse.BooleanOptionalAction)
+    for name in ("--whole-text-keywords", "--pair-tables"):
+        command.add_argument(name, action=argparse.BooleanOptionalAction)
     command.add_argument("--csv-severity-column", metavar="NAME")
 
 

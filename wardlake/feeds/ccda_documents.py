@@ -9,7 +9,7 @@ from wardlake.functions.reuse import reused
 from wardlake.functions.text import clean, first_non_empty, or_else, translate
 from wardlake.functions.times import leading_date
 from wardlake.operators.frames import unnest
-from wardlake.operators.picks import keep_greatest
+from wardlake.operators.picks import keep_greatest, keep_least
 from wardlake.sources.xml import Each, First, Shape, read_xml
 
 DELIVERY_KEY = ("file_name", "load_ts")
@@ -58,6 +58,19 @@ def current_documents(deliveries: DataFrame) -> DataFrame:
     return keep_greatest(deliveries, ["file_name"], ["load_ts"])
 
 
+def first_documents(deliveries: DataFrame) -> DataFrame:
+    """Each file's earliest delivery."""
+    return keep_least(deliveries, ["file_name"], ["load_ts"])
+
+
+def redelivered_documents(deliveries: DataFrame) -> DataFrame:
+    """The latest delivery of each file that came more than once."""
+    files = deliveries.groupBy("file_name").agg(
+        F.max_by("doc", "load_ts").alias("doc"), F.max("load_ts").alias("load_ts"), F.min("load_ts").alias("first_ts")
+    )
+    return files.where("load_ts > first_ts").drop("first_ts")
+
+
 def parse_documents(
     docs: DataFrame, section_parts: Mapping[str, Shape] | None = None, with_person: bool = False
 ) -> DataFrame:

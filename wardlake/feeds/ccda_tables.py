@@ -80,6 +80,16 @@ def load_summary(manifest_rows: DataFrame) -> DataFrame:
     )
 
 
+def compare_loads(before: Sequence[DataFrame], after: Sequence[DataFrame], reloaded: DataFrame) -> DataFrame:
+    """Each file's rows per domain in two states of the domain tables, and whether it is among ``reloaded``."""
+    key = ("file_name", "record_type")
+    states = {"rows_before": before, "rows_after": after}
+    rows = stack(*(table.select(*key, F.lit(state).alias("state")) for state in states for table in states[state]))
+    counts = rows.groupBy(*key).agg(*(F.count_if(F.col("state") == state).alias(state) for state in states))
+    marks = reloaded.select("file_name", F.lit(True).alias("reloaded"))
+    return counts.join(marks, "file_name", "left").fillna({"reloaded": False})
+
+
 @reused
 def _statements_of_document(name: str) -> Column:
     domain = DOMAINS[name]

@@ -6,7 +6,7 @@ An error that lies near several encounter rows counts once for each. ``errors``
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import ratio
@@ -15,7 +15,7 @@ from wardlake.gold.error_detection import ERROR_COLUMNS
 from wardlake.operators import quality
 from wardlake.operators.copies import count_copies
 from wardlake.operators.frames import side_by_side
-from wardlake.operators.intervals import count_covering, join_covering
+from wardlake.operators.intervals import count_covering, join_covering, least_covering
 from wardlake.operators.lookup import lookup
 from wardlake.operators.picks import keep_least, nulls_last
 
@@ -23,6 +23,8 @@ LINK_HOURS = 48
 HORIZON_START = datetime(2008, 1, 1)
 UNKNOWN = "UNKNOWN"
 
+_LINKED_COLUMNS = ("error_id", "encounter_key", *ERROR_COLUMNS[1:])
+
 # The context that an error may lack, by the name under which the checks count it.
 _CONTEXT = {"sev_unknown": "severity", "reaction_unknown": "reaction", "provider_unknown": "ordering_provider_id"}
 
@@ -49,27 +51,38 @@ def encounter_windows(encounters: DataFrame, hours: int = LINK_HOURS) -> DataFra
     )
 
 
-def link_errors(errors: DataFrame, windows: DataFrame, nearest: bool = False) -> DataFrame:
+def link_errors(errors: DataFrame, windows: DataFrame) -> DataFrame:
     """Each error with each of its patient's ``encounter_windows`` that covers it, as counted rows.
 
-    With ``nearest``, only the encounter admitted closest to the error is linked. An error without any stays,
-    with a null ``encounter_key``.
+    An error without any stays, with a null ``encounter_key``.
     """
-    happened = wall_seconds("incident_datetime")
-    links = join_covering(
-        errors.select("error_id", "patient_key", "incident_datetime"),
-        count_copies(windows),
-        ["patient_key"],
-        at=happened,
-        start=F.col("opens"),
-        end=F.col("closes"),
-        cell_widths=_CELL_WIDTHS,
-    )
-    if nearest:
-        closeness = nulls_last(F.abs(happened - F.col("admitted")), "encounter_key")
-        links = keep_least(links, ["error_id"], closeness).withColumn("copies", F.lit(1).cast("long"))
+    counted = count_copies(windows)
+    links = join_covering(_incidents(errors), counted, ["patient_key"], **_bounds(), cell_widths=_CELL_WIDTHS)
     linked = lookup(errors, links.select("error_id", "encounter_key", "copies"), ["error_id"])
-    return linked.select("error_id", "encounter_key", *ERROR_COLUMNS[1:], "copies").fillna({"copies": 1})
+    return linked.select(*_LINKED_COLUMNS, "copies").fillna({"copies": 1})
+
+
+def link_nearest(errors: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each error once, with the covering encounter that was admitted closest to it; ties go to the least key.
+
+    A window is cut in two at its admission. Among the halves that lead up to one, the earliest admission is
+    the closest, and among those that follow one, the latest.
+    """
+    side, admitted = F.col("side"), F.col("admitted")
+    both_sides = F.explode(F.lit([1, -1]))
+    halves = windows.withColumn("side", both_sides).withColumns(
+        {
+            "opens": F.when(side == 1, F.col("opens")).otherwise(admitted),
+            "closes": F.when(side == 1, F.least(admitted, "closes")).otherwise(F.col("closes")),
+        }
+    )
+    ranked = F.struct((side * admitted).alias("rank"), *nulls_last("encounter_key"))
+    incidents = _incidents(errors).withColumn("side", both_sides)
+    found = least_covering(incidents, halves, ["patient_key", "side"], **_bounds(), value=ranked)
+    distance = F.col("least.rank") - side * wall_seconds("incident_datetime")
+    candidates = found.select("error_id", "least.encounter_key", distance.alias("distance"))
+    nearest = keep_least(candidates, ["error_id"], nulls_last("distance", "encounter_key"))
+    return errors.join(nearest, "error_id", "left").select(*_LINKED_COLUMNS)
 
 
 def count_links(errors: DataFrame, windows: DataFrame) -> DataFrame:
@@ -77,15 +90,8 @@ def count_links(errors: DataFrame, windows: DataFrame) -> DataFrame:
 
     ``keyed_rows`` of them have an ``encounter_key``.
     """
-    counted = count_covering(
-        errors,
-        windows,
-        ["patient_key"],
-        at=wall_seconds("incident_datetime"),
-        start=F.col("opens"),
-        end=F.col("closes"),
-        weights={"linked_rows": F.lit(1), "keyed_rows": F.isnotnull("encounter_key").cast("int")},
-    )
+    weights = {"linked_rows": F.lit(1), "keyed_rows": F.isnotnull("encounter_key").cast("int")}
+    counted = count_covering(errors, windows, ["patient_key"], **_bounds(), weights=weights)
     return counted.withColumn("linked_rows", F.greatest("linked_rows", F.lit(1)))
 
 
@@ -128,6 +134,14 @@ def error_checks(link_counts: DataFrame) -> DataFrame:
     )
 
 
+def _incidents(errors: DataFrame) -> DataFrame:
+    return errors.select("error_id", "patient_key", "incident_datetime")
+
+
+def _bounds() -> dict[str, Column]:
+    return {"at": wall_seconds("incident_datetime"), "start": F.col("opens"), "end": F.col("closes")}
+
+
 def _per_1000(errors_by_month: DataFrame, volumes: DataFrame, denominator: str, name: str) -> DataFrame:
     """The rate is 0 in a month without a denominator."""
     months = errors_by_month.join(volumes.select("month_start", denominator), "month_start", "left")

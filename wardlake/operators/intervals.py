@@ -10,7 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.lookup import lookup, with_keys
-from wardlake.operators.timeline import attach_totals
+from wardlake.operators.timeline import attach_next, attach_totals
+
+# Moved by this many seconds, every time of the years 1 to 9999 is a positive number of at most so many bits.
+_SHIFT = 2**36
+_TIME_BITS = 39
 
 
 def join_covering(
@@ -69,3 +73,37 @@ def count_covering(
     steps = intervals.where(start <= end).select("*", F.inline(edges))
     signed = {name: weight * F.col("_sign") for name, weight in weights.items()}
     return attach_totals(points, steps, keys, probe_time=at, event_time=F.col("_edge"), values=signed)
+
+
+def least_covering(
+    points: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    *,
+    at: Column,
+    start: Column,
+    end: Column,
+    value: Column,
+) -> DataFrame:
+    """Each distinct point that is covered, with the ``least`` value of its intervals, without listing them.
+
+    The highest bit in which an interval's ends differ is its level. At that level it covers the end of an
+    even cell and the start of the odd cell after it. Within such a cell only one of its ends matters, so one
+    as-of join per level finds the least value: backwards in even cells and forwards in odd ones.
+    """
+
+    def placed(rows: DataFrame, time: Column) -> DataFrame:
+        cell = F.call_function("shiftright", time + _SHIFT, F.col("_level"))
+        return rows.withColumns({"_cell": cell, "_towards": F.when(cell % 2 == 0, -time).otherwise(time)})
+
+    level = F.length(F.bin((start + _SHIFT).bitwiseXOR(end + _SHIFT))) - 1
+    ends = intervals.where(start <= end).select("*", level.alias("_level"), F.explode(F.array(start, end)).alias("_end"))
+    found = attach_next(
+        placed(points.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(_TIME_BITS - 1)))), at),
+        placed(ends, F.col("_end")),
+        [*keys, "_level", "_cell"],
+        probe_time=F.col("_towards"),
+        event_time=F.col("_towards"),
+        values={"least": value},
+    )
+    return found.where(F.isnotnull("least")).groupBy(*points.columns).agg(F.min("least").alias("least"))

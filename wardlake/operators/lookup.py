@@ -38,5 +38,5 @@ def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    renamed = keys.toDF(*(f"_lookup_{key}" for key in keys.columns))
+    renamed = keys.distinct().toDF(*(f"_lookup_{key}" for key in keys.columns))
     return rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"_lookup_{key}")) for key in keys.columns], how)

@@ -44,8 +44,7 @@ def allergy_checks(run: Run) -> DataFrame:
 
 def publish_silver_allergy(run: Run) -> None:
     """Replace the normalized allergies and their deduplicated form, and report undated rows per feed."""
-    run.publish(allergy_normalized)
-    run.publish(silver_allergy)
+    run.publish(allergy_normalized, silver_allergy, allergy_checks)
     _log.info("Undated allergies by feed: %s", dict(allergy_checks(run).collect()))
 
 
@@ -124,16 +123,6 @@ def ade_summary(run: Run) -> DataFrame:
 
 def publish_adverse_events(run: Run) -> None:
     """Replace the event table, the nine marts that are counted from it, and the summary that joins three of them."""
-    run.publish(ade_events)
-    run.publish(
-        ade_drug_events,
-        ade_counts_monthly,
-        ade_patient_history,
-        ade_patient_month,
-        ade_top_agents,
-        ade_patient_top_agents,
-        ade_source_mix,
-        ade_severity_mix,
-    )
-    run.publish(ade_rate_monthly)
-    run.publish(ade_summary)
+    monthly = (ade_counts_monthly, ade_rate_monthly, ade_source_mix, ade_severity_mix)
+    by_patient = (ade_patient_history, ade_patient_month, ade_patient_top_agents)
+    run.publish(ade_events, ade_drug_events, *monthly, *by_patient, ade_top_agents, ade_summary)

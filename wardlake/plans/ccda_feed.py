@@ -5,13 +5,10 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardlake.feeds import ccda_documents, ccda_tables
 from wardlake.feeds.ccda_domains import DOMAINS, LOADED_DOMAINS
 from wardlake.functions.times import wall_literal
-from wardlake.operators.frames import stack
-from wardlake.operators.lookup import lookup
 from wardlake.plans import inputs
 from wardlake.plans.run import SILVER, Run, Table, table
 
@@ -98,21 +95,13 @@ def load_ccda(run: Run) -> None:
 def load_then_reload(run: Run) -> DataFrame:
     """Load each file's first delivery, reload the files that came again, and compare the stored row counts."""
     deliveries = inputs.ccda_docs(run)
-    files = run.scratch.hold(
-        deliveries.groupBy("file_name").agg(
-            F.min("load_ts").alias("first_ts"), (F.max("load_ts") > F.min("load_ts")).alias("reloaded")
-        )
-    )
-    dated = lookup(deliveries, files, ["file_name"])
-
-    def load(chosen: str, stage: str) -> DataFrame:
+
+    def load(documents: DataFrame) -> list[DataFrame]:
         step = replace(run)
-        step.provide(inputs.ccda_docs, dated.where(chosen).select(*deliveries.columns))
+        step.provide(current_documents, documents)
         load_ccda(step)
-        stored = stack(*(loaded(step).select("file_name", "record_type") for loaded in LOADED_TABLES))
-        return stored.withColumn(stage, F.lit(True))
+        return [loaded(step) for loaded in LOADED_TABLES]
 
-    before, after = load("load_ts = first_ts", "before"), load("load_ts > first_ts", "after")
-    counts = stack(before, after).groupBy("file_name", "record_type")
-    compared = counts.agg(F.count("before").alias("rows_before"), F.count("after").alias("rows_after"))
-    return lookup(compared, files.drop("first_ts"), ["file_name"])
+    before = load(ccda_documents.first_documents(deliveries))
+    after = load(ccda_documents.redelivered_documents(deliveries))
+    return ccda_tables.compare_loads(before, after, ccda_documents.redelivered_documents(deliveries))

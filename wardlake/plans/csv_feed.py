@@ -27,5 +27,4 @@ ENTITY_TABLES = {entity: _entity(entity) for entity in EXTRACT_COLUMNS}
 
 def load_csv(run: Run) -> None:
     """Split all lines once, then replace each of the 18 entity tables from its partition of the result."""
-    run.publish(csv_bronze_load)
-    run.publish(*ENTITY_TABLES.values())
+    run.publish(csv_bronze_load, *ENTITY_TABLES.values())

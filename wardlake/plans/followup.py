@@ -86,7 +86,6 @@ def publish_followup_silver(run: Run) -> None:
 
 def publish_followup(run: Run) -> None:
     """Replace the silver tables, the first contacts, readmit pairs and flags, the measure and the worklist."""
-    publish_followup_silver(run)
-    run.publish(followup_first_contacts, readmit_pairs)
-    run.publish(followup_flags)
-    run.publish(followup_kpi_monthly, followup_recent)
+    parse_once(run, SEGMENTS, DOMAINS)
+    pairs = [readmit_pairs] if run.settings.pair_tables else []
+    run.publish(*SILVER_TABLES, followup_first_contacts, *pairs, followup_flags, followup_kpi_monthly, followup_recent)

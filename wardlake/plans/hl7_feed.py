@@ -56,5 +56,4 @@ def hl7_order_results(run: Run) -> DataFrame:
 
 def load_hl7(run: Run) -> None:
     """Tie all lines to their messages once, then replace each of the eleven segment tables from the result."""
-    run.publish(hl7_bronze_load)
-    run.publish(*SEGMENT_TABLES.values())
+    run.publish(hl7_bronze_load, *SEGMENT_TABLES.values())

@@ -73,10 +73,7 @@ def publish_coverage(run: Run) -> None:
 
     If a numerator exceeds its denominator the job fails, and the earlier coverage table stays.
     """
-    run.publish(immunization_union)
-    run.publish(dim_vaccine, dim_date, dim_location)
-    run.publish(immunization_enriched)
-    run.publish(immunization_coverage)
+    run.publish(immunization_union, dim_vaccine, dim_date, dim_location, immunization_enriched, immunization_coverage)
 
 
 def publish_coverage_checks(run: Run) -> None:

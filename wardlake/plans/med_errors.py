@@ -115,7 +115,7 @@ def med_errors_linked(run: Run) -> DataFrame:
 @table(GOLD)
 def med_errors_nearest(run: Run) -> DataFrame:
     _hold_errors_and_encounters(run)
-    return error_rates.link_errors(med_errors(run), encounter_windows(run), nearest=True).drop("copies")
+    return error_rates.link_nearest(med_errors(run), encounter_windows(run))
 
 
 @table(GOLD)
@@ -155,13 +155,11 @@ def publish_med_errors(run: Run) -> None:
     The tables of detected, linked and enriched errors hold counted rows.
     """
     parse_once(run, SEGMENTS, DOMAINS)
-    run.hold(medication_terms, allergy_terms, silver_encounters)
     run.publish_once(contraindication_rules)
-    run.publish(med_errors_detected, monthly_volumes)
-    run.publish(med_errors)
-    run.publish(med_errors_linked, med_error_link_counts, med_errors_in_horizon)
-    run.publish(med_errors_enriched, med_errors_monthly, med_error_checks)
-    run.publish(med_errors_per_1000_members, med_errors_per_1000_encounters)
+    run.hold(medication_terms, allergy_terms, silver_encounters)
+    pairs = (med_errors_detected, med_errors_linked, med_errors_enriched) if run.settings.pair_tables else ()
+    monthly = (med_errors_monthly, monthly_volumes, med_errors_per_1000_members, med_errors_per_1000_encounters)
+    run.publish(med_errors, med_errors_in_horizon, med_error_link_counts, *pairs, *monthly, med_error_checks)
     _log.info("Medication error checks: %s", med_error_checks(run).first().asDict(recursive=True))
 
 

@@ -52,15 +52,13 @@ def readmission_chains(run: Run) -> DataFrame:
 
 def publish_readmission_fact(run: Run) -> None:
     """Replace the silver encounters and the fact, so that late encounters revise earlier discharges."""
-    run.publish(silver_encounters)
-    run.publish(readmission_fact)
+    run.publish(silver_encounters, readmission_fact)
 
 
 def publish_readmission_mart(run: Run) -> None:
-    """Replace the fact, its patient dimension and the monthly rates."""
-    publish_readmission_fact(run)
+    """Replace the silver encounters, the fact, its patient dimension and the monthly rates."""
     run.hold(silver_patient_merge)
-    run.publish(readmission_patient_dim, readmission_rates_monthly)
+    run.publish(silver_encounters, readmission_fact, readmission_patient_dim, readmission_rates_monthly)
 
 
 def _hold_visits_and_patients(run: Run) -> None:

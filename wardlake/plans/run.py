@@ -11,10 +11,10 @@ gives the stored rows instead. The same definitions thus serve one-off queries,
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from threading import RLock
+from threading import Lock
 from typing import Protocol, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,8 +27,6 @@ from wardlake.sources.store import TableStore
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
-_MAX_CONCURRENT_JOBS = 12
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -73,6 +71,9 @@ class Origin(Protocol):
 class Run:
     """One execution of a job or query.
 
+    The tables of one ``hold``, ``publish`` or ``append`` are written at the same time. One that reads another
+    of them waits for it, and then reads its stored rows.
+
     With ``from_empty``, appends and merges ignore what the store holds, as a full refresh must.
     """
 
@@ -82,9 +83,9 @@ class Run:
     settings: Settings
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC).replace(tzinfo=None))
     from_empty: bool = False
-    _settled: dict[Table, DataFrame] = field(default_factory=dict, init=False)
+    _settled: dict[Table, Future[DataFrame]] = field(default_factory=dict, init=False)
     _written: set[Table] = field(default_factory=set, init=False)
-    _locks: dict[Table, RLock] = field(default_factory=dict, init=False)
+    _lock: Lock = field(default_factory=Lock, init=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -93,35 +94,38 @@ class Run:
 
     def rows(self, wanted: Table) -> DataFrame:
         """The table's settled rows, or else a plan that computes them."""
-        return self._settled[wanted] if self.has(wanted) else wanted.build(self)
+        return self._settled[wanted].result() if self.has(wanted) else wanted.build(self)
 
     def has(self, wanted: Table) -> bool:
-        """Whether the table is settled, so that reading it again is cheap."""
+        """Whether the table is settled or being written, so that reading it costs no second computation."""
         return wanted in self._settled
 
     def provide(self, wanted: Table, rows: DataFrame) -> None:
         """Settle the table as these rows."""
-        self._settled[wanted] = rows
+        given: Future[DataFrame] = Future()
+        given.set_result(rows)
+        self._settled[wanted] = given
 
-    def held(self, wanted: Table) -> DataFrame:
-        """The table, for a reader that scans it more than once: it is computed once, into scratch space."""
-        with self._lock(wanted):
-            if not self.has(wanted):
-                self.provide(wanted, self.scratch.hold(wanted(self)))
-        return wanted(self)
+    def stored(self, wanted: Table) -> DataFrame | None:
+        """What the store holds of the table, if anything."""
+        return None if self.from_empty else self.store.find(wanted.path)
 
     def hold(self, *tables: Table) -> None:
-        """Compute tables that do not depend on each other into scratch space, at the same time."""
-        self.for_each(tables, self.held)
+        """Compute the tables once, into scratch space, for readers that scan them more than once."""
+        self._settle(tables, lambda _table, rows: self.scratch.hold(rows), in_store=False)
+
+    def held(self, wanted: Table) -> DataFrame:
+        """``hold`` one table and return it."""
+        self.hold(wanted)
+        return wanted(self)
 
     def publish(self, *tables: Table) -> None:
-        """Replace tables that do not depend on each other in the store, at the same time."""
-        self.for_each(tables, lambda each: self._write(each, lambda: self._replace(each, each(self))))
+        """Replace the tables in the store. A run writes each table at most once."""
+        self._settle(tables, self._replace, in_store=True)
 
     def publish_once(self, *tables: Table) -> None:
         """Publish those of the tables that the store lacks, and take the others as they are stored."""
-        missing = [each for each in tables if not self.store.version(each.path)]
-        self.publish(*missing)
+        self.publish(*(each for each in tables if not self.store.version(each.path)))
         for each in tables:
             self.provide(each, self.store.read(each.path))
 
@@ -130,40 +134,50 @@ class Run:
         if self.from_empty:
             self.publish(*tables)
         else:
-            self.for_each(
-                tables, lambda each: self._write(each, lambda: self.store.append(each.path, each(self), clearing))
-            )
+            self._settle(tables, lambda each, rows: self.store.append(each.path, rows, clearing), in_store=True)
 
     def merge(self, changed: Table, key: str) -> None:
         """Upsert this run's rows into the stored table."""
-        self._write(
-            changed, lambda: self._replace(changed, upsert(self.stored(changed), changed(self), [key], self.started_at))
-        )
 
-    def stored(self, wanted: Table) -> DataFrame | None:
-        """What earlier runs left of the table, if anything."""
-        return None if self.from_empty else self.store.find(wanted.path)
+        def write(target: Table, rows: DataFrame) -> DataFrame:
+            return self._replace(target, upsert(self.stored(target), rows, [key], self.started_at))
+
+        self._settle([changed], write, in_store=True)
 
     def for_each(self, items: Sequence[Item], action: Callable[[Item], Result]) -> list[Result]:
-        """Run the action for all items at once, so that the tail of one Spark job does not idle the cluster."""
+        """Run the action for a few items at once, so that the tail of one Spark job does not idle the cluster."""
         if len(items) < 2:
             return [action(item) for item in items]
-        with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+        with ThreadPoolExecutor(len(items)) as pool:
             started = [pool.submit(inheritable_thread_target(self.spark)(action), item) for item in items]
             return [future.result() for future in started]
 
     def _replace(self, target: Table, rows: DataFrame) -> DataFrame:
         return self.store.replace(target.path, rows, target.partition_by, target.cluster_by)
 
-    def _write(self, target: Table, write: Callable[[], DataFrame]) -> None:
-        """Write a table at most once per run, and not at all if a stopped attempt at this batch already did."""
-        with self._lock(target):
-            if target not in self._written:
-                self.provide(target, self.store.read(target.path) if self.store.has_batch(target.path) else write())
-                self._written.add(target)
-
-    def _lock(self, target: Table) -> RLock:
-        return self._locks.setdefault(target, RLock())
+    def _settle(self, tables: Sequence[Table], write: Callable[[Table, DataFrame], DataFrame], in_store: bool) -> None:
+        with self._lock:
+            done = self._written if in_store else self._settled
+            earlier = {each: self._settled.get(each) for each in tables if each not in done}
+            pending: dict[Table, Future[DataFrame]] = {each: Future() for each in earlier}
+            self._settled.update(pending)
+            self._written.update(pending if in_store else ())
+
+        def compute(each: Table) -> DataFrame:
+            if in_store and self.store.has_batch(each.path):
+                return self.store.read(each.path)
+            return write(each, earlier[each].result() if earlier[each] else each.build(self))
+
+        def settle(each: Table) -> None:
+            try:
+                pending[each].set_result(compute(each))
+            except BaseException as error:
+                pending[each].set_exception(error)
+                raise
+
+        self.for_each(list(pending), settle)
+        for each in tables:
+            self._settled[each].result()
 
 
 Job = Callable[[Run], None]

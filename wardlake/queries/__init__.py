@@ -1,6 +1,6 @@
 """One-call access to every result: each function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds the landed input tables. Functions that run a job store its tables in a new folder under
-``spark.checkpoint.dir`` and return what was stored. To choose the output folder, the reporting date or the
-windows, run the jobs of ``wardlake.plans`` or the command line instead.
+``spark.checkpoint.dir``, which lasts until the process ends, and return what was stored. To keep the tables, or
+to choose the reporting date or the windows, run the jobs of ``wardlake.plans`` or the command line instead.
 """

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.gold import adverse_events
 from wardlake.operators import quality
 from wardlake.plans import allergies, hl7_feed, inputs
-from wardlake.queries.common import open_run
+from wardlake.queries.common import open_run, stored_result
 from wardlake.silver.allergies import standardize_allergens
 
 _SPOT_CHECK_ROWS = 20
@@ -18,9 +18,7 @@ def allergy_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_allergy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the normalized allergies, once per patient, code, time and feed."""
-    run = open_run(spark, data_dir)
-    allergies.publish_silver_allergy(run)
-    return allergies.silver_allergy(run)
+    return stored_result(spark, data_dir, allergies.silver_allergy, allergies.publish_silver_allergy)
 
 
 def allergen_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +29,7 @@ def allergen_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allergy_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the allergen dimension and the allergy fact, and return the fact."""
-    run = open_run(spark, data_dir)
-    allergies.publish_allergy_mart(run)
-    return allergies.fact_allergy_event(run)
+    return stored_result(spark, data_dir, allergies.fact_allergy_event, allergies.publish_allergy_mart)
 
 
 def allergy_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +92,4 @@ def ade_monthly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all adverse event marts, and return each patient's history with rates and top agents."""
-    run = open_run(spark, data_dir)
-    allergies.publish_adverse_events(run)
-    return allergies.ade_summary(run)
+    return stored_result(spark, data_dir, allergies.ade_summary, allergies.publish_adverse_events)

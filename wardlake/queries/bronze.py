@@ -4,21 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.feeds.hl7_messages import LINE_KEY, MESSAGE_KEY, PATIENT_COMPONENTS, tie_to_messages
 from wardlake.plans import csv_feed, hl7_feed, inputs
-from wardlake.queries.common import open_run
+from wardlake.queries.common import open_run, stored_result
 
 
 def csv_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the 18 extracts into one all-string table each, and return every split line with its lineage."""
-    run = open_run(spark, data_dir)
-    csv_feed.load_csv(run)
-    return csv_feed.csv_bronze_load(run)
+    return stored_result(spark, data_dir, csv_feed.csv_bronze_load, csv_feed.load_csv)
 
 
 def hl7_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the eleven segment tables, and return every line's message and patient."""
-    run = open_run(spark, data_dir)
-    hl7_feed.load_hl7(run)
-    return hl7_feed.hl7_bronze_load(run).select(*LINE_KEY, "segment_type", "message_id", *PATIENT_COMPONENTS)
+    stored = stored_result(spark, data_dir, hl7_feed.hl7_bronze_load, hl7_feed.load_hl7)
+    return stored.select(*LINE_KEY, "segment_type", "message_id", *PATIENT_COMPONENTS)
 
 
 def hl7_message_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.plans.origins import LandedTables
-from wardlake.plans.run import Run
+from wardlake.plans.run import Job, Run, Table, publishing
 from wardlake.plans.settings import Settings
 from wardlake.sources.scratch import Scratch
 from wardlake.sources.store import TableStore
@@ -15,6 +15,14 @@ DEFAULT_SETTINGS = Settings(as_of=datetime(2025, 1, 1))
 
 
 def open_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> Run:
-    """A run over landed tables, with an empty store. Its scratch folder stays, since the result reads from it."""
-    scratch = Scratch(spark)
-    return Run(LandedTables(data_dir), TableStore(spark, scratch.new_path("tables")), scratch, settings)
+    """A run over landed tables with an empty store. Its files last until the process ends, as results read them."""
+    store = TableStore(spark, Scratch(spark).until_exit().new_path("tables"))
+    return Run(LandedTables(data_dir), store, Scratch(spark).until_exit(), settings)
+
+
+def stored_result(spark: SparkSession, data_dir: str, result: Table, job: Job | None = None) -> DataFrame:
+    """Run a job, by default one that only publishes ``result``, and return that table as it was stored."""
+    run = open_run(spark, data_dir)
+    with run.scratch:
+        (job or publishing(result))(run)
+    return result(run)

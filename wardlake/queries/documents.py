@@ -6,14 +6,13 @@ from wardlake.feeds import ccda_documents, ccda_narrative, ccda_tables
 from wardlake.feeds.ccda_domains import MEASUREMENT_DOMAINS
 from wardlake.operators import quality
 from wardlake.plans import ccda_feed, inputs
-from wardlake.queries.common import open_run
+from wardlake.queries.common import open_run, stored_result
 
 
 def ccda_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all documents into the eleven domain tables, and return each file's outcome and row counts."""
-    run = open_run(spark, data_dir)
-    ccda_feed.load_ccda(run)
-    return ccda_feed.ccda_silver_load(run).drop("load_ts", "error")
+    stored = stored_result(spark, data_dir, ccda_feed.ccda_silver_load, ccda_feed.load_ccda)
+    return stored.drop("load_ts", "error")
 
 
 def ccda_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +22,9 @@ def ccda_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ccda_reload_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load first deliveries, reload the files that came again, and show each file's rows before and after."""
-    return ccda_feed.load_then_reload(open_run(spark, data_dir))
+    run = open_run(spark, data_dir)
+    with run.scratch:
+        return ccda_feed.load_then_reload(run)
 
 
 def ccda_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.operators.copies import expand_copies
 from wardlake.plans import followup
-from wardlake.queries.common import DEFAULT_SETTINGS, open_run
+from wardlake.queries.common import DEFAULT_SETTINGS, open_run, stored_result
 
 
 def encounter_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +46,7 @@ def followup_recent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def followup_kpi_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the follow-up tables, and return the one-week measure by month, provider, facility and payer."""
-    run = open_run(spark, data_dir)
-    followup.publish_followup(run)
-    return followup.followup_kpi_monthly(run)
+    return stored_result(spark, data_dir, followup.followup_kpi_monthly, followup.publish_followup)
 
 
 def followup_kpi_48h(spark: SparkSession, data_dir: str) -> DataFrame:

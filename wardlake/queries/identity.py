@@ -4,29 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.operators.upsert import AUDIT_COLUMNS
 from wardlake.plans import identity, readmission
-from wardlake.queries.common import open_run
+from wardlake.queries.common import open_run, stored_result
 from wardlake.silver.identity import resolve_encounter_ids
 
 
 def silver_patient_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the patient records of all feeds in one typed schema, repeats included."""
-    run = open_run(spark, data_dir)
-    run.publish(identity.silver_patient_load)
-    return identity.silver_patient_load(run).drop(*AUDIT_COLUMNS)
+    return stored_result(spark, data_dir, identity.silver_patient_load).drop(*AUDIT_COLUMNS)
 
 
 def silver_patient_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the history and then the later records into one stored row per patient id, and return those rows."""
-    run = open_run(spark, data_dir)
-    identity.rebuild_patients(run)
-    return identity.silver_patient_merge(run).drop("created_at", "updated_at")
+    stored = stored_result(spark, data_dir, identity.silver_patient_merge, identity.rebuild_patients)
+    return stored.drop("created_at", "updated_at")
 
 
 def patient_crosswalk_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return a master index that matches source ids exactly on name, birth date and sex."""
-    run = open_run(spark, data_dir)
-    run.publish(identity.patient_crosswalk)
-    return identity.patient_crosswalk(run)
+    return stored_result(spark, data_dir, identity.patient_crosswalk)
 
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +37,8 @@ def master_id_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert and return each master id with its source ids and CSV demographics."""
-    run = open_run(spark, data_dir)
-    identity.merge_patient_dim(run)
-    return identity.patient_dim(run).drop(*AUDIT_COLUMNS)
+    stored = stored_result(spark, data_dir, identity.patient_dim, identity.merge_patient_dim)
+    return stored.drop(*AUDIT_COLUMNS)
 
 
 def provider_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +62,5 @@ def crosswalk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _crosswalk(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    run = open_run(spark, data_dir)
-    identity.merge_crosswalk(run, kind)
-    return identity.CROSSWALKS[kind](run).drop(*AUDIT_COLUMNS)
+    stored = stored_result(spark, data_dir, identity.CROSSWALKS[kind], lambda run: identity.merge_crosswalk(run, kind))
+    return stored.drop(*AUDIT_COLUMNS)

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.gold.immunization import estimated_coverage_by_state
 from wardlake.plans import immunization
-from wardlake.queries.common import open_run
+from wardlake.queries.common import open_run, stored_result
 
 
 def immunization_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the CSV and C-CDA doses with their patient and visit context."""
-    run = open_run(spark, data_dir)
-    run.publish(immunization.immunization_union)
-    return immunization.immunization_union(run)
+    return stored_result(spark, data_dir, immunization.immunization_union)
 
 
 def dim_vaccine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +34,7 @@ def immunization_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def immunization_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the immunization mart, and return monthly and to-date coverage per group and slice."""
-    run = open_run(spark, data_dir)
-    immunization.publish_coverage(run)
-    return immunization.immunization_coverage(run)
+    return stored_result(spark, data_dir, immunization.immunization_coverage, immunization.publish_coverage)
 
 
 def approx_coverage_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +44,7 @@ def approx_coverage_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the list of suspect coverage rows, and return how many there are of each kind."""
-    run = open_run(spark, data_dir)
-    immunization.publish_coverage_checks(run)
-    return immunization.coverage_checks(run)
+    return stored_result(spark, data_dir, immunization.coverage_checks, immunization.publish_coverage_checks)
 
 
 def coverage_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.operators.copies import expand_copies
 from wardlake.plans import med_errors as plan
 from wardlake.plans.parsing import parse_once
-from wardlake.queries.common import open_run
+from wardlake.queries.common import open_run, stored_result
 from wardlake.silver.clinical_terms import all_terms
 
 
@@ -52,9 +52,7 @@ def med_errors_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def med_errors_per_1000_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all medication error tables, and return the monthly rate per 1,000 members."""
-    run = open_run(spark, data_dir)
-    plan.publish_med_errors(run)
-    return plan.med_errors_per_1000_members(run)
+    return stored_result(spark, data_dir, plan.med_errors_per_1000_members, plan.publish_med_errors)
 
 
 def med_errors_per_1000_encounters(spark: SparkSession, data_dir: str) -> DataFrame:

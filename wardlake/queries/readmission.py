@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.gold import volumes
 from wardlake.plans import readmission
-from wardlake.queries.common import open_run
+from wardlake.queries.common import open_run, stored_result
 
 
 def silver_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the visits of all three feeds in one shape."""
-    run = open_run(spark, data_dir)
-    run.publish(readmission.silver_encounters)
-    return readmission.silver_encounters(run)
+    return stored_result(spark, data_dir, readmission.silver_encounters)
 
 
 def encounter_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,16 +19,12 @@ def encounter_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every discharge, flagged for admissions within 30 days by origin and destination class."""
-    run = open_run(spark, data_dir)
-    readmission.publish_readmission_fact(run)
-    return readmission.readmission_fact(run)
+    return stored_result(spark, data_dir, readmission.readmission_fact, readmission.publish_readmission_fact)
 
 
 def readmission_patient_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the patient dimension of the readmission mart."""
-    run = open_run(spark, data_dir)
-    run.publish(readmission.readmission_patient_dim)
-    return readmission.readmission_patient_dim(run)
+    return stored_result(spark, data_dir, readmission.readmission_patient_dim)
 
 
 def readmission_rates_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

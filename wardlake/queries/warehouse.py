@@ -11,7 +11,8 @@ from wardlake.sources.scratch import Scratch
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild bronze, silver and gold, and return the stored row count of each main table."""
-    return refresh_warehouse(spark, LandedTables(data_dir), Scratch(spark).new_path("warehouse"), DEFAULT_SETTINGS)
+    output_folder = Scratch(spark).until_exit().new_path("warehouse")
+    return refresh_warehouse(spark, LandedTables(data_dir), output_folder, DEFAULT_SETTINGS)
 
 
 def kpi_scorecard_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Working space for intermediate results, in the folder that the cluster shares."""
 
+import atexit
 import tempfile
+from contextlib import suppress
 from typing import Self
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.sources.filesystem import Folder
@@ -25,11 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A new folder of its own under ``spark.checkpoint.dir``.
-
-    As a context manager it removes that folder on exit. Otherwise the folder stays, so that frames that
-    were read from it remain usable.
-    """
+    """A new folder of its own under ``spark.checkpoint.dir``, which it removes at the end of a ``with`` block."""
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
@@ -40,7 +39,12 @@ class Scratch:
         return self
 
     def __exit__(self, *_exception: object) -> None:
-        self._shared.remove(self._name)
+        self._remove()
+
+    def until_exit(self) -> Self:
+        """Keep the folder for as long as frames read from it can be used: until this process ends."""
+        atexit.register(self._remove_if_possible)
+        return self
 
     def new_path(self, purpose: str) -> str:
         """A path inside the folder that nothing has used."""
@@ -55,3 +59,11 @@ class Scratch:
         path = self.new_path("held")
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _remove(self) -> None:
+        self._shared.remove(self._name)
+
+    def _remove_if_possible(self) -> None:
+        # The JVM may have ended first.
+        with suppress(Py4JError, ConnectionError):
+            self._remove()

@@ -30,12 +30,17 @@ _COMMITS_PER_BATCH = 1000
 
 @dataclass(frozen=True)
 class _Commit:
-    """A table's state: the folder of its last full write, those appended since, and each writer's last batch."""
+    """A table's state.
+
+    ``base`` is the folder of its last full write. ``additions`` are the folders of rows appended since, and
+    ``clearings`` those of the keys (``cleared_by``) that these appends cleared. ``batches`` has each writer's last.
+    """
 
     number: int = 0
     schema: dict = field(default_factory=dict)
     base: str | None = None
     additions: list[str] = field(default_factory=list)
+    clearings: list[str] = field(default_factory=list)
     cleared_by: list[str] = field(default_factory=list)
     batches: dict[str, str] = field(default_factory=dict)
 
@@ -85,7 +90,7 @@ class TableStore:
     def folders_in_use(self, table: str) -> list[str]:
         """The folders that make up the table now. Its other data folders are old or unfinished writes."""
         commit = self._latest(table)
-        return [self.folder.path(f"{table}/{name}") for name in (commit.base, *commit.additions) if name]
+        return self._paths(table, [name for name in (commit.base, *commit.additions, *commit.clearings) if name])
 
     def replace(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
@@ -108,13 +113,14 @@ class TableStore:
             last = self._latest(table)
             if not last.number:
                 last, clearing = _Commit(schema=rows.schema.jsonValue()), None
-            cleared_by = last.cleared_by if clearing is None else sorted(clearing.columns)
-            _check_fit(table, last, rows, cleared_by)
-            added = rows.withColumn("_clears", F.lit(False))
+            _check_fit(table, last, rows, clearing)
+            number = F.lit(last.number + 1)
+            added = self._write(table, last, rows.withColumn("_commit", number))
+            changed = replace(last, additions=[*last.additions, added])
             if clearing is not None:
-                added = stack(added, clearing.withColumn("_clears", F.lit(True)))
-            name = self._write(table, last, added.withColumn("_commit", F.lit(last.number + 1)))
-            self._commit(table, replace(last, additions=[*last.additions, name], cleared_by=cleared_by))
+                cleared = self._write(table, last, clearing.distinct().withColumn("_commit", number))
+                changed = replace(changed, clearings=[*last.clearings, cleared], cleared_by=sorted(clearing.columns))
+            self._commit(table, changed)
         return self.read(table)
 
     def compact(self, table: str) -> DataFrame:
@@ -129,24 +135,25 @@ class TableStore:
     def appended(self, table: str, commits: DataFrame) -> DataFrame:
         """The rows that these commits appended. Replacing or compacting a table appends none."""
         names = [row[0] for row in commits.select(F.try_element_at("additions", F.lit(-1))).dropna().collect()]
-        schema = StructType.fromJson(self._latest(table).schema)
-        return self._additions(table, schema, names).where("NOT _clears").select(*schema.names)
+        return self._numbered(table, self._latest(table), names).drop("_commit")
 
     def _rows(self, table: str, commit: _Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
-        bases = [self.folder.path(f"{table}/{commit.base}")] if commit.base else []
-        parts = [self.spark.read.schema(schema).parquet(base).withColumn("_commit", F.lit(0)) for base in bases]
-        if not commit.additions:
-            return parts[0].select(*schema.names)
-        added = self._additions(table, schema, commit.additions)
-        rows = stack(*parts, added.where("NOT _clears"))
-        if commit.cleared_by:
-            rows = _without_cleared(rows, added.where("_clears"), commit.cleared_by)
-        return rows.select(*schema.names)
-
-    def _additions(self, table: str, schema: StructType, names: Sequence[str]) -> DataFrame:
-        marked = StructType(list(schema)).add("_clears", "boolean").add("_commit", "integer")
-        return self.spark.read.schema(marked).parquet(*(self.folder.path(f"{table}/{name}") for name in names))
+        parts = [self._numbered(table, commit, commit.additions)] if commit.additions else []
+        if commit.base:
+            base = self.spark.read.schema(schema).parquet(*self._paths(table, [commit.base]))
+            parts.append(base.withColumn("_commit", F.lit(0)) if parts else base)
+        rows = stack(*parts)
+        if commit.clearings:
+            rows = _without_cleared(rows, self._numbered(table, commit, commit.clearings), commit.cleared_by)
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
+
+    def _numbered(self, table: str, commit: _Commit, names: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema).add("_commit", "integer")
+        return self.spark.read.schema(schema).parquet(*self._paths(table, names))
+
+    def _paths(self, table: str, names: Sequence[str]) -> list[str]:
+        return [self.folder.path(f"{table}/{name}") for name in names]
 
     def _write(self, table: str, last: _Commit, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         name = f"{last.number + 1:06d}-{uuid4().hex[:8]}"
@@ -173,12 +180,12 @@ def _commit_file(table: str, number: int) -> str:
     return f"{table}/_commits/{number:06d}.json"
 
 
-def _check_fit(table: str, last: _Commit, rows: DataFrame, cleared_by: list[str]) -> None:
+def _check_fit(table: str, last: _Commit, rows: DataFrame, clearing: DataFrame | None) -> None:
     stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(last.schema)}
     if dict(rows.dtypes) != stored:
         raise ValueError(f"{table} has the columns {stored}, not {dict(rows.dtypes)}")
-    if last.cleared_by and last.cleared_by != cleared_by:
-        raise ValueError(f"{table} is cleared by {last.cleared_by}; compact it before clearing by {cleared_by}")
+    if clearing is not None and last.cleared_by not in ([], sorted(clearing.columns)):
+        raise ValueError(f"{table} is cleared by {last.cleared_by}; compact it before clearing by {clearing.columns}")
 
 
 def _without_cleared(rows: DataFrame, cleared: DataFrame, keys: Sequence[str]) -> DataFrame:

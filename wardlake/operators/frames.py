@@ -1,6 +1,6 @@
 """Reshaping of whole frames: stacking, conforming, unnesting and spreading."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -47,13 +47,16 @@ def unnest(rows: DataFrame, array: ColumnOrName, item: str, number: str | None =
     return items.drop("_index")
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small input, ahead of work that is slow per byte.
+def on_all_cores(rows: DataFrame, slow_work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply work that is slow per byte, giving every core a share even if the input is small.
 
     Spark sizes tasks by their bytes, and would leave a few megabytes, such as one batch of a stream, to one
-    or two cores. A large input has enough partitions and is left alone.
+    or two cores. Such an input is spread out first, and gathered afterwards so that it does not end as many
+    tiny files. A large input has enough partitions and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
-    return rows.repartition(cores) if size < cores * _SMALL_BYTES_PER_CORE else rows
+    if size >= cores * _SMALL_BYTES_PER_CORE:
+        return slow_work(rows)
+    return slow_work(rows.repartition(cores)).hint("rebalance")

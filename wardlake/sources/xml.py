@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from wardlake.functions.text import WHITE_SPACE
-from wardlake.operators.frames import spread_if_small
+from wardlake.operators.frames import on_all_cores
 
 # Tasks carry this module's code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -71,8 +71,9 @@ def read_xml(rows: DataFrame, column: str, shape: Mapping[str, Shape]) -> DataFr
             yield batch.drop_columns([column]).append_column(column, pa.array(parsed, arrow_type))
 
     # As bytes, a document that is not valid UTF-8 is ill-formed on its own and does not fail its batch.
-    encoded = spread_if_small(rows).withColumn(column, F.col(column).cast("binary"))
-    return encoded.mapInArrow(parse_batches, StructType([*others, StructField(column, parsed_type)]))
+    encoded = rows.withColumn(column, F.col(column).cast("binary"))
+    schema = StructType([*others, StructField(column, parsed_type)])
+    return on_all_cores(encoded, lambda documents: documents.mapInArrow(parse_batches, schema))
 
 
 def _parse(text: bytes, read: Callable[[Element], Any]) -> dict[str, Any]:

@@ -129,8 +129,8 @@ class Feeds:
             "MSH": {9: word(["M1", "M2", "M3", "M4", " M4", ""])},
             "PID": {3: ids, 5: name, 7: time(), 8: word(["F", "m", ""]), 11: f" 1 Main ^Flat^{word(PLACES)}"},
             "EVN": {1: word(["A03", "ADT^A03 ", "a03", "A01"]), 2: time(), 6: time()},
-            "PV1": {2: word(CLASSES), 3: f"ICU^{room}^^{word(PLACES)}^^^^^{word(PLACES)}", self.pick([7, 8, 17]): doctor}
-            | {10: "MED^ general  éye-CARE ", 19: word(VISITS), 44: time(), 45: time()},
+            "PV1": {2: word(CLASSES), 3: f"ICU^{room}^^{word(PLACES)}^^^^^{word(PLACES)}"}
+            | {self.pick([7, 8, 17]): doctor, 10: "MED^ general  éye-CARE ", 19: word(VISITS), 44: time(), 45: time()},
             "AL1": {2: f"DA^{word(['Drug allergy', 'Environment', 'Miscellaneous contraindication', ''])}", 6: time()}
             | {3: f"{word(ALLERGENS)}^{word(ALLERGENS)}", 4: f"^{word(['Severe', ' mod', 'MILD', 'not severe', ''])}"}
             | {5: word(["Rash~Hives", "~Rash", "Hives", ""])},
@@ -229,4 +229,5 @@ class Feeds:
         content += self.nested("component/structuredBody", self.some(lambda: self.section(1), 8))
         root = self.pick([*["ClinicalDocument"] * 12, "v3:ClinicalDocument", "MyClinicalDocument", "clinicaldocument"])
         whole = f'<?xml version="1.0"?>\n<{root} xmlns="urn:hl7-org:v3" xmlns:v3="urn:hl7-org:v3">{content}</{root}>\n'
-        return self.pick([*[whole] * 30, whole[:-30], whole + "<again/>", whole.replace("<title>", "<title>&"), " ", None])
+        damaged = [whole[:-30], whole + "<again/>", whole.replace("<title>", "<title>&"), " ", None]
+        return self.pick([whole] * 30 + damaged)

@@ -19,7 +19,8 @@ def test_shapes_follow_first_children_and_ignore_namespaces(spark):
     xml = '<r xmlns:n="urn:n"><a/><a><b v="2"/></a><n:t> x<!-- no --><i>y</i><![CDATA[<z>]]>&amp; </n:t></r>'
     shape = {"first": "a/b/@v", "any": First(".//a/b", "@v"), "text": "t", "all": Each("a", {"v": "b/@v"})}
     read = read_xml(spark.createDataFrame([(xml,)], "doc string"), "doc", shape).first().doc.content
-    assert read.asDict(recursive=True) == {"first": None, "any": "2", "text": "xy<z>&", "all": [{"v": None}, {"v": "2"}]}
+    assert (read["first"], read["any"], read["text"]) == (None, "2", "xy<z>&")
+    assert [item.v for item in read["all"]] == [None, "2"]
 
 
 def test_each_kind_of_bad_document_is_told_apart(spark):

@@ -14,10 +14,11 @@ from wardlake.sources.schemas import extract_schema
 
 
 @pytest.mark.parametrize("broadcast_splits", [0, 1000])
-def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, scratch, tmp_path, monkeypatch, broadcast_splits):
+def test_lines_keep_their_numbers_across_splits(spark, scratch, tmp_path, monkeypatch, broadcast_splits):
     monkeypatch.setattr(landing, "MAX_BROADCAST_SPLITS", broadcast_splits)
     lines = random.Random(1).choices(["", "same", ' a,"b"\t', "霧" * 40, "x" * 5000], [5, 5, 5, 5, 1], k=600)
-    folder = write_files(tmp_path / "in box+1", {"2024/a b+%20/big.csv": "\r\n".join(lines) + "\r\n", "end.csv": "h\nx"})
+    files = {"2024/a b+%20/big.csv": "\r\n".join(lines) + "\r\n", "end.csv": "h\nx"}
+    folder = write_files(tmp_path / "in box+1", files)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         landed = values(landing.land_csv_files(folder, scratch))
     expected = [("2024/a b+%20/big.csv", number, line or None) for number, line in enumerate(lines, start=1)]
@@ -25,7 +26,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, scrat
 
 
 def test_hl7_files_may_use_any_line_ending(scratch, tmp_path):
-    files = {"cr.hl7": "MSH|a\rNULL\r\rstray\r", "sub/crlf.txt": "PID|1\r\n", "notes.md": "MSH|no", "UPPER.HL7": "MSH|no"}
+    files = {"cr.hl7": "MSH|a\rNULL\r\rstray\r", "sub/crlf.txt": "PID|1\r\n", "notes.md": "MSH", "UPPER.HL7": "MSH"}
     assert values(landing.land_hl7_files(write_files(tmp_path, files), scratch, LOADED)) == [
         ("cr.hl7", 1, "MSH", "MSH|a", LOADED),
         ("cr.hl7", 2, None, None, LOADED),
@@ -36,7 +37,7 @@ def test_hl7_files_may_use_any_line_ending(scratch, tmp_path):
 
 
 def test_documents_land_whole_even_if_empty_or_broken(spark, tmp_path):
-    documents = {"a/b.xml": "<?xml version='1.0'?>\r\n<é/>\n", "blank.xml": " \n", "cut.xml": "<a", "no thing é.xml": ""}
+    documents = {"a/b.xml": "<?xml version='1.0'?>\r\n<é/>\n", "bé.xml": " \n", "cut.xml": "<a", "no text.xml": ""}
     folder = write_files(tmp_path, {**documents, "notes.md": "skip", "empty.txt": ""})
     assert values(landing.land_ccda_files(spark, folder, LOADED), "file_name", "doc") == list(documents.items())
 
@@ -56,7 +57,8 @@ def test_json_keeps_empty_text_apart_from_null_while_pipes_do_not(spark, tmp_pat
     files = {"json/a": json.dumps({"date": "", "code": "007"}), "pipe/a": '|NULL|"open|007| pad\\ |""'}
     folder, schema = write_files(tmp_path, files), extract_schema("supplies")
     assert values(read_extract(spark, f"{folder}/json", "json", schema)) == [("", None, None, "007", None, None)]
-    assert values(read_extract(spark, f"{folder}/pipe", "pipe", schema)) == [(None, None, '"open', "007", " pad\\ ", '""')]
+    from_pipes = values(read_extract(spark, f"{folder}/pipe", "pipe", schema))
+    assert from_pipes == [(None, None, '"open', "007", " pad\\ ", '""')]
     with pytest.raises(ValueError, match="Unknown file format"):
         read_extract(spark, folder, "xlsx", schema)
 

@@ -34,7 +34,8 @@ def test_a_readmission_is_after_the_discharge_and_within_the_window(run_over):
     stays += [visit(None, "2024-01-02"), visit("late", "2024-01-02", "2024-01-03", encounterclass="wellness")]
 
     def flagged(days: int) -> list:
-        fact = readmission.readmission_fact(run_over(replace(DEFAULT_SETTINGS, readmission_days=days), encounters=stays))
+        settings = replace(DEFAULT_SETTINGS, readmission_days=days)
+        fact = readmission.readmission_fact(run_over(settings, encounters=stays))
         assert fact.count() == 4
         return values(fact.where("inpatient_to_emergency_readmission_flag = 1"), "patient_id")
 
@@ -76,8 +77,8 @@ def test_keyword_search_and_csv_severity_are_choices(run_over, changes, expected
 def test_the_allergy_fact_points_to_one_row_per_allergen(run_over, store, awkward_rows, awkward_expected):
     allergies.publish_allergy_mart(run_over(**awkward_rows))
     fact, dimension = store.read("gold/fact_allergy_event"), store.read("gold/dim_allergen")
-    carried = "mpi_id, code AS standard_code, event_dt, source_system, patient_source_id, code_system AS standard_system"
-    sql = f"SELECT {carried}, standard_display, category, severity, reaction_text FROM silver_allergy"
+    sql = """SELECT mpi_id, code AS standard_code, event_dt, source_system, patient_source_id,
+        code_system AS standard_system, standard_display, category, severity, reaction_text FROM silver_allergy"""
     assert_same_rows(fact.drop("allergen_sk"), awkward_expected.query(sql))
     assert_same_rows(dimension.drop("is_active"), fact.select("allergen_sk", *ALLERGEN_COLUMNS).distinct())
     assert len(set(values(dimension, "allergen_sk"))) == len(set(values(fact, *ALLERGEN_COLUMNS))) == dimension.count()
@@ -91,7 +92,11 @@ def test_an_error_counts_once_per_nearby_encounter(run_over):
             {"patient": "A", "description": "aspirin 81 mg", "start_raw": "2023-01-08"},
             {"patient": "B", "description": "Aspirin", "start_raw": "2024-03-01"},
         ],
-        encounters=[visit("A", "2024-01-10"), visit("A", "2024-01-10 00:00:01"), visit("A", "1924-01-01", "2024-01-06")],
+        encounters=[
+            visit("A", "2024-01-10"),
+            visit("A", "2024-01-10 00:00:01"),
+            visit("A", "1924-01-01", "2024-01-06"),
+        ],
     )
     rates = values(med_errors.med_errors_per_1000_members(run))
     assert rates == [(date(2024, 1, 1), 2, 1, 2000.0), (date(2024, 3, 1), 1, None, 0.0)]

@@ -31,7 +31,8 @@ def moments(seed, count):
 def test_fill_down_carries_values_across_empty_blocks(spark, block_size):
     pick = random.Random(1).choice
     rows = [(key, 3 * number, pick(["", "x", "y", *[None] * 9])) for key in "ab" for number in range(-5, 40)]
-    filled = running.fill_down(spark.createDataFrame(rows, "k string, n long, v string"), ["k"], F.col("n"), "v", block_size)
+    given = spark.createDataFrame(rows, "k string, n long, v string")
+    filled = running.fill_down(given, ["k"], F.col("n"), "v", block_size)
 
     def nearest(key, number):
         return next((v for k, n, v in reversed(rows) if k == key and n <= number and v is not None), None)
@@ -58,7 +59,10 @@ def test_as_of_joins_equal_the_inequality_join(spark, keys):
 def test_interval_joins_equal_the_between_join(spark):
     points = moments(4, 60)
     spans = [(key, start, end) for (key, start), (_, end) in zip(moments(5, 60), moments(6, 60))]
-    given = (spark.createDataFrame(points, "k string, t long"), spark.createDataFrame(spans, "k string, a long, b long"))
+    given = (
+        spark.createDataFrame(points, "k string, t long"),
+        spark.createDataFrame(spans, "k string, a long, b long"),
+    )
     bounds = {"at": F.col("t"), "start": F.col("a"), "end": F.col("b")}
 
     def covering(key, time):

@@ -71,7 +71,8 @@ def test_scans_read_only_the_columns_that_are_used(spark, sample_dir):
 
 
 def test_top_agents_are_limited_before_the_shuffle(spark, sample_dir):
-    assert re.search("WindowGroupLimit .* Partial", plan_of(allergies.ade_patient_top_agents(open_run(spark, sample_dir))))
+    plan = plan_of(allergies.ade_patient_top_agents(open_run(spark, sample_dir)))
+    assert re.search("WindowGroupLimit .* Partial", plan)
 
 
 @pytest.mark.parametrize("seconds_apart", [0, 7])

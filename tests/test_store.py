@@ -45,9 +45,17 @@ def test_append_clears_only_earlier_rows_of_the_given_keys(store, rows):
     assert values(store.append("t", rows(("b", 6)))) == [("a", 5), ("b", 6), ("c", 3)]
     assert store.folders_in_use("t")[0] == untouched
 
+    before_compaction = store.folders_in_use("t")
     store.compact("t")
     (plain,) = store.folders_in_use("t")
     assert values(store.spark.read.parquet(plain)) == [("a", 5), ("b", 6), ("c", 3)]
+    assert store.superseded_folders("t") == sorted(before_compaction)
+
+
+def test_appends_may_clear_by_different_columns(store, rows):
+    store.append("t", rows(("a", 1), ("b", 1), ("b", 2)))
+    store.append("t", rows(), clearing=rows(("a", 0)).select("file"))
+    assert values(store.append("t", rows(), clearing=rows(("b", 1)))) == [("b", 2)]
 
 
 def test_append_refuses_other_columns(store, rows):

@@ -144,7 +144,8 @@ def test_xml_files_are_ingested_once_even_if_empty(spark, store, tmp_path):
         ingest.CCDA_INGEST.start(watched, store, DEFAULT_SETTINGS).awaitTermination()
     landed = store.read("bronze/ccda_docs")
     assert values(landed, "file_name", "doc") == [("a.xml", ""), ("a.xml", "<a/>\r\n"), ("empty.xml", "")]
-    assert values(landed.where("file_name = 'a.xml'"), "load_ts") == [datetime(2024, 1, 5, 10, 30), datetime(2024, 1, 6)]
+    stamps = values(landed.where("file_name = 'a.xml'"), "load_ts")
+    assert stamps == [datetime(2024, 1, 5, 10, 30), datetime(2024, 1, 6)]
 
 
 def test_a_stream_refuses_to_add_to_another_jobs_table(spark, deliver, store):

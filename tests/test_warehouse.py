@@ -55,7 +55,8 @@ def test_refresh_from_delivered_files(spark, store, tmp_path, capsys):
 
 def test_single_commands(spark, store, tmp_path, capsys):
     rules = "rule_id,drug_text_or_code,contra_dx_code,rule_desc\nR1,007,I61,Made up\n"
-    folder, output = write_files(tmp_path / "in", {"rules.csv": rules, "a.hl7": "MSH\n"}), ["--output", store.folder.uri]
+    folder = write_files(tmp_path / "in", {"rules.csv": rules, "a.hl7": "MSH\n"})
+    output = ["--output", store.folder.uri]
     main(["rules", f"{folder}/rules.csv", *output])
     main(["run", "land-csv", "--files", "--input", folder, *output])
     main(["stream", "hl7-ingest", "--watch", folder, *output])

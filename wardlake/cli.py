@@ -1,4 +1,4 @@
-"""The command line: ``wardlake refresh | run | stream | rules | show | compact``."""
+"""The command line: ``wardlake refresh | run | stream | rules | show | compact | superseded``."""
 
 import argparse
 import logging
@@ -82,6 +82,12 @@ def _compact(store: TableStore, options: argparse.Namespace) -> None:
     store.compact(options.table)
 
 
+def _superseded(store: TableStore, options: argparse.Namespace) -> None:
+    """Print the folders that a table no longer needs. Nothing is deleted."""
+    store.read(options.table)
+    print("\n".join(store.superseded_folders(options.table)))
+
+
 def _origin(options: argparse.Namespace) -> Origin:
     return DeliveredFiles(options.input) if options.files else LandedTables(options.input)
 
@@ -113,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardlake", description="Clinical feeds to quality measures on Spark.")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for action in (_refresh, _run, _stream, _rules, _show, _compact):
+    for action in (_refresh, _run, _stream, _rules, _show, _compact, _superseded):
         command = subparsers.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
         command.add_argument("--output", required=True, help="folder of the warehouse's tables")
         command.set_defaults(command=action)
@@ -134,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-files", type=int, metavar="N", help="most files per batch; the rest wait for the next")
 
     commands[_rules].add_argument("file", help=f"CSV file with the header {','.join(RULE_COLUMNS)}")
-    for action in (_show, _compact):
+    for action in (_show, _compact, _superseded):
         commands[action].add_argument("table", help="such as gold/readmission_fact")
     commands[_show].add_argument("--rows", type=int, default=20)
     return parser

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions import hl7
 from wardlake.functions.reuse import reused
+from wardlake.functions.text import ColumnOrName
 from wardlake.operators.lookup import lookup
 from wardlake.operators.running import LINES_PER_BLOCK, fill_down
 
@@ -71,18 +72,22 @@ def best_patient_id(id_list: str) -> Column:
         is_record_id = parts["patient_id_type"].isin(*RECORD_ID_TYPES)
         return F.struct(is_record_id, parts["patient_id_auth"], -index, patient.alias("patient"))
 
-    return F.array_max(F.transform(hl7.repeats(id_list), ranked))["patient"]
+    return F.array_max(F.transform(_identifiers(id_list), ranked))["patient"]
 
 
 def record_ids(lines: DataFrame) -> DataFrame:
     """For each PID line, the array ``ids`` of all record identifiers in its PID-3, as written."""
-    listed = hl7.repeats(hl7.field(hl7.fields("line"), _PATIENT_ID_LIST))
+    listed = _identifiers(hl7.field(hl7.fields("line"), _PATIENT_ID_LIST))
     id_type, patient_id = PATIENT_COMPONENTS["patient_id_type"], PATIENT_COMPONENTS["patient_id"]
     of_records = F.filter(listed, lambda repeat: hl7.component(repeat, id_type).isin(*RECORD_ID_TYPES))
     ids = F.transform(of_records, lambda repeat: hl7.component(repeat, patient_id))
     return lines.where(F.col("line").startswith("PID|")).select(ids.alias("ids"))
 
 
+def _identifiers(id_list: ColumnOrName) -> Column:
+    return F.transform(hl7.repeats(id_list), hl7.components)
+
+
 def _mark(lines: DataFrame, segment_types: Collection[str] | None) -> DataFrame:
     """Put ``message_id`` on each MSH line and ``patient`` on each PID line."""
     typed = lines.withColumn("segment_type", hl7.segment_type("line"))

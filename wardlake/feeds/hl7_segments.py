@@ -200,4 +200,4 @@ def _value(position: Position) -> Column:
 
 @reused
 def _component(field: int, number: int) -> Column:
-    return hl7.component(F.get("_items", field), number)
+    return hl7.component(hl7.components(F.get("_items", field)), number)

@@ -36,6 +36,11 @@ def repeats(value: ColumnOrName) -> Column:
     return F.split(value, "~")
 
 
-def component(value: ColumnOrName, number: int) -> Column:
-    """Component ``number`` of a field, counted from 1; ``''`` if absent."""
-    return or_else(F.get(F.split(value, r"\^"), number - 1), "")
+def components(value: ColumnOrName) -> Column:
+    """The components of a field, or of one of its repeats."""
+    return F.split(value, r"\^")
+
+
+def component(parts: ColumnOrName, number: int) -> Column:
+    """Component ``number`` out of a field's ``components``, counted from 1; ``''`` if absent."""
+    return or_else(F.get(parts, number - 1), "")

@@ -97,7 +97,7 @@ def least_covering(
         return rows.withColumns({"_cell": cell, "_towards": F.when(cell % 2 == 0, -time).otherwise(time)})
 
     level = F.length(F.bin((start + _SHIFT).bitwiseXOR(end + _SHIFT))) - 1
-    ends = intervals.where(start <= end).select("*", level.alias("_level"), F.explode(F.array(start, end)).alias("_end"))
+    ends = intervals.where(start <= end).withColumn("_level", level).withColumn("_end", F.explode(F.array(start, end)))
     found = attach_next(
         placed(points.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(_TIME_BITS - 1)))), at),
         placed(ends, F.col("_end")),

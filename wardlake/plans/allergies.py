@@ -18,6 +18,7 @@ _log = logging.getLogger(__name__)
 
 @table(SILVER)
 def allergy_events(run: Run) -> DataFrame:
+    """Every noted allergy, in its feed's own words."""
     return allergies.allergy_events(
         segment(run, "AL1"),
         inputs.allergies(run),
@@ -29,16 +30,19 @@ def allergy_events(run: Run) -> DataFrame:
 
 @table(SILVER, partition_by=["source_system"])
 def allergy_normalized(run: Run) -> DataFrame:
+    """Every noted allergy in the standard vocabulary, before deduplication."""
     return allergies.normalize(allergy_events(run), run.settings.whole_text_keywords)
 
 
 @table(SILVER, cluster_by=["mpi_id", "event_dt"])
 def silver_allergy(run: Run) -> DataFrame:
+    """One allergy per patient, code, time and feed."""
     return allergies.deduplicate(allergy_normalized(run))
 
 
 @table(SILVER)
 def allergy_checks(run: Run) -> DataFrame:
+    """The number of undated silver allergies per feed."""
     return quality.nulls_by_source(silver_allergy(run), "event_dt")
 
 
@@ -50,11 +54,13 @@ def publish_silver_allergy(run: Run) -> None:
 
 @table(GOLD, partition_by=["source_system"])
 def fact_allergy_event(run: Run) -> DataFrame:
+    """The silver allergies with the key of their allergen."""
     return allergy_mart.allergy_fact(silver_allergy(run))
 
 
 @table(GOLD)
 def dim_allergen(run: Run) -> DataFrame:
+    """One row per allergen."""
     return allergy_mart.allergen_dimension(fact_allergy_event(run))
 
 
@@ -67,56 +73,67 @@ def publish_allergy_mart(run: Run) -> None:
 
 @table(GOLD)
 def ade_events(run: Run) -> DataFrame:
+    """One adverse event per patient, day and agent."""
     return adverse_events.adverse_events(silver_allergy(run), run.settings.whole_text_keywords)
 
 
 @table(GOLD)
 def ade_drug_events(run: Run) -> DataFrame:
+    """The events that a drug caused."""
     return adverse_events.drug_events(ade_events(run))
 
 
 @table(GOLD)
 def ade_counts_monthly(run: Run) -> DataFrame:
+    """Distinct agents and members per month."""
     return adverse_events.monthly_counts(ade_events(run))
 
 
 @table(GOLD)
 def ade_rate_monthly(run: Run) -> DataFrame:
+    """The monthly counts per 100 members."""
     return adverse_events.monthly_rates(ade_counts_monthly(run))
 
 
 @table(GOLD)
 def ade_patient_history(run: Run) -> DataFrame:
+    """Each patient's drug events in one row."""
     return adverse_events.patient_history(ade_events(run), run.settings.as_of.date())
 
 
 @table(GOLD)
 def ade_patient_month(run: Run) -> DataFrame:
+    """Events per patient and month."""
     return adverse_events.patient_months(ade_events(run))
 
 
 @table(GOLD)
 def ade_top_agents(run: Run) -> DataFrame:
+    """The agents behind the most drug events."""
     return adverse_events.top_agents(ade_events(run))
 
 
 @table(GOLD)
 def ade_patient_top_agents(run: Run) -> DataFrame:
+    """Each patient's agents with the most drug events."""
     return adverse_events.patient_top_agents(ade_events(run))
 
 
 @table(GOLD)
 def ade_source_mix(run: Run) -> DataFrame:
+    """Events per month and feed."""
     return adverse_events.monthly_split(ade_events(run), "source_system")
 
 
 @table(GOLD)
 def ade_severity_mix(run: Run) -> DataFrame:
+    """Events per month and severity."""
     return adverse_events.monthly_split(ade_events(run), "severity_bkt")
 
 
 @table(GOLD)
 def ade_summary(run: Run) -> DataFrame:
+    """Each patient's history with the monthly rates and their top agents."""
     run.hold(ade_events)
     return adverse_events.patient_summary(ade_patient_history(run), ade_rate_monthly(run), ade_patient_top_agents(run))
 

@@ -17,11 +17,13 @@ _log = logging.getLogger(__name__)
 
 @table(SILVER)
 def current_documents(run: Run) -> DataFrame:
+    """The latest delivery of each file."""
     return ccda_documents.current_documents(inputs.ccda_docs(run))
 
 
 @table(SILVER)
 def parsed_documents(run: Run) -> DataFrame:
+    """Each current document with its patient header and the statements of all eleven domains."""
     return ccda_tables.extract_domains(current_documents(run), LOADED_DOMAINS, with_person=True)
 
 
@@ -54,6 +56,7 @@ def share_domains(run: Run, names: Sequence[str]) -> None:
 
 @table(SILVER)
 def ccda_demographics(run: Run) -> DataFrame:
+    """The patient header of each parsed document."""
     if run.has(parsed_documents):
         return ccda_documents.demographics(parsed_documents(run))
     return ccda_documents.demographics(ccda_documents.parse_documents(current_documents(run), with_person=True))
@@ -61,21 +64,25 @@ def ccda_demographics(run: Run) -> DataFrame:
 
 @table(SILVER, partition_by=["record_type"])
 def ccda_statements(run: Run) -> DataFrame:
+    """All eleven domains as one table."""
     return ccda_tables.statement_rows(parsed_documents(run), LOADED_DOMAINS)
 
 
 @table(SILVER)
 def ccda_silver_load(run: Run) -> DataFrame:
+    """The manifest: each file's outcome and its number of rows in each domain table."""
     return ccda_tables.manifest(parsed_documents(run))
 
 
 @table(SILVER)
 def ccda_attempts(run: Run) -> DataFrame:
+    """This run's manifest, for the log of all attempts."""
     return ccda_tables.manifest(parsed_documents(run)).withColumn("processed_at", wall_literal(run.started_at))
 
 
 @table(SILVER)
 def ccda_load_summary(run: Run) -> DataFrame:
+    """This run's totals."""
     return ccda_tables.load_summary(ccda_tables.manifest(parsed_documents(run)))
 
 

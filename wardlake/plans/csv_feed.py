@@ -10,6 +10,7 @@ from wardlake.sources.schemas import EXTRACT_COLUMNS
 
 @table(BRONZE, partition_by=["entity"])
 def csv_bronze_load(run: Run) -> DataFrame:
+    """Every data line of every extract, split into its values."""
     return split_records(inputs.csv_lines(run))
 
 

@@ -18,6 +18,7 @@ DOMAINS = ("encounters", "plan_of_care")
 
 @table(SILVER)
 def encounter_union(run: Run) -> DataFrame:
+    """Every report of a visit, under master ids and with instants."""
     return discharges.encounter_union(
         segment(run, "PV1"), domain(run, "encounters"), inputs.encounters(run), master_ids(run)
     )
@@ -25,6 +26,7 @@ def encounter_union(run: Run) -> DataFrame:
 
 @table(SILVER)
 def notification_counts(run: Run) -> DataFrame:
+    """The discharge notifications as counted rows."""
     return discharges.count_notifications(
         segment(run, "EVN"), segment(run, "PV1"), domain(run, "plan_of_care"), master_ids(run)
     )
@@ -32,11 +34,13 @@ def notification_counts(run: Run) -> DataFrame:
 
 @table(SILVER)
 def discharge_notifications(run: Run) -> DataFrame:
+    """Every discharge notification, repeats included."""
     return expand_copies(notification_counts(run))
 
 
 @table(SILVER)
 def post_discharge_contacts(run: Run) -> DataFrame:
+    """Every care plan as a contact."""
     return discharges.post_discharge_contacts(inputs.careplans(run), master_ids(run), run.settings.whole_text_keywords)
 
 
@@ -45,6 +49,7 @@ SILVER_TABLES = (encounter_union, discharge_notifications, post_discharge_contac
 
 @table(GOLD)
 def followup_first_contacts(run: Run) -> DataFrame:
+    """Each distinct notification with the patient's next contact."""
     # Repeats do not matter here, so they are not expanded just for this table.
     notifications = discharge_notifications if run.has(discharge_notifications) else notification_counts
     return followup.first_contacts(run.held(notifications), post_discharge_contacts(run))
@@ -52,11 +57,13 @@ def followup_first_contacts(run: Run) -> DataFrame:
 
 @table(GOLD)
 def readmit_pairs(run: Run) -> DataFrame:
+    """Each discharge with each admission in its window, as counted rows."""
     return followup.count_readmit_pairs(run.held(encounter_union), run.settings.followup_hours)
 
 
 @table(GOLD)
 def followup_flags(run: Run) -> DataFrame:
+    """Each distinct notification, flagged for follow-up and for readmission."""
     if not run.has(encounter_union):
         parse_once(run, SEGMENTS, DOMAINS)
         run.hold(encounter_union, notification_counts)
@@ -65,16 +72,19 @@ def followup_flags(run: Run) -> DataFrame:
 
 @table(GOLD)
 def followup_recent(run: Run) -> DataFrame:
+    """The worklist of recent notifications."""
     return followup.recent_notifications(followup_flags(run), run.settings.as_of, run.settings.recent_days)
 
 
 @table(GOLD)
 def followup_attribution(run: Run) -> DataFrame:
+    """Each notification's flags under its month, provider, facility and payer."""
     return followup.attribute_notifications(followup_flags(run), encounter_union(run))
 
 
 @table(GOLD)
 def followup_kpi_monthly(run: Run) -> DataFrame:
+    """The follow-up measure."""
     return followup.monthly_followup(followup_attribution(run))
 
 

@@ -15,6 +15,7 @@ from wardlake.silver.orders import order_results
 
 @table(BRONZE, partition_by=["segment_group"])
 def hl7_bronze_load(run: Run) -> DataFrame:
+    """Every line with its message, its patient and the time at which it was processed."""
     # Stray lines have arbitrary text for a type, which must not become folder names.
     kind = F.col("segment_type")
     group = F.when(kind.isin(*LAYOUTS), kind).otherwise("other")
@@ -24,9 +25,10 @@ def hl7_bronze_load(run: Run) -> DataFrame:
 
 def _segment(segment_type: str) -> Table:
     def build(run: Run) -> DataFrame:
-        if run.has(hl7_bronze_load):
-            return segment_table(hl7_bronze_load(run).where(F.col("segment_group") == segment_type), segment_type)
-        return segment_table(tie_to_messages(inputs.hl7_lines(run), [segment_type]), segment_type)
+        if not run.has(hl7_bronze_load):
+            return segment_table(tie_to_messages(inputs.hl7_lines(run), [segment_type]), segment_type)
+        own_lines = hl7_bronze_load(run).where(F.col("segment_group") == segment_type)
+        return segment_table(own_lines, segment_type).withColumn("process_ts", wall_literal(run.started_at))
 
     return Table(BRONZE, f"hl7_{segment_type.lower()}", build)
 
@@ -50,6 +52,7 @@ def share_segments(run: Run, segment_types: Sequence[str]) -> None:
 
 @table(SILVER)
 def hl7_order_results(run: Run) -> DataFrame:
+    """Each order with its results and turnaround."""
     share_segments(run, ["ORC", "OBR", "OBX"])
     return order_results(segment(run, "ORC"), segment(run, "OBR"), segment(run, "OBX"))
 

@@ -14,16 +14,19 @@ from wardlake.silver import crosswalks, identity, patients
 
 @table(SILVER)
 def patient_records(run: Run) -> DataFrame:
+    """Every patient record of every feed, with null for what it does not know."""
     return patients.patient_records(inputs.patients(run), segment(run, "PID"), ccda_demographics(run))
 
 
 @table(SILVER)
 def silver_patient_load(run: Run) -> DataFrame:
+    """The first load of the patient table: all records, repeats included."""
     return as_inserted(patients.as_patient_rows(patient_records(run)), run.started_at)
 
 
 @table(SILVER)
 def silver_patient_merge(run: Run) -> DataFrame:
+    """One row per patient id: the history before the cutover, updated by the later records."""
     history, later = _split_at_cutover(run)
     return patients.merge_patients(patients.merge_patients(None, history, run.started_at), later, run.started_at)
 
@@ -52,11 +55,13 @@ def _merge_into(run: Run, stored: DataFrame | None, records: DataFrame) -> DataF
 
 @table(SILVER)
 def master_ids(run: Run) -> DataFrame:
+    """The master id of each feed's patient ids, as the hand-kept index gives it."""
     return identity.master_ids(inputs.patient_xref(run))
 
 
 @table(SILVER)
 def patient_dim(run: Run) -> DataFrame:
+    """Each master id with its source ids and CSV demographics."""
     return identity.patient_dimension(inputs.patient_xref(run), inputs.patients(run))
 
 
@@ -67,11 +72,13 @@ def merge_patient_dim(run: Run) -> None:
 
 @table(SILVER)
 def patient_crosswalk(run: Run) -> DataFrame:
+    """A master index that is derived from exact demographic matches."""
     return identity.count_linked_ids(run.scratch.hold(identity.match_on_demographics(silver_patient_load(run))))
 
 
 @table(SILVER)
 def patient_identity_clusters(run: Run) -> DataFrame:
+    """The groups of ids that the feeds themselves tie together."""
     documents = parse_documents(current_documents(run))
     links = identity.identity_links(inputs.hl7_lines(run), documents, inputs.patients(run), inputs.patient_xref(run))
     return identity.identity_clusters(links, run.scratch)
@@ -79,16 +86,19 @@ def patient_identity_clusters(run: Run) -> DataFrame:
 
 @table(SILVER)
 def provider_crosswalk(run: Run) -> DataFrame:
+    """One master row per provider name and organization."""
     return crosswalks.provider_crosswalk(segment(run, "PV1"), ENTITY_TABLES["providers"](run))
 
 
 @table(SILVER)
 def facility_crosswalk(run: Run) -> DataFrame:
+    """One master row per facility name."""
     return crosswalks.facility_crosswalk(segment(run, "PV1"), ENTITY_TABLES["organizations"](run))
 
 
 @table(SILVER)
 def payer_crosswalk(run: Run) -> DataFrame:
+    """One master row per payer name."""
     return crosswalks.payer_crosswalk(segment(run, "IN1"), ENTITY_TABLES["payers"](run))
 
 
@@ -109,4 +119,5 @@ def merge_crosswalks(run: Run) -> None:
 
 @table(SILVER)
 def crosswalk_audit(run: Run) -> DataFrame:
+    """The crosswalks' rows that come from one feed only, lack a name or share it."""
     return crosswalks.audit({kind: crosswalk(run) for kind, crosswalk in CROSSWALKS.items()})

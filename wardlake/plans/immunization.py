@@ -11,16 +11,19 @@ from wardlake.silver import immunizations
 
 @table(SILVER)
 def patient_context(run: Run) -> DataFrame:
+    """What a dose shows of its patient."""
     return immunizations.patient_context(inputs.patients(run))
 
 
 @table(SILVER)
 def visit_context(run: Run) -> DataFrame:
+    """What a dose shows of its visit."""
     return immunizations.visit_context(inputs.encounters(run))
 
 
 @table(SILVER)
 def immunization_union(run: Run) -> DataFrame:
+    """Every reported dose."""
     return immunizations.conform_doses(
         inputs.immunizations(run), domain(run, "immunizations"), patient_context(run), visit_context(run)
     )
@@ -28,31 +31,37 @@ def immunization_union(run: Run) -> DataFrame:
 
 @table(GOLD)
 def dim_vaccine(run: Run) -> DataFrame:
+    """The group and name of each vaccine code in use."""
     return immunization.vaccine_dimension(immunization_union(run))
 
 
 @table(GOLD)
 def dim_date(run: Run) -> DataFrame:
+    """The calendar that spans all doses."""
     return immunization.date_dimension(immunization_union(run))
 
 
 @table(GOLD)
 def dim_location(run: Run) -> DataFrame:
+    """Every city and state with a dose."""
     return immunization.location_dimension(immunization_union(run))
 
 
 @table(GOLD)
 def immunization_enriched(run: Run) -> DataFrame:
+    """The dated doses with their group and vaccine name."""
     return immunization.enrich_doses(run.held(immunization_union), dim_vaccine(run))
 
 
 @table(GOLD)
 def immunization_coverage(run: Run) -> DataFrame:
+    """Coverage per month, group and slice. Computing it fails if a ratio is impossible."""
     return immunization.refuse_impossible(immunization.coverage(immunization_enriched(run)))
 
 
 @table(GOLD)
 def unchecked_coverage(run: Run) -> DataFrame:
+    """Coverage with any impossible rows left in, so that the checks can show them."""
     if run.has(immunization_coverage):
         return immunization_coverage(run)
     return immunization.coverage(immunization_enriched(run))
@@ -60,11 +69,13 @@ def unchecked_coverage(run: Run) -> DataFrame:
 
 @table(GOLD)
 def coverage_checks(run: Run) -> DataFrame:
+    """The number of suspect coverage rows of each kind."""
     return immunization.coverage_checks(unchecked_coverage(run))
 
 
 @table(GOLD)
 def coverage_findings(run: Run) -> DataFrame:
+    """The suspect coverage rows."""
     return immunization.coverage_findings(unchecked_coverage(run))
 
 

@@ -26,16 +26,19 @@ DOMAINS = (*_DETECTION_DOMAINS, "encounters")
 
 @table(SILVER)
 def medication_terms(run: Run) -> DataFrame:
+    """Every prescription, as detection sees it."""
     return clinical_terms.medication_terms(inputs.medications(run), domain(run, "medications"))
 
 
 @table(SILVER)
 def allergy_terms(run: Run) -> DataFrame:
+    """Every silver allergy, as detection sees it."""
     return clinical_terms.allergy_terms(silver_allergy(run))
 
 
 @table(SILVER)
 def diagnosis_terms(run: Run) -> DataFrame:
+    """Every diagnosis, as detection sees it."""
     return clinical_terms.diagnosis_terms(inputs.conditions(run), segment(run, "DG1"), domain(run, "problems"))
 
 
@@ -48,6 +51,7 @@ def contraindication_rules(run: Run) -> DataFrame:
 
 @table(GOLD)
 def drug_allergy_conflicts(run: Run) -> DataFrame:
+    """Every prescription with every allergy that it conflicts with, as counted rows."""
     run.hold(medication_terms, allergy_terms)
     prescriptions = error_detection.count_prescriptions(medication_terms(run))
     return error_detection.allergy_conflicts(prescriptions, allergy_terms(run))
@@ -55,22 +59,26 @@ def drug_allergy_conflicts(run: Run) -> DataFrame:
 
 @table(GOLD)
 def drug_contraindications(run: Run) -> DataFrame:
+    """Every prescription with every diagnosis that forbids it, as counted rows."""
     prescriptions = error_detection.count_prescriptions(run.held(medication_terms))
     return error_detection.contraindications(prescriptions, diagnosis_terms(run), contraindication_rules(run))
 
 
 @table(GOLD)
 def cancelled_orders(run: Run) -> DataFrame:
+    """Every cancelled request with every control of its order, as counted rows."""
     return error_detection.cancelled_orders(segment(run, "OBR"), error_detection.order_controls(segment(run, "ORC")))
 
 
 @table(GOLD)
 def med_errors_detected(run: Run) -> DataFrame:
+    """The error fact before deduplication, as counted rows."""
     return stack(drug_allergy_conflicts(run), drug_contraindications(run), cancelled_orders(run))
 
 
 @table(GOLD)
 def latest_prescription_errors(run: Run) -> DataFrame:
+    """The conflicts and contraindications of each patient's last prescription of each drug."""
     run.hold(medication_terms, allergy_terms)
     latest = error_detection.latest_prescriptions(medication_terms(run))
     return stack(
@@ -81,12 +89,14 @@ def latest_prescription_errors(run: Run) -> DataFrame:
 
 @table(GOLD)
 def latest_order_errors(run: Run) -> DataFrame:
+    """The cancelled requests, with only those controls that can decide an error's latest row."""
     controls = error_detection.deciding_controls(error_detection.order_controls(segment(run, "ORC")))
     return error_detection.cancelled_orders(segment(run, "OBR"), controls)
 
 
 @table(GOLD)
 def med_errors(run: Run) -> DataFrame:
+    """Each error once, at its latest incident."""
     if run.has(med_errors_detected):
         detected = med_errors_detected(run)
     else:
@@ -98,54 +108,64 @@ def med_errors(run: Run) -> DataFrame:
 
 @table(GOLD)
 def med_errors_in_horizon(run: Run) -> DataFrame:
+    """The errors that are neither ancient nor in the future."""
     return med_errors(run).where("in_horizon")
 
 
 @table(GOLD)
 def encounter_windows(run: Run) -> DataFrame:
+    """The span within which an error belongs to each encounter."""
     return error_rates.encounter_windows(silver_encounters(run), run.settings.link_hours)
 
 
 @table(GOLD)
 def med_errors_linked(run: Run) -> DataFrame:
+    """Each error with each encounter near it, as counted rows."""
     _hold_errors_and_encounters(run)
     return error_rates.link_errors(med_errors(run), encounter_windows(run))
 
 
 @table(GOLD)
 def med_errors_nearest(run: Run) -> DataFrame:
+    """Each error with only the closest encounter near it."""
     _hold_errors_and_encounters(run)
     return error_rates.link_nearest(med_errors(run), encounter_windows(run))
 
 
 @table(GOLD)
 def med_errors_enriched(run: Run) -> DataFrame:
+    """The linked errors with their missing context filled."""
     return error_rates.fill_context(med_errors_linked(run))
 
 
 @table(GOLD)
 def med_error_link_counts(run: Run) -> DataFrame:
+    """Each error with its number of linked rows."""
     _hold_errors_and_encounters(run)
     return error_rates.count_links(med_errors(run), encounter_windows(run))
 
 
 @table(GOLD)
 def med_errors_monthly(run: Run) -> DataFrame:
+    """Linked error rows per month."""
     return error_rates.monthly_errors(med_error_link_counts(run))
 
 
 @table(GOLD)
 def med_errors_per_1000_members(run: Run) -> DataFrame:
+    """The monthly error rate per member."""
     return error_rates.per_1000_members(med_errors_monthly(run), monthly_volumes(run))
 
 
 @table(GOLD)
 def med_errors_per_1000_encounters(run: Run) -> DataFrame:
+    """The monthly error rate per encounter."""
     return error_rates.per_1000_encounters(med_errors_monthly(run), monthly_volumes(run))
 
 
 @table(GOLD)
 def med_error_checks(run: Run) -> DataFrame:
+    """One row on the health of the error tables."""
     return error_rates.error_checks(run.held(med_error_link_counts))
 
 

@@ -13,39 +13,46 @@ from wardlake.silver import encounters
 
 @table(SILVER)
 def silver_encounters(run: Run) -> DataFrame:
+    """Every report of a visit, under its feed's own ids."""
     return encounters.conform_encounters(inputs.encounters(run), segment(run, "PV1"), domain(run, "encounters"))
 
 
 @table(SILVER)
 def encounter_classes(run: Run) -> DataFrame:
+    """The silver encounters with their standard class and length of stay."""
     return encounters.classify_encounters(silver_encounters(run))
 
 
 @table(GOLD)
 def monthly_volumes(run: Run) -> DataFrame:
+    """Distinct admissions and members per month."""
     return volumes.monthly_volumes(silver_encounters(run))
 
 
 @table(GOLD)
 def readmission_fact(run: Run) -> DataFrame:
+    """Each discharge with its readmissions."""
     run.hold(silver_encounters)
     return readmission.readmission_fact(encounter_classes(run), run.settings.readmission_days)
 
 
 @table(GOLD)
 def readmission_patient_dim(run: Run) -> DataFrame:
+    """The patients of the fact."""
     _hold_visits_and_patients(run)
     return readmission.patient_dimension(silver_patient_merge(run), readmission.discharges(encounter_classes(run)))
 
 
 @table(GOLD)
 def readmission_rates_monthly(run: Run) -> DataFrame:
+    """Readmission rates by month, origin class and gender."""
     _hold_visits_and_patients(run)
     return readmission.monthly_rates(readmission_fact(run), silver_patient_merge(run))
 
 
 @table(GOLD)
 def readmission_chains(run: Run) -> DataFrame:
+    """Each stay with the number of readmissions that follow it without a break."""
     stays = run.scratch.hold(readmission.distinct_stays(encounter_classes(run)))
     return readmission.readmission_chains(stays, run.scratch, run.settings.readmission_days)
 

@@ -18,6 +18,7 @@ _MEASURES = (
 
 @table(GOLD)
 def kpi_scorecard_monthly(run: Run) -> DataFrame:
+    """All five measures side by side."""
     segments = sorted({*followup.SEGMENTS, *med_errors.SEGMENTS})
     domains = sorted({*followup.DOMAINS, *med_errors.DOMAINS, "immunizations"})
     parse_once(run, segments, domains)

@@ -56,8 +56,9 @@ REPORTED_TABLES = (
 
 
 def _load_documents(run: Run) -> None:
+    # Parsing is the costliest step of all. Storing its result spares a restarted refresh from repeating it.
+    run.publish(ccda_feed.parsed_documents, ccda_feed.ccda_statements)
     ccda_feed.load_ccda(run)
-    run.publish(ccda_feed.ccda_statements)
 
 
 # The jobs of a stage read only what earlier stages stored, so they run at the same time.
@@ -83,6 +84,7 @@ _STAGES: dict[str, Sequence[Job]] = {
 
 @table(GOLD)
 def refresh_report(run: Run) -> DataFrame:
+    """The number of rows that the store holds of each main table."""
     def counted(stored: Table) -> DataFrame:
         names = (F.lit(stored.name).alias("table_name"), F.lit(stored.layer).alias("layer"))
         return run.store.read(stored.path).select(*names, F.count("*").alias("row_count"))

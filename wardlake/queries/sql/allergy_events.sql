@@ -7,7 +7,8 @@ WITH noted AS (
     FROM hl7_al1
     UNION ALL
     SELECT clean(patient), clean(patient),
-        coalesce(csv_wall(start_raw), from_digits(regexp_extract(regexp_replace(start_raw, '\D', '', 'g'), '^\d{14}$'))),
+        coalesce(csv_wall(start_raw),
+            from_digits(regexp_extract(regexp_replace(start_raw, '\D', '', 'g'), '^\d{14}$'))),
         clean(code), clean(code_system), clean(description), lower(coalesce(clean(allergy_type), clean(category))),
         NULL, NULL, 'CSV'
     FROM allergies

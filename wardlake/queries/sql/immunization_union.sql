@@ -4,7 +4,8 @@ WITH visits AS (
 ), doses AS (
     SELECT clean(patient) AS patient_id, nullif(concat_ws(' ', first_name, last_name), '') AS patient_name,
         sex AS gender, city, state, clean(encounter) AS encounter_id, csv_wall(date_raw)::DATE AS imm_date,
-        clean(code) AS code, NULL::VARCHAR AS code_system, clean(description) AS description, organization_id, provider_id
+        clean(code) AS code, NULL::VARCHAR AS code_system, clean(description) AS description,
+        organization_id, provider_id
     FROM immunizations LEFT JOIN newest_patients ON id = clean(patient) LEFT JOIN visits ON visit = clean(encounter)
     UNION ALL BY NAME
     SELECT clean(patient_id) AS patient_id, start_iso::DATE AS imm_date, clean(code) AS code,

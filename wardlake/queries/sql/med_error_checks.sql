@@ -5,6 +5,7 @@ SELECT (SELECT count(*) FROM med_errors) AS error_rows,
     count(*) AS linked_rows, count(*) - count(encounter_key) AS enc_null, count(encounter_key) AS enc_present,
     count(*) FILTER (severity = 'UNKNOWN') AS sev_unknown, count(*) FILTER (reaction = 'UNKNOWN') AS reaction_unknown,
     count(*) FILTER (ordering_provider_id = 'UNKNOWN') AS provider_unknown,
-    (SELECT coalesce(list(m ORDER BY month_start DESC), [])[:12] FROM monthly_error_rows m WHERE month_start IS NOT NULL)
+    (SELECT coalesce(list(m ORDER BY month_start DESC), [])[:12]
+        FROM monthly_error_rows m WHERE month_start IS NOT NULL)
         AS latest_months
 FROM med_errors_linked

@@ -3,7 +3,8 @@ WITH terms AS (
         severity, source_system
     FROM silver_allergy
     UNION ALL
-    SELECT 'medication', patient, concat_ws(' ', clean(code), clean(description)), csv_wall(start_raw), NULL, NULL, 'CSV'
+    SELECT 'medication', patient, concat_ws(' ', clean(code), clean(description)),
+        csv_wall(start_raw), NULL, NULL, 'CSV'
     FROM medications
     UNION ALL
     SELECT 'medication', patient_id, concat_ws(' ', clean(code), clean(description)), start_iso, NULL, NULL, 'CCDA'

@@ -4,8 +4,8 @@ WITH numbers AS (
         nullif(regexp_extract(trimmed(lon), '^[+-]?(\d+\.?\d*|\.\d+)$'), '') AS lon,
         nullif(regexp_extract(trimmed(income), '^[+-]?(\d+\.?\d*|\.\d+)$'), '') AS income,
         nullif(regexp_extract(trimmed(healthcare_expenses), '^[+-]?(\d+\.?\d*|\.\d+)$'), '') AS healthcare_expenses,
-        try_cast(nullif(regexp_extract(trimmed(healthcare_coverage), '^[+-]?(\d+\.?\d*|\.\d+)$'), '') AS DECIMAL(34, 14))
-            AS healthcare_coverage)
+        try_cast(nullif(regexp_extract(trimmed(healthcare_coverage), '^[+-]?(\d+\.?\d*|\.\d+)$'), '')
+            AS DECIMAL(34, 14)) AS healthcare_coverage)
     FROM patients
 )
 SELECT clean(id) AS patient_id, clean(first_name) AS first_name, clean(last_name) AS last_name, NULL::VARCHAR AS middle,

@@ -14,17 +14,20 @@ WITH materials AS (
     JOIN xml_nodes leaf ON leaf.delivery = given.delivery AND leaf.node > given.node AND leaf.node <= given.last_node
     WHERE given.name = 'substanceAdministration' AND leaf.name IN ('low', 'high')
 ), firsts AS (
-    SELECT given, n.* FROM (SELECT given, min(node) AS node FROM materials GROUP BY given, name) JOIN xml_nodes n USING (node)
+    SELECT given, n.* FROM (SELECT given, min(node) AS node FROM materials GROUP BY given, name)
+    JOIN xml_nodes n USING (node)
 ), prescribed AS (
     SELECT entry.section, min(given.node) AS given
     FROM xml_section_nodes entry
-    JOIN xml_nodes given ON given.delivery = entry.delivery AND given.node > entry.node AND given.node <= entry.last_node
+    JOIN xml_nodes given
+        ON given.delivery = entry.delivery AND given.node > entry.node AND given.node <= entry.last_node
     WHERE entry.name = 'entry' AND entry.title LIKE 'medication%' AND given.name = 'substanceAdministration'
     GROUP BY entry.section, entry.node
 )
 SELECT section, 'medications' AS record_type,
     coalesce(low.v['@value'], '') AS start_raw, coalesce(high.v['@value'], '') AS stop_raw,
-    if(drug.node IS NULL, coalesce(named.text, ''), either(drug.v['@displayName'], drug.v['originalText'])) AS description,
+    if(drug.node IS NULL, coalesce(named.text, ''), either(drug.v['@displayName'], drug.v['originalText']))
+        AS description,
     either(drug.v['@codeSystemName'], drug.v['@codeSystem']) AS code_system, coalesce(drug.v['@code'], '') AS code,
     NULL::VARCHAR AS value, NULL::VARCHAR AS unit
 FROM prescribed p

@@ -29,6 +29,10 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._inside(name))
 
+    def names_in(self, name: str) -> list[str]:
+        """The names of what lies directly in a subfolder."""
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._inside(name)))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._inside(name))
@@ -50,7 +54,7 @@ class Folder:
             raise FileExistsError(f"{self.path(name)} was written by another job")
 
     def remove(self, name: str) -> None:
-        """Delete a subfolder with all that it holds."""
+        """Delete a subfolder with all that it holds. Only for one that the caller made itself."""
         self._files.delete(self._inside(name), True)
 
     def _inside(self, name: str) -> JavaObject:

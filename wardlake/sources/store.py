@@ -14,6 +14,7 @@ import copy
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import chain
 from typing import Self
 from uuid import uuid4
 
@@ -32,16 +33,18 @@ _COMMITS_PER_BATCH = 1000
 class _Commit:
     """A table's state.
 
-    ``base`` is the folder of its last full write. ``additions`` are the folders of rows appended since, and
-    ``clearings`` those of the keys (``cleared_by``) that these appends cleared. ``batches`` has each writer's last.
+    Attributes:
+        base: The folder of its last full write.
+        additions: The folders of the rows that were appended since.
+        clearings: The folders of the keys that those appends cleared, by the keys' comma-separated columns.
+        batches: The last batch of each writer.
     """
 
     number: int = 0
     schema: dict = field(default_factory=dict)
     base: str | None = None
     additions: list[str] = field(default_factory=list)
-    clearings: list[str] = field(default_factory=list)
-    cleared_by: list[str] = field(default_factory=list)
+    clearings: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, str] = field(default_factory=dict)
 
 
@@ -88,9 +91,17 @@ class TableStore:
         return rows
 
     def folders_in_use(self, table: str) -> list[str]:
-        """The folders that make up the table now. Its other data folders are old or unfinished writes."""
+        """The folders that make up the table now."""
         commit = self._latest(table)
-        return self._paths(table, [name for name in (commit.base, *commit.additions, *commit.clearings) if name])
+        names = [commit.base, *commit.additions, *chain(*commit.clearings.values())]
+        return self._paths(table, [name for name in names if name])
+
+    def superseded_folders(self, table: str) -> list[str]:
+        """The folders of old and failed writes, for a retention policy. A write in progress is not among them."""
+        in_progress = f"{self.version(table) + 1:06d}"
+        in_use = self.folders_in_use(table)
+        finished = [name for name in self.folder.names_in(table) if name[:1].isdigit() and name < in_progress]
+        return [path for path in self._paths(table, finished) if path not in in_use]
 
     def replace(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
@@ -105,21 +116,22 @@ class TableStore:
     def append(self, table: str, rows: DataFrame, clearing: DataFrame | None = None) -> DataFrame:
         """Add rows, and in the same commit clear the earlier rows that match a row of ``clearing``.
 
-        ``clearing`` holds some of the table's columns, always the same ones; nulls match nulls. Only the new
-        rows and the cleared keys are written, however large the table is. Readers leave the cleared rows out
-        until ``compact`` drops them.
+        ``clearing`` holds some of the table's columns; nulls match nulls. Only the new rows and the cleared
+        keys are written, however large the table is. Readers leave the cleared rows out until ``compact``
+        drops them.
         """
         if not self.has_batch(table):
             last = self._latest(table)
             if not last.number:
                 last, clearing = _Commit(schema=rows.schema.jsonValue()), None
-            _check_fit(table, last, rows, clearing)
+            _check_columns(table, last, rows)
             number = F.lit(last.number + 1)
             added = self._write(table, last, rows.withColumn("_commit", number))
             changed = replace(last, additions=[*last.additions, added])
             if clearing is not None:
                 cleared = self._write(table, last, clearing.distinct().withColumn("_commit", number))
-                changed = replace(changed, clearings=[*last.clearings, cleared], cleared_by=sorted(clearing.columns))
+                keys = ",".join(clearing.columns)
+                changed = replace(changed, clearings=last.clearings | {keys: [*last.clearings.get(keys, []), cleared]})
             self._commit(table, changed)
         return self.read(table)
 
@@ -144,8 +156,8 @@ class TableStore:
             base = self.spark.read.schema(schema).parquet(*self._paths(table, [commit.base]))
             parts.append(base.withColumn("_commit", F.lit(0)) if parts else base)
         rows = stack(*parts)
-        if commit.clearings:
-            rows = _without_cleared(rows, self._numbered(table, commit, commit.clearings), commit.cleared_by)
+        for keys, names in commit.clearings.items():
+            rows = _without_cleared(rows, self._numbered(table, commit, names), keys.split(","))
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def _numbered(self, table: str, commit: _Commit, names: Sequence[str]) -> DataFrame:
@@ -180,12 +192,10 @@ def _commit_file(table: str, number: int) -> str:
     return f"{table}/_commits/{number:06d}.json"
 
 
-def _check_fit(table: str, last: _Commit, rows: DataFrame, clearing: DataFrame | None) -> None:
+def _check_columns(table: str, last: _Commit, rows: DataFrame) -> None:
     stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(last.schema)}
     if dict(rows.dtypes) != stored:
         raise ValueError(f"{table} has the columns {stored}, not {dict(rows.dtypes)}")
-    if clearing is not None and last.cleared_by not in ([], sorted(clearing.columns)):
-        raise ValueError(f"{table} is cleared by {last.cleared_by}; compact it before clearing by {clearing.columns}")
 
 
 def _without_cleared(rows: DataFrame, cleared: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,31 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.gold import error_detection, volumes
+from wardlake.gold.error_rates import count_links
 from wardlake.gold.immunization import SLICE, coverage, enrich_doses, refuse_impossible, vaccine_dimension
 from wardlake.operators.frames import stack
 from wardlake.operators.lookup import matching, unseen
 from wardlake.plans import followup, immunization, med_errors, readmission
 from wardlake.plans.parsing import parse_once
-from wardlake.plans.run import SILVER, Run, table
+from wardlake.plans.run import Run
 from wardlake.streaming.batches import StreamJob
 from wardlake.streaming.ingest import FOLLOWUP_FEEDS
 
-
-@table(SILVER)
-def counted_ids(run: Run) -> DataFrame:
-    """The batch's encounter and patient ids that their month has not counted yet."""
-    ids = volumes.monthly_ids(readmission.silver_encounters(run))
-    earlier = run.stored(counted_ids)
-    return ids if earlier is None else unseen(run.scratch.hold(ids), earlier, ids.columns)
+# The ids that each month has counted so far.
+_COUNTED_IDS = "silver/counted_ids"
 
 
 def update_admissions(run: Run) -> None:
-    """Add the ids that are new in their month to the monthly counts, and then remember them."""
-    counts = _with_stored(volumes.count_ids(run.held(counted_ids)), run.stored(readmission.monthly_volumes))
+    """Add the ids that are new in their month to the monthly counts.
+
+    They are remembered only afterwards, so that a repeated batch finds the same ids new.
+    """
+    ids = run.scratch.hold(volumes.monthly_ids(readmission.silver_encounters(run)))
+    counted = run.store.find(_COUNTED_IDS)
+    if counted is not None:
+        ids = run.scratch.hold(unseen(ids, counted, ids.columns))
+    counts = _with_earlier(volumes.count_ids(ids), run.stored(readmission.monthly_volumes))
     totals = counts.groupBy("month_start").agg(*(F.sum(name).alias(name) for name in volumes.VOLUME_IDS))
-    run.provide(readmission.monthly_volumes, totals)
-    run.publish(readmission.monthly_volumes)
-    run.append(counted_ids)
+    run.store.replace(readmission.monthly_volumes.path, totals)
+    run.store.append(_COUNTED_IDS, ids)
 
 
 def update_followup(run: Run) -> None:
@@ -38,6 +40,8 @@ def update_followup(run: Run) -> None:
     run.hold(*events)
     patients = run.scratch.hold(stack(*(each(run).select("mpi_id") for each in events)).distinct())
     run.append(*events)
+
+    # From here on the event tables stand for the whole history of just these patients.
     run.for_each(events, lambda each: run.provide(each, run.scratch.hold(matching(each(run), patients))))
     run.append(followup.followup_attribution, clearing=patients)
     run.publish(followup.followup_kpi_monthly)
@@ -47,25 +51,28 @@ def update_coverage(run: Run) -> None:
     """Enrich the batch's doses, and recompute every month of the slices that they fall into."""
     run.publish_once(immunization.patient_context, immunization.visit_context)
     new_doses = run.held(immunization.immunization_union)
-    run.append(immunization.immunization_union)
+    enriched = _enrich_and_store(run, new_doses)
+    slices = new_doses.select(*SLICE)
+    revised = refuse_impossible(coverage(matching(enriched, slices)))
+    run.store.append(immunization.immunization_coverage.path, revised, clearing=slices)
 
-    # An unlisted code is named by its least description, so a new dose can rename the earlier ones.
-    known = run.stored(immunization.dim_vaccine)
-    described = new_doses.select("code", F.col("description").alias("vaccine_name"))
-    vaccines = run.scratch.hold(vaccine_dimension(_with_stored(described, known).toDF("code", "description")))
-    renamed = (vaccines.limit(0) if known is None else known.subtract(vaccines)).select("code")
-    doses = stack(new_doses.join(renamed, "code", "left_anti"), matching(immunization.immunization_union(run), renamed))
-    run.provide(immunization.immunization_enriched, enrich_doses(doses, vaccines))
-    run.append(immunization.immunization_enriched, clearing=renamed)
 
-    slices = new_doses.select(*SLICE).distinct()
-    revised = coverage(matching(immunization.immunization_enriched(run), slices))
-    run.provide(immunization.immunization_coverage, refuse_impossible(revised))
-    run.append(immunization.immunization_coverage, clearing=slices)
+def _enrich_and_store(run: Run, new_doses: DataFrame) -> DataFrame:
+    """Store the doses, plain and enriched, and return all enriched doses.
 
-    # The dimension goes last, so that a repeated batch still sees which codes it renames.
-    run.provide(immunization.dim_vaccine, vaccines)
-    run.publish(immunization.dim_vaccine)
+    An unlisted code is named by its least description, so a new dose can rename the earlier ones. The vaccine
+    dimension is written last, so that a repeated batch still sees which codes it renames.
+    """
+    all_doses = run.store.append(immunization.immunization_union.path, new_doses)
+    known = run.stored(immunization.dim_vaccine)
+    names = _with_earlier(new_doses.select("code", F.col("description").alias("vaccine_name")), known)
+    vaccines = run.scratch.hold(vaccine_dimension(names.withColumnRenamed("vaccine_name", "description")))
+
+    renamed = (vaccines.limit(0) if known is None else known.subtract(vaccines)).select("code")
+    doses = stack(new_doses.join(renamed, "code", "left_anti"), matching(all_doses, renamed))
+    enriched = run.store.append(immunization.immunization_enriched.path, enrich_doses(doses, vaccines), renamed)
+    run.store.replace(immunization.dim_vaccine.path, vaccines)
+    return enriched
 
 
 def update_error_rates(run: Run) -> None:
@@ -80,19 +87,20 @@ def update_error_rates(run: Run) -> None:
     run.publish_once(*context, readmission.monthly_volumes)
 
     found = run.held(med_errors.latest_prescription_errors).select(*error_detection.ERROR_COLUMNS)
-    earlier = med_errors.latest_order_errors(run) if known is None else matching(known, found.select("error_id"))
-    run.provide(med_errors.med_errors_detected, _with_stored(found, earlier))
+    rivals = med_errors.latest_order_errors(run) if known is None else matching(known, found.select("error_id"))
+    run.provide(med_errors.med_errors_detected, _with_earlier(found, rivals))
     revised = run.held(med_errors.med_errors)
 
     windows = matching(med_errors.encounter_windows(run), revised.select("patient_key"))
-    run.provide(med_errors.encounter_windows, windows)
-    run.append(med_errors.med_error_link_counts, clearing=revised.select("error_id"))
-    run.append(med_errors.med_errors, clearing=revised.select("error_id"))
+    revised_ids = revised.select("error_id")
+    run.provide(med_errors.med_error_link_counts, count_links(revised, windows))
+    run.append(med_errors.med_error_link_counts, clearing=revised_ids)
+    run.append(med_errors.med_errors, clearing=revised_ids)
     run.publish(med_errors.med_errors_per_1000_members)
 
 
-def _with_stored(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-    return rows if stored is None else rows.unionByName(stored.select(*rows.columns))
+def _with_earlier(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    return rows if earlier is None else rows.unionByName(earlier.select(*rows.columns))
 
 
 ADMISSIONS = StreamJob(

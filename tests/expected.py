@@ -1,11 +1,14 @@
 """Expected results from the SQL definitions, and their comparison with Spark's."""
 
 from collections import Counter
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from wardlake.queries.definitions import definitions, macros, read_by
@@ -37,6 +40,15 @@ class Expected:
         return pa.table(self.connection.sql(sql))
 
 
+def computed_ahead(request: pytest.FixtureRequest, query: Callable[[str], DataFrame]) -> Iterator[dict[str, Future]]:
+    """The result for each ``name`` that the module's selected tests have, a few at a time to keep the cores busy."""
+    selected = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(lambda each: query(each).toArrow(), name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Fail unless both have the same columns and the same rows, equally often, in any order."""
     found, wanted = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

@@ -1,30 +1,45 @@
 """The full refresh, and the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.builders import document, failing_at, values, vitals, write_files, write_inputs
-from tests.expected import assert_same_rows
+from tests.expected import Expected, assert_same_rows
 from wardlake.cli import main
+from wardlake.operators.copies import expand_copies
 from wardlake.plans.origins import LandedTables
 from wardlake.plans.warehouse import REPORTED_TABLES, refresh_warehouse
 from wardlake.queries.common import DEFAULT_SETTINGS
+from wardlake.queries.definitions import definitions
 from wardlake.sources.inputs import InputError
+from wardlake.sources.store import TableStore
+
 
+def assert_tables_equal_their_definitions(store: TableStore, expected: Expected) -> None:
+    root = Path(store.folder.uri.removeprefix("file:"))
+    defined = [folder for folder in root.glob("*/*") if folder.name in definitions()]
+    assert len(defined) > 2 * len(REPORTED_TABLES)
+    for folder in defined:
+        # The linked errors are defined with their context filled, as the enriched table has them.
+        rows = store.read(str(folder.relative_to(root)).replace("med_errors_linked", "med_errors_enriched"))
+        wanted = expected.table(folder.name)
+        expanded = expand_copies(rows) if "copies" in rows.columns else rows
+        assert_same_rows(expanded.select(*wanted.column_names), wanted)
 
-def test_a_stopped_refresh_is_finished_and_a_finished_one_is_redone(spark, store, awkward_dir, awkward_expected):
+
+def test_a_stopped_refresh_is_finished_and_a_finished_one_is_redone(spark, store, sample_dir, sample_expected):
     def refresh():
-        return refresh_warehouse(spark, LandedTables(awkward_dir), store.folder.uri, DEFAULT_SETTINGS)
+        return refresh_warehouse(spark, LandedTables(sample_dir), store.folder.uri, DEFAULT_SETTINGS)
 
     with failing_at("silver/silver_allergy"), pytest.raises(OSError, match="made-up failure"):
         refresh()
     assert store.find("silver/silver_allergy") is None
 
-    assert_same_rows(refresh(), awkward_expected.table("warehouse_full_refresh"))
+    assert_same_rows(refresh(), sample_expected.table("warehouse_full_refresh"))
     finished = {table: store.read(table.path) for table in REPORTED_TABLES}
-    for table, rows in finished.items():
-        expected = awkward_expected.table(table.name)
-        assert_same_rows(rows.select(*expected.column_names), expected)
-        assert store.version(table.path) == 1
+    assert {store.version(table.path) for table in finished} == {1}
+    assert_tables_equal_their_definitions(store, sample_expected)
 
     refresh()
     for table, rows in finished.items():

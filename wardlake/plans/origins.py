@@ -34,14 +34,16 @@ class DeliveredFiles:
     """A folder tree of ``.csv``, ``.hl7``, ``.txt`` and ``.xml`` files as the senders delivered them.
 
     The two tables that are kept by hand lie at its top, as ``patient_xref.parquet`` and ``allergen_map.parquet``.
+    ``csv_pattern`` is the glob that finds the extracts.
     """
 
     folder: str
+    csv_pattern: str = landing.CSV_FILES
 
     def read(self, run: Run, name: str) -> DataFrame:
         """The input of that name, landed from the files."""
         if name == "csv_lines":
-            return landing.land_csv_files(self.folder, run.scratch)
+            return landing.land_csv_files(self.folder, run.scratch, self.csv_pattern)
         if name == "hl7_lines":
             return landing.land_hl7_files(self.folder, run.scratch, run.started_at)
         if name == "ccda_docs":

@@ -27,10 +27,10 @@ MAX_BROADCAST_SPLITS = 500_000
 Reader = DataFrameReader | DataStreamReader
 
 
-def land_csv_files(folder: str, scratch: Scratch) -> DataFrame:
-    """Every line of every CSV file, headers included, as ``src_filename, src_row_number, raw_line``."""
+def land_csv_files(folder: str, scratch: Scratch, pattern: str = CSV_FILES) -> DataFrame:
+    """Every line of every matching file, headers included, as ``src_filename, src_row_number, raw_line``."""
     spark = scratch.spark
-    lines = number_lines(scan_lines(spark.read, Folder(spark, folder), CSV_FILES), scratch)
+    lines = number_lines(scan_lines(spark.read, Folder(spark, folder), pattern), scratch)
     return lines.select(
         F.col("file").alias("src_filename"),
         F.col("number").alias("src_row_number"),

@@ -25,15 +25,21 @@ NUMBERS = ["0.5", "1", "1.00005", "-12.3456785", " 99.995 ", "1234.5", "1e3", "1
 BASE = datetime(2023, 10, 1, 2, 30)
 STEPS = [
     timedelta(hours=hours, seconds=seconds)
-    for hours in (0, 0, 0, 48, -48, 168, 168.5, 720, 1440, 10_500)
+    for hours in (0, 0, 0, 48, -48, 168, 168.5, 720, 1440, 10_269.5, 10_500)
     for seconds in (0, 0, 1, -1)
 ]
 BAD_TIMES = ["", None, "UNK", "20230230", "2023-02-30", "2023-10-01T24:00:00", "20231001023000+1900", "00000101"]
 
+# Section titles, each with the kind of statement that such a section mostly holds.
 TITLES = [
-    *("Medications", " MEDICATION list ", "Past medications", "Results and Vitals", "Functional", "Problems"),
-    *("Surgeries", "Encounters", "Encounters", "Immunizations", "Allergies", "Plan", "Care Plan", "Plans"),
-    *("Plan of Treatment", "Social <b>History</b>", ""),
+    *((title, "substanceAdministration") for title in ("Medications", " MEDICATION list ", "Past medications")),
+    *((title, "observation") for title in ("Results and Vitals", "Functional Problems", "Social <b>History</b>")),
+    *((title, "act") for title in ("Allergies", "Plan", "Care Plan", "Plans", "")),
+    ("Immunizations", "substanceAdministration"),
+    ("Surgeries", "procedure"),
+    ("Encounters", "encounter"),
+    ("Plan of Treatment", "organizer"),
+    ("Social life", "act"),
 ]
 HEADERS = ["Start", "start date", "END", "Description", "Allergen", "Code", "Goal", "Plan", "Date", "Value", "Unit"]
 STATEMENTS = ["act", "observation", "observation", "procedure", "encounter", "substanceAdministration", "organizer"]
@@ -149,7 +155,7 @@ class Feeds:
     def deliveries(self) -> list[dict]:
         rows = [
             {"file_name": f"ccda/{number}.xml", "doc": self.document(), "load_ts": datetime(2022 + version, 6, 1)}
-            for number in range(25)
+            for number in range(60)
             for version in range(self.random.randint(1, 3))
         ]
         return self.with_repeats(rows)
@@ -173,14 +179,14 @@ class Feeds:
         coding = {"code": self.pick(CODES), "displayName": self.pick(DRUGS), "codeSystemName": self.pick(PLACES)}
         return self.element(name, original, **coding, codeSystem="2.999", value=self.pick(NUMBERS), unit="kg")
 
-    def statement(self, depth: int) -> str:
+    def statement(self, usual: str, depth: int) -> str:
         def bound(name: str) -> str:
             return self.some(lambda: self.element(name, value=self.pick([*[self.compact_time()] * 5, None])), 2)
 
         def named_thing() -> str:
             return self.some(lambda: self.coded("code"), 1) + self.element("name", self.text(DRUGS))
 
-        kind = self.pick(STATEMENTS)
+        kind = self.pick([usual, usual, self.pick(STATEMENTS)])
         point = self.pick([self.compact_time(), None, ""])
         parts = [
             self.some(lambda: self.element("effectiveTime", bound("low") + bound("high"), value=point), 3),
@@ -191,7 +197,7 @@ class Feeds:
         ]
         if depth:
             link = "component" if kind == "organizer" else "entryRelationship"
-            parts.append(self.some(lambda: self.element(link, self.statement(depth - 1)), 2))
+            parts.append(self.some(lambda: self.element(link, self.statement(self.pick(STATEMENTS), depth - 1)), 2))
         return self.element(kind, "".join(self.random.sample(parts, len(parts))))
 
     def narrative(self) -> str:
@@ -207,11 +213,13 @@ class Feeds:
         return self.element("text", self.pick([table, self.element("paragraph", table) + items, items, "Nothing"]))
 
     def section(self, depth: int) -> str:
-        content = self.element("title", self.pick(TITLES))
+        title, usual = self.pick(TITLES)
+        content = self.element("title", title)
         content += self.element("code", code=self.pick([*["1"] * 10, " 48765-2", "18776-5", None]))
         content += self.element("templateId", root=self.pick([*["2.999"] * 15, "2.16.840.1.113883.10.20.22.2.10"]))
         content += self.some(self.narrative, 2)
-        content += self.some(lambda: self.element("entry", self.some(lambda: self.statement(1), 2)), 2)
+        entries = self.some(lambda: self.element("entry", self.some(lambda: self.statement(usual, 1), 2)), 2)
+        content += entries * self.pick([1, 1, 2])
         return self.nested("component/section", content + (self.some(lambda: self.section(0), 1) if depth else ""))
 
     def document(self) -> str | None:

@@ -103,6 +103,23 @@ def test_an_error_counts_once_per_nearby_encounter(run_over):
     assert values(med_errors.med_errors_nearest(run), "encounter_key") == ["A@2024-01-10", None]
 
 
+def test_summed_pairs_keep_exact_counts_and_change_no_measure(run_over, awkward_rows, awkward_expected):
+    run = run_over(replace(DEFAULT_SETTINGS, listed_partners=4), **awkward_rows)
+    run.for_each([followup.publish_followup, med_errors.publish_med_errors], lambda job: job(run))
+    detected = "(FROM drug_allergy_conflicts UNION ALL FROM drug_contraindications UNION ALL FROM cancelled_orders)"
+    for table, pairs, owner in [
+        (followup.readmit_pairs, "readmit_pairs", ["mpi_id", "prior_enc_id", "discharge_ts"]),
+        (med_errors.med_errors_linked, "med_errors_linked", ["error_id"]),
+        (med_errors.med_errors_detected, detected, ["error_id", "patient_key"]),
+    ]:
+        assert set(values(table(run), "listed")) == {True, False}
+        counts = table(run).groupBy(*owner).agg(F.sum("copies").alias("pairs"))
+        sql = f"SELECT {', '.join(owner)}, count(*) AS pairs FROM {pairs} GROUP BY ALL"
+        assert_same_rows(counts, awkward_expected.query(sql))
+    for table in (followup.followup_kpi_monthly, med_errors.med_errors, med_errors.med_errors_per_1000_members):
+        assert_same_rows(table(run), awkward_expected.table(table.name))
+
+
 def test_edited_rules_are_used_and_survive_the_job(spark, run_over, store):
     rules = [(f"R{number}", f"drug-{number}.", f"dx{number}") for number in range(5000)]
     store.replace(med_errors.contraindication_rules.path, spark.createDataFrame(rules, list(RULE_COLUMNS)))

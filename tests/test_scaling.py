@@ -23,6 +23,10 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def total_copies(counted: DataFrame) -> int:
+    return counted.agg(F.sum("copies")).first()[0]
+
+
 def test_a_hot_key_is_split_when_it_meets_a_table_grouped_by_that_key(spark):
     tiny_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -84,6 +88,11 @@ def test_one_patient_with_more_pairs_than_could_be_listed(run_over, seconds_apar
     controls = [segment("ORC", {2: "same", 9: f"{time:%Y%m%d%H%M%S}"}) for time in times]
     run = run_over(encounters=stays, hl7_lines=hl7_file("MSH", "PID|1||hot", *requests, *controls))
 
+    jobs = (readmission.publish_readmission_fact, followup.publish_followup, med_errors.publish_med_errors)
+    run.for_each(jobs, lambda job: job(run))
+
     assert readmission.readmission_fact(run).where("readmitted_in_30days_flag = 1").count() == count
+    assert total_copies(followup.readmit_pairs(run)) == (count * (count + 1) // 2 if seconds_apart else count**2)
+    assert total_copies(med_errors.med_errors_detected(run)) == count**2
     nearby = sum(times[-1] - time <= timedelta(hours=48) for time in times)
     assert values(med_errors.med_errors_per_1000_members(run), "med_error_events") == [nearby]

@@ -107,11 +107,10 @@ def _add_run_options(command: argparse.ArgumentParser, needs_input: bool) -> Non
     command.add_argument("--input", required=needs_input, help="folder of landed input tables")
     command.add_argument("--files", action="store_true", help="the input folder holds delivered files instead")
     command.add_argument("--as-of", type=_utc_time, default=today, help="reporting time in UTC (default: today)")
-    for name in ("--readmission-days", "--followup-hours", "--recent-days", "--link-hours"):
+    for name in ("--readmission-days", "--followup-hours", "--recent-days", "--link-hours", "--listed-partners"):
         command.add_argument(name, type=int, metavar="N")
     command.add_argument("--patient-cutover", type=date.fromisoformat, metavar="DATE")
-    for name in ("--whole-text-keywords", "--pair-tables"):
-        command.add_argument(name, action=argparse.BooleanOptionalAction)
+    command.add_argument("--whole-text-keywords", action=argparse.BooleanOptionalAction)
     command.add_argument("--csv-severity-column", metavar="NAME")
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.text import ColumnOrName, clean, cleaned, or_else, trim
 from wardlake.functions.times import hl7_wall_clock, wall_seconds
-from wardlake.operators.copies import count_copies, join_counted
+from wardlake.operators.copies import count_copies, join_counted, listed_and_summed
+from wardlake.operators.frames import stack
 from wardlake.operators.lookup import with_keys
 from wardlake.operators.picks import keep_least, nulls_last
 from wardlake.operators.substrings import join_contained
@@ -130,6 +131,22 @@ def cancelled_orders(hl7_obr: DataFrame, controls: DataFrame) -> DataFrame:
     )
 
 
+def detected_table(
+    prescription_errors: DataFrame, hl7_obr: DataFrame, controls: DataFrame, listed_partners: int
+) -> DataFrame:
+    """All errors before deduplication. An order with more than ``listed_partners`` controls has them summed."""
+    sizes = with_keys(controls, [ORDER_KEY]).groupBy(ORDER_KEY).count()
+    crowded = sizes.where(F.col("count") > listed_partners).select(ORDER_KEY)
+    requests = hl7_obr.withColumn(ORDER_KEY, clean(ORDER_KEY))
+    anonymous = controls.withColumns(
+        {"ordering_provider_id": F.lit(None).cast("string"), "ordered_at": F.lit(None).cast("timestamp_ntz")}
+    )
+    return listed_and_summed(
+        stack(prescription_errors, cancelled_orders(requests.join(crowded, ORDER_KEY, "left_anti"), controls)),
+        cancelled_orders(requests.join(crowded, ORDER_KEY, "left_semi"), anonymous),
+    )
+
+
 def latest_errors(detected: DataFrame) -> DataFrame:
     """One row per ``error_id``: its latest incident, or an undated one if there is no other."""
     ties = ("patient_key", "error_rule_code", "severity", "reaction", "ordering_provider_id", "condition_code")

@@ -13,7 +13,7 @@ from wardlake.functions.numbers import ratio
 from wardlake.functions.times import DAY, HOUR, month_of, wall_literal, wall_seconds
 from wardlake.gold.error_detection import ERROR_COLUMNS
 from wardlake.operators import quality
-from wardlake.operators.copies import count_copies
+from wardlake.operators.copies import count_copies, listed_and_summed
 from wardlake.operators.frames import side_by_side
 from wardlake.operators.intervals import count_covering, join_covering, least_covering
 from wardlake.operators.lookup import lookup
@@ -95,6 +95,13 @@ def count_links(errors: DataFrame, windows: DataFrame) -> DataFrame:
     return counted.withColumn("linked_rows", F.greatest("linked_rows", F.lit(1)))
 
 
+def link_table(link_counts: DataFrame, windows: DataFrame, listed_partners: int) -> DataFrame:
+    """All links of the errors in ``count_links``: listed, or summed where there are more than ``listed_partners``."""
+    is_listed = F.col("linked_rows") <= listed_partners
+    summed = link_counts.where(~is_listed).select(*ERROR_COLUMNS, F.col("linked_rows").alias("copies"))
+    return listed_and_summed(link_errors(link_counts.where(is_listed), windows), summed)
+
+
 def fill_context(errors: DataFrame) -> DataFrame:
     """Show a missing severity, reaction or provider as ``UNKNOWN``."""
     return errors.fillna(UNKNOWN, list(_CONTEXT.values()))

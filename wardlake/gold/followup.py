@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import flag, ratio
 from wardlake.functions.times import HOUR, boundaries_crossed, month_of, utc_wall_clock
-from wardlake.operators.copies import count_copies, multiply_copies
-from wardlake.operators.intervals import join_covering
+from wardlake.operators.copies import count_copies, listed_and_summed, multiply_copies
+from wardlake.operators.intervals import count_covering, join_covering
 from wardlake.operators.lookup import lookup, with_keys
 from wardlake.operators.picks import keep_least, nulls_last
 from wardlake.operators.timeline import attach_next
@@ -47,45 +47,41 @@ def first_contacts(notifications: DataFrame, contacts: DataFrame, keys: Sequence
         *NOTIFICATION_KEY,
         first,
         first_type.alias("first_contact_type"),
-        _hours("notif_ts", "first_contact_ts").alias("hours_to_contact"),
+        boundaries_crossed(F.unix_seconds("notif_ts"), F.unix_seconds(first), HOUR).alias("hours_to_contact"),
     )
 
 
-def count_readmit_pairs(encounters: DataFrame, hours: int = FOLLOWUP_HOURS) -> DataFrame:
-    """Every discharge with every later admission of the same patient within ``hours``, as counted rows.
+def readmitted_discharges(encounters: DataFrame, hours: int = FOLLOWUP_HOURS) -> DataFrame:
+    """The discharges that the same patient's admissions follow within ``hours``, with how many: ``readmissions``."""
+    discharges = with_keys(encounters, ["mpi_id", "discharge_ts"]).select(*VISIT_KEY, "discharge_ts")
+    counted = count_covering(discharges, encounters, ["mpi_id"], **_window(hours), weights={"readmissions": F.lit(1)})
+    return counted.where(F.col("readmissions") > 0)
 
-    This is a list to look things up in. The flags need only the next admission, and do not read it.
-    """
-    discharges = encounters.select("mpi_id", F.col("encounter_id").alias("prior_enc_id"), "discharge_ts")
+
+def readmit_pairs(discharges: DataFrame, encounters: DataFrame, hours: int = FOLLOWUP_HOURS) -> DataFrame:
+    """Each of the ``discharges`` with every admission of its patient within ``hours`` after it, as counted rows."""
+    prior = discharges.select("mpi_id", F.col("encounter_id").alias("prior_enc_id"), "discharge_ts")
     admissions = encounters.select("mpi_id", F.col("encounter_id").alias("readmit_enc_id"), "admit_ts")
-    left_at = F.unix_seconds("discharge_ts")
-    pairs = join_covering(
-        count_copies(admissions),
-        count_copies(discharges, "discharge_copies"),
-        ["mpi_id"],
-        at=F.unix_seconds("admit_ts"),
-        start=left_at + 1,
-        end=(F.floor(left_at / HOUR) + hours + 1) * HOUR - 1,
-        cell_widths=[(hours + 1) * HOUR],
-    )
-    return multiply_copies(pairs, "discharge_copies").select(
-        *discharges.columns, "readmit_enc_id", "admit_ts", "copies"
+    sides = (count_copies(prior), count_copies(admissions, "admission_copies"))
+    pairs = join_covering(*sides, ["mpi_id"], **_window(hours), cell_widths=[(hours + 1) * HOUR])
+    return multiply_copies(pairs, "admission_copies").select(*prior.columns, "readmit_enc_id", "admit_ts", "copies")
+
+
+def readmit_pair_table(readmitted: DataFrame, encounters: DataFrame, hours: int, listed_partners: int) -> DataFrame:
+    """All pairs of the ``readmitted_discharges``: listed, or summed where there are more than ``listed_partners``."""
+    is_listed = F.col("readmissions") <= listed_partners
+    summed = (
+        readmitted.where(~is_listed)
+        .groupBy("mpi_id", F.col("encounter_id").alias("prior_enc_id"), "discharge_ts")
+        .agg(F.sum("readmissions").alias("copies"))
     )
+    return listed_and_summed(readmit_pairs(readmitted.where(is_listed), encounters, hours), summed)
 
 
-def flag_notifications(contacted: DataFrame, encounters: DataFrame, hours: int = FOLLOWUP_HOURS) -> DataFrame:
-    """The rows of ``first_contacts``, flagged for a contact and for a readmission within ``hours``."""
-    discharged = (*VISIT_KEY, "discharge_ts")
-    followed = attach_next(
-        with_keys(encounters, discharged).select(*discharged),
-        encounters,
-        ["mpi_id"],
-        probe_time=F.unix_seconds("discharge_ts") + 1,
-        event_time=F.unix_seconds("admit_ts"),
-        values={"next_admit_ts": F.col("admit_ts")},
-    )
-    readmitted = followed.where(_hours("discharge_ts", "next_admit_ts") <= hours).select(*VISIT_KEY).distinct()
-    return lookup(contacted, readmitted.withColumn("readmitted", F.lit(True)), VISIT_KEY).select(
+def flag_notifications(contacted: DataFrame, readmitted: DataFrame, hours: int = FOLLOWUP_HOURS) -> DataFrame:
+    """The rows of ``first_contacts``, flagged for a contact within ``hours`` and for ``readmitted_discharges``."""
+    visits = readmitted.select(*VISIT_KEY).distinct().withColumn("readmitted", F.lit(True))
+    return lookup(contacted, visits, VISIT_KEY).select(
         *contacted.columns,
         flag(F.col("hours_to_contact") <= hours).alias("followup_flag"),
         flag(F.col("readmitted")).alias("readmit_flag"),
@@ -122,5 +118,8 @@ def recent_notifications(flags: DataFrame, as_of: datetime, days: int) -> DataFr
     return flags.where(F.col("notif_ts") >= since).orderBy(F.desc("notif_ts"), *VISIT_KEY)
 
 
-def _hours(start: str, end: str) -> Column:
-    return boundaries_crossed(F.unix_seconds(start), F.unix_seconds(end), HOUR)
+def _window(hours: int) -> dict[str, Column]:
+    """An admission readmits the discharges before it, back to the start of the hour that lies ``hours`` earlier."""
+    admitted = F.unix_seconds("admit_ts")
+    earliest = (F.floor(admitted / HOUR) - hours) * HOUR
+    return {"at": F.unix_seconds("discharge_ts"), "start": earliest, "end": admitted - 1}

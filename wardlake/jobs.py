@@ -38,6 +38,7 @@ JOBS: dict[str, Job] = {
     "readmission-risk": publishing(models.readmission_risks),
     "followup": followup.publish_followup,
     "med-errors": med_errors.publish_med_errors,
+    "all-pairs": publishing(followup.all_readmit_pairs, med_errors.all_error_links, med_errors.cancelled_orders),
     "coverage": immunization.publish_coverage,
     "coverage-checks": immunization.publish_coverage_checks,
     "scorecard": publishing(scorecard.kpi_scorecard_monthly),

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.operators.frames import stack
 from wardlake.operators.lookup import lookup
 
 ROWS_PER_CHUNK = 100_000
@@ -29,6 +30,16 @@ def join_counted(counted: DataFrame, rows: DataFrame, keys: Sequence[str], how:
     return multiply_copies(lookup(counted, count_copies(rows, "_matches"), keys, how), "_matches")
 
 
+def listed_and_summed(listed: DataFrame, summed: DataFrame) -> DataFrame:
+    """One table of pairs that stays linear in size, in which ``copies`` still adds up to the number of pairs.
+
+    A ``listed`` row names its partner. Any other row stands for all its partners at once: their columns are
+    null, and ``copies`` counts them all. This is for placeholder ids, such as the one for unidentified patients,
+    whose pairs grow with the square of the data.
+    """
+    return stack(listed.withColumn("listed", F.lit(True)), summed.withColumn("listed", F.lit(False)))
+
+
 def expand_copies(counted: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Each row as often as ``copies`` says. A large count is cut into chunks that go to different tasks."""
     columns = [name for name in counted.columns if name != "copies"]

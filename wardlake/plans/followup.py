@@ -55,10 +55,24 @@ def followup_first_contacts(run: Run) -> DataFrame:
     return followup.first_contacts(run.held(notifications), post_discharge_contacts(run))
 
 
+@table(GOLD)
+def readmitted_discharges(run: Run) -> DataFrame:
+    """The discharges that are followed by admissions within the window, with their number."""
+    return followup.readmitted_discharges(run.held(encounter_union), run.settings.followup_hours)
+
+
 @table(GOLD)
 def readmit_pairs(run: Run) -> DataFrame:
-    """Each discharge with each admission in its window, as counted rows."""
-    return followup.count_readmit_pairs(run.held(encounter_union), run.settings.followup_hours)
+    """Each discharge with the admissions in its window, listed or summed."""
+    hours, listed_partners = run.settings.followup_hours, run.settings.listed_partners
+    return followup.readmit_pair_table(run.held(readmitted_discharges), encounter_union(run), hours, listed_partners)
+
+
+@table(GOLD)
+def all_readmit_pairs(run: Run) -> DataFrame:
+    """Each discharge with each admission in its window, however many, as counted rows."""
+    encounters = run.held(encounter_union)
+    return followup.readmit_pairs(encounters, encounters, run.settings.followup_hours)
 
 
 @table(GOLD)
@@ -67,7 +81,8 @@ def followup_flags(run: Run) -> DataFrame:
     if not run.has(encounter_union):
         parse_once(run, SEGMENTS, DOMAINS)
         run.hold(encounter_union, notification_counts)
-    return followup.flag_notifications(followup_first_contacts(run), encounter_union(run), run.settings.followup_hours)
+    hours = run.settings.followup_hours
+    return followup.flag_notifications(followup_first_contacts(run), readmitted_discharges(run), hours)
 
 
 @table(GOLD)
@@ -97,5 +112,5 @@ def publish_followup_silver(run: Run) -> None:
 def publish_followup(run: Run) -> None:
     """Replace the silver tables, the first contacts, readmit pairs and flags, the measure and the worklist."""
     parse_once(run, SEGMENTS, DOMAINS)
-    pairs = [readmit_pairs] if run.settings.pair_tables else []
-    run.publish(*SILVER_TABLES, followup_first_contacts, *pairs, followup_flags, followup_kpi_monthly, followup_recent)
+    steps = (followup_first_contacts, readmitted_discharges, readmit_pairs, followup_flags)
+    run.publish(*SILVER_TABLES, *steps, followup_kpi_monthly, followup_recent)

@@ -72,8 +72,10 @@ def cancelled_orders(run: Run) -> DataFrame:
 
 @table(GOLD)
 def med_errors_detected(run: Run) -> DataFrame:
-    """The error fact before deduplication, as counted rows."""
-    return stack(drug_allergy_conflicts(run), drug_contraindications(run), cancelled_orders(run))
+    """The error fact before deduplication, listed or summed."""
+    prescription_errors = stack(drug_allergy_conflicts(run), drug_contraindications(run))
+    requests, controls = segment(run, "OBR"), error_detection.order_controls(segment(run, "ORC"))
+    return error_detection.detected_table(prescription_errors, requests, controls, run.settings.listed_partners)
 
 
 @table(GOLD)
@@ -97,13 +99,13 @@ def latest_order_errors(run: Run) -> DataFrame:
 @table(GOLD)
 def med_errors(run: Run) -> DataFrame:
     """Each error once, at its latest incident."""
+    parse_once(run, _DETECTION_SEGMENTS, _DETECTION_DOMAINS)
     if run.has(med_errors_detected):
-        detected = med_errors_detected(run)
+        prescription_errors = med_errors_detected(run).where("error_type = 'MEDICATION'")
     else:
-        # Nobody asked for every occurrence, so only those that can be the latest are looked for.
-        parse_once(run, _DETECTION_SEGMENTS, _DETECTION_DOMAINS)
-        detected = stack(latest_prescription_errors(run), latest_order_errors(run))
-    return error_rates.mark_horizon(error_detection.latest_errors(detected), run.settings.as_of)
+        prescription_errors = latest_prescription_errors(run)
+    latest = error_detection.latest_errors(stack(prescription_errors, latest_order_errors(run)))
+    return error_rates.mark_horizon(latest, run.settings.as_of)
 
 
 @table(GOLD)
@@ -120,9 +122,15 @@ def encounter_windows(run: Run) -> DataFrame:
 
 @table(GOLD)
 def med_errors_linked(run: Run) -> DataFrame:
-    """Each error with each encounter near it, as counted rows."""
+    """Each error with the encounters near it, listed or summed."""
+    return error_rates.link_table(run.held(med_error_link_counts), encounter_windows(run), run.settings.listed_partners)
+
+
+@table(GOLD)
+def all_error_links(run: Run) -> DataFrame:
+    """Each error with each encounter near it, however many, as counted rows with their missing context filled."""
     _hold_errors_and_encounters(run)
-    return error_rates.link_errors(med_errors(run), encounter_windows(run))
+    return error_rates.fill_context(error_rates.link_errors(med_errors(run), encounter_windows(run)))
 
 
 @table(GOLD)
@@ -170,14 +178,11 @@ def med_error_checks(run: Run) -> DataFrame:
 
 
 def publish_med_errors(run: Run) -> None:
-    """Replace all medication error tables and both rates, and report on their health.
-
-    The tables of detected, linked and enriched errors hold counted rows.
-    """
+    """Replace all medication error tables and both rates, and report on their health."""
     parse_once(run, SEGMENTS, DOMAINS)
     run.publish_once(contraindication_rules)
     run.hold(medication_terms, allergy_terms, silver_encounters)
-    pairs = (med_errors_detected, med_errors_linked, med_errors_enriched) if run.settings.pair_tables else ()
+    pairs = (med_errors_detected, med_errors_linked, med_errors_enriched)
     monthly = (med_errors_monthly, monthly_volumes, med_errors_per_1000_members, med_errors_per_1000_encounters)
     run.publish(med_errors, med_errors_in_horizon, med_error_link_counts, *pairs, *monthly, med_error_checks)
     _log.info("Medication error checks: %s", med_error_checks(run).first().asDict(recursive=True))

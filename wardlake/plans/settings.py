@@ -21,8 +21,8 @@ class Settings:
         patient_cutover: Patient records delivered before this day are the history that later ones update.
         whole_text_keywords: Whether a drug, allergen or follow-up keyword must be the whole text.
         csv_severity_column: The column of the allergy extract that gives the severity.
-        pair_tables: Whether to store the tables that list readmit pairs, all detected errors and their links.
-            No measure needs them, and they grow with the square of the rows that one patient has in a week.
+        listed_partners: Up to how many partners of one discharge, error or order a stored table of pairs names
+            one by one. Beyond that it stores their exact number. No measure depends on this.
     """
 
     as_of: datetime
@@ -33,4 +33,4 @@ class Settings:
     patient_cutover: date = date(2024, 1, 1)
     whole_text_keywords: bool = True
     csv_severity_column: str = "severity"
-    pair_tables: bool = True
+    listed_partners: int = 250

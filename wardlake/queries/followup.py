@@ -26,7 +26,7 @@ def post_discharge_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every discharge with every admission of the same patient in the week after it."""
-    return expand_copies(followup.readmit_pairs(open_run(spark, data_dir)))
+    return expand_copies(followup.all_readmit_pairs(open_run(spark, data_dir)))
 
 
 def followup_first_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def med_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def med_errors_linked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each error with each of its patient's encounter rows within 48 hours, and its missing context filled."""
-    return expand_copies(plan.med_errors_enriched(open_run(spark, data_dir)))
+    return expand_copies(plan.all_error_links(open_run(spark, data_dir)))
 
 
 def med_errors_nearest(spark: SparkSession, data_dir: str) -> DataFrame:

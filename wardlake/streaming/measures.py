@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.gold import error_detection, volumes
-from wardlake.gold.error_rates import count_links
+from wardlake.gold import volumes
+from wardlake.gold.error_detection import latest_errors
+from wardlake.gold.error_rates import count_links, mark_horizon
 from wardlake.gold.immunization import SLICE, coverage, enrich_doses, refuse_impossible, vaccine_dimension
 from wardlake.operators.frames import stack
 from wardlake.operators.lookup import matching, unseen
@@ -86,16 +87,16 @@ def update_error_rates(run: Run) -> None:
     context = (med_errors.allergy_terms, med_errors.diagnosis_terms, med_errors.encounter_windows)
     run.publish_once(*context, readmission.monthly_volumes)
 
-    found = run.held(med_errors.latest_prescription_errors).select(*error_detection.ERROR_COLUMNS)
+    found = run.held(med_errors.latest_prescription_errors)
     rivals = med_errors.latest_order_errors(run) if known is None else matching(known, found.select("error_id"))
-    run.provide(med_errors.med_errors_detected, _with_earlier(found, rivals))
-    revised = run.held(med_errors.med_errors)
+    revised = run.scratch.hold(mark_horizon(latest_errors(stack(found, rivals)), run.settings.as_of))
+    revised_ids = revised.select("error_id")
 
+    # The errors are written after their link counts, because they tell a repeated batch what is known.
     windows = matching(med_errors.encounter_windows(run), revised.select("patient_key"))
-    revised_ids = revised.select("error_id")
     run.provide(med_errors.med_error_link_counts, count_links(revised, windows))
     run.append(med_errors.med_error_link_counts, clearing=revised_ids)
-    run.append(med_errors.med_errors, clearing=revised_ids)
+    run.store.append(med_errors.med_errors.path, revised, clearing=revised_ids)
     run.publish(med_errors.med_errors_per_1000_members)
 
 

@@ -104,7 +104,7 @@ def test_an_error_counts_once_per_nearby_encounter(run_over):
 
 
 def test_summed_pairs_keep_exact_counts_and_change_no_measure(run_over, awkward_rows, awkward_expected):
-    run = run_over(replace(DEFAULT_SETTINGS, listed_partners=4), **awkward_rows)
+    run = run_over(replace(DEFAULT_SETTINGS, listed_partners=5), **awkward_rows)
     run.for_each([followup.publish_followup, med_errors.publish_med_errors], lambda job: job(run))
     detected = "(FROM drug_allergy_conflicts UNION ALL FROM drug_contraindications UNION ALL FROM cancelled_orders)"
     for table, pairs, owner in [

@@ -148,6 +148,12 @@ def test_xml_files_are_ingested_once_even_if_empty(spark, store, tmp_path):
     assert stamps == [datetime(2024, 1, 5, 10, 30), datetime(2024, 1, 6)]
 
 
+def test_a_stream_may_start_before_the_ingest_that_it_follows(store):
+    followed = {"ccda_docs": arrivals.bronze_arrivals(store, "ccda_docs")}
+    ingest.CCDA_SILVER.start(followed, store, DEFAULT_SETTINGS).awaitTermination()
+    assert store.find("silver/ccda_attempts") is None
+
+
 def test_a_stream_refuses_to_add_to_another_jobs_table(spark, deliver, store):
     store.replace("gold/monthly_volumes", spark.range(1))
     with pytest.raises(InputError, match="output folder of its own"):

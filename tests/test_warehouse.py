@@ -81,6 +81,17 @@ def test_single_commands(spark, store, tmp_path, capsys):
     assert "a.hl7" in capsys.readouterr().out
     assert values(store.read("gold/contraindication_rules"), "drug_text_or_code") == ["007"]
     assert store.read("bronze/csv_lines").count() == 2
+
+
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        (["show", "gold/absent"], "No table at"),
+        (["run", "patient-dim", "--input", "/nowhere"], "does not exist"),
+        (["stream", "coverage"], "streams some of immunizations"),
+    ],
+)
+def test_mistakes_end_with_a_plain_message(spark, store, capsys, command, message):
     with pytest.raises(SystemExit):
-        main(["show", "gold/absent", *output])
-    assert "No table at" in capsys.readouterr().err
+        main([*command, "--output", store.folder.uri])
+    assert message in capsys.readouterr().err

@@ -1,3 +1 @@
 """Clinical feeds (CSV extracts, HL7 v2, C-CDA) to quality measures, as Spark jobs."""
-
-__version__ = "0.1.0"

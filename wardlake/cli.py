@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime, time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from wardlake.gold.error_detection import RULE_COLUMNS
@@ -35,6 +36,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         options.command(TableStore(spark, options.output), options)
     except (InputError, FileNotFoundError) as error:
         parser.exit(1, f"wardlake: {error}\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.exit(1, f"wardlake: {error.getMessageParameters()['path']} does not exist\n")
 
 
 def _refresh(store: TableStore, options: argparse.Namespace) -> None:

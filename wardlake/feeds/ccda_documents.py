@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.reuse import reused
-from wardlake.functions.text import clean, first_non_empty, or_else, translate
+from wardlake.functions.text import clean, first_non_empty, mapped, or_else
 from wardlake.functions.times import leading_date
 from wardlake.operators.frames import unnest
 from wardlake.operators.picks import keep_greatest, keep_least
@@ -171,7 +171,7 @@ def _status() -> Column:
 
 @reused
 def _reason() -> Column:
-    return or_else(translate("problem", _REASONS), "OK")
+    return or_else(mapped("problem", _REASONS), "OK")
 
 
 @reused

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.text import clean, translate, trim
+from wardlake.functions.text import clean, mapped, trim
 from wardlake.operators.lookup import with_keys
 from wardlake.operators.picks import keep_greatest
 from wardlake.sources.schemas import EXTRACT_COLUMNS, EXTRACT_LINEAGE
@@ -49,7 +49,7 @@ def split_records(lines: DataFrame, entities: Iterable[str] = EXTRACT_COLUMNS) -
         .distinct()
         .withColumn("entity", F.substring_index(base_name, ".", 1))
     )
-    width = translate("entity", widths)
+    width = mapped("entity", widths)
     padded = F.concat(split_values(F.col("raw_line")), F.array_repeat(F.lit(None).cast("string"), width))
     return records.select(*EXTRACT_LINEAGE, "entity", F.slice(padded, 1, width).alias("field_values"))
 

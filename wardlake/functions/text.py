@@ -76,7 +76,7 @@ def join_all(separator: str, *texts: ColumnOrName) -> Column:
     return F.concat_ws(separator, *(or_else(text, "") for text in texts))
 
 
-def translate(text: ColumnOrName, table: Mapping[str, object]) -> Column:
+def mapped(text: ColumnOrName, table: Mapping[str, object]) -> Column:
     """What a small constant table gives for the text; null if it is not listed."""
     listed = F.create_map(*(F.lit(item) for entry in table.items() for item in entry))
     return F.try_element_at(listed, as_column(text))

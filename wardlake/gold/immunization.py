@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import rounded_ratio
 from wardlake.functions.sketches import distinct_estimate, distinct_sketch, merged_sketch
-from wardlake.functions.text import or_else, translate
+from wardlake.functions.text import mapped, or_else
 from wardlake.functions.times import month_of
 from wardlake.operators.lookup import lookup
 
@@ -41,7 +41,7 @@ SMALL_DENOMINATOR = 3
 
 def vaccine_dimension(doses: DataFrame) -> DataFrame:
     """One row per ``code`` in use. An unlisted code is in the group ``other``, under its least ``description``."""
-    listed = translate("code", {code: list(entry) for code, entry in VACCINES.items()})
+    listed = mapped("code", {code: list(entry) for code, entry in VACCINES.items()})
     codes = doses.groupBy("code").agg(F.min("description").alias("description"))
     return codes.select(
         "code",

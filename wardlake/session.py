@@ -23,13 +23,15 @@ TUNING_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Feeds come as many small files. Spark would list them with a task each, where one per core is enough.
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(app_name: str = "wardlake", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. What ``spark-submit`` or ``overrides`` set wins over ``TUNING_SETTINGS``."""
     spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(overrides or {})}).getOrCreate()
     given = spark.sparkContext.getConf()
-    # Feeds come as many small files in many folders; listing them needs no more tasks than there are cores.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    listing = {LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}
     for name, value in (TUNING_SETTINGS | listing).items():
         if not given.contains(name):
             spark.conf.set(name, value)

@@ -29,6 +29,11 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._inside(name))
 
+    def make(self, name: str) -> str:
+        """Create a subfolder unless it exists, and return its path."""
+        self._files.mkdirs(self._inside(name))
+        return self.path(name)
+
     def names_in(self, name: str) -> list[str]:
         """The names of what lies directly in a subfolder."""
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._inside(name)))

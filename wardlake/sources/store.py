@@ -142,7 +142,7 @@ class TableStore:
     def watch(self, table: str) -> DataFrame:
         """A stream of the table's commits. ``appended`` gives the rows behind each batch of it."""
         reader = self.spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=_COMMITS_PER_BATCH)
-        return reader.schema("additions array<string>").json(self.folder.path(f"{table}/_commits"))
+        return reader.schema("additions array<string>").json(self.folder.make(f"{table}/_commits"))
 
     def appended(self, table: str, commits: DataFrame) -> DataFrame:
         """The rows that these commits appended. Replacing or compacting a table appends none."""

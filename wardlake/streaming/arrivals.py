@@ -12,6 +12,7 @@ from wardlake.plans import inputs
 from wardlake.plans.run import Run
 from wardlake.sources import landing
 from wardlake.sources.filesystem import Folder
+from wardlake.sources.inputs import empty_input
 from wardlake.sources.schemas import INPUT_SCHEMAS
 from wardlake.sources.store import TableStore
 
@@ -35,7 +36,11 @@ def parquet_arrivals(spark: SparkSession, folder: str, name: str, max_files: int
 def bronze_arrivals(store: TableStore, name: str) -> Arrivals:
     """What an ingest stream appends to the bronze table of the input ``name``, in whole commits."""
     path = inputs.INPUTS[name].path
-    return Arrivals(store.watch(path), lambda commits, _run: store.appended(path, commits))
+
+    def to_rows(commits: DataFrame, run: Run) -> DataFrame:
+        return store.appended(path, commits) if store.version(path) else empty_input(run.spark, name)
+
+    return Arrivals(store.watch(path), to_rows)
 
 
 def hl7_file_arrivals(spark: SparkSession, folder: str, max_files: int | None = None) -> Arrivals:

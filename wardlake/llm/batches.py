@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from wardlake.llm.frames import text_or_empty, with_fields
-from wardlake.llm.words import text_portions
+from wardlake.llm.words import SPLIT_BYTES, text_portions
 
 
 def text_bytes() -> Column:
@@ -18,7 +18,11 @@ def text_bytes() -> Column:
 
 
 def annotate(
-    docs: DataFrame, compute: Callable[..., Iterable[tuple]], fields: str, *inputs: Column, portion_bytes: int = 2**20
+    docs: DataFrame,
+    compute: Callable[..., Iterable[tuple]],
+    fields: str,
+    *inputs: Column,
+    portion_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """Add the columns declared in ``fields``, in place of any that have their names.
 

@@ -25,7 +25,7 @@ EXAMPLES = """conv_id long, part long, text string, first_rewrite int,
     loss_spans array<struct<start: long, end: long>>"""
 
 # Two private-use characters. Whatever a template writes around a text, it differs from at least one of them.
-_PROBES = "", ""
+_PROBES = chr(0xE000), chr(0xE001)
 _EXAMPLES_PER_BATCH = 64
 
 

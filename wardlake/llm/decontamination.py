@@ -21,16 +21,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.arrays import ranges, window_hashes
+from wardlake.llm.arrays import distinct, ranges, window_hashes
 from wardlake.llm.batches import annotate
-from wardlake.llm.simhash import MAX_WINDOW, HammingIndex, Votes
+from wardlake.llm.simhash import MAX_WINDOW, HammingIndex, fingerprints
 from wardlake.llm.words import Words, split_words
 from wardlake.sources.scratch import Scratch
 
 LEAKS = "array<struct<similarity: double, item_id: long, first_word: long, end_word: long>>"
 
-# So many windows are fingerprinted at once that their votes stay in the processor's cache.
-_WINDOWS_AT_ONCE = 8192
+_PORTION_BYTES = 2**20
+_PROBES_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,12 @@ class Matching:
 class _Item(NamedTuple):
     item_id: int | None
     words: np.ndarray
-    shingle_weights: dict[int, float]
+    weights: dict[int, float]
+
+    def share_in(self, shingles: np.ndarray) -> float:
+        """The weighted share of the item's shingles that are among these."""
+        shared = self.weights.keys() & shingles.tolist()
+        return math.fsum(self.weights[shingle] for shingle in shared) / math.fsum(self.weights.values())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, matching: Matching = Matching()) -> DataFrame:
@@ -63,7 +68,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, matching
         share = items.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == number).collect()
         sent = [(row.item_id, np.array(row.words).view(np.uint64), row.weights) for row in share]
         scanner = _Scanner(docs.sparkSession.sparkContext.broadcast(sent), matching)
-        scanned = annotate(scanned, scanner.scan, f"leaks {LEAKS}", F.col("leaks"))
+        scanned = annotate(scanned, scanner.scan, f"leaks {LEAKS}", F.col("leaks"), portion_bytes=_PORTION_BYTES)
     return scanned.withColumns({"leaks": F.sort_array("leaks", asc=False), "contaminated": F.size("leaks") > 0})
 
 
@@ -87,17 +92,13 @@ def _split(texts: Sequence[bytes]) -> Words:
     return split_words(folded, at_punctuation=True)
 
 
-def _shingles(words: np.ndarray, size: int) -> set[int]:
-    return set(window_hashes(words, size).view(np.int64).tolist())
-
-
 def _weighted_items(benchmark: DataFrame, shingle_words: int, scratch: Scratch) -> DataFrame:
     """Each item's ``words``, and the ``weights`` of its shingles: one over the number of different items with each."""
 
     def hash_items(texts: list[bytes]) -> Iterator[tuple]:
         words = _split(texts)
         for hashes in map(words.of_text, range(len(texts))):
-            yield hashes.view(np.int64).tolist(), list(_shingles(hashes, shingle_words))
+            yield hashes.view(np.int64), distinct(window_hashes(hashes, shingle_words)).view(np.int64)
 
     texts = benchmark.select(F.col("item_id").cast("long"), "text")
     items = scratch.hold(annotate(texts, hash_items, "words array<long>, shingles array<long>").drop("text").distinct())
@@ -119,46 +120,42 @@ class _Scanner:
         return [_Item(*item) for item in self._broadcast.value]
 
     @cached_property
-    def _indexes(self) -> list[tuple[int, HammingIndex, np.ndarray, np.ndarray]]:
+    def _indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
         """For each window size its index, and for each fingerprint in that the item and the offset into it."""
         by_size = defaultdict(list)
         for number, item in enumerate(self._items):
             by_size[window_size(len(item.words))].append(number)
-        indexes = []
+        indexes = {}
         for size, numbers in by_size.items():
-            fingerprints = [Votes(self._items[number].words).fingerprints(size) for number in numbers]
-            counts = np.array([len(of_item) for of_item in fingerprints])
-            index = HammingIndex(np.concatenate(fingerprints), self._matching.radius)
-            indexes.append((size, index, np.repeat(numbers, counts), ranges(0, counts)))
+            stretches = [fingerprints(self._items[number].words, [size])[0] for number in numbers]
+            counts = np.array([len(of_item) for of_item in stretches])
+            index = HammingIndex(np.concatenate(stretches), self._matching.radius)
+            indexes[size] = index, np.repeat(numbers, counts), ranges(0, counts)
         return indexes
 
     def scan(self, texts: list[bytes], earlier: list[list[dict]]) -> Iterator[tuple]:
         """For each text, the leaks of earlier passes and those of this one."""
         words = _split(texts)
+        shingles = window_hashes(words.hashes, self._matching.shingle_words).view(np.int64)
         best: list[dict[int, dict]] = [{} for _ in texts]
         for text, number, start in sorted(self._candidates(words)):
-            leak = self._verify(self._items[number], words.of_text(text), start)
+            item, offset = self._items[number], words.bounds[text]
+            first, end = max(start, 0), min(start + len(item.words), len(words.of_text(text)))
+            similarity = item.share_in(shingles[offset + first : offset + end - self._matching.shingle_words + 1])
             to_beat = best[text][number]["similarity"] if number in best[text] else 0
-            if leak["similarity"] >= self._matching.min_similarity and leak["similarity"] > to_beat:
-                best[text][number] = leak
+            if similarity >= self._matching.min_similarity and similarity > to_beat:
+                best[text][number] = dict(similarity=similarity, item_id=item.item_id, first_word=first, end_word=end)
         return (([*known, *found.values()],) for known, found in zip(earlier, best))
 
     def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
         """Each text, item and word of that text at which the item would start."""
-        candidates = set()
-        for first in range(0, len(words.hashes), _WINDOWS_AT_ONCE):
-            votes = Votes(words.hashes[first : first + _WINDOWS_AT_ONCE + MAX_WINDOW])
-            for size, index, items, offsets in self._indexes:
-                window, stored = index.near(votes.fingerprints(size))
-                if len(window):
-                    text = words.text_of(first + window)
-                    found = np.stack([text, items[stored], first + window - offsets[stored] - words.bounds[text]], 1)
-                    candidates.update(map(tuple, found[first + window + size <= words.bounds[text + 1]].tolist()))
+        candidates, sizes = set(), list(self._indexes)
+        for size, probes in zip(sizes, fingerprints(words.hashes, sizes)):
+            index, items, offsets = self._indexes[size]
+            for first in range(0, len(probes), _PROBES_AT_ONCE):
+                probe, stored = index.near(probes[first : first + _PROBES_AT_ONCE])
+                window = first + probe
+                text = words.text_of(window)
+                found = np.stack([text, items[stored], window - offsets[stored] - words.bounds[text]], axis=1)
+                candidates.update(map(tuple, found[window + size <= words.bounds[text + 1]].tolist()))
         return candidates
-
-    def _verify(self, item: _Item, words: np.ndarray, start: int) -> dict:
-        first, end = max(start, 0), min(start + len(item.words), len(words))
-        weights = item.shingle_weights
-        shared = _shingles(words[first:end], self._matching.shingle_words) & weights.keys()
-        similarity = math.fsum(weights[shingle] for shingle in shared) / math.fsum(weights.values())
-        return {"similarity": similarity, "item_id": item.item_id, "first_word": first, "end_word": end}

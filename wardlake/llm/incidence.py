@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 from wardlake.llm.arrays import KeyIndex, bounds_of, distinct, groups, mix, narrow, ranges, runs, window_hashes
 from wardlake.llm.batches import text_bytes
 from wardlake.llm.shards import PARCELS, Arrays, each_shard, parcels, shard_count, shard_of
-from wardlake.llm.words import split_words, text_portions
+from wardlake.llm.words import SPLIT_BYTES, split_words, text_portions
 from wardlake.sources.scratch import Scratch
 
 _PORTION_BYTES = 8 * 2**20
-_SPLIT_BYTES = 2**18
 # A shingle is crowded if so many documents of one portion have it. The most crowded ones are salted.
 _CROWD = 4
 _MIN_SALTED_DOCUMENTS = 500
@@ -96,7 +95,7 @@ def shared_incidence(
 def _shingle_sets(rows: pa.RecordBatch, size: int) -> list[np.ndarray]:
     """Each text's distinct shingle hashes, sorted. A text of fewer words has all of them as its one shingle."""
     sets = []
-    for part in text_portions(rows, _SPLIT_BYTES):
+    for part in text_portions(rows, SPLIT_BYTES):
         words = split_words(part["text"].to_pylist())
         shingles = window_hashes(words.hashes, size)
         for start, end in pairwise(words.bounds.tolist()):

@@ -79,10 +79,10 @@ def drop_near_duplicates(docs: DataFrame, scratch: Scratch, similarity: Similari
     classes = near_duplicate_classes(docs, scratch, similarity).where("doc_id IS NOT NULL")
     ids = classes.groupBy("doc_id", "component_id").count()
     surplus = scratch.hold(ids.where("doc_id != component_id OR count > 1"))
-    untouched = docs.join(surplus, "doc_id", "left_anti")
-    repeated = docs.join(surplus.where("doc_id = component_id"), "doc_id", "left_semi")
-    once = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text")).alias("document"))
-    return untouched.unionByName(once.select("document.*")).to(docs.schema.toNullable())
+    rows = docs.select("doc_id", F.struct("*").alias("document"))
+    repeated = rows.join(surplus.where("doc_id = component_id"), "doc_id", "left_semi")
+    once = repeated.groupBy("doc_id").agg(F.min_by("document", F.struct("document.text")).alias("document"))
+    return rows.join(surplus, "doc_id", "left_anti").unionByName(once).select("document.*")
 
 
 def _in_blocks(matrix: DataFrame, blocking: Blocking, scratch: Scratch) -> DataFrame:

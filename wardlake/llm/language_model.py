@@ -1,108 +1,62 @@
 """An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), and the perplexity of documents.
 
-Nothing is pruned, and training takes two shuffles at any order:
-
-1. N-grams are counted within each portion of text, and go to the shard of their last two words. An n-gram shares
-   those with its suffixes, so the shard finds the continuation counts of all orders by itself.
-2. Each shard sums its counts by context and by word, and these partial sums go to the shard of their own hash.
-   A frequent word thus costs one entry per shard.
-
-Every shard is stored as sorted hashes with their counts beside them. Workers map the files and search them.
-
-Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark per text.
+Spark counts the model and stores it as sorted hash arrays in the shared folder. For scoring, workers map those files
+into memory and search them, so no text is shuffled and nothing that grows with the corpus is broadcast.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wardlake.llm.arrays import bounds_of, groups, narrow, runs, sequence_hashes
-from wardlake.llm.batches import annotate, text_bytes
-from wardlake.llm.shards import PARCELS, Arrays, ShardFiles, deal, each_shard, parcels, shard_count, shard_of
-from wardlake.llm.words import split_words, text_portions
+from wardlake.llm.arrays import bounds_of
+from wardlake.llm.batches import annotate
+from wardlake.llm.ngram_counts import NgramCounts, Totals, count_ngrams, ngrams_of
+from wardlake.llm.shards import Arrays
 from wardlake.sources.scratch import Scratch
 
-# Arbitrary hashes for the marks before and after a text, so that no word can stand for them.
-_START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 # The discounts of counts 0, 1, 2 and 3 or more, where the corpus is too small to estimate them.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
-_PORTION_BYTES = 6 * 2**20
-
-
-class OrderTotals(NamedTuple):
-    """The n-grams of one length: their number, the sum of their counts, and how many have a count of 1 to 4."""
-
-    distinct: int
-    total: int
-    once: int
-    twice: int
-    thrice: int
-    four_times: int
-
-    def discounts(self) -> np.ndarray:
-        """What is taken from a count of 0, 1, 2, and 3 or more."""
-        having = (self.once, self.twice, self.thrice, self.four_times)
-        if all(having):
-            scale = self.once / (self.once + 2 * self.twice)
-            estimates = [count - (count + 1) * scale * having[count] / having[count - 1] for count in (1, 2, 3)]
-            if min(estimates) > 0:
-                return np.array([0.0, *estimates])
-        return np.array(_FALLBACK_DISCOUNTS)
+_PORTION_BYTES = 3 * 2**20
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A trained model. ``totals[n - 1]`` describes the n-grams of length n, and ``tokens`` were seen in training.
+    """A trained model. ``totals[n]`` describes the n-grams of length n, and ``totals[0]`` the plain word counts."""
 
-    Counts are plain at the highest order and for n-grams that start a text. Otherwise they are continuation counts:
-    the number of different words that came before the n-gram.
-    """
+    counts: NgramCounts
+    totals: list[Totals]
 
-    grams: ShardFiles
-    sums: ShardFiles
-    totals: tuple[OrderTotals, ...]
-    tokens: int
+    @property
+    def tokens(self) -> int:
+        """How many tokens it was trained on."""
+        return self.totals[0].total
 
     def probabilities(self, columns: Arrays) -> tuple[np.ndarray, np.ndarray]:
         """For n-grams given as a column per word: the last word's probability after the others, and its plain count."""
-        plain, continuations = _look_up(self.sums, _sums_table(0), sequence_hashes(columns[-1:]))
-        words = self.totals[0]
-        followers = (words.total, words.once, words.twice, words.distinct - words.once - words.twice)
-        probability = _interpolate(continuations, followers, words.discounts(), 1 / (words.distinct + 1))
-        last_two = sequence_hashes(columns[-2:])
-        for length, totals in enumerate(self.totals[1:], 2):
-            [counts] = _look_up(self.grams, _grams_table(length), sequence_hashes(columns[-length:]), last_two)
-            followers = _look_up(self.sums, _sums_table(length - 1), sequence_hashes(columns[-length:-1]))
-            probability = _interpolate(counts, followers, totals.discounts(), probability)
+        continuations, plain = self.counts.of_words(columns[-1])
+        words = self.totals[1]
+        followers = (words.total, words.once, words.twice, words.different - words.once - words.twice)
+        probability = _interpolate(continuations, followers, discounts(words), 1 / (words.different + 1))
+        for length, totals in enumerate(self.totals[2:], 2):
+            counts, followers = self.counts.of_grams(columns[-length:]), self.counts.followers(columns[-length:-1])
+            probability = _interpolate(counts, followers, discounts(totals), probability)
         return probability, plain
 
 
-def train_model(docs: DataFrame, scratch: Scratch, order: int = 2, text_per_shard: int = 16 * 2**20) -> NgramModel:
+def train_model(
+    docs: DataFrame, scratch: Scratch, order: int = 3, passes: int = 6, text_per_shard: int = 12 * 2**20
+) -> NgramModel:
     """Count all n-grams of all rows, up to ``order`` words long. A null text is empty, and repeated rows count again.
 
-    The model's files lie in the scratch space. There is a shard for every ``text_per_shard`` bytes of text.
+    The model's files lie in the scratch space. More ``passes`` read the texts more often and need less room for
+    shuffles. A task holds the n-grams of about ``text_per_shard`` bytes. Neither changes the model.
     """
     if order < 2:
         raise ValueError("A Kneser-Ney model has an order of at least 2")
-    spark, texts = docs.sparkSession, docs.select(text_bytes())
-    shards = shard_count(spark, texts.agg(F.sum(F.length("text") + 1)).first()[0], text_per_shard)
-    grams, sums = ShardFiles(scratch.new_path("ngrams"), shards), ShardFiles(scratch.new_path("contexts"), shards)
-
-    counted = texts.mapInArrow(partial(_count_portions, order, shards), PARCELS)
-    partial_sums = each_shard(counted, shards, order + 1, partial(_store_grams, grams), PARCELS)
-    sums.fill(partial_sums, _sums_table(order - 1).stop, partial(_merge_sums, order))
-
-    figures = (*OrderTotals._fields, "tokens")
-    schema = ", ".join(f"`{name}` long" for name in ("length", *figures))
-    by_shard = spark.range(shards).mapInArrow(partial(_shard_totals, grams, sums, order), schema)
-    rows = sorted(by_shard.groupBy("length").sum(*figures).collect())
-    return NgramModel(grams, sums, tuple(OrderTotals(*row[1:-1]) for row in rows), tokens=rows[0][-1])
+    return NgramModel(*count_ngrams(docs, scratch, order, passes, text_per_shard))
 
 
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -116,117 +70,30 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     return annotate(docs, partial(_score, model), fields, portion_bytes=_PORTION_BYTES)
 
 
-def _grams_table(length: int) -> slice:
-    """Where a file of n-grams has the hashes and the counts of those of one length."""
-    return slice(2 * length - 4, 2 * length - 2)
-
+def discounts(totals: Totals) -> np.ndarray:
+    """What is taken from a count of 0, 1, 2, and 3 or more."""
+    having = (totals.once, totals.twice, totals.thrice, totals.four_times)
+    if all(having):
+        scale = totals.once / (totals.once + 2 * totals.twice)
+        estimates = [count - (count + 1) * scale * having[count] / having[count - 1] for count in (1, 2, 3)]
+        if min(estimates) > 0:
+            return np.array([0.0, *estimates])
+    return np.array(_FALLBACK_DISCOUNTS)
 
-def _sums_table(context_length: int) -> slice:
-    """Where a file of sums has the table for contexts of one length.
 
-    It holds their hashes, the total count of what followed each, and how many words did so once, twice and more
-    often. In place of the empty context stand the words: their hashes, plain counts and continuation counts.
-    """
-    return slice(max(5 * context_length - 2, 0), 5 * context_length + 3)
-
-
-def _ngrams(texts: Sequence[bytes], order: int) -> tuple[Arrays, np.ndarray]:
-    """The n-gram that ends at each token, as a column per word, and the bounds of each text's tokens."""
-    words = split_words(texts)
-    bounds = bounds_of(np.diff(words.bounds) + 1)
-    columns = [np.insert(words.hashes, words.bounds[1:], _END)]
-    while len(columns) < order:
-        columns.insert(0, np.roll(columns[0], 1))
-        columns[0][bounds[:-1]] = _START
-    return columns, bounds
-
-
-def _sum_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, Arrays]:
-    """One position of each distinct key, and a table of those keys in order with the sums of their values."""
-    order = np.argsort(keys)
-    starts, _ = runs(keys[order])
-    sums = [narrow(np.add.reduceat(value[order], starts, dtype=np.uint64)) for value in values]
-    return order[starts], [keys[order[starts]], *sums]
-
-
-def _count_portions(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_portions(batch, _PORTION_BYTES):
-            columns, _ = _ngrams(part["text"].to_pylist(), order)
-            firsts, (_, counts) = _sum_by(sequence_hashes(columns), np.ones(len(columns[0]), np.uint8))
-            # Runs of equal words compress well in the shuffle.
-            by_word = np.argsort(columns[0][firsts])
-            columns = [column[firsts[by_word]] for column in columns]
-            yield deal(shard_of(sequence_hashes(columns[-2:]), shards), [*columns, counts[by_word]])
-
-
-def _store_grams(files: ShardFiles, shard: int, arrays: Arrays) -> pa.RecordBatch:
-    """Write one shard's n-grams of every length from 2, and send their sums by context and by word onward."""
-    *columns, counts = arrays
-    firsts, (keys, plain) = _sum_by(sequence_hashes(columns), counts)
-    counts, stored, tables = plain, [], []
-    while len(columns) > 1:
-        columns = [column[firsts] for column in columns]
-        counts = np.where(columns[0] == _START, plain, counts)
-        stored = [keys, counts, *stored]
-        tables.insert(0, _sum_by(sequence_hashes(columns[:-1]), counts, counts == 1, counts == 2, counts > 2)[1])
-        columns = columns[1:]
-        firsts, (keys, plain, counts) = _sum_by(sequence_hashes(columns), plain, np.ones(len(plain), np.uint8))
-    files.write(shard, stored)
-
-    tables.insert(0, [keys, plain, counts])
-    cuts = [np.searchsorted(shard_of(table[0], files.shards), np.arange(files.shards + 1)) for table in tables]
-    return parcels(
-        (to, [array[cut[to] : cut[to + 1]] for table, cut in zip(tables, cuts) for array in table])
-        for to in np.flatnonzero(np.diff(sum(cuts))).tolist()
-    )
-
-
-def _merge_sums(order: int, arrays: Arrays) -> Arrays:
-    return [array for length in range(order) for array in _sum_by(*arrays[_sums_table(length)])[1]]
-
-
-def _shard_totals(
-    grams: ShardFiles, sums: ShardFiles, order: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-        _, plain, continuations = sums.read(shard)[_sums_table(0)]
-        longer = [grams.read(shard)[_grams_table(length)][1] for length in range(2, order + 1)]
-        for length, counts in enumerate([continuations, *longer], 1):
-            totals = OrderTotals(len(counts), int(counts.sum()), *(int((counts == n).sum()) for n in (1, 2, 3, 4)))
-            yield pa.RecordBatch.from_pylist([{"length": length, **totals._asdict(), "tokens": int(plain.sum())}])
-
-
-def _look_up(files: ShardFiles, table: slice, keys: np.ndarray, routes: np.ndarray | None = None) -> np.ndarray:
-    """A table's columns of counts for these keys, with 0 for unknown ones. ``routes`` pick shards if keys do not."""
-    asked, spread = np.unique(keys, return_inverse=True)
-    shards = np.empty(len(asked), np.int64)
-    shards[spread] = shard_of(keys if routes is None else routes, files.shards)
-    found = np.zeros((table.stop - table.start - 1, len(asked)), np.int64)
-    for shard, chosen in groups(shards):
-        stored, *columns = files.read(shard)[table]
-        if len(stored):
-            slots = np.searchsorted(stored, asked[chosen]).clip(max=len(stored) - 1)
-            known = stored[slots] == asked[chosen]
-            found[:, chosen[known]] = [column[slots[known]] for column in columns]
-    return found.take(spread, axis=1)
-
-
-def _interpolate(
-    counts: np.ndarray, followers: Iterable, discounts: np.ndarray, lower: np.ndarray | float
-) -> np.ndarray:
+def _interpolate(counts: np.ndarray, followers: Iterable, taken: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
     """The discounted share of each count, plus what the discounts freed times the probability at the order below."""
     total, once, twice, more = followers
-    freed = discounts[1] * once + discounts[2] * twice + discounts[3] * more
-    mass = counts - discounts[np.minimum(counts, 3)] + freed * lower
+    freed = taken[1] * once + taken[2] * twice + taken[3] * more
+    mass = counts - taken.take(counts, mode="clip") + freed * lower
     return np.where(total > 0, mass / np.maximum(total, 1), lower)
 
 
 def _score(model: NgramModel, texts: list[bytes]) -> Iterator[tuple]:
-    columns, bounds = _ngrams(texts, len(model.totals))
-    probability, plain = model.probabilities(columns)
-    baseline = (plain + 1) / (model.tokens + model.totals[0].distinct + 1)
+    pieces, lengths = zip(*ngrams_of(texts, model.counts.order))
+    tokens = np.concatenate(lengths)
+    probability, plain = model.probabilities([np.concatenate(column) for column in zip(*pieces)])
+    baseline = (plain + 1) / (model.tokens + model.totals[0].different + 1)
     per_token = (plain > 0).astype(np.int64), np.log10(baseline), np.log10(probability)
-    known, base_score, score = (np.add.reduceat(values, bounds[:-1]) for values in per_token)
-    tokens = np.diff(bounds)
+    known, base_score, score = (np.add.reduceat(values, bounds_of(tokens)[:-1]) for values in per_token)
     return zip(*(column.tolist() for column in (tokens, known, base_score, score, 10 ** (-score / tokens))))

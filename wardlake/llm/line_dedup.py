@@ -107,7 +107,7 @@ def _to_shards(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     for batch in batches:
         high, low, counts, keepers = (column.to_numpy() for column in batch.columns)
         high, low = high.view(np.uint64), low.view(np.uint64)
-        yield deal(shard_of(high, shards), [high, low, counts, keepers])
+        yield deal((shard_of(high, shards), [high, low, counts, keepers]))
 
 
 def _build_shard(arrays: Arrays) -> Arrays:

@@ -75,8 +75,8 @@ def train_randomness(samples: DataFrame) -> RandomnessModel:
 def labelled_samples(docs: DataFrame, max_documents: int = 2000, per_document: int = 8) -> DataFrame:
     """Training strings for a corpus that has no labelled secrets, from at most ``max_documents`` of its documents.
 
-    Ordinary ones join words of the corpus and of code in the usual styles of identifiers. Random ones are digests in
-    the usual encodings of keys.
+    Ordinary ones join words of the corpus and of code in the usual styles of identifiers, or are numbers and fillers.
+    Random ones are digests in the usual encodings of keys.
     """
     texts = bounded_sample(docs.select("doc_id", "text"), F.xxhash64("doc_id"), max_documents)
     vocabulary = texts.select(
@@ -119,7 +119,9 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_score: float = 0.3
         return let(F.array(assigned, _spans(text, ACCESS_KEY), _spans(text, HEX)), with_random)
 
     def ranked(spans: Column, rank: Column) -> Column:
-        return F.transform(spans, lambda span: F.struct(span["start"].alias("start"), rank.alias("rank"), span["end"].alias("end")))
+        return F.transform(
+            spans, lambda span: F.struct(span["start"].alias("start"), rank.alias("rank"), span["end"].alias("end"))
+        )
 
     def named(span: Column) -> Column:
         kind = F.lit(list(KINDS))[span["rank"]]
@@ -154,7 +156,9 @@ def _identifiers(phrase: Column, digits: Column) -> list[Column]:
     numbered = F.concat_ws(" ", F.substring(digits, -4, 4), phrase, F.substring(digits, -6, 2))
     plain = [joined(phrase, separator) for separator in ("", "_", "-", "/")]
     styled = [joined(F.initcap(phrase), ""), joined(F.initcap(phrase), "-"), joined(F.upper(phrase), "_")]
-    return [*plain, *styled, joined(numbered, "-"), joined(numbered, "_"), digits]
+    filler = F.repeat(F.substr(F.lit(_ALPHABET), F.pmod(F.hash(digits), F.lit(len(_ALPHABET))) + 1, F.lit(1)), 8)
+    rulers = [F.lit("-" * 4), F.lit("_" * 4)]
+    return [*plain, *styled, joined(numbered, "-"), joined(numbered, "_"), digits, filler, *rulers]
 
 
 def _keys(seed: Column) -> list[Column]:
@@ -187,7 +191,7 @@ def _running_totals(values: Column, block: int = 256) -> Column:
     zero = F.lit(0).cast("long")
 
     def sums_from(start: Column, terms: Column) -> Column:
-        return F.aggregate(terms, F.array(start), lambda sums, term: F.array_append(sums, F.element_at(sums, -1) + term))
+        return F.aggregate(terms, F.array(start), lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x))
 
     def of_blocks(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda terms: F.aggregate(terms, zero, lambda so_far, term: so_far + term))

@@ -39,9 +39,14 @@ def parcels(contents: Iterable[tuple[int, Arrays]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct({"shard": pa.int32(), "arrays": pa.binary()})))
 
 
-def deal(destinations: np.ndarray, columns: Arrays) -> pa.RecordBatch:
-    """Parcels that take each row of equally long columns to its shard, in their present order."""
-    return parcels((shard, [column[rows] for column in columns]) for shard, rows in groups(destinations))
+def deal(*tables: tuple[np.ndarray, Arrays]) -> pa.RecordBatch:
+    """Parcels with each shard's rows of every table. A table is the shard of each row and its columns."""
+    by_shard = [dict(groups(destinations)) for destinations, _ in tables]
+
+    def share(shard: int) -> Arrays:
+        return [column[rows.get(shard, slice(0))] for rows, (_, columns) in zip(by_shard, tables) for column in columns]
+
+    return parcels((shard, share(shard)) for shard in set().union(*by_shard))
 
 
 def each_shard(
@@ -62,6 +67,12 @@ def each_shard(
     return sent.unionByName(roll_call).repartitionById(shards, "shard").mapInArrow(receive, schema)
 
 
+def run_out(work: DataFrame) -> None:
+    """Run a job that returns no rows. Its shuffle files are freed at once, and not at some later garbage collection."""
+    work.collect()
+    work.rdd.cleanShuffleDependencies(blocking=True)
+
+
 class ShardFiles:
     """One file of arrays per shard, in a folder that all executors share.
 
@@ -82,7 +93,7 @@ class ShardFiles:
             self.write(shard, build(arrays))
             return parcels([])
 
-        each_shard(sent, self.shards, width, store, PARCELS).write.format("noop").mode("append").save()
+        run_out(each_shard(sent, self.shards, width, store, PARCELS))
 
     def write(self, shard: int, arrays: Arrays) -> None:
         """Store a shard. It appears whole or not at all, so a task may be lost or run twice."""

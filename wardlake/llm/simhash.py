@@ -1,5 +1,6 @@
 """SimHash fingerprints of word windows, and an index that finds all fingerprints within a Hamming radius."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
@@ -8,23 +9,24 @@ from wardlake.llm.arrays import KeyIndex
 
 # Votes are counted in single bytes.
 MAX_WINDOW = 255
+# So many windows are fingerprinted at once that their votes stay in the processor's cache.
+_WINDOWS_AT_ONCE = 4096
 # The first bit and the width of each block of a fingerprint.
 _BLOCKS = (0, 22), (22, 21), (43, 21)
 
 
-class Votes:
-    """Running counts of the set bits in a sequence of word hashes. The count of any window is one subtraction."""
-
-    def __init__(self, hashes: np.ndarray) -> None:
-        # Eight one-byte counters share an integer. Their carries cancel out when a window is subtracted.
-        self._running = np.zeros((len(hashes) + 1, 8), np.uint64)
-        bits = np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(-1, 8)
-        np.cumsum(bits, axis=0, out=self._running[1:])
-
-    def fingerprints(self, window: int) -> np.ndarray:
-        """For each run of ``window`` words, the bits that are set in most of their hashes."""
-        votes = self._running[window:] - self._running[:-window]
-        return np.packbits(votes.view(np.uint8) > window // 2).view(np.uint64)
+def fingerprints(hashes: np.ndarray, windows: Sequence[int]) -> list[np.ndarray]:
+    """For each window size, and each run of so many word hashes, the bits that are set in most of them."""
+    results = [np.empty(max(len(hashes) - window + 1, 0), np.uint64) for window in windows]
+    for first in range(0, len(hashes), _WINDOWS_AT_ONCE):
+        piece = hashes[first : first + _WINDOWS_AT_ONCE + MAX_WINDOW]
+        # Eight one-byte running counts share an integer. Their carries cancel out when a window is subtracted.
+        running = np.zeros((len(piece) + 1, 8), np.uint64)
+        np.cumsum(np.unpackbits(piece.view(np.uint8)).view(np.uint64).reshape(-1, 8), axis=0, out=running[1:])
+        for window, result in zip(windows, results):
+            votes = running[window:] - running[:-window]
+            result[first : first + len(votes)] = np.packbits(votes.view(np.uint8) > window // 2).view(np.uint64)
+    return results
 
 
 class HammingIndex:
@@ -34,10 +36,10 @@ class HammingIndex:
     Each block has a table with every value that close to a stored one, so three look-ups miss nothing.
     """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self._fingerprints, self._radius = fingerprints, radius
+    def __init__(self, stored: np.ndarray, radius: int) -> None:
+        self._fingerprints, self._radius = stored, radius
         self._tables = [
-            KeyIndex((_flips(width, radius // len(_BLOCKS))[:, None] ^ _block(fingerprints, first, width)).ravel())
+            KeyIndex((_flips(width, radius // len(_BLOCKS))[:, None] ^ _block(stored, first, width)).ravel())
             for first, width in _BLOCKS
         ]
 
@@ -50,8 +52,8 @@ class HammingIndex:
         return probe[close], stored[close]
 
 
-def _block(fingerprints: np.ndarray, first: int, width: int) -> np.ndarray:
-    return (fingerprints >> first) & (2**width - 1)
+def _block(values: np.ndarray, first: int, width: int) -> np.ndarray:
+    return (values >> first) & (2**width - 1)
 
 
 def _flips(width: int, most: int) -> np.ndarray:

@@ -9,6 +9,9 @@ import pyarrow.compute as pc
 
 from wardlake.llm.arrays import GOLDEN, bounds_of, mix, portions, ranges
 
+# So much text is best split at once: its working arrays stay in the processor's cache.
+SPLIT_BYTES = 2**17
+
 _SPACE = ord(" ")
 _FOLD_WHITE_SPACE = bytes(_SPACE if bytes([byte]).isspace() else byte for byte in range(256)).lower()
 _FOLD_PUNCTUATION = bytes(byte if byte > 127 or bytes([byte]).isalnum() else _SPACE for byte in range(256)).lower()

@@ -89,11 +89,12 @@ def apply_host_rules(pages: DataFrame, scratch: Scratch, rules: Rules = Rules())
 
 
 def keep_good_pages(docs: DataFrame, scratch: Scratch, rules: Rules = Rules()) -> DataFrame:
-    """The rows that pass the page rules and the host rules, unchanged."""
-    pages = apply_page_rules(docs.select("doc_id", "source", "text", F.struct("*").alias("document")), rules)
-    passing = F.when(~F.col("page_failed"), F.col("document")).alias("document")
-    judged = apply_host_rules(pages.select("doc_id", "source", "page_failed", passing), scratch, rules)
-    return judged.where("kept").select("document.*")
+    """The rows that pass the page rules and the host rules, unchanged. No text is written to scratch space."""
+    identity = F.struct("doc_id", F.xxhash64("source", F.isnull("source"), "text").alias("content")).alias("identity")
+    pages = apply_page_rules(docs.select("doc_id", "source", "text", identity), rules)
+    judged = apply_host_rules(pages.select("doc_id", "source", "identity", "page_failed"), scratch, rules)
+    rows = docs.select(identity, F.struct("*").alias("document"))
+    return rows.join(judged.where("NOT kept"), "identity", "left_anti").select("document.*")
 
 
 def fit_prior(hosts: DataFrame) -> BetaPrior:

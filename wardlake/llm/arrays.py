@@ -83,7 +83,7 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 class KeyIndex:
-    """An inverted index for probes that mostly miss. A table of the keys' low bits turns those away unsearched."""
+    """An inverted index for probes that mostly miss. A bitmap of the keys' low bits turns most of them away."""
 
     _LOW_BITS = 2**22 - 1
 
@@ -92,12 +92,14 @@ class KeyIndex:
         ordered = keys[self._entries]
         self._starts, self._lengths = runs(ordered)
         self._keys = ordered[self._starts]
-        self._present = np.zeros(self._LOW_BITS + 1, bool)
-        self._present[self._keys & self._LOW_BITS] = True
+        present = np.zeros(self._LOW_BITS + 1, bool)
+        present[self._keys & self._LOW_BITS] = True
+        self._present = np.packbits(present, bitorder="little")
 
     def matches(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of a probe and of a key, for all that are equal, in the order of the probes."""
-        likely = np.flatnonzero(self._present.take((probes & self._LOW_BITS).view(np.int64)))
+        low = (probes & self._LOW_BITS).view(np.int64)
+        likely = np.flatnonzero((self._present.take(low >> 3) >> (low.astype(np.uint8) & 7) & 1).view(bool))
         slots = np.searchsorted(self._keys, probes[likely]).clip(max=len(self._keys) - 1)
         found = self._keys[slots] == probes[likely]
         starts, lengths = self._starts[slots[found]], self._lengths[slots[found]]

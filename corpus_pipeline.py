@@ -19,15 +19,25 @@ from wardlake.llm.queries import read_table
 from wardlake.session import build_session
 from wardlake.sources.scratch import Scratch
 
+# Python workers serve one stage after another, and keep the memory that their largest batch needed.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def _prepare(spark: SparkSession) -> Scratch:
+    """Keep the session's Arrow batches small unless it says otherwise, and open scratch space."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return Scratch(spark).until_exit()
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a page rule or come from a source whose pages mostly do."""
-    return keep_good_pages(docs, Scratch(spark).until_exit())
+    return keep_good_pages(docs, _prepare(spark))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove long lines that five or more documents share from all but one of them. Every document stays."""
-    index = index_lines(docs, Scratch(spark).until_exit())
+    index = index_lines(docs, _prepare(spark))
     cleaned = drop_common_lines(docs.select("doc_id", "text", F.struct("*").alias("document")), index)
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
     updated = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -36,17 +46,17 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates."""
-    return drop_near_duplicates(docs, Scratch(spark).until_exit())
+    return drop_near_duplicates(docs, _prepare(spark))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's ``benchmark``."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), Scratch(spark).until_exit())
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), _prepare(spark))
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample the documents until their sources weigh 3, 1 and 2 in turn; ``epoch`` numbers the repeats."""
-    return mix_sources(docs, rotating_weights(docs), Scratch(spark).until_exit())
+    return mix_sources(docs, rotating_weights(docs), _prepare(spark))
 
 
 STAGES = [
@@ -60,7 +70,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    scratch = Scratch(spark).until_exit()
+    scratch = _prepare(spark)
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = scratch.hold(stage(spark, docs, sf_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.builders import document, input_frame, values, vitals
 from tests.expected import assert_same_rows
 from wardlake.feeds import ccda_documents, ccda_tables
+from wardlake.feeds.ccda_domains import DOMAINS, section_parts
 from wardlake.plans import ccda_feed
 from wardlake.sources.xml import Each, First, read_xml
 
@@ -89,6 +90,21 @@ def test_a_reload_clears_the_files_old_rows_and_no_others(run_over, store):
     assert values(summary, "files_processed", "files_failed", "rows_vitals") == [(2, 1, 2)]
 
 
+def test_an_older_delivery_is_logged_and_changes_nothing_else(run_over, store):
+    for month in (6, 1):
+        (delivery,) = deliveries(a=document(vitals(f"month {month}")))
+        ccda_feed.load_ccda(run_over(ccda_docs=[{**delivery, "load_ts": datetime(2024, month, 1)}]))
+    assert values(store.read("silver/ccda_vitals"), "code") == ["month 6"]
+    assert values(store.read("silver/ccda_silver_load"), "load_ts") == [datetime(2024, 6, 1)]
+    assert store.read("silver/ccda_attempts").count() == 2
+
+
+def test_parts_are_fetched_only_from_sections_that_need_them(spark):
+    docs = input_frame(spark, "ccda_docs", deliveries(a=document("<title>Results</title><observation/>", vitals("v"))))
+    sections = ccda_documents.parse_documents(docs, section_parts([DOMAINS["vitals"]])).first().sections
+    assert [section.observations is None for section in sections] == [True, False]
+
+
 def test_the_stored_domain_tables_hold_exactly_the_statements(run_over, store, awkward_rows, awkward_expected):
     ccda_feed.load_ccda(run_over(**awkward_rows))
     stored = ccda_tables.unite_domain_tables([store.read(table.path) for table in ccda_feed.LOADED_TABLES])

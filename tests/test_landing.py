@@ -4,11 +4,13 @@ import json
 import random
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import LOADED, configured, values, write_files, write_inputs
-from wardlake.sources import landing
-from wardlake.sources.extracts import read_csv_extract, read_extract
+from wardlake.sources import landing, listing
+from wardlake.sources.extracts import read_csv_extract, read_extract, read_extract_records
 from wardlake.sources.inputs import InputError, check_inputs
 from wardlake.sources.schemas import extract_schema
 
@@ -36,10 +38,43 @@ def test_hl7_files_may_use_any_line_ending(scratch, tmp_path):
     ]
 
 
-def test_documents_land_whole_even_if_empty_or_broken(spark, tmp_path):
+def test_documents_land_whole_even_if_empty_or_broken(scratch, tmp_path):
     documents = {"a/b.xml": "<?xml version='1.0'?>\r\n<é/>\n", "bé.xml": " \n", "cut.xml": "<a", "no text.xml": ""}
     folder = write_files(tmp_path, {**documents, "notes.md": "skip", "empty.txt": ""})
-    assert values(landing.land_ccda_files(spark, folder, LOADED), "file_name", "doc") == list(documents.items())
+    assert values(landing.land_ccda_files(folder, scratch, LOADED), "file_name", "doc") == list(documents.items())
+
+
+@pytest.mark.parametrize("entries_per_task", [1, 1000])
+def test_files_that_look_hidden_land_exactly_once(scratch, tmp_path, monkeypatch, entries_per_task):
+    monkeypatch.setattr(listing, "ENTRIES_PER_TASK", entries_per_task)
+    stems = [".c", "_b", "_day=1/e", "_metadata", "_site/deep/d", "a", "x/.y/f", "x/g_"]
+    folder = write_files(tmp_path, {f"{stem}.{kind}": "é\r\n\rend" for stem in stems for kind in ("hl7", "xml", "md")})
+    lines = values(landing.land_hl7_files(folder, scratch, LOADED), "filename", "file_row_number", "line")
+    assert lines == [(f"{stem}.hl7", *line) for stem in stems for line in enumerate(["é", None, "end"], start=1)]
+    documents = values(landing.land_ccda_files(folder, scratch, LOADED), "file_name", "doc")
+    assert documents == [(f"{stem}.xml", "é\r\n\rend") for stem in stems]
+
+
+def test_extracts_of_all_formats_give_numbered_records(scratch, tmp_path):
+    files = {
+        "a/supplies.csv": 'header\n007,"two\nlines", NULL \n,,,,,\n',
+        "b/supplies.json": '{"code": " 08 ", "patient": "NULL", "quantity": 3}\n{}\n',
+        "c/supplies.pipe": 'x|NULL|"|||1|surplus\n',
+        "d/unknown.csv": "header\nskipped",
+    }
+    folder = write_files(tmp_path, files)
+    pq.write_table(pa.table({"quantity": ["1", None], "date": ["d", ""]}), tmp_path / "d/supplies.parquet")
+    assert values(read_extract_records(folder, scratch), "file_format", "src_row_number", "field_values") == [
+        ("csv", 1, ["007", "two\nlines", None, None, None, None]),
+        ("csv", 2, [None] * 6),
+        ("json", 1, [None, "NULL", None, "08", None, "3"]),
+        ("json", 2, [None] * 6),
+        ("parquet", 1, ["d", None, None, None, None, "1"]),
+        ("parquet", 2, [None] * 6),
+        ("pipe", 1, ["x", None, '"', None, None, "1"]),
+    ]
+    with pytest.raises(InputError, match="_late/devices.csv"):
+        read_extract_records(write_files(tmp_path, {"_late/devices.csv": "header"}), scratch)
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])

@@ -14,8 +14,11 @@ from wardlake.gold.allergy_mart import ALLERGEN_COLUMNS
 from wardlake.gold.error_detection import RULE_COLUMNS
 from wardlake.gold.followup import VISIT_KEY, first_contacts
 from wardlake.gold.immunization import refuse_impossible
+from wardlake.operators import pairs
+from wardlake.operators.copies import expand_copies
 from wardlake.plans import allergies, followup, identity, immunization, med_errors, readmission
 from wardlake.queries.common import DEFAULT_SETTINGS
+from wardlake.sources.inputs import InputError
 
 
 def discharge_message(patient: str, at: str) -> list[dict]:
@@ -103,23 +106,40 @@ def test_an_error_counts_once_per_nearby_encounter(run_over):
     assert values(med_errors.med_errors_nearest(run), "encounter_key") == ["A@2024-01-10", None]
 
 
-def test_summed_pairs_keep_exact_counts_and_change_no_measure(run_over, awkward_rows, awkward_expected):
-    run = run_over(replace(DEFAULT_SETTINGS, listed_partners=5), **awkward_rows)
+def test_stored_pair_tables_hold_every_pair(run_over, awkward_rows, awkward_expected, monkeypatch):
+    monkeypatch.setattr(pairs, "ROWS_PER_SLICE", 3)
+    run = run_over(**awkward_rows)
     run.for_each([followup.publish_followup, med_errors.publish_med_errors], lambda job: job(run))
-    detected = "(FROM drug_allergy_conflicts UNION ALL FROM drug_contraindications UNION ALL FROM cancelled_orders)"
-    for table, pairs, owner in [
-        (followup.readmit_pairs, "readmit_pairs", ["mpi_id", "prior_enc_id", "discharge_ts"]),
-        (med_errors.med_errors_linked, "med_errors_linked", ["error_id"]),
-        (med_errors.med_errors_detected, detected, ["error_id", "patient_key"]),
+    detected = "drug_allergy_conflicts UNION ALL FROM drug_contraindications UNION ALL FROM cancelled_orders"
+    for table, definition in [
+        (followup.readmit_pairs, "readmit_pairs"),
+        (med_errors.med_errors_enriched, "med_errors_linked"),
+        (med_errors.med_errors_detected, detected),
     ]:
-        assert set(values(table(run), "listed")) == {True, False}
-        counts = table(run).groupBy(*owner).agg(F.sum("copies").alias("pairs"))
-        sql = f"SELECT {', '.join(owner)}, count(*) AS pairs FROM {pairs} GROUP BY ALL"
-        assert_same_rows(counts, awkward_expected.query(sql))
+        assert_same_rows(expand_copies(run.store.read(table.path)), awkward_expected.query(f"FROM {definition}"))
     for table in (followup.followup_kpi_monthly, med_errors.med_errors, med_errors.med_errors_per_1000_members):
         assert_same_rows(table(run), awkward_expected.table(table.name))
 
 
+def test_hl7_positions_and_contact_keys_are_settings(run_over):
+    given = {
+        "hl7_lines": discharge_message("A", "20240101100000"),
+        "careplans": [
+            {"patient": "A", "encounter": "other", "start_raw": "2024-01-01 11:00:00"},
+            {"patient": "A", "encounter": "V1", "start_raw": "2024-01-01 15:00:00"},
+        ],
+    }
+
+    def first_contact(**changes) -> list:
+        contacts = followup.followup_first_contacts(run_over(replace(DEFAULT_SETTINGS, **changes), **given))
+        return values(contacts, "encounter_id", "hours_to_contact")
+
+    assert first_contact(contact_keys=VISIT_KEY) == [("V1", 5)]
+    assert first_contact(hl7_fields=["PV1.visit_number=45.1"]) == [("20240101100000", 1)]
+    with pytest.raises(InputError, match="does not move"):
+        first_contact(hl7_fields=["PV1.no_such_column=3"])
+
+
 def test_edited_rules_are_used_and_survive_the_job(spark, run_over, store):
     rules = [(f"R{number}", f"drug-{number}.", f"dx{number}") for number in range(5000)]
     store.replace(med_errors.contraindication_rules.path, spark.createDataFrame(rules, list(RULE_COLUMNS)))

@@ -56,7 +56,7 @@ def test_as_of_joins_equal_the_inequality_join(spark, keys):
     assert same(timeline.attach_totals(*given, keys, **times, values={"seen": F.lit(1)}), so_far)
 
 
-def test_interval_joins_equal_the_between_join(spark):
+def test_interval_joins_equal_the_between_join(spark, scratch):
     points = moments(4, 60)
     spans = [(key, start, end) for (key, start), (_, end) in zip(moments(5, 60), moments(6, 60))]
     given = (
@@ -70,7 +70,7 @@ def test_interval_joins_equal_the_between_join(spark):
 
     pairs = [(k, t, a, b) for k, t in points for a, b in covering(k, t)]
     assert pairs
-    assert same(intervals.join_covering(*given, ["k"], **bounds, cell_widths=[2, 1000, 10**7]), pairs)
+    assert same(intervals.join_covering(*given, ["k"], scratch, **bounds, cell_widths=[2, 1000, 10**7]), pairs)
     counts = [(k, t, len(covering(k, t))) for k, t in points]
     assert same(intervals.count_covering(*given, ["k"], **bounds, weights={"n": F.lit(1)}), counts)
     shortest = {(k, t, min(b - a for a, b in covering(k, t))) for k, t in points if covering(k, t)}

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import configured, hl7_file, segment, values, visit
+from wardlake.operators import pairs
 from wardlake.operators.copies import expand_copies
 from wardlake.operators.lookup import lookup
+from wardlake.operators.substrings import candidate_terms
 from wardlake.operators.timeline import attach_next
-from wardlake.plans import allergies, followup, med_errors, readmission
+from wardlake.plans import allergies, ccda_feed, followup, med_errors, readmission
 from wardlake.queries.common import open_run
 from wardlake.queries.warehouse import kpi_scorecard_monthly
 from wardlake.sources.scratch import Scratch
@@ -55,7 +57,7 @@ def test_one_huge_count_is_expanded_by_many_tasks(spark):
     expanded = expand_copies(spark.createDataFrame([("a", 100_000)], "value string, copies long"), rows_per_chunk=100)
     per_task = values(expanded.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(per_task) == 100_000
-    assert len(per_task) == spark.sparkContext.defaultParallelism
+    assert len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_no_measure_pairs_all_rows_or_parses_a_feed_twice(spark, sample_dir, monkeypatch):
@@ -79,20 +81,53 @@ def test_top_agents_are_limited_before_the_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
-@pytest.mark.parametrize("seconds_apart", [0, 7])
-def test_one_patient_with_more_pairs_than_could_be_listed(run_over, seconds_apart):
-    count, start = 60_000, datetime(2024, 1, 1)
-    times = [start + timedelta(seconds=number * seconds_apart) for number in range(count)]
+def test_the_pairs_of_one_key_are_made_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(pairs, "ROWS_PER_SLICE", 100)
+    key = F.when(F.col("id") < 1000, "hot").when(F.col("id") < 1003, "rare").alias("key")
+    left, right = spark.range(1005).select(key, "id"), spark.range(1001).select(key, F.col("id").alias("other"))
+    joined = pairs.join_spread(left, right, ["key"], scratch, "left")
+    per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == joined.distinct().count() == 1000**2 + 3 + 2
+    assert max(per_task) < sum(per_task) / 4
+
+
+@pytest.mark.parametrize("keys", [[], ["id"]])
+def test_texts_that_share_a_prefix_give_few_candidates(spark, keys):
+    def named(column: str, pattern: str) -> DataFrame:
+        return spark.range(10_000).withColumn(column, F.format_string(pattern, F.md5(F.col("id").cast("string"))))
+
+    texts, terms = named("text", "COMPOUNDED MIXTURE %s 5 MG"), named("term", "COMPOUNDED MIXTURE %s")
+    assert candidate_terms(texts, "text", terms, "term", keys).count() == 10_000
+
+
+def test_xml_text_is_not_sorted_or_grouped(spark, sample_dir):
+    plan = plan_of(ccda_feed.domain(open_run(spark, sample_dir), "vitals"))
+    before_parsing = plan.partition("MapInArrow")[2]
+    assert "FileScan" in before_parsing and not re.search("Sort|Aggregate|hashpartitioning", before_parsing)
+
+
+def one_busy_patient(run_over, count: int, seconds_apart: int):
+    times = [datetime(2024, 1, 1) + timedelta(seconds=number * seconds_apart) for number in range(count)]
     stays = [visit("hot", f"{time + timedelta(seconds=1)}", f"{time}") for time in times]
     requests = [segment("OBR", {2: "same", 25: "X"})] * count
     controls = [segment("ORC", {2: "same", 9: f"{time:%Y%m%d%H%M%S}"}) for time in times]
-    run = run_over(encounters=stays, hl7_lines=hl7_file("MSH", "PID|1||hot", *requests, *controls))
+    return run_over(encounters=stays, hl7_lines=hl7_file("MSH", "PID|1||hot", *requests, *controls))
+
+
+@pytest.mark.parametrize(("count", "seconds_apart"), [(60_000, 0), (1500, 7)])
+def test_all_pairs_of_one_busy_patient_are_stored(run_over, count, seconds_apart):
+    run = one_busy_patient(run_over, count, seconds_apart)
+    run.for_each([followup.publish_followup, med_errors.publish_med_errors], lambda job: job(run))
+
+    readmissions = followup.readmit_pairs(run).where("readmit_enc_id IS NOT NULL")
+    assert total_copies(readmissions) == (count * (count + 1) // 2 if seconds_apart else count**2)
+    assert total_copies(med_errors.med_errors_detected(run).where("incident_datetime IS NOT NULL")) == count**2
+    assert total_copies(med_errors.med_errors_linked(run).where("encounter_key IS NOT NULL")) == count
 
-    jobs = (readmission.publish_readmission_fact, followup.publish_followup, med_errors.publish_med_errors)
-    run.for_each(jobs, lambda job: job(run))
 
+def test_measures_need_no_pairs(run_over):
+    count, seconds_apart = 60_000, 7
+    run = one_busy_patient(run_over, count, seconds_apart)
     assert readmission.readmission_fact(run).where("readmitted_in_30days_flag = 1").count() == count
-    assert total_copies(followup.readmit_pairs(run)) == (count * (count + 1) // 2 if seconds_apart else count**2)
-    assert total_copies(med_errors.med_errors_detected(run)) == count**2
-    nearby = sum(times[-1] - time <= timedelta(hours=48) for time in times)
-    assert values(med_errors.med_errors_per_1000_members(run), "med_error_events") == [nearby]
+    assert sum(values(followup.readmitted_discharges(run), "readmissions")) == count * (count + 1) // 2
+    assert values(med_errors.med_errors_per_1000_members(run), "med_error_events") == [48 * 3600 // seconds_apart + 1]

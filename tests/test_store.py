@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import values
+from wardlake.sources import store as store_module
 from wardlake.sources.scratch import Scratch, shared_folder
 from wardlake.sources.store import TableStore
 
@@ -39,17 +40,35 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, store, rows):
 
 
 def test_append_clears_only_earlier_rows_of_the_given_keys(store, rows):
-    store.replace("t", rows(("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4)))
-    (untouched,) = store.folders_in_use("t")
+    store.replace("t", rows(("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4)), partition_by=["file"])
+    (first,) = store.folders_in_use("t")
     store.append("t", rows(("a", 5)), clearing=rows(("a", 0), ("b", 0), (None, 0)).select("file"))
     assert values(store.append("t", rows(("b", 6)))) == [("a", 5), ("b", 6), ("c", 3)]
-    assert store.folders_in_use("t")[0] == untouched
+    assert values(store.spark.read.parquet(*store.folders_in_use("t"))) == [("a", 5), ("b", 6), ("c", 3)]
+    assert store.superseded_folders("t") == [first]
 
-    before_compaction = store.folders_in_use("t")
-    store.compact("t")
-    (plain,) = store.folders_in_use("t")
-    assert values(store.spark.read.parquet(plain)) == [("a", 5), ("b", 6), ("c", 3)]
-    assert store.superseded_folders("t") == sorted(before_compaction)
+
+def test_many_appends_leave_few_folders(spark, store, rows):
+    for number in range(20):
+        store.append("t", rows(("a", number)).coalesce(1))
+        assert len(store.folders_in_use("t")) <= store_module.MAX_SMALL_FOLDERS
+    reopened = TableStore(spark, store.folder.uri)
+    assert reopened.version("t") == 20
+    assert sorted(values(reopened.read("t"), "value")) == list(range(20))
+
+
+def test_a_grown_table_is_read_and_rewritten_only_in_the_buckets_of_a_batch(store, rows, monkeypatch):
+    store.append("t", rows(*((f"file{number}", number) for number in range(40_000))), key="file")
+    monkeypatch.setattr(store_module, "FOLDER_BYTES", 100_000)
+    store.append("t", rows((None, -1)), key="file")
+    before = store.folders_in_use("t")
+
+    changed = rows(("file7", 70))
+    assert store.append("t", changed, clearing=changed.select("file")).count() == 40_001
+    assert len(before) > 4 and len(set(store.folders_in_use("t")) - set(before)) == 1
+    nearby = store.find("t", near=changed)
+    assert nearby.count() < 10_000 and values(nearby.where("file = 'file7'")) == [("file7", 70)]
+    assert store.find("t", near=rows()).isEmpty()
 
 
 def test_appends_may_clear_by_different_columns(store, rows):
@@ -66,7 +85,7 @@ def test_append_refuses_other_columns(store, rows):
 
 def test_a_batch_is_written_once_even_if_another_writer_came_between(store, rows):
     store.for_batch("stream", 0).append("t", rows(("a", 1)))
-    store.compact("t")
+    store.replace("t", store.read("t"))
     store.for_batch("stream", 0).append("t", rows(("a", 1)))
     assert values(store.for_batch("stream", 1).append("t", rows(("b", 2)))) == [("a", 1), ("b", 2)]
 

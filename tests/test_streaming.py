@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import document, failing_at, input_table, values, vitals, write_files, write_inputs
+from tests.builders import document, failing_at, input_table, values, visit, vitals, write_files, write_inputs
 from tests.expected import assert_same_rows
 from wardlake.plans.origins import LandedTables
 from wardlake.queries.common import DEFAULT_SETTINGS
 from wardlake.sources.inputs import InputError
-from wardlake.streaming import arrivals, ingest, measures
+from wardlake.streaming import arrivals, ingest, measures, warehouse
 
 
 @pytest.fixture
@@ -72,6 +72,13 @@ STREAMS = [
         "gold/med_errors",
         {f"gold/{name}": name for name in ("med_errors", "med_errors_per_1000_members")},
     ),
+    (
+        warehouse.WAREHOUSE,
+        warehouse.WAREHOUSE.feeds,
+        "gold/immunization_coverage",
+        {table.path: table.name for table in warehouse.MEASURES}
+        | {f"silver/{name}": name for name in ("silver_encounters", "silver_allergy", "discharge_notifications")},
+    ),
 ]
 
 
@@ -115,6 +122,31 @@ def test_a_later_prescription_moves_its_error_to_the_new_month(deliver, store, t
         assert values(rates, "month_start", "med_error_events") == [(date(2024, month, 1), 1)]
 
 
+def test_a_late_allergy_and_a_late_visit_revise_the_error_rate(deliver, store):
+    def rates_after(**rows):
+        deliver(warehouse.WAREHOUSE, **{"medications": [], "allergies": [], "encounters": [], **rows})
+        return values(store.read("gold/med_errors_per_1000_members"))
+
+    prescribed = [{"patient": "A", "description": "Aspirin", "start_raw": "2024-02-10"}]
+    assert rates_after(medications=prescribed, encounters=[visit("B", "2024-02-01")]) == []
+    assert rates_after(allergies=[{"patient": "A", "description": "aspirin"}]) == [(date(2024, 2, 1), 1, 1, 1000.0)]
+    late_visits = [visit("A", "2024-02-09"), visit("A", "2024-02-10"), visit("A", "2024-02-11")]
+    assert rates_after(encounters=late_visits) == [(date(2024, 2, 1), 3, 2, 1500.0)]
+
+
+def test_files_that_look_hidden_are_ingested_once_even_if_they_come_alone(spark, store, tmp_path):
+    def ingest_files(files: dict[str, str]) -> None:
+        watched = {"hl7_lines": arrivals.hl7_file_arrivals(spark, write_files(tmp_path / "inbox", files))}
+        ingest.HL7_INGEST.start(watched, store, DEFAULT_SETTINGS).awaitTermination()
+
+    ingest_files({"_b.hl7": "MSH\rPID\r"})
+    with failing_at("bronze/hl7_lines"), pytest.raises(StreamingQueryException, match="made-up failure"):
+        ingest_files({"_site/d.hl7": "MSH", "a.hl7": "MSH"})
+    ingest_files({".c.txt": "MSH"})
+    landed = values(store.read("bronze/hl7_lines"), "filename", "file_row_number")
+    assert landed == [(".c.txt", 1), ("_b.hl7", 1), ("_b.hl7", 2), ("_site/d.hl7", 1), ("a.hl7", 1)]
+
+
 def test_hl7_files_are_ingested_once_and_feed_the_next_stream(spark, store, tmp_path):
     def ingest_files(files: dict[str, str]) -> None:
         inbox = write_files(tmp_path / "inbox", files)
@@ -122,7 +154,7 @@ def test_hl7_files_are_ingested_once_and_feed_the_next_stream(spark, store, tmp_
             os.utime(f"{inbox}/backfill.txt", (1e9, 1e9))
         watched = {"hl7_lines": arrivals.hl7_file_arrivals(spark, inbox, max_files=1)}
         ingest.HL7_INGEST.start(watched, store, DEFAULT_SETTINGS).awaitTermination()
-        store.compact("bronze/hl7_lines")
+        store.replace("bronze/hl7_lines", store.read("bronze/hl7_lines"))
         followed = {"hl7_lines": arrivals.bronze_arrivals(store, "hl7_lines")}
         ingest.FOLLOWUP_SILVER.start(followed, store, DEFAULT_SETTINGS).awaitTermination()
 

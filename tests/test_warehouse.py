@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import document, failing_at, values, vitals, write_files, write_inputs
+from tests.builders import document, failing_at, values, visit, vitals, write_files, write_inputs
 from tests.expected import Expected, assert_same_rows
 from wardlake.cli import main
 from wardlake.operators.copies import expand_copies
@@ -47,6 +47,17 @@ def test_a_stopped_refresh_is_finished_and_a_finished_one_is_redone(spark, store
         assert store.version(table.path) == 2
 
 
+def test_a_stopped_refresh_starts_over_if_an_input_has_changed(spark, store, tmp_path):
+    def refresh(patient: str) -> None:
+        folder = write_inputs(tmp_path / "inputs", encounters=[visit(patient, "2024-01-01", "2024-01-02")])
+        refresh_warehouse(spark, LandedTables(folder), store.folder.uri, DEFAULT_SETTINGS)
+
+    with failing_at("silver/patient_dim"), pytest.raises(OSError, match="made-up failure"):
+        refresh("wrong")
+    refresh("right")
+    assert values(store.read("gold/readmission_fact"), "patient_id") == ["right"]
+
+
 def test_nothing_is_written_if_an_input_is_missing(spark, tmp_path):
     with pytest.raises(InputError, match="patient_xref"):
         refresh_warehouse(spark, LandedTables(str(tmp_path)), str(tmp_path / "out"), DEFAULT_SETTINGS)
@@ -56,6 +67,9 @@ def test_nothing_is_written_if_an_input_is_missing(spark, tmp_path):
 def test_refresh_from_delivered_files(spark, store, tmp_path, capsys):
     files = {
         "csv/2024-04-01/encounters.csv": "header\nV1,2024-01-01,2024-01-05,P1,,,,inpatient\n",
+        "csv/2024-04-01/conditions.csv": 'header\n2024-01-01,,P1,V1,C1,"line one\nline two"\n',
+        "csv/2024-04-01/patients.json": '{"id": "P1", "first_name": "Ann"}\n',
+        "csv/2024-04-01/payers.pipe": "7|Acme\n",
         "hl7/adt.hl7": "MSH|||||||||M1\rPID|1||P1\rPV1|1|E" + "|" * 42 + "20240215\r",
         "ccda/summary.xml": document(vitals("8867-4")),
     }
@@ -66,6 +80,9 @@ def test_refresh_from_delivered_files(spark, store, tmp_path, capsys):
     assert "readmission_fact" in capsys.readouterr().out
     assert values(store.read("gold/readmission_fact"), "encounter_id", "readmit_30d_to_emergency") == [("V1", 1)]
     assert values(store.read("silver/ccda_vitals"), "file_name", "code") == [("ccda/summary.xml", "8867-4")]
+    assert values(store.read("bronze/conditions"), "code", "description") == [("C1", "line one\nline two")]
+    assert values(store.read("silver/silver_patient_merge"), "patient_id", "first_name") == [("P1", "Ann")]
+    assert values(store.read("silver/payer_crosswalk"), "csv_payer_id", "payer_name") == [("7", "ACME")]
 
 
 def test_single_commands(spark, store, tmp_path, capsys):
@@ -75,7 +92,6 @@ def test_single_commands(spark, store, tmp_path, capsys):
     main(["rules", f"{folder}/rules.csv", *output])
     main(["run", "land-csv", "--files", "--input", folder, *output])
     main(["stream", "hl7-ingest", "--watch", folder, *output])
-    main(["compact", "bronze/hl7_lines", *output])
     main(["show", "bronze/hl7_lines", *output])
 
     assert "a.hl7" in capsys.readouterr().out

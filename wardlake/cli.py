@@ -1,4 +1,4 @@
-"""The command line: ``wardlake refresh | run | stream | rules | show | compact | superseded``."""
+"""The command line: ``wardlake refresh | run | stream | rules | show | superseded``."""
 
 import argparse
 import logging
@@ -10,19 +10,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from wardlake.gold.error_detection import RULE_COLUMNS
+from wardlake.gold.followup import VISIT_KEY
 from wardlake.jobs import JOBS, STREAMS
 from wardlake.plans.med_errors import contraindication_rules
 from wardlake.plans.origins import DeliveredFiles, LandedTables
-from wardlake.plans.run import Origin, Run
+from wardlake.plans.run import InputFolder, Run
 from wardlake.plans.settings import Settings
 from wardlake.plans.warehouse import refresh_warehouse
 from wardlake.session import build_session
 from wardlake.sources.inputs import InputError
 from wardlake.sources.scratch import Scratch
 from wardlake.sources.store import TableStore
-from wardlake.streaming import arrivals
+from wardlake.streaming import arrivals, ingest
 
-_FILE_ARRIVALS = {"hl7-ingest": arrivals.hl7_file_arrivals, "ccda-ingest": arrivals.ccda_file_arrivals}
+_FILE_ARRIVALS = {"hl7_lines": arrivals.hl7_file_arrivals, "ccda_docs": arrivals.ccda_file_arrivals}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -62,8 +63,8 @@ def _stream(store: TableStore, options: argparse.Namespace) -> None:
     sources = {name: arrivals.bronze_arrivals(store, name) for name in options.bronze}
     for name, folder in options.parquet:
         sources[name] = arrivals.parquet_arrivals(spark, folder, name, options.max_files)
-    if options.watch and job.name in _FILE_ARRIVALS:
-        sources[job.feeds[0]] = _FILE_ARRIVALS[job.name](spark, options.watch, options.max_files)
+    if options.watch and job in (ingest.HL7_INGEST, ingest.CCDA_INGEST):
+        sources[job.feeds[0]] = _FILE_ARRIVALS[job.feeds[0]](spark, options.watch, options.max_files)
     static = _origin(options) if options.input else None
     job.start(sources, store, _settings(options), static, options.every).awaitTermination()
 
@@ -82,19 +83,16 @@ def _show(store: TableStore, options: argparse.Namespace) -> None:
     print("\n".join(store.folders_in_use(options.table)))
 
 
-def _compact(store: TableStore, options: argparse.Namespace) -> None:
-    """Rewrite a table that has grown by appends as one folder."""
-    store.compact(options.table)
-
-
 def _superseded(store: TableStore, options: argparse.Namespace) -> None:
     """Print the folders that a table no longer needs. Nothing is deleted."""
     store.read(options.table)
     print("\n".join(store.superseded_folders(options.table)))
 
 
-def _origin(options: argparse.Namespace) -> Origin:
-    return DeliveredFiles(options.input) if options.files else LandedTables(options.input)
+def _origin(options: argparse.Namespace) -> InputFolder:
+    if options.files:
+        return DeliveredFiles(options.input, entity_folders=options.entity_folders, multi_line=options.multi_line)
+    return LandedTables(options.input)
 
 
 def _settings(options: argparse.Namespace) -> Settings:
@@ -111,19 +109,25 @@ def _add_run_options(command: argparse.ArgumentParser, needs_input: bool) -> Non
     today = datetime.combine(datetime.now(UTC).date(), time())
     command.add_argument("--input", required=needs_input, help="folder of landed input tables")
     command.add_argument("--files", action="store_true", help="the input folder holds delivered files instead")
+    command.add_argument("--entity-folders", action="store_true", help="extracts lie in one folder per entity")
+    command.add_argument(
+        "--no-multi-line", dest="multi_line", action="store_false", help="no CSV value holds a line break: split files"
+    )
     command.add_argument("--as-of", type=_utc_time, default=today, help="reporting time in UTC (default: today)")
-    for name in ("--readmission-days", "--followup-hours", "--recent-days", "--link-hours", "--listed-partners"):
+    for name in ("--readmission-days", "--followup-hours", "--recent-days", "--link-hours"):
         command.add_argument(name, type=int, metavar="N")
     command.add_argument("--patient-cutover", type=date.fromisoformat, metavar="DATE")
     command.add_argument("--whole-text-keywords", action=argparse.BooleanOptionalAction)
     command.add_argument("--csv-severity-column", metavar="NAME")
+    command.add_argument("--contact-keys", nargs="*", choices=VISIT_KEY, help="what a contact shares with a discharge")
+    command.add_argument("--hl7-field", dest="hl7_fields", action="append", metavar="SEGMENT.COLUMN=FIELD")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardlake", description="Clinical feeds to quality measures on Spark.")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for action in (_refresh, _run, _stream, _rules, _show, _compact, _superseded):
+    for action in (_refresh, _run, _stream, _rules, _show, _superseded):
         command = subparsers.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
         command.add_argument("--output", required=True, help="folder of the warehouse's tables")
         command.set_defaults(command=action)
@@ -144,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-files", type=int, metavar="N", help="most files per batch; the rest wait for the next")
 
     commands[_rules].add_argument("file", help=f"CSV file with the header {','.join(RULE_COLUMNS)}")
-    for action in (_show, _compact, _superseded):
+    for action in (_show, _superseded):
         commands[action].add_argument("table", help="such as gold/readmission_fact")
     commands[_show].add_argument("--rows", type=int, default=20)
     return parser

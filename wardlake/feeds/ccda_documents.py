@@ -9,6 +9,7 @@ from wardlake.functions.reuse import reused
 from wardlake.functions.text import clean, first_non_empty, mapped, or_else
 from wardlake.functions.times import leading_date
 from wardlake.operators.frames import unnest
+from wardlake.operators.lookup import lookup, matching
 from wardlake.operators.picks import keep_greatest, keep_least
 from wardlake.sources.xml import Each, First, Shape, read_xml
 
@@ -48,9 +49,12 @@ _PERSON = {
 }
 
 
-def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each delivery of each file once."""
-    return deliveries.dropDuplicates(list(DELIVERY_KEY))
+def not_older(documents: DataFrame, loaded: DataFrame | None) -> DataFrame:
+    """The documents that are at least as new as their file's row in ``loaded``, if that has one."""
+    if loaded is None:
+        return documents
+    known = matching(loaded, documents.select("file_name")).select("file_name", F.col("load_ts").alias("loaded_ts"))
+    return lookup(documents, known, ["file_name"]).where("loaded_ts IS NULL OR load_ts >= loaded_ts").drop("loaded_ts")
 
 
 def current_documents(deliveries: DataFrame) -> DataFrame:
@@ -72,9 +76,15 @@ def redelivered_documents(deliveries: DataFrame) -> DataFrame:
 
 
 def parse_documents(
-    docs: DataFrame, section_parts: Mapping[str, Shape] | None = None, with_person: bool = False
+    docs: DataFrame,
+    section_parts: Mapping[str, Shape] | None = None,
+    with_person: bool = False,
+    all_deliveries: bool = False,
 ) -> DataFrame:
-    """One row per document, with ``DOCUMENT_COLUMNS`` and the ``problem`` behind its status.
+    """Each file's latest delivery, with ``DOCUMENT_COLUMNS`` and the ``problem`` behind its status.
+
+    With ``all_deliveries``, each distinct delivery. They are picked after parsing: few files come twice, and so no
+    XML text is sorted or grouped.
 
     ``status`` is ``parsed``, ``rejected`` (blank, ill-formed or no clinical document) or ``failed``
     (unreadable for another reason), and ``error`` has the parser's own words. Only parsed documents have ids
@@ -92,7 +102,8 @@ def parse_documents(
 
     digest = F.when(F.col("doc").rlike(r"[^ \t\r\n]"), F.md5("doc")).alias("md5")
     parsed = read_xml(docs.select(*DELIVERY_KEY, digest, "doc"), "doc", shape)
-    judged = parsed.select(*DELIVERY_KEY, "md5", "doc.*").withColumn("problem", _problem())
+    picked = keep_greatest(parsed, DELIVERY_KEY if all_deliveries else ["file_name"], ["load_ts"])
+    judged = picked.select(*DELIVERY_KEY, "md5", "doc.*").withColumn("problem", _problem())
 
     content = {
         "patient_id": _patient_id(),
@@ -112,10 +123,10 @@ def parse_documents(
 
 
 def validate(docs: DataFrame) -> DataFrame:
-    """Each document's ``status``, and its ``strict_status`` under a rule that also demands sections."""
+    """Each delivery's ``status``, and its ``strict_status`` under a rule that also demands sections."""
     section_count = F.array_size("sections")
     lacks_sections = section_count == 0
-    return parse_documents(docs, section_parts={}).select(
+    return parse_documents(docs, section_parts={}, all_deliveries=True).select(
         *DELIVERY_KEY,
         F.when(lacks_sections, "no_sections").otherwise(F.col("problem")).alias("problem"),
         "status",

@@ -3,7 +3,8 @@
 Every rule is a column expression from one section to an array of statements.
 """
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlake.feeds import ccda_narrative as narrative
 from wardlake.functions.text import first_non_empty, null_if_empty, trim
-from wardlake.sources.xml import Each, First, Shape
+from wardlake.sources.xml import Each, First, Only, Shape
 
 STATEMENT_FIELDS = ("start_raw", "stop_raw", "description", "code_system", "code", "value", "unit")
 
@@ -45,6 +46,23 @@ class Domain:
         return fed
 
 
+def section_parts(domains: Sequence[Domain]) -> dict[str, Shape]:
+    """What the domains read of a section. Each part is fetched only from sections that may feed one of its readers."""
+
+    def tests(readers: list[Domain]) -> tuple[tuple[str | Each, str], ...]:
+        patterns = {
+            "title": [reader.title.replace(r"\z", r"\Z") for reader in readers],
+            "code/@code": [re.escape(code) for reader in readers for code in reader.codes],
+            _TEMPLATES: [re.escape(reader.template) for reader in readers if reader.template],
+        }
+        return tuple((shape, "|".join(choices)) for shape, choices in patterns.items() if choices)
+
+    parts = {name: shape for domain in domains for name, shape in domain.parts.items()}
+    return {name: Only(tests([each for each in domains if name in each.parts]), parts[name]) for name in parts}
+
+
+_TEMPLATES = Each("templateId", "@root")
+
 # Shapes of the elements that statements are made of.
 _TIME = First("effectiveTime", {"at": "@value", "low": First("low", {"at": "@value"}), "high": "high/@value"})
 _CONCEPT = {"code": "@code", "system": "@codeSystemName", "display": "@displayName"}
@@ -282,7 +300,7 @@ DOMAINS = {
         codes=("18776-5",),
         template="2.16.840.1.113883.10.20.22.2.10",
         parts={
-            "templates": Each("templateId", "@root"),
+            "templates": _TEMPLATES,
             "treatment_entries": Each(
                 "entry", {**_TREATMENT, "grouped": First("organizer", Each("component", _TREATMENT))}
             ),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.feeds.ccda_documents import DOCUMENT_COLUMNS, parse_documents
-from wardlake.feeds.ccda_domains import DOMAINS, LOADED_DOMAINS, STATEMENT_FIELDS
+from wardlake.feeds.ccda_domains import DOMAINS, LOADED_DOMAINS, STATEMENT_FIELDS, section_parts
 from wardlake.functions.reuse import reused
 from wardlake.functions.text import or_else
 from wardlake.functions.times import ccda_wall_clock
@@ -20,13 +20,15 @@ _SUBSTANCE_COLUMNS = {"description": "substance_desc", "code_system": "substance
 _REACTION_COLUMNS = ("reaction_desc", "reaction_code_system", "reaction_code", "severity")
 
 
-def extract_domains(docs: DataFrame, domains: Sequence[str], with_person: bool = False) -> DataFrame:
-    """One row per document: ``DOCUMENT_COLUMNS``, and an array of statements named after each domain.
+def extract_domains(
+    docs: DataFrame, domains: Sequence[str], with_person: bool = False, all_deliveries: bool = False
+) -> DataFrame:
+    """The rows of ``parse_documents``: ``DOCUMENT_COLUMNS``, and an array of statements named after each domain.
 
     Only the parts of a document that these domains read are fetched from its XML.
     """
-    parts = {name: shape for domain in domains for name, shape in DOMAINS[domain].parts.items()}
-    return parse_documents(docs, parts or None, with_person).select(
+    parts = section_parts([DOMAINS[domain] for domain in domains])
+    return parse_documents(docs, parts or None, with_person, all_deliveries).select(
         *DOCUMENT_COLUMNS,
         *(["person"] if with_person else []),
         *(_statements_of_document(domain).alias(domain) for domain in domains),

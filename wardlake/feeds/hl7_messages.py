@@ -32,20 +32,28 @@ _PATIENT_ID_LIST = 3
 _MAX_NAMED_FILES = 1000
 
 
+def long_files(lines: DataFrame, block_size: int = LINES_PER_BLOCK) -> list[str]:
+    """The files of more than ``block_size`` lines, or as many as show that there are too many to name."""
+    names = lines.where(F.col("file_row_number") > block_size).select("filename").distinct()
+    return [row.filename for row in names.take(_MAX_NAMED_FILES + 1)]
+
+
 def tie_to_messages(
-    lines: DataFrame, segment_types: Collection[str] | None = None, block_size: int = LINES_PER_BLOCK
+    lines: DataFrame,
+    segment_types: Collection[str] | None = None,
+    block_size: int = LINES_PER_BLOCK,
+    names: list[str] | None = None,
 ) -> DataFrame:
     """The lines with ``segment_type``, ``message_id``, the four patient columns and ``patient_id_list``.
 
     With ``segment_types``, only such lines are returned, and the text of the others is never shuffled.
 
     Most files hold a few messages and are settled in one shuffle. A file of more than ``block_size`` lines,
-    such as a backfill of a site's history, is worked on in blocks by many tasks. A first look at the line
-    numbers alone tells the two kinds apart.
+    such as a backfill of a site's history, is worked on in blocks by many tasks. Pass the ``names`` that
+    ``long_files`` gave, if they are known, to spare another look at the line numbers.
     """
     marked = _mark(lines, segment_types)
-    long_files = lines.where(F.col("file_row_number") > block_size).select("filename").distinct()
-    names = [row.filename for row in long_files.take(_MAX_NAMED_FILES + 1)]
+    names = long_files(lines, block_size) if names is None else names
     if not names:
         tied = _tie_short_files(marked)
     elif len(names) > _MAX_NAMED_FILES:

@@ -1,6 +1,7 @@
 """The eleven HL7 segment tables, each declared as a layout of field positions."""
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from wardlake.functions import hl7
 from wardlake.functions.reuse import reused
 from wardlake.functions.text import WHITE_SPACE, null_if_empty, trim
 from wardlake.functions.times import compact_wall_clock, hl7_instant, leading_date
+from wardlake.sources.inputs import InputError
 
 # A layout gives each column as a field number, as (field, component), or as a function that derives it from
 # the columns of those two kinds.
@@ -179,6 +181,18 @@ LAYOUTS: dict[str, Layout] = {
 }
 
 
+def moved_layouts(moves: Iterable[str]) -> dict[str, Layout]:
+    """``LAYOUTS`` with columns at other positions, each given as ``SEGMENT.column=field[.component]``."""
+    layouts = dict(LAYOUTS)
+    for move in moves:
+        parts = re.fullmatch(r"(\w+)\.(\w+)=([1-9]\d*)(?:\.([1-9]\d*))?", move)
+        if not parts or not isinstance(LAYOUTS.get(parts[1], {}).get(parts[2]), int | tuple):
+            raise InputError(f"{move!r} does not move an HL7 column, as PV1.vip_indicator=15 does")
+        position = (int(parts[3]), int(parts[4])) if parts[4] else int(parts[3])
+        layouts[parts[1]] = {**layouts[parts[1]], parts[2]: position}
+    return layouts
+
+
 def segment_table(tied_lines: DataFrame, segment_type: str, layout: Layout | None = None) -> DataFrame:
     """One row per line of the type, out of ``tie_to_messages``, with its fields as columns.
 

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.text import ColumnOrName, trim
 
+# An optional sign, digits, and optionally a point with more digits.
+STRICT_DECIMAL = r"\A[+-]?\d++(?:\.\d++)?\z"
+
 
 def flag(condition: Column) -> Column:
     """1 where the condition holds, else 0; never null."""
@@ -16,6 +19,12 @@ def plain_number(text: ColumnOrName) -> Column:
     return F.regexp_substr(trim(text), F.lit(r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)\z"))
 
 
+def strict_decimal(text: str, precision: int, scale: int) -> Column:
+    """A ``STRICT_DECIMAL`` of any length, rounded half up; null for other text and for a number that does not fit."""
+    deciding_digits = F.regexp_substr(text, F.lit(rf"[^.]++(?:\.\d{{1,{scale + 1}}})?"))
+    return F.when(F.col(text).rlike(STRICT_DECIMAL), deciding_digits).try_cast(f"decimal({precision},{scale})")
+
+
 def ratio(numerator: Column, denominator: Column, per: int = 1) -> Column:
     """``per * numerator / denominator`` as a double; null if the denominator is 0."""
     return F.try_divide(numerator * float(per), denominator)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.text import ColumnOrName, clean, cleaned, or_else, trim
 from wardlake.functions.times import hl7_wall_clock, wall_seconds
-from wardlake.operators.copies import count_copies, join_counted, listed_and_summed
-from wardlake.operators.frames import stack
+from wardlake.operators.copies import count_copies, join_counted, multiply_copies
 from wardlake.operators.lookup import with_keys
+from wardlake.operators.pairs import join_spread
 from wardlake.operators.picks import keep_least, nulls_last
 from wardlake.operators.substrings import join_contained
 from wardlake.silver.orders import CANCELLED_STATUSES, ORDER_KEY
+from wardlake.sources.scratch import Scratch
 
 ERROR_COLUMNS = (
     "error_id",
@@ -45,34 +46,36 @@ def seed_rules(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(rules)).toDF(*RULE_COLUMNS)
 
 
-def count_prescriptions(medications: DataFrame) -> DataFrame:
-    """All prescriptions as counted rows of ``patient_key, medication, incident_datetime``."""
-    prescriptions = medications.select("patient_key", "term", "start_dt")
-    return count_copies(prescriptions.toDF("patient_key", "medication", "incident_datetime"))
-
-
 def latest_prescriptions(medications: DataFrame) -> DataFrame:
-    """Like ``count_prescriptions``, but only each patient's last of a drug: all that ``latest_errors`` needs."""
+    """Each patient's last prescription of each ``medication``. Detection needs no more; see ``every_incident``."""
     latest = medications.groupBy("patient_key", F.col("term").alias("medication")).agg(
         F.max("start_dt").alias("incident_datetime")
     )
     return latest.withColumn("copies", F.lit(1))
 
 
+def every_incident(errors: DataFrame, medications: DataFrame, scratch: Scratch) -> DataFrame:
+    """The errors of ``latest_prescriptions``, for every time that their medication was prescribed to their patient."""
+    key = ["patient_key", "medication"]
+    times = count_copies(medications.select("patient_key", "term", "start_dt").toDF(*key, "incident_datetime"), "times")
+    incidents = join_spread(errors.drop("incident_datetime"), times, key, scratch)
+    return multiply_copies(incidents, "times").select(*ERROR_COLUMNS, "copies")
+
+
 def allergy_conflicts(prescriptions: DataFrame, allergies: DataFrame) -> DataFrame:
     """Prescriptions whose text names, in any case, something that the patient is allergic to at any time.
 
-    Texts are matched against allergens once for all patients. The matches then meet the patient's allergies
-    in an equi-join, so a patient with many of both never has them compared pair by pair.
+    A text meets only allergens of its own patient, and of those only the ones whose rarest piece it has.
     """
     noted = allergies.select(
         "patient_key", F.upper("term").alias("allergen"), F.lower("term").alias("noted_as"), "reaction", "severity"
     )
-    in_capitals = prescriptions.withColumn("medication", F.upper("medication"))
-    naming = join_contained(in_capitals, "medication", noted, "allergen")
+    in_capitals = prescriptions.withColumn("capitals", F.upper("medication"))
+    naming = join_contained(in_capitals, "capitals", noted, "allergen", ["patient_key"])
     return _errors(
         join_counted(naming, noted, ["patient_key", "allergen"]),
-        error_id=_digest("patient_key", "medication", "noted_as", "reaction", "severity"),
+        "medication",
+        error_id=_digest("patient_key", "capitals", "noted_as", "reaction", "severity"),
         error_type=F.lit("MEDICATION"),
         error_rule_code=F.lit("DRUG_ALLERGY_CONFLICT"),
         source_system=F.lit("UNIFIED"),
@@ -89,6 +92,7 @@ def contraindications(prescriptions: DataFrame, diagnoses: DataFrame, rules: Dat
     ruled = join_counted(naming, keyed_rules, ["drug_text_or_code"])
     return _errors(
         join_counted(ruled, diagnosed, ["patient_key", "diagnosis"]),
+        "medication",
         error_id=_digest("patient_key", F.upper("medication"), "contra_dx_code", F.lit("CONTRA")),
         error_type=F.lit("MEDICATION"),
         error_rule_code=F.col("rule_id"),
@@ -114,15 +118,16 @@ def deciding_controls(controls: DataFrame) -> DataFrame:
     return with_keys(controls, [ORDER_KEY]).groupBy(ORDER_KEY).agg(deciding).select(ORDER_KEY, F.inline("deciding"))
 
 
-def cancelled_orders(hl7_obr: DataFrame, controls: DataFrame) -> DataFrame:
+def cancelled_orders(hl7_obr: DataFrame, controls: DataFrame, scratch: Scratch) -> DataFrame:
     """Each cancelled request with each of its order's ``controls``, from any message; once if it has none."""
     cancelled = hl7_obr.where(trim("result_status").isin(*CANCELLED_STATUSES)).select(
         *cleaned(ORDER_KEY),
         F.md5(or_else(clean("patient_id"), "")).alias("patient_key"),
         hl7_wall_clock("observation_dt_raw").alias("observed_at"),
     )
+    pairs = join_spread(count_copies(cancelled), count_copies(controls, "controls"), [ORDER_KEY], scratch, "left")
     return _errors(
-        join_counted(count_copies(cancelled), controls, [ORDER_KEY], "left"),
+        multiply_copies(pairs, "controls"),
         error_id=_digest(ORDER_KEY, F.lit("CANCELLED")),
         incident_datetime=F.coalesce("observed_at", "ordered_at"),
         error_type=F.lit("PROCEDURE"),
@@ -131,22 +136,6 @@ def cancelled_orders(hl7_obr: DataFrame, controls: DataFrame) -> DataFrame:
     )
 
 
-def detected_table(
-    prescription_errors: DataFrame, hl7_obr: DataFrame, controls: DataFrame, listed_partners: int
-) -> DataFrame:
-    """All errors before deduplication. An order with more than ``listed_partners`` controls has them summed."""
-    sizes = with_keys(controls, [ORDER_KEY]).groupBy(ORDER_KEY).count()
-    crowded = sizes.where(F.col("count") > listed_partners).select(ORDER_KEY)
-    requests = hl7_obr.withColumn(ORDER_KEY, clean(ORDER_KEY))
-    anonymous = controls.withColumns(
-        {"ordering_provider_id": F.lit(None).cast("string"), "ordered_at": F.lit(None).cast("timestamp_ntz")}
-    )
-    return listed_and_summed(
-        stack(prescription_errors, cancelled_orders(requests.join(crowded, ORDER_KEY, "left_anti"), controls)),
-        cancelled_orders(requests.join(crowded, ORDER_KEY, "left_semi"), anonymous),
-    )
-
-
 def latest_errors(detected: DataFrame) -> DataFrame:
     """One row per ``error_id``: its latest incident, or an undated one if there is no other."""
     ties = ("patient_key", "error_rule_code", "severity", "reaction", "ordering_provider_id", "condition_code")
@@ -158,7 +147,7 @@ def _digest(*parts: ColumnOrName) -> Column:
     return F.md5(F.concat_ws("", *parts))
 
 
-def _errors(found: DataFrame, **values: Column) -> DataFrame:
-    """``ERROR_COLUMNS`` from the given values, else from like-named columns, else null."""
+def _errors(found: DataFrame, *carried: str, **values: Column) -> DataFrame:
+    """``ERROR_COLUMNS`` from the given values, else from like-named columns, else null; then ``carried``."""
     absent = {name: F.lit(None).cast("string") for name in ERROR_COLUMNS if name not in found.columns}
-    return found.withColumns(absent | values).select(*ERROR_COLUMNS, "copies")
+    return found.withColumns(absent | values).select(*ERROR_COLUMNS, "copies", *carried)

@@ -13,11 +13,12 @@ from wardlake.functions.numbers import ratio
 from wardlake.functions.times import DAY, HOUR, month_of, wall_literal, wall_seconds
 from wardlake.gold.error_detection import ERROR_COLUMNS
 from wardlake.operators import quality
-from wardlake.operators.copies import count_copies, listed_and_summed
-from wardlake.operators.frames import side_by_side
+from wardlake.operators.copies import count_copies
+from wardlake.operators.frames import side_by_side, stack
 from wardlake.operators.intervals import count_covering, join_covering, least_covering
-from wardlake.operators.lookup import lookup
+from wardlake.operators.lookup import with_keys
 from wardlake.operators.picks import keep_least, nulls_last
+from wardlake.sources.scratch import Scratch
 
 LINK_HOURS = 48
 HORIZON_START = datetime(2008, 1, 1)
@@ -51,15 +52,17 @@ def encounter_windows(encounters: DataFrame, hours: int = LINK_HOURS) -> DataFra
     )
 
 
-def link_errors(errors: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each error with each of its patient's ``encounter_windows`` that covers it, as counted rows.
+def link_errors(link_counts: DataFrame, windows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each error of ``count_links`` with each of its patient's ``encounter_windows`` that covers it, as counted rows.
 
-    An error without any stays, with a null ``encounter_key``.
+    An error without any stays, with a null ``encounter_key``. The counts already tell which rows have no key, so the
+    links need not be joined back to their errors.
     """
-    counted = count_copies(windows)
-    links = join_covering(_incidents(errors), counted, ["patient_key"], **_bounds(), cell_widths=_CELL_WIDTHS)
-    linked = lookup(errors, links.select("error_id", "encounter_key", "copies"), ["error_id"])
-    return linked.select(*_LINKED_COLUMNS, "copies").fillna({"copies": 1})
+    errors = link_counts.where("keyed_rows > 0").select(*ERROR_COLUMNS)
+    counted = count_copies(with_keys(windows, ["encounter_key"]))
+    keyed = join_covering(errors, counted, ["patient_key"], scratch, **_bounds(), cell_widths=_CELL_WIDTHS)
+    keyless = link_counts.withColumn("copies", F.col("linked_rows") - F.col("keyed_rows")).where("copies > 0")
+    return stack(keyed, keyless).select(*_LINKED_COLUMNS, "copies")
 
 
 def link_nearest(errors: DataFrame, windows: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def link_nearest(errors: DataFrame, windows: DataFrame) -> DataFrame:
         }
     )
     ranked = F.struct((side * admitted).alias("rank"), *nulls_last("encounter_key"))
-    incidents = _incidents(errors).withColumn("side", both_sides)
+    incidents = errors.select("error_id", "patient_key", "incident_datetime").withColumn("side", both_sides)
     found = least_covering(incidents, halves, ["patient_key", "side"], **_bounds(), value=ranked)
     distance = F.col("least.rank") - side * wall_seconds("incident_datetime")
     candidates = found.select("error_id", "least.encounter_key", distance.alias("distance"))
@@ -95,13 +98,6 @@ def count_links(errors: DataFrame, windows: DataFrame) -> DataFrame:
     return counted.withColumn("linked_rows", F.greatest("linked_rows", F.lit(1)))
 
 
-def link_table(link_counts: DataFrame, windows: DataFrame, listed_partners: int) -> DataFrame:
-    """All links of the errors in ``count_links``: listed, or summed where there are more than ``listed_partners``."""
-    is_listed = F.col("linked_rows") <= listed_partners
-    summed = link_counts.where(~is_listed).select(*ERROR_COLUMNS, F.col("linked_rows").alias("copies"))
-    return listed_and_summed(link_errors(link_counts.where(is_listed), windows), summed)
-
-
 def fill_context(errors: DataFrame) -> DataFrame:
     """Show a missing severity, reaction or provider as ``UNKNOWN``."""
     return errors.fillna(UNKNOWN, list(_CONTEXT.values()))
@@ -141,10 +137,6 @@ def error_checks(link_counts: DataFrame) -> DataFrame:
     )
 
 
-def _incidents(errors: DataFrame) -> DataFrame:
-    return errors.select("error_id", "patient_key", "incident_datetime")
-
-
 def _bounds() -> dict[str, Column]:
     return {"at": wall_seconds("incident_datetime"), "start": F.col("opens"), "end": F.col("closes")}
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import flag, ratio
 from wardlake.functions.times import HOUR, boundaries_crossed, month_of, utc_wall_clock
-from wardlake.operators.copies import count_copies, listed_and_summed, multiply_copies
+from wardlake.operators.copies import count_copies, multiply_copies
 from wardlake.operators.intervals import count_covering, join_covering
 from wardlake.operators.lookup import lookup, with_keys
 from wardlake.operators.picks import keep_least, nulls_last
 from wardlake.operators.timeline import attach_next
+from wardlake.sources.scratch import Scratch
 
 FOLLOWUP_HOURS = 168
 
@@ -24,6 +25,7 @@ VISIT_KEY = ("mpi_id", "encounter_id")
 NOTIFICATION_KEY = (*VISIT_KEY, "notif_ts")
 CARE_CONTEXT = ("provider_id", "facility_id", "payer_id")
 MEASURE_KEY = ("kpi_month", *CARE_CONTEXT)
+MEASURE_COUNTS = ("disch_notif_cnt", "eligible_cnt", "followup_cnt")
 
 
 def first_contacts(notifications: DataFrame, contacts: DataFrame, keys: Sequence[str] = ("mpi_id",)) -> DataFrame:
@@ -58,26 +60,15 @@ def readmitted_discharges(encounters: DataFrame, hours: int = FOLLOWUP_HOURS) ->
     return counted.where(F.col("readmissions") > 0)
 
 
-def readmit_pairs(discharges: DataFrame, encounters: DataFrame, hours: int = FOLLOWUP_HOURS) -> DataFrame:
-    """Each of the ``discharges`` with every admission of its patient within ``hours`` after it, as counted rows."""
-    prior = discharges.select("mpi_id", F.col("encounter_id").alias("prior_enc_id"), "discharge_ts")
+def readmit_pairs(encounters: DataFrame, scratch: Scratch, hours: int = FOLLOWUP_HOURS) -> DataFrame:
+    """Each discharge with every admission of its patient within ``hours`` after it, as counted rows."""
+    prior = encounters.select("mpi_id", F.col("encounter_id").alias("prior_enc_id"), "discharge_ts")
     admissions = encounters.select("mpi_id", F.col("encounter_id").alias("readmit_enc_id"), "admit_ts")
     sides = (count_copies(prior), count_copies(admissions, "admission_copies"))
-    pairs = join_covering(*sides, ["mpi_id"], **_window(hours), cell_widths=[(hours + 1) * HOUR])
+    pairs = join_covering(*sides, ["mpi_id"], scratch, **_window(hours), cell_widths=[(hours + 1) * HOUR])
     return multiply_copies(pairs, "admission_copies").select(*prior.columns, "readmit_enc_id", "admit_ts", "copies")
 
 
-def readmit_pair_table(readmitted: DataFrame, encounters: DataFrame, hours: int, listed_partners: int) -> DataFrame:
-    """All pairs of the ``readmitted_discharges``: listed, or summed where there are more than ``listed_partners``."""
-    is_listed = F.col("readmissions") <= listed_partners
-    summed = (
-        readmitted.where(~is_listed)
-        .groupBy("mpi_id", F.col("encounter_id").alias("prior_enc_id"), "discharge_ts")
-        .agg(F.sum("readmissions").alias("copies"))
-    )
-    return listed_and_summed(readmit_pairs(readmitted.where(is_listed), encounters, hours), summed)
-
-
 def flag_notifications(contacted: DataFrame, readmitted: DataFrame, hours: int = FOLLOWUP_HOURS) -> DataFrame:
     """The rows of ``first_contacts``, flagged for a contact within ``hours`` and for ``readmitted_discharges``."""
     visits = readmitted.select(*VISIT_KEY).distinct().withColumn("readmitted", F.lit(True))
@@ -109,6 +100,11 @@ def monthly_followup(attributed: DataFrame) -> DataFrame:
         F.count_if(is_eligible).alias("eligible_cnt"),
         F.count_if(is_eligible & (F.col("followup_flag") == 1)).alias("followup_cnt"),
     )
+    return with_followup_rate(counts)
+
+
+def with_followup_rate(counts: DataFrame) -> DataFrame:
+    """Add ``followup_pct`` to the ``MEASURE_COUNTS``."""
     return counts.withColumn("followup_pct", ratio(F.col("followup_cnt"), F.col("eligible_cnt"), per=100))
 
 

@@ -20,6 +20,9 @@ READMISSION_DAYS = 30
 # The standard classes as they appear in column names.
 CLASSES = tuple(name.lower() for name in CLASS_SPELLINGS)
 
+RATE_KEY = ("discharge_month", "origin_class", "gender_norm")
+RATE_COUNTS = ("discharges", "readmitted", *(f"to_{name}" for name in CLASSES))
+
 # The standard genders, and how the feeds spell them.
 GENDER_SPELLINGS = {
     "MALE": ("M", "MALE"),
@@ -111,6 +114,11 @@ def monthly_rates(fact: DataFrame, patients: DataFrame) -> DataFrame:
             *(F.sum(f"readmit_30d_to_{name}").alias(f"to_{name}") for name in CLASSES),
         )
     )
+    return with_readmission_rate(counts)
+
+
+def with_readmission_rate(counts: DataFrame) -> DataFrame:
+    """Add ``readmission_pct`` to the ``RATE_COUNTS``."""
     return counts.withColumn("readmission_pct", ratio(F.col("readmitted"), F.col("discharges"), per=100))
 
 

@@ -1,11 +1,31 @@
 """All five measures side by side, month by month."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import ratio
 from wardlake.functions.times import month_of
-from wardlake.operators.frames import side_by_side
+from wardlake.operators.frames import side_by_side, stack
+
+# The month, numerator, denominator and rate of each measure's table.
+_MEASURE_PARTS = {
+    "readmission_rates_monthly": ("discharge_month", "readmitted", "discharges", "readmission_pct"),
+    "followup_kpi_monthly": ("kpi_month", "followup_cnt", "eligible_cnt", "followup_pct"),
+    "ade_rate_monthly": ("period_month", "ade_events_drug", "members_obs", "ade_per_100_drug"),
+    "med_errors_per_1000_members": ("month_start", "med_error_events", "members", "med_errors_per_1000"),
+    "immunization_coverage": (
+        "make_date(year, month, 1)",
+        "patients_vaccinated_in_month",
+        "patients_in_month",
+        "coverage_pct_month",
+    ),
+}
+_PARTS = ("month_start", "numerator", "denominator", "rate")
+_DIMENSIONS = """origin_class gender_norm clinical_group gender city state organization_id provider_id facility_id
+    payer_id""".split()
+_TO_DATE = ("patients_vaccinated_ever_to_date", "patients_ever_to_date")
 
 
 def monthly_scorecard(
@@ -41,3 +61,14 @@ def monthly_scorecard(
         immunized,
     ]
     return side_by_side(measures, [month]).where(F.isnotnull(month))
+
+
+def measure_rows(measures: Mapping[str, DataFrame]) -> DataFrame:
+    """The five measures' tables, given by name, as one long table of numerators, denominators and rates."""
+    rows = stack(
+        *(
+            measures[name].withColumns({"measure": F.lit(name), **dict(zip(_PARTS, map(F.expr, parts)))})
+            for name, parts in _MEASURE_PARTS.items()
+        )
+    )
+    return rows.select("measure", _PARTS[0], *_DIMENSIONS, *_PARTS[1:], *_TO_DATE)

@@ -12,16 +12,20 @@ from wardlake.plans import (
     med_errors,
     models,
     readmission,
+    records,
     scorecard,
+    screening,
 )
 from wardlake.plans.run import Job, publishing
-from wardlake.streaming import ingest, measures
+from wardlake.streaming import ingest, measures, warehouse
 
 JOBS: dict[str, Job] = {
     "land-csv": publishing(inputs.csv_lines),
     "land-hl7": publishing(inputs.hl7_lines),
     "land-ccda": publishing(inputs.ccda_docs),
     "load-csv": csv_feed.load_csv,
+    "load-extracts": csv_feed.load_extracts,
+    "screen-extracts": screening.screen_extracts,
     "load-hl7": hl7_feed.load_hl7,
     "load-ccda": ccda_feed.load_ccda,
     "load-patients": publishing(identity.silver_patient_load),
@@ -30,6 +34,8 @@ JOBS: dict[str, Job] = {
     "crosswalks": identity.merge_crosswalks,
     "master-index": publishing(identity.patient_crosswalk, identity.patient_identity_clusters, models.patient_matches),
     "order-results": publishing(hl7_feed.hl7_order_results),
+    "observations": publishing(records.silver_observations),
+    "visits": publishing(records.silver_visits),
     "allergies": allergies.publish_silver_allergy,
     "allergy-mart": allergies.publish_allergy_mart,
     "adverse-events": allergies.publish_adverse_events,
@@ -38,7 +44,6 @@ JOBS: dict[str, Job] = {
     "readmission-risk": publishing(models.readmission_risks),
     "followup": followup.publish_followup,
     "med-errors": med_errors.publish_med_errors,
-    "all-pairs": publishing(followup.all_readmit_pairs, med_errors.all_error_links, med_errors.cancelled_orders),
     "coverage": immunization.publish_coverage,
     "coverage-checks": immunization.publish_coverage_checks,
     "scorecard": publishing(scorecard.kpi_scorecard_monthly),
@@ -55,5 +60,6 @@ STREAMS = {
         measures.FOLLOWUP,
         measures.COVERAGE,
         measures.ERROR_RATES,
+        warehouse.WAREHOUSE,
     )
 }

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.frames import stack
+from wardlake.operators.frames import spread_by, stack
 from wardlake.operators.lookup import lookup
 
 ROWS_PER_CHUNK = 100_000
+_EXPANDED_IN_PLACE = 100
 
 
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
@@ -30,22 +31,15 @@ def join_counted(counted: DataFrame, rows: DataFrame, keys: Sequence[str], how:
     return multiply_copies(lookup(counted, count_copies(rows, "_matches"), keys, how), "_matches")
 
 
-def listed_and_summed(listed: DataFrame, summed: DataFrame) -> DataFrame:
-    """One table of pairs that stays linear in size, in which ``copies`` still adds up to the number of pairs.
+def expand_copies(counted: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Each row as often as ``copies`` says.
 
-    A ``listed`` row names its partner. Any other row stands for all its partners at once: their columns are
-    null, and ``copies`` counts them all. This is for placeholder ids, such as the one for unidentified patients,
-    whose pairs grow with the square of the data.
+    Small counts are expanded where they are. Only large ones are shuffled, cut into chunks that go to different tasks.
     """
-    return stack(listed.withColumn("listed", F.lit(True)), summed.withColumn("listed", F.lit(False)))
-
-
-def expand_copies(counted: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
-    """Each row as often as ``copies`` says. A large count is cut into chunks that go to different tasks."""
     columns = [name for name in counted.columns if name != "copies"]
-    starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(rows_per_chunk))
-    chunks = counted.withColumn("_done", F.explode(starts))
-    # A stated number of partitions keeps Spark from merging chunks, which are tiny until they are expanded.
-    spread = chunks.repartition(counted.sparkSession.sparkContext.defaultParallelism, *columns, "_done")
-    size = F.least(F.col("copies") - F.col("_done"), F.lit(rows_per_chunk)).cast("int")
-    return spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size))).select(*columns)
+    is_large = F.col("copies") > min(_EXPANDED_IN_PLACE, rows_per_chunk)
+    starts = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(rows_per_chunk)))
+    chunks = spread_by(counted.where(is_large).withColumn("_done", starts), [*columns, "_done"])
+    sized = chunks.withColumn("copies", F.least(F.col("copies") - F.col("_done"), F.lit(rows_per_chunk)))
+    repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
+    return stack(counted.where(~is_large), sized).withColumn("_copy", repeats).select(*columns)

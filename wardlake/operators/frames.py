@@ -1,9 +1,9 @@
-"""Reshaping of whole frames: stacking, conforming, unnesting and spreading."""
+"""Reshaping of whole frames: stacking, conforming, unnesting, spreading and laying out."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import ColumnOrName
@@ -47,16 +47,43 @@ def unnest(rows: DataFrame, array: ColumnOrName, item: str, number: str | None =
     return items.drop("_index")
 
 
+def spread_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Deal rows over all shuffle partitions, for work that is far larger than the rows.
+
+    A stated number of partitions keeps Spark from merging those that look small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
+def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sort the rows across files, so that filters on the columns can skip most files.
+
+    The row's hash is the last term of the ranges, which lets a very frequent value span several files.
+    """
+    if not columns:
+        return rows
+    return rows.repartitionByRange(*columns, F.xxhash64(*rows.columns)).sortWithinPartitions(*columns)
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """The hash bucket of a key."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)) if buckets > 1 else F.lit(0)
+
+
+def buckets_in(rows: DataFrame, key: str, buckets: int) -> Collection[int]:
+    """The buckets that the rows may have keys in."""
+    return {row[0] for row in rows.select(bucket_of(key, buckets)).distinct().collect()} if buckets > 1 else {0}
+
+
 def on_all_cores(rows: DataFrame, slow_work: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply work that is slow per byte, giving every core a share even if the input is small.
 
     Spark sizes tasks by their bytes, and would leave a few megabytes, such as one batch of a stream, to one
-    or two cores. Such an input is spread out first, and gathered afterwards so that it does not end as many
-    tiny files. A large input has enough partitions and is not shuffled.
+    or two cores. Such an input is spread out first. A large one has enough partitions and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
     if size >= cores * _SMALL_BYTES_PER_CORE:
         return slow_work(rows)
-    return slow_work(rows.repartition(cores)).hint("rebalance")
+    return slow_work(rows.repartition(cores))

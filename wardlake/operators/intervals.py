@@ -10,17 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.lookup import lookup, with_keys
+from wardlake.operators.pairs import join_spread
 from wardlake.operators.timeline import attach_next, attach_totals
+from wardlake.sources.scratch import Scratch
 
-# Moved by this many seconds, every time of the years 1 to 9999 is a positive number of at most so many bits.
+# Moved by this many seconds, every time of the years 1 to 9999 is a positive number.
 _SHIFT = 2**36
-_TIME_BITS = 39
 
 
 def join_covering(
     points: DataFrame,
     intervals: DataFrame,
     keys: Sequence[str],
+    scratch: Scratch,
     *,
     at: Column,
     start: Column,
@@ -32,7 +34,7 @@ def join_covering(
     Time is cut into cells, and rows only meet within a cell, so the work follows the number of matches
     rather than the square of a key's rows. An interval uses the narrowest of ``cell_widths`` that it fits
     into and so lies in at most two cells, even if a mistyped year makes it decades long. The widths only
-    affect speed.
+    affect speed. A crowded cell is shared among many tasks.
     """
     widths = sorted(cell_widths)
     fitting = F.coalesce(*(F.when(end - start <= width, width) for width in widths[:-1]), F.lit(widths[-1]))
@@ -48,7 +50,7 @@ def join_covering(
         .withColumn("_width", F.explode(F.lit(widths)))
         .withColumn("_cell", F.floor(at / cell_width))
     )
-    met = lookup(placed_points, placed_intervals, [*keys, "_width", "_cell"], "inner")
+    met = join_spread(placed_points, placed_intervals, [*keys, "_width", "_cell"], scratch)
     return met.where(at.between(start, end)).drop("_width", "_cell")
 
 
@@ -89,7 +91,8 @@ def least_covering(
 
     The highest bit in which an interval's ends differ is its level. At that level it covers the end of an
     even cell and the start of the odd cell after it. Within such a cell only one of its ends matters, so one
-    as-of join per level finds the least value: backwards in even cells and forwards in odd ones.
+    as-of join per level finds the least value: backwards in even cells and forwards in odd ones. A point
+    probes only the levels that the intervals of its key have.
     """
 
     def placed(rows: DataFrame, time: Column) -> DataFrame:
@@ -99,7 +102,7 @@ def least_covering(
     level = F.length(F.bin((start + _SHIFT).bitwiseXOR(end + _SHIFT))) - 1
     ends = intervals.where(start <= end).withColumn("_level", level).withColumn("_end", F.explode(F.array(start, end)))
     found = attach_next(
-        placed(points.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(_TIME_BITS - 1)))), at),
+        placed(lookup(points, ends.select(*keys, "_level").distinct(), keys, "inner"), at),
         placed(ends, F.col("_end")),
         [*keys, "_level", "_cell"],
         probe_time=F.col("_towards"),

@@ -28,13 +28,18 @@ def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return _filter_by(rows, wanted, "left_semi")
 
 
+def unmatched(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that ``matching`` leaves out."""
+    return _filter_by(rows, unwanted, "left_anti")
+
+
 def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``history``. Nulls match nulls, and ``rows`` is read twice.
 
     A plain anti-join would shuffle the whole history. Cutting it down to the rows' own keys first lets Spark
     merely scan it when the rows are few.
     """
-    return _filter_by(rows, matching(history.select(*keys), rows.select(*keys)), "left_anti")
+    return unmatched(rows, matching(history.select(*keys), rows.select(*keys)))
 
 
 def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -1,30 +1,50 @@
 """Finding which terms of a table occur inside which texts, with equi-joins only."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.operators.frames import unnest
 from wardlake.operators.lookup import lookup, with_keys
 
-# A term is indexed under as many of its leading characters as it has, out of these.
-_ANCHOR_LENGTHS = (8, 4, 1)
+# A term is cut into pieces of the first of these lengths that it has.
+_PIECE_LENGTHS = (8, 4, 2, 1)
+
+
+def join_contained(rows: DataFrame, text: str, terms: DataFrame, term: str, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per row of ``rows`` and distinct ``term`` with the same ``keys`` that its ``text`` contains.
+
+    Neither table is broadcast or compared row by row with the other, so both may be of any length. Null and empty
+    terms match nothing. Both tables are read more than once.
+    """
+    contained = candidate_terms(rows, text, terms, term, keys).where(F.contains(text, term))
+    return lookup(rows, contained, [*keys, text], "inner")
 
 
-def join_contained(rows: DataFrame, text: str, terms: DataFrame, term: str) -> DataFrame:
-    """One row per row of ``rows`` and distinct ``term`` that its ``text`` contains as plain text.
+def candidate_terms(rows: DataFrame, text: str, terms: DataFrame, term: str, keys: Sequence[str] = ()) -> DataFrame:
+    """The distinct ``keys``, texts and terms that have to be compared in full.
 
-    Each distinct text is cut, over its whole length, into overlapping pieces. A term can only occur in a
-    text that has the term's anchor among its pieces, and those candidates are then tested in full. Neither
-    table is broadcast or compared row by row with the other, so both may be of any length. Null and empty
-    terms match nothing. ``rows`` is read twice.
+    Texts and terms are cut, over their whole length, into overlapping pieces. A term's anchor is its piece that the
+    fewest texts have, and it meets only the texts with that piece. What many texts share thus brings none together.
     """
-    anchor = F.coalesce(*(F.when(F.length(term) >= n, F.substring(term, 1, n)) for n in _ANCHOR_LENGTHS))
-    anchored = terms.select(term).distinct().withColumn("_piece", anchor)
 
-    # Pieces carry a hash in place of their text, or a long text would be shuffled once per character.
-    hashed = with_keys(rows, [text]).withColumn("_text_hash", F.xxhash64(text))
-    cuts = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in _ANCHOR_LENGTHS]
-    texts = hashed.select(text, "_text_hash").distinct()
-    pieces = texts.select("_text_hash", F.explode(F.array_distinct(F.concat(*cuts))).alias("_piece"))
+    def pieces_of(table: DataFrame, column: str, cuts: Column) -> DataFrame:
+        # Pieces carry a hash in place of their text, or a long text would be shuffled once per character.
+        cut = unnest(table.select(column).distinct(), F.array_distinct(cuts), "_piece")
+        return cut.select(F.xxhash64(column).alias("_hash"), "_piece")
+
+    def with_pieces(table: DataFrame, column: str, pieces: DataFrame) -> DataFrame:
+        hashed = with_keys(table, [*keys, column]).select(*keys, column, F.xxhash64(column).alias("_hash")).distinct()
+        return lookup(hashed, pieces, ["_hash"], "inner").drop("_hash")
+
+    in_texts = pieces_of(rows, text, F.concat(*(_cuts(text, n) for n in _PIECE_LENGTHS)))
+    in_terms = pieces_of(terms, term, F.coalesce(*(F.when(F.length(term) >= n, _cuts(term, n)) for n in _PIECE_LENGTHS)))
+    counted = lookup(in_terms, in_texts.groupBy("_piece").count(), ["_piece"])
+    anchors = counted.groupBy("_hash").agg(F.min_by("_piece", F.struct("count", "_piece")).alias("_piece"))
+    asked = with_pieces(rows, text, in_texts.join(anchors.select("_piece").distinct(), "_piece", "left_semi"))
+    return lookup(asked, with_pieces(terms, term, anchors), [*keys, "_piece"], "inner").drop("_piece")
+
 
-    candidates = pieces.join(anchored, "_piece").select("_text_hash", term).distinct()
-    return lookup(hashed, candidates, ["_text_hash"], "inner").where(F.contains(text, term)).drop("_text_hash")
+def _cuts(column: str, length: int) -> Column:
+    return F.regexp_extract_all(column, F.lit(f"(?s)(?=(.{{{length}}}))"), 1)

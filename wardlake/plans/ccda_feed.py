@@ -15,23 +15,17 @@ from wardlake.plans.run import SILVER, Run, Table, table
 _log = logging.getLogger(__name__)
 
 
-@table(SILVER)
-def current_documents(run: Run) -> DataFrame:
-    """The latest delivery of each file."""
-    return ccda_documents.current_documents(inputs.ccda_docs(run))
-
-
 @table(SILVER)
 def parsed_documents(run: Run) -> DataFrame:
     """Each current document with its patient header and the statements of all eleven domains."""
-    return ccda_tables.extract_domains(current_documents(run), LOADED_DOMAINS, with_person=True)
+    return ccda_tables.extract_domains(inputs.ccda_docs(run), LOADED_DOMAINS, with_person=True)
 
 
 def _domain(name: str) -> Table:
     def build(run: Run) -> DataFrame:
         if run.has(parsed_documents) and name in LOADED_DOMAINS:
             return ccda_tables.domain_table(parsed_documents(run), name)
-        return ccda_tables.domain_table(ccda_tables.extract_domains(current_documents(run), [name]), name)
+        return ccda_tables.domain_table(ccda_tables.extract_domains(inputs.ccda_docs(run), [name]), name)
 
     return Table(SILVER, f"ccda_{name}", build)
 
@@ -49,7 +43,7 @@ def share_domains(run: Run, names: Sequence[str]) -> None:
     """Settle several domain tables with one parse of the documents, where each alone would make its own."""
     missing = [name for name in names if not run.has(DOMAIN_TABLES[name])]
     if missing:
-        extracted = run.scratch.hold(ccda_tables.extract_domains(current_documents(run), missing))
+        extracted = run.scratch.hold(ccda_tables.extract_domains(inputs.ccda_docs(run), missing))
         for name in missing:
             run.provide(DOMAIN_TABLES[name], ccda_tables.domain_table(extracted, name))
 
@@ -59,7 +53,7 @@ def ccda_demographics(run: Run) -> DataFrame:
     """The patient header of each parsed document."""
     if run.has(parsed_documents):
         return ccda_documents.demographics(parsed_documents(run))
-    return ccda_documents.demographics(ccda_documents.parse_documents(current_documents(run), with_person=True))
+    return ccda_documents.demographics(ccda_documents.parse_documents(inputs.ccda_docs(run), with_person=True))
 
 
 @table(SILVER, partition_by=["record_type"])
@@ -89,13 +83,17 @@ def ccda_load_summary(run: Run) -> DataFrame:
 def load_ccda(run: Run) -> None:
     """Parse each file's current document once, and put its rows in place of all that the file had before.
 
-    Files that are not in the input keep their rows. ``ccda_silver_load`` shows each file's last outcome, and
-    ``ccda_attempts`` every outcome; it is written last, so it never claims rows that are not there.
+    Files that are not in the input keep their rows, and so do those of which a newer delivery was loaded before.
+    ``ccda_silver_load`` shows the outcome of each file's newest delivery, and ``ccda_attempts`` every outcome; it is
+    written last, so it never claims rows that are not there.
     """
-    files = run.held(parsed_documents).select("file_name")
-    run.append(*LOADED_TABLES, ccda_demographics, ccda_silver_load, clearing=files)
+    parsed, loaded = run.held(parsed_documents), run.stored(ccda_silver_load)
+    newest = parsed if loaded is None else run.scratch.hold(ccda_documents.not_older(parsed, loaded))
+    run.provide(parsed_documents, newest)
+    run.append(*LOADED_TABLES, ccda_demographics, ccda_silver_load, clearing=newest.select("file_name"))
+    run.provide(parsed_documents, parsed)
     run.publish(ccda_load_summary)
-    run.store.append(ccda_attempts.path, ccda_attempts(run))
+    run.store.append(ccda_attempts.path, ccda_attempts(run), key="file_name")
     _log.info("C-CDA load: %s", ccda_load_summary(run).first().asDict())
 
 
@@ -105,7 +103,7 @@ def load_then_reload(run: Run) -> DataFrame:
 
     def load(documents: DataFrame) -> list[DataFrame]:
         step = replace(run)
-        step.provide(current_documents, documents)
+        step.provide(inputs.ccda_docs, documents)
         load_ccda(step)
         return [loaded(step) for loaded in LOADED_TABLES]
 

@@ -1,10 +1,11 @@
-"""The CSV feed in bronze: split lines, and one table per entity."""
+"""The extracts in bronze: split CSV lines or records of any format, and one table per entity."""
 
 from pyspark.sql import DataFrame
 
 from wardlake.feeds.csv_lines import entity_table, split_records
 from wardlake.plans import inputs
 from wardlake.plans.run import BRONZE, Run, Table, table
+from wardlake.sources.inputs import InputError
 from wardlake.sources.schemas import EXTRACT_COLUMNS
 
 
@@ -29,3 +30,28 @@ ENTITY_TABLES = {entity: _entity(entity) for entity in EXTRACT_COLUMNS}
 def load_csv(run: Run) -> None:
     """Split all lines once, then replace each of the 18 entity tables from its partition of the result."""
     run.publish(csv_bronze_load, *ENTITY_TABLES.values())
+
+
+@table(BRONZE, partition_by=["entity"])
+def extract_records(run: Run) -> DataFrame:
+    """Every record of every delivered extract, whatever its format."""
+    if not run.origin.has_files:
+        raise InputError("Extract records are read from delivered files, not from landed tables")
+    return run.origin.read(run, extract_records.name)
+
+
+def _delivered(entity: str) -> Table:
+    return Table(BRONZE, f"extract_{entity}", lambda run: entity_table(run.held(extract_records), entity))
+
+
+EXTRACT_TABLES = {entity: _delivered(entity) for entity in EXTRACT_COLUMNS}
+
+
+def extract(run: Run, entity: str) -> DataFrame:
+    """An entity's records: read whole from delivered files if there are any, and else split from landed lines."""
+    return (EXTRACT_TABLES if run.origin.has_files else ENTITY_TABLES)[entity](run)
+
+
+def load_extracts(run: Run) -> None:
+    """Read all delivered extracts once, then replace each of the 18 entity tables from its partition of the result."""
+    run.publish(extract_records, *EXTRACT_TABLES.values())

@@ -52,7 +52,7 @@ def followup_first_contacts(run: Run) -> DataFrame:
     """Each distinct notification with the patient's next contact."""
     # Repeats do not matter here, so they are not expanded just for this table.
     notifications = discharge_notifications if run.has(discharge_notifications) else notification_counts
-    return followup.first_contacts(run.held(notifications), post_discharge_contacts(run))
+    return followup.first_contacts(run.held(notifications), post_discharge_contacts(run), run.settings.contact_keys)
 
 
 @table(GOLD)
@@ -63,16 +63,8 @@ def readmitted_discharges(run: Run) -> DataFrame:
 
 @table(GOLD)
 def readmit_pairs(run: Run) -> DataFrame:
-    """Each discharge with the admissions in its window, listed or summed."""
-    hours, listed_partners = run.settings.followup_hours, run.settings.listed_partners
-    return followup.readmit_pair_table(run.held(readmitted_discharges), encounter_union(run), hours, listed_partners)
-
-
-@table(GOLD)
-def all_readmit_pairs(run: Run) -> DataFrame:
-    """Each discharge with each admission in its window, however many, as counted rows."""
-    encounters = run.held(encounter_union)
-    return followup.readmit_pairs(encounters, encounters, run.settings.followup_hours)
+    """Each discharge with each admission in its window, as counted rows."""
+    return followup.readmit_pairs(run.held(encounter_union), run.scratch, run.settings.followup_hours)
 
 
 @table(GOLD)

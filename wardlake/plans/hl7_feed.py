@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.feeds.hl7_messages import tie_to_messages
-from wardlake.feeds.hl7_segments import LAYOUTS, segment_table
+from wardlake.feeds.hl7_messages import long_files, tie_to_messages
+from wardlake.feeds.hl7_segments import LAYOUTS, moved_layouts, segment_table
 from wardlake.functions.times import wall_literal
 from wardlake.plans import inputs
 from wardlake.plans.run import BRONZE, SILVER, Run, Table, table
@@ -19,16 +19,25 @@ def hl7_bronze_load(run: Run) -> DataFrame:
     # Stray lines have arbitrary text for a type, which must not become folder names.
     kind = F.col("segment_type")
     group = F.when(kind.isin(*LAYOUTS), kind).otherwise("other")
-    tied = tie_to_messages(inputs.hl7_lines(run))
+    tied = _tied(run)
     return tied.withColumns({"process_ts": wall_literal(run.started_at), "segment_group": group})
 
 
+def _tied(run: Run, segment_types: Sequence[str] | None = None) -> DataFrame:
+    lines = inputs.hl7_lines(run)
+    return tie_to_messages(lines, segment_types, names=run.remembered("long HL7 files", lambda: long_files(lines)))
+
+
+def _project(run: Run, tied: DataFrame, segment_type: str) -> DataFrame:
+    return segment_table(tied, segment_type, moved_layouts(run.settings.hl7_fields)[segment_type])
+
+
 def _segment(segment_type: str) -> Table:
     def build(run: Run) -> DataFrame:
         if not run.has(hl7_bronze_load):
-            return segment_table(tie_to_messages(inputs.hl7_lines(run), [segment_type]), segment_type)
+            return _project(run, _tied(run, [segment_type]), segment_type)
         own_lines = hl7_bronze_load(run).where(F.col("segment_group") == segment_type)
-        return segment_table(own_lines, segment_type).withColumn("process_ts", wall_literal(run.started_at))
+        return _project(run, own_lines, segment_type).withColumn("process_ts", wall_literal(run.started_at))
 
     return Table(BRONZE, f"hl7_{segment_type.lower()}", build)
 
@@ -45,9 +54,9 @@ def share_segments(run: Run, segment_types: Sequence[str]) -> None:
     """Settle several segment tables with one pass over the lines, where each alone would make its own."""
     missing = [kind for kind in segment_types if not run.has(SEGMENT_TABLES[kind])]
     if missing:
-        tied = run.scratch.hold(tie_to_messages(inputs.hl7_lines(run), missing))
+        tied = run.scratch.hold(_tied(run, missing))
         for kind in missing:
-            run.provide(SEGMENT_TABLES[kind], segment_table(tied, kind))
+            run.provide(SEGMENT_TABLES[kind], _project(run, tied, kind))
 
 
 @table(SILVER)

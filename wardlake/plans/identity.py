@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from wardlake.feeds.ccda_documents import parse_documents
 from wardlake.operators.upsert import as_inserted
 from wardlake.plans import inputs
-from wardlake.plans.ccda_feed import ccda_demographics, current_documents
-from wardlake.plans.csv_feed import ENTITY_TABLES
+from wardlake.plans.ccda_feed import ccda_demographics
+from wardlake.plans.csv_feed import extract
 from wardlake.plans.hl7_feed import segment, share_segments
 from wardlake.plans.run import SILVER, Run, table
 from wardlake.silver import crosswalks, identity, patients
@@ -79,7 +79,7 @@ def patient_crosswalk(run: Run) -> DataFrame:
 @table(SILVER)
 def patient_identity_clusters(run: Run) -> DataFrame:
     """The groups of ids that the feeds themselves tie together."""
-    documents = parse_documents(current_documents(run))
+    documents = parse_documents(inputs.ccda_docs(run))
     links = identity.identity_links(inputs.hl7_lines(run), documents, inputs.patients(run), inputs.patient_xref(run))
     return identity.identity_clusters(links, run.scratch)
 
@@ -87,19 +87,19 @@ def patient_identity_clusters(run: Run) -> DataFrame:
 @table(SILVER)
 def provider_crosswalk(run: Run) -> DataFrame:
     """One master row per provider name and organization."""
-    return crosswalks.provider_crosswalk(segment(run, "PV1"), ENTITY_TABLES["providers"](run))
+    return crosswalks.provider_crosswalk(segment(run, "PV1"), extract(run, "providers"))
 
 
 @table(SILVER)
 def facility_crosswalk(run: Run) -> DataFrame:
     """One master row per facility name."""
-    return crosswalks.facility_crosswalk(segment(run, "PV1"), ENTITY_TABLES["organizations"](run))
+    return crosswalks.facility_crosswalk(segment(run, "PV1"), extract(run, "organizations"))
 
 
 @table(SILVER)
 def payer_crosswalk(run: Run) -> DataFrame:
     """One master row per payer name."""
-    return crosswalks.payer_crosswalk(segment(run, "IN1"), ENTITY_TABLES["payers"](run))
+    return crosswalks.payer_crosswalk(segment(run, "IN1"), extract(run, "payers"))
 
 
 CROSSWALKS = {"provider": provider_crosswalk, "facility": facility_crosswalk, "payer": payer_crosswalk}
@@ -114,10 +114,18 @@ def merge_crosswalks(run: Run) -> None:
     """Upsert the provider, facility and payer crosswalks, and audit them as they then stand."""
     share_segments(run, ["PV1", "IN1"])
     run.for_each(list(CROSSWALKS), lambda kind: merge_crosswalk(run, kind))
-    run.publish(crosswalk_audit)
+    run.publish(crosswalk_audit, crosswalk_findings)
 
 
 @table(SILVER)
 def crosswalk_audit(run: Run) -> DataFrame:
-    """The crosswalks' rows that come from one feed only, lack a name or share it."""
+    """How many of the crosswalks' rows come from one feed only, lack a name or share it."""
     return crosswalks.audit({kind: crosswalk(run) for kind, crosswalk in CROSSWALKS.items()})
+
+
+@table(SILVER)
+def crosswalk_findings(run: Run) -> DataFrame:
+    """The crosswalk rows that need review, once for each finding."""
+    share_segments(run, ["PV1", "IN1"])
+    entries = crosswalks.all_entries({kind: crosswalk(run) for kind, crosswalk in CROSSWALKS.items()})
+    return crosswalks.findings(run.scratch.hold(entries))

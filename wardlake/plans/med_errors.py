@@ -9,10 +9,10 @@ from wardlake.operators.frames import stack
 from wardlake.plans import inputs
 from wardlake.plans.allergies import silver_allergy
 from wardlake.plans.ccda_feed import domain
-from wardlake.plans.hl7_feed import segment
+from wardlake.plans.hl7_feed import segment, share_segments
 from wardlake.plans.parsing import parse_once
 from wardlake.plans.readmission import monthly_volumes, silver_encounters
-from wardlake.plans.run import GOLD, SILVER, Run, table
+from wardlake.plans.run import GOLD, SILVER, Run, Table, table
 from wardlake.silver import clinical_terms
 
 _log = logging.getLogger(__name__)
@@ -49,62 +49,71 @@ def contraindication_rules(run: Run) -> DataFrame:
     return error_detection.seed_rules(run.spark) if edited is None else edited
 
 
+@table(SILVER)
+def latest_prescriptions(run: Run) -> DataFrame:
+    """Each patient's last prescription of each drug."""
+    return error_detection.latest_prescriptions(medication_terms(run))
+
+
 @table(GOLD)
-def drug_allergy_conflicts(run: Run) -> DataFrame:
-    """Every prescription with every allergy that it conflicts with, as counted rows."""
-    run.hold(medication_terms, allergy_terms)
-    prescriptions = error_detection.count_prescriptions(medication_terms(run))
-    return error_detection.allergy_conflicts(prescriptions, allergy_terms(run))
+def latest_conflicts(run: Run) -> DataFrame:
+    """The allergy conflicts of the latest prescriptions."""
+    run.hold(latest_prescriptions, allergy_terms)
+    return error_detection.allergy_conflicts(latest_prescriptions(run), allergy_terms(run))
 
 
 @table(GOLD)
-def drug_contraindications(run: Run) -> DataFrame:
-    """Every prescription with every diagnosis that forbids it, as counted rows."""
-    prescriptions = error_detection.count_prescriptions(run.held(medication_terms))
+def latest_contraindications(run: Run) -> DataFrame:
+    """The contraindications of the latest prescriptions."""
+    prescriptions = run.held(latest_prescriptions)
     return error_detection.contraindications(prescriptions, diagnosis_terms(run), contraindication_rules(run))
 
 
 @table(GOLD)
-def cancelled_orders(run: Run) -> DataFrame:
-    """Every cancelled request with every control of its order, as counted rows."""
-    return error_detection.cancelled_orders(segment(run, "OBR"), error_detection.order_controls(segment(run, "ORC")))
+def latest_prescription_errors(run: Run) -> DataFrame:
+    """The conflicts and contraindications of the latest prescriptions."""
+    return stack(latest_conflicts(run), latest_contraindications(run))
 
 
 @table(GOLD)
-def med_errors_detected(run: Run) -> DataFrame:
-    """The error fact before deduplication, listed or summed."""
-    prescription_errors = stack(drug_allergy_conflicts(run), drug_contraindications(run))
-    requests, controls = segment(run, "OBR"), error_detection.order_controls(segment(run, "ORC"))
-    return error_detection.detected_table(prescription_errors, requests, controls, run.settings.listed_partners)
+def latest_order_errors(run: Run) -> DataFrame:
+    """The cancelled requests, with only those controls that can decide an error's latest row."""
+    controls = error_detection.deciding_controls(error_detection.order_controls(segment(run, "ORC")))
+    return error_detection.cancelled_orders(segment(run, "OBR"), controls, run.scratch)
 
 
 @table(GOLD)
-def latest_prescription_errors(run: Run) -> DataFrame:
-    """The conflicts and contraindications of each patient's last prescription of each drug."""
-    run.hold(medication_terms, allergy_terms)
-    latest = error_detection.latest_prescriptions(medication_terms(run))
-    return stack(
-        error_detection.allergy_conflicts(latest, allergy_terms(run)),
-        error_detection.contraindications(latest, diagnosis_terms(run), contraindication_rules(run)),
-    )
+def drug_allergy_conflicts(run: Run) -> DataFrame:
+    """Every prescription with every allergy that it conflicts with, as counted rows."""
+    return _every_incident(run, latest_conflicts)
 
 
 @table(GOLD)
-def latest_order_errors(run: Run) -> DataFrame:
-    """The cancelled requests, with only those controls that can decide an error's latest row."""
-    controls = error_detection.deciding_controls(error_detection.order_controls(segment(run, "ORC")))
-    return error_detection.cancelled_orders(segment(run, "OBR"), controls)
+def drug_contraindications(run: Run) -> DataFrame:
+    """Every prescription with every diagnosis that forbids it, as counted rows."""
+    return _every_incident(run, latest_contraindications)
+
+
+@table(GOLD)
+def cancelled_orders(run: Run) -> DataFrame:
+    """Every cancelled request with every control of its order, as counted rows."""
+    share_segments(run, ["ORC", "OBR"])
+    controls = error_detection.order_controls(segment(run, "ORC"))
+    return error_detection.cancelled_orders(segment(run, "OBR"), controls, run.scratch)
+
+
+@table(GOLD)
+def med_errors_detected(run: Run) -> DataFrame:
+    """The error fact before deduplication, as counted rows."""
+    return stack(cancelled_orders(run), _every_incident(run, latest_prescription_errors))
 
 
 @table(GOLD)
 def med_errors(run: Run) -> DataFrame:
     """Each error once, at its latest incident."""
     parse_once(run, _DETECTION_SEGMENTS, _DETECTION_DOMAINS)
-    if run.has(med_errors_detected):
-        prescription_errors = med_errors_detected(run).where("error_type = 'MEDICATION'")
-    else:
-        prescription_errors = latest_prescription_errors(run)
-    latest = error_detection.latest_errors(stack(prescription_errors, latest_order_errors(run)))
+    run.hold(latest_prescription_errors, latest_order_errors)
+    latest = error_detection.latest_errors(stack(latest_prescription_errors(run), latest_order_errors(run)))
     return error_rates.mark_horizon(latest, run.settings.as_of)
 
 
@@ -122,15 +131,8 @@ def encounter_windows(run: Run) -> DataFrame:
 
 @table(GOLD)
 def med_errors_linked(run: Run) -> DataFrame:
-    """Each error with the encounters near it, listed or summed."""
-    return error_rates.link_table(run.held(med_error_link_counts), encounter_windows(run), run.settings.listed_partners)
-
-
-@table(GOLD)
-def all_error_links(run: Run) -> DataFrame:
-    """Each error with each encounter near it, however many, as counted rows with their missing context filled."""
-    _hold_errors_and_encounters(run)
-    return error_rates.fill_context(error_rates.link_errors(med_errors(run), encounter_windows(run)))
+    """Each error with each encounter near it, as counted rows."""
+    return error_rates.link_errors(run.held(med_error_link_counts), encounter_windows(run), run.scratch)
 
 
 @table(GOLD)
@@ -181,13 +183,17 @@ def publish_med_errors(run: Run) -> None:
     """Replace all medication error tables and both rates, and report on their health."""
     parse_once(run, SEGMENTS, DOMAINS)
     run.publish_once(contraindication_rules)
-    run.hold(medication_terms, allergy_terms, silver_encounters)
+    run.hold(latest_prescriptions, allergy_terms, silver_encounters)
     pairs = (med_errors_detected, med_errors_linked, med_errors_enriched)
     monthly = (med_errors_monthly, monthly_volumes, med_errors_per_1000_members, med_errors_per_1000_encounters)
     run.publish(med_errors, med_errors_in_horizon, med_error_link_counts, *pairs, *monthly, med_error_checks)
     _log.info("Medication error checks: %s", med_error_checks(run).first().asDict(recursive=True))
 
 
+def _every_incident(run: Run, latest: Table) -> DataFrame:
+    return error_detection.every_incident(run.held(latest), medication_terms(run), run.scratch)
+
+
 def _hold_errors_and_encounters(run: Run) -> None:
     if not run.has(med_errors):
         parse_once(run, SEGMENTS, DOMAINS)

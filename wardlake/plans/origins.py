@@ -5,13 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.feeds.csv_lines import entity_table
-from wardlake.plans.csv_feed import csv_bronze_load
+from wardlake.plans.csv_feed import extract, extract_records
 from wardlake.plans.run import Run
 from wardlake.sources import landing
+from wardlake.sources.extracts import read_extract_records
 from wardlake.sources.filesystem import Folder
-from wardlake.sources.inputs import InputError, check_inputs, read_input
+from wardlake.sources.inputs import InputError, check_inputs, input_path, read_input
+from wardlake.sources.listing import list_files
 from wardlake.sources.schemas import CLINICAL_EXTRACTS, KEPT_BY_HAND
+from wardlake.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -19,6 +21,7 @@ class LandedTables:
     """A folder that holds every input as ``<name>.parquet``."""
 
     folder: str
+    has_files = False
 
     def read(self, run: Run, name: str) -> DataFrame:
         """The input of that name."""
@@ -28,28 +31,42 @@ class LandedTables:
         """Raise ``InputError`` unless those inputs exist and have their declared columns."""
         check_inputs(spark, self.folder, names)
 
+    def listing(self, scratch: Scratch, names: Iterable[str]) -> DataFrame:
+        """The name, size and time of every file of those inputs."""
+        reader = scratch.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load([input_path(self.folder, name) for name in names]).drop("content")
+
 
 @dataclass(frozen=True)
 class DeliveredFiles:
-    """A folder tree of ``.csv``, ``.hl7``, ``.txt`` and ``.xml`` files as the senders delivered them.
+    """A folder tree of extracts and of ``.hl7``, ``.txt`` and ``.xml`` files as the senders delivered them.
 
     The two tables that are kept by hand lie at its top, as ``patient_xref.parquet`` and ``allergen_map.parquet``.
-    ``csv_pattern`` is the glob that finds the extracts.
+    ``csv_pattern`` is the glob of the files that are landed as CSV lines. ``entity_folders`` and ``multi_line`` say
+    how extracts are named and split; see ``read_extract_records``.
     """
 
     folder: str
     csv_pattern: str = landing.CSV_FILES
+    entity_folders: bool = False
+    multi_line: bool = True
+    has_files = True
 
     def read(self, run: Run, name: str) -> DataFrame:
-        """The input of that name, landed from the files."""
+        """The input of that name. A run lands it from the files only once."""
+        return run.remembered(name, lambda: self._land(run, name))
+
+    def _land(self, run: Run, name: str) -> DataFrame:
         if name == "csv_lines":
             return landing.land_csv_files(self.folder, run.scratch, self.csv_pattern)
         if name == "hl7_lines":
             return landing.land_hl7_files(self.folder, run.scratch, run.started_at)
         if name == "ccda_docs":
-            return landing.land_ccda_files(run.spark, self.folder, run.started_at)
+            return landing.land_ccda_files(self.folder, run.scratch, run.started_at)
+        if name == extract_records.name:
+            return read_extract_records(self.folder, run.scratch, self.entity_folders, self.multi_line)
         if name in CLINICAL_EXTRACTS:
-            return entity_table(run.held(csv_bronze_load), name)
+            return extract(run, name)
         return read_input(run.spark, self.folder, name)
 
     def check(self, spark: SparkSession, names: Iterable[str]) -> None:
@@ -57,3 +74,7 @@ class DeliveredFiles:
         if not Folder(spark, self.folder).has("."):
             raise InputError(f"{self.folder} does not exist")
         check_inputs(spark, self.folder, [name for name in names if name in KEPT_BY_HAND])
+
+    def listing(self, scratch: Scratch, names: Iterable[str]) -> DataFrame:
+        """The name, size and time of every file in the folder."""
+        return list_files(Folder(scratch.spark, self.folder), scratch)

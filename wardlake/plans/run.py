@@ -58,14 +58,23 @@ def table(
 
 
 class Origin(Protocol):
-    """Where a run finds its inputs."""
+    """Where a run finds its inputs. One that ``has_files`` also offers ``extract_records``."""
+
+    has_files: bool
 
     def read(self, run: "Run", name: str) -> DataFrame:
         """The input of that name."""
 
+
+class InputFolder(Origin, Protocol):
+    """An origin that can be inspected before a run."""
+
     def check(self, spark: SparkSession, names: Iterable[str]) -> None:
         """Raise ``InputError`` unless all those inputs can be read."""
 
+    def listing(self, scratch: Scratch, names: Iterable[str]) -> DataFrame:
+        """The name, size and time of every file behind those inputs."""
+
 
 @dataclass
 class Run:
@@ -85,6 +94,7 @@ class Run:
     from_empty: bool = False
     _settled: dict[Table, Future[DataFrame]] = field(default_factory=dict, init=False)
     _written: set[Table] = field(default_factory=set, init=False)
+    _facts: dict[str, object] = field(default_factory=dict, init=False)
     _lock: Lock = field(default_factory=Lock, init=False)
 
     @property
@@ -106,6 +116,12 @@ class Run:
         given.set_result(rows)
         self._settled[wanted] = given
 
+    def remembered(self, name: str, find: Callable[[], Result]) -> Result:
+        """A small fact about the inputs, which the run finds out only once."""
+        if name not in self._facts:
+            self._facts[name] = find()
+        return self._facts[name]
+
     def stored(self, wanted: Table) -> DataFrame | None:
         """What the store holds of the table, if anything."""
         return None if self.from_empty else self.store.find(wanted.path)
@@ -129,12 +145,12 @@ class Run:
         for each in tables:
             self.provide(each, self.store.read(each.path))
 
-    def append(self, *tables: Table, clearing: DataFrame | None = None) -> None:
+    def append(self, *tables: Table, clearing: DataFrame | None = None, key: str | None = None) -> None:
         """Add this run's rows to the stored tables, in place of the stored rows that match ``clearing``."""
         if self.from_empty:
             self.publish(*tables)
         else:
-            self._settle(tables, lambda each, rows: self.store.append(each.path, rows, clearing), in_store=True)
+            self._settle(tables, lambda each, rows: self.store.append(each.path, rows, clearing, key), in_store=True)
 
     def merge(self, changed: Table, key: str) -> None:
         """Upsert this run's rows into the stored table."""

@@ -1,5 +1,6 @@
 """The choices that change what the measures report."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -21,8 +22,9 @@ class Settings:
         patient_cutover: Patient records delivered before this day are the history that later ones update.
         whole_text_keywords: Whether a drug, allergen or follow-up keyword must be the whole text.
         csv_severity_column: The column of the allergy extract that gives the severity.
-        listed_partners: Up to how many partners of one discharge, error or order a stored table of pairs names
-            one by one. Beyond that it stores their exact number. No measure depends on this.
+        contact_keys: What a contact must share with a notification: ``mpi_id``, also ``encounter_id``, or nothing.
+        hl7_fields: Positions of HL7 columns for a sender that departs from the standard, as in
+            ``("PV1.vip_indicator=15", "PV1.loc_facility=3.1")``.
     """
 
     as_of: datetime
@@ -33,4 +35,5 @@ class Settings:
     patient_cutover: date = date(2024, 1, 1)
     whole_text_keywords: bool = True
     csv_severity_column: str = "severity"
-    listed_partners: int = 250
+    contact_keys: Sequence[str] = ("mpi_id",)
+    hl7_fields: Sequence[str] = ()

@@ -21,7 +21,7 @@ from wardlake.plans import (
     readmission,
     scorecard,
 )
-from wardlake.plans.run import GOLD, Job, Origin, Run, Table, publishing, table
+from wardlake.plans.run import GOLD, InputFolder, Job, Run, Table, publishing, table
 from wardlake.plans.settings import Settings
 from wardlake.sources.schemas import CLINICAL_EXTRACTS
 from wardlake.sources.scratch import Scratch
@@ -92,18 +92,22 @@ def refresh_report(run: Run) -> DataFrame:
     return stack(*map(counted, REPORTED_TABLES)).repartition(1)
 
 
-def refresh_warehouse(spark: SparkSession, origin: Origin, output_folder: str, settings: Settings) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, origin: InputFolder, output_folder: str, settings: Settings) -> DataFrame:
     """Rebuild every layer from the one stored before it, and return the row counts of the main tables.
 
-    The report is written last. Until then, starting again with the same origin and settings continues the
-    stopped refresh and skips the tables that it finished; afterwards it begins a new one. Audit columns carry
+    The report is written last. Until then, starting again with the same settings and unchanged input files continues
+    the stopped refresh and skips the tables that it finished; otherwise it begins a new one. Audit columns carry
     ``settings.as_of``, so that both ways give the same tables.
     """
     origin.check(spark, REQUIRED_INPUTS)
     store = TableStore(spark, output_folder)
-    request = repr((origin, settings, store.version(refresh_report.path)))
-    attempt = store.for_batch("refresh", hashlib.sha256(request.encode()).hexdigest())
     with Scratch(spark) as scratch:
+        files = origin.listing(scratch, REQUIRED_INPUTS)
+        fingerprint = files.select(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+        rules_version = store.version(med_errors.contraindication_rules.path)
+        seeded = "refresh" in store.writers(med_errors.contraindication_rules.path)
+        request = repr((origin, fingerprint, rules_version - seeded, settings, store.version(refresh_report.path)))
+        attempt = store.for_batch("refresh", hashlib.sha256(request.encode()).hexdigest())
         run = Run(origin, attempt, scratch, settings, started_at=settings.as_of, from_empty=True)
         for stage, jobs in _STAGES.items():
             _log.info("Refreshing %s", stage)

@@ -29,12 +29,12 @@ def ccda_reload_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ccda_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each delivery, current or not, passes or fails the normal and the strict rule."""
-    return ccda_documents.validate(ccda_documents.distinct_deliveries(inputs.ccda_docs(open_run(spark, data_dir))))
+    return ccda_documents.validate(_deliveries(spark, data_dir))
 
 
 def ccda_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sections of every valid current document, to see what senders call them."""
-    return ccda_documents.list_sections(_current(spark, data_dir))
+    return ccda_documents.list_sections(_deliveries(spark, data_dir))
 
 
 def ccda_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def ccda_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ccda_narrative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the sections' human-readable tables, which stand in where coded entries are missing."""
-    return ccda_narrative.narrative_rows(_current(spark, data_dir))
+    return ccda_narrative.narrative_rows(_deliveries(spark, data_dir))
 
 
 def ccda_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def ccda_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ccda_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test results, vital signs and functional scores."""
-    extracted = ccda_tables.extract_domains(_current(spark, data_dir), MEASUREMENT_DOMAINS)
+    extracted = ccda_tables.extract_domains(_deliveries(spark, data_dir), MEASUREMENT_DOMAINS)
     return ccda_tables.statement_rows(extracted, MEASUREMENT_DOMAINS).select(
         "file_name", "patient_id", "document_id", "record_type", *ccda_tables.domain_columns("results")
     )
@@ -111,8 +111,8 @@ def ccda_duplicate_medications(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_groups(ccda_medications(spark, data_dir), statement)
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ccda_feed.current_documents(open_run(spark, data_dir))
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.ccda_docs(open_run(spark, data_dir))
 
 
 def _domain(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -61,6 +61,11 @@ def crosswalk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.crosswalk_audit(open_run(spark, data_dir))
 
 
+def crosswalk_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the crosswalk rows that need review: blank names, shared names and HL7-only entries."""
+    return stored_result(spark, data_dir, identity.crosswalk_findings)
+
+
 def _crosswalk(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     stored = stored_result(spark, data_dir, identity.CROSSWALKS[kind], lambda run: identity.merge_crosswalk(run, kind))
     return stored.drop(*AUDIT_COLUMNS)

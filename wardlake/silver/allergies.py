@@ -71,16 +71,20 @@ def allergy_events(
     """
     wanted = {name: name for name in _CSV_COLUMNS} | {"severity": csv_severity_column}
     events = stack(_from_hl7(hl7_al1), _from_csv(conform_columns(csv_allergies, wanted)), _from_ccda(ccda_allergies))
-    feed = F.col("source_system")
-    tagged = F.concat(F.lit("MPI-"), feed, F.lit("-"), "patient_id")
-    stand_in = (
-        F.when(feed == "HL7", or_else(tagged, "MPI-UNKNOWN"))
-        .when(feed == "CSV", tagged)
-        .otherwise(or_else("patient_id", "MPI-CCDA-UNKNOWN"))
-    )
+    stand_in = _stand_in(F.col("source_system"), F.col("patient_id"))
     return with_master_id(events, masters).select(F.coalesce("mpi_id", stand_in).alias("mpi_id"), *EVENT_COLUMNS)
 
 
+def possible_stand_ins(patient_id: Column) -> Column:
+    """What stands in for a patient id that the master index lacks, for each feed. The id itself is among them."""
+    return F.array(*(_stand_in(F.lit(feed), patient_id) for feed in ("HL7", "CSV", "CCDA")))
+
+
+def stood_in_for(mpi_id: Column) -> Column:
+    """The patient id behind a stand-in; null for one that stands for a missing id."""
+    return F.when(~mpi_id.isin("MPI-UNKNOWN", "MPI-CCDA-UNKNOWN"), F.regexp_replace(mpi_id, r"\AMPI-(?:HL7|CSV)-", ""))
+
+
 def normalize(events: DataFrame, whole_text: bool = True) -> DataFrame:
     """Put HL7 and CSV events into the standard vocabulary. C-CDA events keep their wording.
 
@@ -131,6 +135,15 @@ def _family_patterns(families: Mapping[str, tuple[str, ...]]) -> dict[str, str]:
     return {label: "|".join(rf"{name} \d".replace(" ", " ?") for name in names) for label, names in families.items()}
 
 
+def _stand_in(feed: Column, patient_id: Column) -> Column:
+    tagged = F.concat(F.lit("MPI-"), feed, F.lit("-"), patient_id)
+    return (
+        F.when(feed == "HL7", or_else(tagged, "MPI-UNKNOWN"))
+        .when(feed == "CSV", tagged)
+        .otherwise(or_else(patient_id, "MPI-CCDA-UNKNOWN"))
+    )
+
+
 def _from_hl7(al1: DataFrame) -> DataFrame:
     return al1.select(
         *cleaned("patient_id", patient_source_id="patient_id"),

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import clean, first_clean, join_all, or_else
-from wardlake.operators.frames import stack
+from wardlake.operators.frames import conform_columns, stack
+from wardlake.operators.lookup import lookup
 
 # The doctors of a visit, in the order in which they stand in for each other.
 _DOCTOR_ROLES = ("attending", "referring", "consulting", "admitting")
@@ -80,6 +81,33 @@ def audit(crosswalks: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def all_entries(crosswalks: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several kinds of crosswalk under common column names."""
+
+    def conformed(kind: str, rows: DataFrame) -> DataFrame:
+        ids = {"master_id": f"mpi_{kind}_id", "hl7_id": f"hl7_{kind}_id", "csv_id": f"csv_{kind}_id"}
+        details = {name: name for name in ("organization_id", "city", "state", "source_priority")}
+        columns = conform_columns(rows, {**ids, "name": f"{kind}_name", **details})
+        return columns.select(F.lit(kind).alias("crosswalk"), "*")
+
+    return stack(*(conformed(kind, rows) for kind, rows in crosswalks.items()))
+
+
+def findings(entries: DataFrame) -> DataFrame:
+    """Each row of ``all_entries`` once per ``finding``: a blank name, no CSV match, or a name that others share."""
+    name_key = ["crosswalk", "name"]
+    uses = entries.where("name != ''").groupBy(*name_key).agg(F.count("*").alias("name_count"))
+    tests = {
+        "blank_name": F.isnull("name_count"),
+        "hl7_only": (F.col("source_priority") == "HL7") & F.isnull("csv_id"),
+        "shared_name": F.col("name_count") > 1,
+    }
+    finding = F.explode(F.array_compact(F.array(*(F.when(holds, name) for name, holds in tests.items()))))
+    details = entries.drop("crosswalk", "master_id").columns
+    counted = lookup(entries, uses, name_key)
+    return counted.select("crosswalk", "master_id", finding.alias("finding"), *details, "name_count")
+
+
 def _capitals(text: Column) -> Column:
     return or_else(F.upper(text), "")
 

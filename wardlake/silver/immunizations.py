@@ -29,6 +29,12 @@ def visit_context(csv_encounters: DataFrame) -> DataFrame:
     )
 
 
+def visits_of_doses(csv_encounters: DataFrame, csv_immunizations: DataFrame) -> DataFrame:
+    """The ``visit_context`` of just the visits that these doses name."""
+    named = csv_immunizations.select(*cleaned(named_visit="encounter"))
+    return visit_context(csv_encounters.join(named, clean("id") == F.col("named_visit"), "left_semi"))
+
+
 def conform_doses(
     csv_immunizations: DataFrame, ccda_immunizations: DataFrame, patients: DataFrame, visits: DataFrame
 ) -> DataFrame:

@@ -34,6 +34,11 @@ class Folder:
         self._files.mkdirs(self._inside(name))
         return self.path(name)
 
+    def make_and_measure(self, name: str) -> int:
+        """Create a subfolder unless it exists, and return the bytes of all files in it."""
+        self.make(name)
+        return self._files.getContentSummary(self._inside(name)).getLength()
+
     def names_in(self, name: str) -> list[str]:
         """The names of what lies directly in a subfolder."""
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._inside(name)))

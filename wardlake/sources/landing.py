@@ -1,19 +1,19 @@
 """Landing delivered files as raw rows: numbered lines for CSV and HL7, whole documents for C-CDA.
 
-Files are found anywhere under a folder and are named by their path from it. As everywhere in Spark, names
-that start with ``.`` or ``_`` are taken for unfinished uploads and skipped.
+Files are found anywhere under a folder and are named by their path from it. Spark's readers scan most of them, and
+``sources.listing`` supplies those that they pass over.
 """
 
 from datetime import datetime
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wardlake.functions.hl7 import present_line, segment_type
 from wardlake.functions.text import null_if_empty
 from wardlake.functions.times import wall_literal
+from wardlake.sources import listing
 from wardlake.sources.filesystem import Folder
 from wardlake.sources.scratch import Scratch
 
@@ -29,9 +29,7 @@ Reader = DataFrameReader | DataStreamReader
 
 def land_csv_files(folder: str, scratch: Scratch, pattern: str = CSV_FILES) -> DataFrame:
     """Every line of every matching file, headers included, as ``src_filename, src_row_number, raw_line``."""
-    spark = scratch.spark
-    lines = number_lines(scan_lines(spark.read, Folder(spark, folder), pattern), scratch)
-    return lines.select(
+    return _all_lines(Folder(scratch.spark, folder), pattern, scratch).select(
         F.col("file").alias("src_filename"),
         F.col("number").alias("src_row_number"),
         null_if_empty("text").alias("raw_line"),
@@ -40,31 +38,37 @@ def land_csv_files(folder: str, scratch: Scratch, pattern: str = CSV_FILES) -> D
 
 def land_hl7_files(folder: str, scratch: Scratch, loaded_at: datetime) -> DataFrame:
     """Every line of every ``.hl7`` and ``.txt`` file, as rows of the raw line table."""
-    spark = scratch.spark
-    return raw_hl7_lines(scan_lines(spark.read, Folder(spark, folder), HL7_FILES), scratch, loaded_at)
+    return raw_hl7_lines(_all_lines(Folder(scratch.spark, folder), HL7_FILES, scratch), loaded_at)
 
 
-def land_ccda_files(spark: SparkSession, folder: str, loaded_at: datetime) -> DataFrame:
+def land_ccda_files(folder: str, scratch: Scratch, loaded_at: datetime) -> DataFrame:
     """Every ``.xml`` file as ``file_name, doc, load_ts``. Empty and broken ones stay, to be rejected later."""
-    root = Folder(spark, folder)
-    documents = scan_documents(spark.read, root).unionByName(empty_documents(spark, root))
+    root = Folder(scratch.spark, folder)
+    scanned = scan_documents(scratch.spark.read, root)
+    documents = scanned.union(listing.read_whole(passed_over(root, CCDA_FILES, scratch), root))
     return documents.withColumn("load_ts", wall_literal(loaded_at))
 
 
-def scan_lines(reader: Reader, root: Folder, pattern: str) -> DataFrame:
-    """The ``text`` of each line, with its ``file`` and the offset of the ``split`` that it was read from.
+def passed_over(root: Folder, pattern: str, scratch: Scratch) -> DataFrame:
+    """Each matching ``file`` that no scan returns, because it is empty or its path looks hidden."""
+    is_unscanned = listing.is_hidden() | (F.col("bytes") == 0)
+    return listing.list_files(root, scratch).where(listing.is_named(pattern) & is_unscanned).select("file")
+
+
+def scan_files(reader: Reader, root: Folder, pattern: str, file_format: str) -> DataFrame:
+    """The rows of the matching files, each with its ``file`` and the offset of the ``split`` that it was read from."""
+    rows = reader.format(file_format).options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root.uri)
+    file = _name_under(root, F.col("_metadata.file_path"))
+    return rows.select(file.alias("file"), F.col("_metadata.file_block_start").alias("split"), "*")
 
-    LF, CRLF and CR all end a line. Large files are read by many tasks.
-    """
-    return _files(reader, root, pattern, "text").select(
-        _name_under(root, F.col("_metadata.file_path")).alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("text"),
-    )
+
+def scan_lines(reader: Reader, root: Folder, pattern: str) -> DataFrame:
+    """``scan_files`` for the ``text`` of each line. LF, CRLF and CR all end one. Large files are read by many tasks."""
+    return scan_files(reader, root, pattern, "text").withColumnRenamed("value", "text")
 
 
 def number_lines(scanned: DataFrame, scratch: Scratch) -> DataFrame:
-    """Give the rows of ``scan_lines``, still in the order of the scan, their ``number`` in their file.
+    """Give the rows of ``scan_files``, still in the order of the scan, their ``number`` in their file.
 
     A task reads a split in order, so ids taken at the scan count the lines within it. A line's number is
     that count plus the lines of the file's earlier splits; no file is ever sorted or held by one task. The
@@ -77,12 +81,12 @@ def number_lines(scanned: DataFrame, scratch: Scratch) -> DataFrame:
     if shifts.count() <= MAX_BROADCAST_SPLITS:
         shifts = F.broadcast(shifts)
     number = (F.col("id") + F.col("shift")).alias("number")
-    return lines.join(shifts, ["file", "split"]).select("file", number, "text")
+    return lines.join(shifts, ["file", "split"]).select("file", number, *scanned.drop("file", "split").columns)
 
 
-def raw_hl7_lines(scanned: DataFrame, scratch: Scratch, loaded_at: datetime) -> DataFrame:
-    """Rows of ``scan_lines`` as ``filename, file_row_number, segment_type, line, load_ts``."""
-    return number_lines(scanned, scratch).select(
+def raw_hl7_lines(numbered: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Numbered lines as ``filename, file_row_number, segment_type, line, load_ts``."""
+    return numbered.select(
         F.col("file").alias("filename"),
         F.col("number").alias("file_row_number"),
         segment_type("text").alias("segment_type"),
@@ -92,23 +96,13 @@ def raw_hl7_lines(scanned: DataFrame, scratch: Scratch, loaded_at: datetime) ->
 
 
 def scan_documents(reader: Reader, root: Folder) -> DataFrame:
-    """``file_name`` and exact text (``doc``) of each XML file that is not empty."""
-    return _files(reader.option("wholetext", True), root, CCDA_FILES, "text").select(
-        _name_under(root, F.col("_metadata.file_path")).alias("file_name"), F.col("value").alias("doc")
-    )
-
-
-def empty_documents(spark: SparkSession, root: Folder) -> DataFrame:
-    """The XML files of zero bytes, which Spark lists but never scans. No file is opened to find them."""
-    files = _files(spark.read, root, CCDA_FILES, "binaryFile")
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    all_names = listed.select(_name_under(root, F.col("uri")).alias("file_name"))
-    scanned_names = files.select(_name_under(root, F.col("_metadata.file_path")).alias("file_name"))
-    return all_names.join(scanned_names, "file_name", "left_anti").withColumn("doc", F.lit(""))
+    """``file_name`` and exact text (``doc``) of each XML file that is not ``passed_over``."""
+    return scan_lines(reader.option("wholetext", True), root, CCDA_FILES).drop("split").toDF("file_name", "doc")
 
 
-def _files(reader: Reader, root: Folder, pattern: str, file_format: str) -> DataFrame:
-    return reader.format(file_format).options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root.uri)
+def _all_lines(root: Folder, pattern: str, scratch: Scratch) -> DataFrame:
+    scanned = number_lines(scan_lines(scratch.spark.read, root, pattern), scratch)
+    return scanned.unionByName(listing.read_lines(passed_over(root, pattern, scratch), root))
 
 
 def _name_under(root: Folder, uri: Column) -> Column:

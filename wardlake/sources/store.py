@@ -1,7 +1,7 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting a Parquet folder destroys the old table before the new one exists. Here every write goes to a
-new folder, and ends by adding a small commit file that names the folders which now make up the table::
+new folder, and ends by adding a small commit file that names the folders of plain Parquet that now make up the table::
 
     silver/patient_dim/000002-5f1c9a3e/part-....parquet
     silver/patient_dim/_commits/000002.json
@@ -12,40 +12,32 @@ read earlier stays valid. Each table is meant to have one writer at a time.
 
 import copy
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
-from itertools import chain
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.operators.frames import stack
+from wardlake.operators.frames import bucket_of, buckets_in, clustered, stack
+from wardlake.operators.lookup import unmatched
 from wardlake.sources.filesystem import Folder
 
-# How many commits a stream that watches a table takes in one batch.
-_COMMITS_PER_BATCH = 1000
+FOLDER_BYTES = 256 * 2**20
+MAX_SMALL_FOLDERS = 8
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """A table's state.
-
-    Attributes:
-        base: The folder of its last full write.
-        additions: The folders of the rows that were appended since.
-        clearings: The folders of the keys that those appends cleared, by the keys' comma-separated columns.
-        batches: The last batch of each writer.
-    """
+    """A table's state: its ``folders`` with their bytes, one per bucket if it has a ``key``; each writer's batch."""
 
     number: int = 0
     schema: dict = field(default_factory=dict)
-    base: str | None = None
-    additions: list[str] = field(default_factory=list)
-    clearings: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[str, int] = field(default_factory=dict)
     batches: dict[str, str] = field(default_factory=dict)
+    key: str | None = None
+    added: str | None = None
 
 
 class TableStore:
@@ -58,10 +50,7 @@ class TableStore:
         self._seen: dict[str, _Commit] = {}
 
     def for_batch(self, writer: str, batch: int | str) -> Self:
-        """The same store, except that each table accepts one write for this batch and skips any other.
-
-        A batch that is run again after a stop thus finishes the tables it had not reached, and doubles none.
-        """
+        """The same store, except that each table accepts one write for this batch. A repeated batch doubles nothing."""
         store = copy.copy(self)
         store._batch = {writer: str(batch)}
         return store
@@ -78,113 +67,108 @@ class TableStore:
         """How many times the table has been written."""
         return self._latest(table).number
 
-    def find(self, table: str) -> DataFrame | None:
-        """The table, or None if it was never written."""
-        commit = self._latest(table)
-        return self._rows(table, commit) if commit.number else None
+    def find(self, table: str, near: DataFrame | None = None) -> DataFrame | None:
+        """The table, or None if it was never written. If ``near`` has its key, only the buckets of those keys."""
+        last = self._latest(table)
+        names = list(last.folders)
+        if near is not None and last.key in near.columns:
+            names = [names[bucket] for bucket in buckets_in(near, last.key, len(names))]
+        return self._rows(table, last.schema, names) if last.number else None
 
     def read(self, table: str) -> DataFrame:
         """The table, which must exist."""
-        rows = self.find(table)
-        if rows is None:
+        if not self.version(table):
             raise FileNotFoundError(f"No table at {self.folder.path(table)}")
-        return rows
+        return self.find(table)
 
     def folders_in_use(self, table: str) -> list[str]:
         """The folders that make up the table now."""
-        commit = self._latest(table)
-        names = [commit.base, *commit.additions, *chain(*commit.clearings.values())]
-        return self._paths(table, [name for name in names if name])
+        return self._paths(table, self._latest(table).folders)
 
     def superseded_folders(self, table: str) -> list[str]:
         """The folders of old and failed writes, for a retention policy. A write in progress is not among them."""
-        in_progress = f"{self.version(table) + 1:06d}"
-        in_use = self.folders_in_use(table)
-        finished = [name for name in self.folder.names_in(table) if name[:1].isdigit() and name < in_progress]
-        return [path for path in self._paths(table, finished) if path not in in_use]
+        last = self._latest(table)
+        finished = {name for name in self.folder.names_in(table) if "0" < name < f"{last.number + 1:06d}"}
+        return self._paths(table, sorted(finished - {name.partition("/")[0] for name in last.folders}))
 
     def replace(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Make ``rows`` the whole table, in one folder of plain Parquet."""
+        """Make ``rows`` the whole table, in one folder."""
         if not self.has_batch(table):
-            last = self._latest(table)
-            name = self._write(table, last, _clustered(rows, cluster_by), partition_by)
-            self._commit(table, _Commit(last.number, rows.schema.jsonValue(), name, batches=last.batches))
+            self._commit(table, rows, [self._write(table, clustered(rows, cluster_by), partition_by)])
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame, clearing: DataFrame | None = None) -> DataFrame:
-        """Add rows, and in the same commit clear the earlier rows that match a row of ``clearing``.
+    def append(
+        self, table: str, rows: DataFrame, clearing: DataFrame | None = None, key: str | None = None
+    ) -> DataFrame:
+        """Add rows, in place of the earlier ones that match a row of ``clearing`` in all its columns, nulls included.
 
-        ``clearing`` holds some of the table's columns; nulls match nulls. Only the new rows and the cleared
-        keys are written, however large the table is. Readers leave the cleared rows out until ``compact``
-        drops them.
+        With a ``key``, by default the first column of ``clearing``, the table is kept in buckets of that column, which
+        multiply as it grows. Only the buckets that change are written anew. Without one, small folders are gathered
+        now and then. Either way, the number of folders follows the table's size and not the number of writes.
         """
         if not self.has_batch(table):
             last = self._latest(table)
-            if not last.number:
-                last, clearing = _Commit(schema=rows.schema.jsonValue()), None
             _check_columns(table, last, rows)
-            number = F.lit(last.number + 1)
-            added = self._write(table, last, rows.withColumn("_commit", number))
-            changed = replace(last, additions=[*last.additions, added])
-            if clearing is not None:
-                cleared = self._write(table, last, clearing.distinct().withColumn("_commit", number))
-                keys = ",".join(clearing.columns)
-                changed = replace(changed, clearings=last.clearings | {keys: [*last.clearings.get(keys, []), cleared]})
-            self._commit(table, changed)
+            if key or clearing is not None:
+                self._rewrite_buckets(table, last, rows, clearing, key or clearing.columns[0])
+            else:
+                names, small = list(last.folders), [name for name, size in last.folders.items() if size < FOLDER_BYTES]
+                if len(small) >= MAX_SMALL_FOLDERS:
+                    names = [*sorted({*names} - {*small}), self._write(table, self._rows(table, last.schema, small))]
+                added = self._write(table, rows)
+                self._commit(table, rows, [*names, added], added=added)
         return self.read(table)
 
-    def compact(self, table: str) -> DataFrame:
-        """Rewrite a table that has grown by appends as one folder of plain Parquet."""
-        return self.replace(table, self.read(table))
-
-    def watch(self, table: str) -> DataFrame:
-        """A stream of the table's commits. ``appended`` gives the rows behind each batch of it."""
-        reader = self.spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=_COMMITS_PER_BATCH)
-        return reader.schema("additions array<string>").json(self.folder.make(f"{table}/_commits"))
-
-    def appended(self, table: str, commits: DataFrame) -> DataFrame:
-        """The rows that these commits appended. Replacing or compacting a table appends none."""
-        names = [row[0] for row in commits.select(F.try_element_at("additions", F.lit(-1))).dropna().collect()]
-        return self._numbered(table, self._latest(table), names).drop("_commit")
-
-    def _rows(self, table: str, commit: _Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        parts = [self._numbered(table, commit, commit.additions)] if commit.additions else []
-        if commit.base:
-            base = self.spark.read.schema(schema).parquet(*self._paths(table, [commit.base]))
-            parts.append(base.withColumn("_commit", F.lit(0)) if parts else base)
-        rows = stack(*parts)
-        for keys, names in commit.clearings.items():
-            rows = _without_cleared(rows, self._numbered(table, commit, names), keys.split(","))
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
-
-    def _numbered(self, table: str, commit: _Commit, names: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add("_commit", "integer")
-        return self.spark.read.schema(schema).parquet(*self._paths(table, names))
-
-    def _paths(self, table: str, names: Sequence[str]) -> list[str]:
+    def _rewrite_buckets(
+        self, table: str, last: _Commit, rows: DataFrame, clearing: DataFrame | None, key: str
+    ) -> None:
+        names, size = list(last.folders), sum(last.folders.values())
+        changes = [rows] if clearing is None else [rows, clearing]
+        if last.key == key and key in changes[-1].columns and size <= len(names) * FOLDER_BYTES:
+            count, touched = len(names), buckets_in(stack(*(each.select(key) for each in changes)), key, len(names))
+            outdated = [names[bucket] for bucket in touched]
+        else:
+            count = 2 * size // FOLDER_BYTES + 1
+            touched, outdated = range(count), names
+        if outdated:
+            kept = self._rows(table, last.schema, outdated)
+            rows = rows.unionByName(kept if clearing is None else unmatched(kept, clearing))
+        placed = rows.withColumn("key_bucket", bucket_of(key, count))
+        name = self._write(table, placed.hint("rebalance", "key_bucket") if count > 1 else placed, ["key_bucket"])
+        folders = [f"{name}/key_bucket={bucket}" if bucket in touched else names[bucket] for bucket in range(count)]
+        self._commit(table, rows, folders, key=key)
+
+    def _rows(self, table: str, schema: dict, names: Sequence[str]) -> DataFrame:
+        # The first folder may be partitioned, and then cannot be scanned together with the others.
+        columns = StructType.fromJson(schema)
+        scans = [names[:1], names[1:]] if len(names) > 1 else [names]
+        rows = stack(*(self.spark.read.schema(columns).parquet(*self._paths(table, scan)) for scan in scans))
+        return rows if rows.columns == columns.names else rows.select(*columns.names)
+
+    def _paths(self, table: str, names: Iterable[str]) -> list[str]:
         return [self.folder.path(f"{table}/{name}") for name in names]
 
-    def _write(self, table: str, last: _Commit, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        name = f"{last.number + 1:06d}-{uuid4().hex[:8]}"
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        name = f"{self.version(table) + 1:06d}-{uuid4().hex[:8]}"
         rows.write.parquet(self.folder.path(f"{table}/{name}"), partitionBy=list(partition_by) or None)
         return name
 
-    def _commit(self, table: str, changed: _Commit) -> None:
-        commit = replace(changed, number=changed.number + 1, batches=changed.batches | self._batch)
+    def _commit(self, table: str, rows: DataFrame, names: Sequence[str], **layout: str) -> None:
+        last = self._latest(table)
+        folders = {name: last.folders.get(name) or self.folder.make_and_measure(f"{table}/{name}") for name in names}
+        commit = _Commit(last.number + 1, rows.schema.jsonValue(), folders, last.batches | self._batch, **layout)
         self.folder.add_text(_commit_file(table, commit.number), json.dumps(asdict(commit)))
-        self._seen[table] = commit
 
     def _latest(self, table: str) -> _Commit:
         known = self._seen.get(table, _Commit())
-        number = known.number
-        while self.folder.has(_commit_file(table, number + 1)):
-            number += 1
+        number, step = known.number, 1
+        while step:
+            exists = self.folder.has(_commit_file(table, number + step))
+            number, step = (number + step, 2 * step) if exists else (number, step // 2)
         if number != known.number:
-            known = _Commit(**json.loads(self.folder.read_text(_commit_file(table, number))))
-            self._seen[table] = known
+            known = self._seen[table] = _Commit(**json.loads(self.folder.read_text(_commit_file(table, number))))
         return known
 
 
@@ -193,22 +177,7 @@ def _commit_file(table: str, number: int) -> str:
 
 
 def _check_columns(table: str, last: _Commit, rows: DataFrame) -> None:
-    stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(last.schema)}
-    if dict(rows.dtypes) != stored:
-        raise ValueError(f"{table} has the columns {stored}, not {dict(rows.dtypes)}")
-
-
-def _without_cleared(rows: DataFrame, cleared: DataFrame, keys: Sequence[str]) -> DataFrame:
-    same_keys = [F.col(f"kept.{key}").eqNullSafe(F.col(f"cleared.{key}")) for key in keys]
-    cleared_later = F.col("kept._commit") < F.col("cleared._commit")
-    return rows.alias("kept").join(cleared.alias("cleared"), [*same_keys, cleared_later], "left_anti")
-
-
-def _clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Sort the rows across files, so that filters on the columns can skip most files.
-
-    The row's hash is the last term of the ranges, which lets a very frequent value span several files.
-    """
-    if not columns:
-        return rows
-    return rows.repartitionByRange(*columns, F.xxhash64(*rows.columns)).sortWithinPartitions(*columns)
+    if last.number:
+        stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(last.schema)}
+        if dict(rows.dtypes) != stored:
+            raise ValueError(f"{table} has the columns {stored}, not {dict(rows.dtypes)}")

@@ -10,6 +10,8 @@ What to fetch is declared as a *shape*, which is one of:
   name, and ends in an attribute or else in all the text inside the element, trimmed;
 * ``First(selector, shape)`` or ``Each(selector, shape)``, for the first or every element that a selector
   finds. As in XPath, ``/`` steps to the children of a name and ``//`` to any depth: ``".//entry/act"``;
+* ``Only(tests, shape)``, which skips the work unless one of the tests, each a shape and a pattern, finds its pattern
+  in a lower-cased value of its shape;
 * a dict of shapes, which gives a struct.
 
 Whatever is absent is null. Element names count without their namespace.
@@ -50,8 +52,15 @@ class Each(NamedTuple):
     shape: "Shape"
 
 
+class Only(NamedTuple):
+    """The shape, for an element that passes one of the tests."""
+
+    tests: tuple[tuple[str | Each, str], ...]
+    shape: "Shape"
+
+
 Element = ElementTree.Element
-Shape = str | First | Each | Mapping[str, "Shape"]
+Shape = str | First | Each | Only | Mapping[str, "Shape"]
 
 
 def read_xml(rows: DataFrame, column: str, shape: Mapping[str, Shape]) -> DataFrame:
@@ -92,7 +101,7 @@ def _data_type(shape: Shape) -> DataType:
     match shape:
         case str():
             return StringType()
-        case First():
+        case First() | Only():
             return _data_type(shape.shape)
         case Each():
             return ArrayType(_data_type(shape.shape))
@@ -110,11 +119,21 @@ def _reader(shape: Shape) -> Callable[[Element], Any]:
         case Each(selector, inner):
             select, read = _selector(selector), _reader(inner)
             return lambda element: [read(found) for found in select(element)]
+        case Only(tests, inner):
+            checks, read = [_check(*test) for test in tests], _reader(inner)
+            return lambda element: read(element) if any([check(element) for check in checks]) else None
         case _:
             parts = [_reader(part) for part in shape.values()]
             return lambda element: tuple([read_part(element) for read_part in parts])
 
 
+def _check(shape: str | Each, pattern: str) -> Callable[[Element], object]:
+    read, search = _reader(shape), re.compile(pattern).search
+    if isinstance(shape, Each):
+        return lambda element: any(search((value or "").lower()) for value in read(element))
+    return lambda element: search((read(element) or "").lower())
+
+
 def _selector(selector: str) -> Callable[[Element], list[Element]]:
     """Like ``findall``, but from its single steps, which run in C and are several times faster."""
     axis, name, rest = re.fullmatch(r"\.?(/*)(\w+)(.*)", selector).groups()

@@ -8,23 +8,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wardlake.functions.times import wall_literal
+from wardlake.operators.frames import stack
 from wardlake.plans import inputs
 from wardlake.plans.run import Run
-from wardlake.sources import landing
+from wardlake.sources import landing, listing
 from wardlake.sources.filesystem import Folder
 from wardlake.sources.inputs import empty_input
 from wardlake.sources.schemas import INPUT_SCHEMAS
 from wardlake.sources.store import TableStore
 
+_COMMITS_PER_BATCH = 1000
+
 # The delivery time that a sender may put into a name, as in "summary@20240105T103000.xml".
 _DELIVERY_STAMP = r"@(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)(?=\.xml\z)"
 
 
 class Arrivals(NamedTuple):
-    """A stream, and how to turn one of its micro-batches into rows of an input."""
+    """A stream, and how to turn one of its micro-batches into rows of an input.
+
+    With ``lists_folder``, every batch also looks for the files that Spark's stream does not see.
+    """
 
     stream: DataFrame
     to_rows: Callable[[DataFrame, Run], DataFrame]
+    lists_folder: bool = False
 
 
 def parquet_arrivals(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> Arrivals:
@@ -38,15 +45,22 @@ def bronze_arrivals(store: TableStore, name: str) -> Arrivals:
     path = inputs.INPUTS[name].path
 
     def to_rows(commits: DataFrame, run: Run) -> DataFrame:
-        return store.appended(path, commits) if store.version(path) else empty_input(run.spark, name)
+        folders = [store.folder.path(f"{path}/{commit.added}") for commit in commits.dropna().collect()]
+        return run.spark.read.schema(INPUT_SCHEMAS[name]).parquet(*folders) if folders else empty_input(run.spark, name)
 
-    return Arrivals(store.watch(path), to_rows)
+    reader = _reader(store.spark, _COMMITS_PER_BATCH).schema("added string")
+    return Arrivals(reader.json(store.folder.make(f"{path}/_commits")), to_rows)
 
 
 def hl7_file_arrivals(spark: SparkSession, folder: str, max_files: int | None = None) -> Arrivals:
     """New ``.hl7`` and ``.txt`` files anywhere under the folder, as numbered lines."""
-    stream = landing.scan_lines(_reader(spark, max_files), Folder(spark, folder), landing.HL7_FILES)
-    return Arrivals(stream, lambda batch, run: landing.raw_hl7_lines(batch, run.scratch, run.started_at))
+    root = Folder(spark, folder)
+
+    def to_rows(batch: DataFrame, run: Run) -> DataFrame:
+        others = listing.read_lines(_newly_passed_over(run, root, landing.HL7_FILES, "hl7"), root)
+        return landing.raw_hl7_lines(landing.number_lines(batch, run.scratch).unionByName(others), run.started_at)
+
+    return Arrivals(landing.scan_lines(_reader(spark, max_files), root, landing.HL7_FILES), to_rows, lists_folder=True)
 
 
 def ccda_file_arrivals(spark: SparkSession, folder: str, max_files: int | None = None) -> Arrivals:
@@ -58,14 +72,10 @@ def ccda_file_arrivals(spark: SparkSession, folder: str, max_files: int | None =
     root = Folder(spark, folder)
 
     def to_rows(batch: DataFrame, run: Run) -> DataFrame:
-        # Empty files start a batch but give it no row, so they are looked for in the folder.
-        empty, landed = landing.empty_documents(spark, root), run.stored(inputs.ccda_docs)
-        if landed is not None:
-            known = landed.where("doc_bytes = 0").select(F.col("source_file").alias("file_name"))
-            empty = empty.join(known, "file_name", "left_anti")
+        others = listing.read_whole(_newly_passed_over(run, root, landing.CCDA_FILES, "ccda"), root)
         iso_stamp = F.regexp_replace("file_name", rf"(?s).*{_DELIVERY_STAMP}.*", "$1-$2-$3 $4:$5:$6")
         stamp = F.when(F.col("file_name").rlike(_DELIVERY_STAMP), iso_stamp.try_cast("timestamp_ntz"))
-        return empty.unionByName(batch).select(
+        return batch.union(others).select(
             F.regexp_replace("file_name", _DELIVERY_STAMP, "").alias("file_name"),
             "doc",
             F.coalesce(stamp, wall_literal(run.started_at)).alias("load_ts"),
@@ -73,7 +83,16 @@ def ccda_file_arrivals(spark: SparkSession, folder: str, max_files: int | None =
             F.octet_length("doc").cast("long").alias("doc_bytes"),
         )
 
-    return Arrivals(landing.scan_documents(_reader(spark, max_files), root), to_rows)
+    return Arrivals(landing.scan_documents(_reader(spark, max_files), root), to_rows, lists_folder=True)
+
+
+def _newly_passed_over(run: Run, root: Folder, pattern: str, feed: str) -> DataFrame:
+    """The files that Spark passes over and no earlier batch took. The choice is stored, so a repeat makes the same."""
+    ledger = f"bronze/{feed}_passed_over"
+    files = landing.passed_over(root, pattern, run.scratch).withColumn("is_new", F.lit(True))
+    if (known := run.store.find(ledger)) is not None:
+        files = stack(files, known.withColumn("is_new", F.lit(False)))
+    return run.store.replace(ledger, files.groupBy("file").agg(F.bool_and("is_new").alias("is_new"))).where("is_new")
 
 
 def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:

@@ -1,9 +1,10 @@
 """Running an update on every micro-batch, exactly once."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,10 +61,18 @@ class StreamJob:
 
         # All feeds go through one query, so that each table has one writer and one order of batches.
         merged = stack(*(each.stream.select(F.struct("*").alias(name)) for name, each in sorted(arrivals.items())))
+        if any(each.lists_folder for each in arrivals.values()):
+            merged = stack(merged, self._starts(store))
         writer = merged.writeStream.foreachBatch(process)
         timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return timed.option("checkpointLocation", store.folder.path(f"_streams/{self.name}")).start()
 
+    def _starts(self, store: TableStore) -> DataFrame:
+        """A stream with one row per start, so that a batch runs even if Spark sees no new file."""
+        folder = f"_streams/{self.name}-starts"
+        store.folder.add_text(f"{folder}/{uuid4().hex}", "started")
+        return store.spark.readStream.text(store.folder.path(folder))
+
 
 @dataclass(frozen=True)
 class _OnceOnly:
@@ -72,15 +81,15 @@ class _OnceOnly:
     static: Origin | None
     is_first: bool
 
+    @property
+    def has_files(self) -> bool:
+        return bool(self.static and self.static.has_files)
+
     def read(self, run: Run, name: str) -> DataFrame:
         if self.static and (self.is_first or name in KEPT_BY_HAND):
             return self.static.read(run, name)
         return empty_input(run.spark, name)
 
-    def check(self, spark: SparkSession, names: Iterable[str]) -> None:
-        if self.static:
-            self.static.check(spark, names)
-
 
 def _provide_arrivals(run: Run, batch: DataFrame, arrivals: Mapping[str, Arrivals]) -> None:
     def provide(name: str) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from wardlake.feeds import ccda_tables
-from wardlake.feeds.ccda_documents import DELIVERY_KEY, distinct_deliveries
+from wardlake.feeds.ccda_documents import DELIVERY_KEY
 from wardlake.feeds.ccda_domains import LOADED_DOMAINS
 from wardlake.operators.frames import stack
 from wardlake.operators.lookup import matching, unseen
@@ -21,11 +21,11 @@ def update_documents(run: Run) -> None:
     An older version that arrives late changes nothing, and a rejected one removes nothing. Every delivery is
     logged once. The log is written last, because it decides what is new.
     """
-    logged = run.stored(ccda_feed.ccda_attempts)
     deliveries = inputs.ccda_docs(run)
+    logged = run.store.find(ccda_feed.ccda_attempts.path, near=deliveries)
+    parsed = run.scratch.hold(ccda_tables.extract_domains(deliveries, LOADED_DOMAINS, all_deliveries=True))
     if logged is not None:
-        deliveries = unseen(deliveries, logged, DELIVERY_KEY)
-    parsed = run.scratch.hold(ccda_tables.extract_domains(distinct_deliveries(deliveries), LOADED_DOMAINS))
+        parsed = unseen(parsed, logged, DELIVERY_KEY)
 
     versions = parsed.select(*_DOCUMENT_KEY, "load_ts").where(F.isnotnull("document_id"))
     if logged is not None:
@@ -36,7 +36,7 @@ def update_documents(run: Run) -> None:
     run.provide(ccda_feed.parsed_documents, winning)
     run.append(*ccda_feed.LOADED_TABLES, clearing=winning.select(*_DOCUMENT_KEY))
     run.provide(ccda_feed.parsed_documents, parsed)
-    run.append(ccda_feed.ccda_attempts)
+    run.append(ccda_feed.ccda_attempts, key="file_name")
 
 
 def append_followup_silver(run: Run) -> None:

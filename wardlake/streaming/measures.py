@@ -14,6 +14,7 @@ from wardlake.plans.parsing import parse_once
 from wardlake.plans.run import Run
 from wardlake.streaming.batches import StreamJob
 from wardlake.streaming.ingest import FOLLOWUP_FEEDS
+from wardlake.streaming.revisions import revise_followup, revise_link_counts, stored_matching
 
 # The ids that each month has counted so far.
 _COUNTED_IDS = "silver/counted_ids"
@@ -25,41 +26,40 @@ def update_admissions(run: Run) -> None:
     They are remembered only afterwards, so that a repeated batch finds the same ids new.
     """
     ids = run.scratch.hold(volumes.monthly_ids(readmission.silver_encounters(run)))
-    counted = run.store.find(_COUNTED_IDS)
+    counted = run.store.find(_COUNTED_IDS, near=ids)
     if counted is not None:
         ids = run.scratch.hold(unseen(ids, counted, ids.columns))
     counts = _with_earlier(volumes.count_ids(ids), run.stored(readmission.monthly_volumes))
     totals = counts.groupBy("month_start").agg(*(F.sum(name).alias(name) for name in volumes.VOLUME_IDS))
     run.store.replace(readmission.monthly_volumes.path, totals)
-    run.store.append(_COUNTED_IDS, ids)
+    run.store.append(_COUNTED_IDS, ids, key="id")
 
 
 def update_followup(run: Run) -> None:
-    """Flag anew all notifications of the patients in the batch, and sum the measure from the stored flags."""
+    """Flag anew all notifications of the patients in the batch, and shift the measure by the difference."""
     events = (followup.encounter_union, followup.notification_counts, followup.post_discharge_contacts)
     parse_once(run, followup.SEGMENTS, followup.DOMAINS)
     run.hold(*events)
     patients = run.scratch.hold(stack(*(each(run).select("mpi_id") for each in events)).distinct())
-    run.append(*events)
+    run.append(*events, key="mpi_id")
 
     # From here on the event tables stand for the whole history of just these patients.
-    run.for_each(events, lambda each: run.provide(each, run.scratch.hold(matching(each(run), patients))))
-    run.append(followup.followup_attribution, clearing=patients)
-    run.publish(followup.followup_kpi_monthly)
+    run.for_each(events, lambda each: run.provide(each, run.scratch.hold(stored_matching(run, each, patients))))
+    revise_followup(run, patients)
 
 
 def update_coverage(run: Run) -> None:
     """Enrich the batch's doses, and recompute every month of the slices that they fall into."""
     run.publish_once(immunization.patient_context, immunization.visit_context)
     new_doses = run.held(immunization.immunization_union)
-    enriched = _enrich_and_store(run, new_doses)
+    _enrich_and_store(run, new_doses)
     slices = new_doses.select(*SLICE)
-    revised = refuse_impossible(coverage(matching(enriched, slices)))
-    run.store.append(immunization.immunization_coverage.path, revised, clearing=slices)
+    revised = refuse_impossible(coverage(stored_matching(run, immunization.immunization_enriched, slices)))
+    run.store.append(immunization.immunization_coverage.path, revised, clearing=slices, key="provider_id")
 
 
-def _enrich_and_store(run: Run, new_doses: DataFrame) -> DataFrame:
-    """Store the doses, plain and enriched, and return all enriched doses.
+def _enrich_and_store(run: Run, new_doses: DataFrame) -> None:
+    """Store the doses, plain and enriched.
 
     An unlisted code is named by its least description, so a new dose can rename the earlier ones. The vaccine
     dimension is written last, so that a repeated batch still sees which codes it renames.
@@ -70,32 +70,37 @@ def _enrich_and_store(run: Run, new_doses: DataFrame) -> DataFrame:
     vaccines = run.scratch.hold(vaccine_dimension(names.withColumnRenamed("vaccine_name", "description")))
 
     renamed = (vaccines.limit(0) if known is None else known.subtract(vaccines)).select("code")
-    doses = stack(new_doses.join(renamed, "code", "left_anti"), matching(all_doses, renamed))
-    enriched = run.store.append(immunization.immunization_enriched.path, enrich_doses(doses, vaccines), renamed)
+    if renamed.isEmpty():
+        doses, renamed = new_doses, None
+    else:
+        doses = stack(new_doses.join(renamed, "code", "left_anti"), matching(all_doses, renamed))
+    run.store.append(immunization.immunization_enriched.path, enrich_doses(doses, vaccines), renamed, key="provider_id")
     run.store.replace(immunization.dim_vaccine.path, vaccines)
-    return enriched
 
 
 def update_error_rates(run: Run) -> None:
     """Detect the errors of the batch's prescriptions, move known ones to their latest incident, and recount.
 
-    The first batch also stores what prescriptions are checked against, and takes in the cancelled orders.
+    The first batch also stores what prescriptions are checked against, and takes in the cancelled orders. To
+    follow allergies, diagnoses, orders and visits too, use the warehouse stream.
     """
-    known = run.stored(med_errors.med_errors)
-    if known is None:
+    is_first = not run.store.version(med_errors.med_errors.path)
+    if is_first:
         parse_once(run, med_errors.SEGMENTS, med_errors.DOMAINS)
     context = (med_errors.allergy_terms, med_errors.diagnosis_terms, med_errors.encounter_windows)
     run.publish_once(*context, readmission.monthly_volumes)
 
     found = run.held(med_errors.latest_prescription_errors)
-    rivals = med_errors.latest_order_errors(run) if known is None else matching(known, found.select("error_id"))
+    if is_first:
+        rivals = med_errors.latest_order_errors(run)
+    else:
+        rivals = stored_matching(run, med_errors.med_errors, found.select("error_id"))
     revised = run.scratch.hold(mark_horizon(latest_errors(stack(found, rivals)), run.settings.as_of))
     revised_ids = revised.select("error_id")
 
     # The errors are written after their link counts, because they tell a repeated batch what is known.
     windows = matching(med_errors.encounter_windows(run), revised.select("patient_key"))
-    run.provide(med_errors.med_error_link_counts, count_links(revised, windows))
-    run.append(med_errors.med_error_link_counts, clearing=revised_ids)
+    revise_link_counts(run, count_links(revised, windows), revised_ids)
     run.store.append(med_errors.med_errors.path, revised, clearing=revised_ids)
     run.publish(med_errors.med_errors_per_1000_members)
 

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 
 from wardlake.llm.alignment import GAP, MATCH, MISMATCH, align_in_band, winnow
 from wardlake.llm.arrays import KeyIndex, portions
@@ -74,6 +75,16 @@ def test_count_table_returns_stored_counts_and_zero_for_the_rest(tmp_path, count
     assert (found[:, :count] == columns).all() and not found[:, count:].any()
 
 
+def test_shards_can_lie_in_a_store_that_is_not_mounted(tmp_path, monkeypatch):
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(ShardFiles, "_location", lambda _files: (store, "model"))
+    monkeypatch.setattr(ShardFiles, "_MAX_LOADED_BYTES", 1000)
+    files = ShardFiles("elsewhere://model", 3)
+    for shard in range(3):
+        files.write(shard, [hashes(100, shard)])
+    assert all((files.read(shard)[0] == hashes(100, shard)).all() for shard in (0, 1, 2, 0, 2))
+
+
 @pytest.mark.parametrize("window", [1, 6, 224, 700])
 def test_fingerprints_are_majority_votes(window):
     words = np.concatenate([hashes(300), np.full(300, 2**64 - 1, np.uint64)])

@@ -77,14 +77,17 @@ class ShardFiles:
     """One file of arrays per shard, in a folder that all executors share.
 
     Files in a mounted folder are memory-mapped: a probe touches only the pages that it needs, and the workers of a
-    machine share them. From any other store that PyArrow can open, one whole shard is read at a time.
+    machine share them. From any other store that PyArrow can open, shards are read whole, and a task keeps a
+    bounded amount of them. That is only fast while they all fit.
     """
 
-    _MAX_MAPPED = 16_384
+    _MAX_OPEN = 8192
+    _MAX_LOADED_BYTES = 256 * 2**20
 
     def __init__(self, folder: str, shards: int) -> None:
         self.folder, self.shards = folder, shards
-        self._mapped: dict[int, Arrays] = {}
+        self._open: dict[int, Arrays] = {}
+        self._loaded_bytes = 0
 
     def fill(self, sent: DataFrame, width: int, build: Callable[[Arrays], Arrays]) -> None:
         """Write for each shard the arrays that ``build`` makes of the parcels sent to it."""
@@ -106,16 +109,16 @@ class ShardFiles:
 
     def read(self, shard: int) -> Arrays:
         """A shard's arrays, read-only."""
-        if shard not in self._mapped:
-            store, folder = self._location()
-            if not isinstance(store, fs.LocalFileSystem):
-                with store.open_input_file(f"{folder}/shard-{shard}") as stream:
-                    return _unpack(stream.read_buffer())
-            if len(self._mapped) == self._MAX_MAPPED:
-                self._mapped.popitem()
-            with pa.memory_map(f"{folder}/shard-{shard}") as mapping:
-                self._mapped[shard] = _unpack(mapping.read_buffer())
-        return self._mapped[shard]
+        if shard in self._open:
+            return self._open[shard]
+        store, folder = self._location()
+        is_mounted = isinstance(store, fs.LocalFileSystem)
+        with (pa.memory_map if is_mounted else store.open_input_file)(f"{folder}/shard-{shard}") as file:
+            content = file.read_buffer()
+        arrays, loaded = _unpack(content), self._loaded_bytes + (0 if is_mounted else len(content))
+        if len(self._open) < self._MAX_OPEN and loaded <= self._MAX_LOADED_BYTES:
+            self._open[shard], self._loaded_bytes = arrays, loaded
+        return arrays
 
     def _location(self) -> tuple[fs.FileSystem, str]:
         if self.folder.startswith("file:"):

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests.builders import values
-from wardlake.feeds.csv_lines import split_values
+from wardlake.functions.csv import split_values
 from wardlake.plans import csv_feed
 from wardlake.sources.schemas import EXTRACT_COLUMNS
 

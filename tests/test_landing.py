@@ -1,5 +1,7 @@
 """Files come back exactly as they were written."""
 
+import csv
+import io
 import json
 import random
 from pathlib import Path
@@ -9,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import LOADED, configured, values, write_files, write_inputs
-from wardlake.sources import landing, listing
+from wardlake.sources import csv_records, landing, listing
 from wardlake.sources.extracts import read_csv_extract, read_extract, read_extract_records
 from wardlake.sources.inputs import InputError, check_inputs
 from wardlake.sources.schemas import extract_schema
@@ -78,16 +80,29 @@ def test_extracts_of_all_formats_give_numbered_records(scratch, tmp_path):
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_csv_extracts_keep_quoted_commas_and_line_breaks(spark, tmp_path, ending):
+def test_csv_extracts_keep_quoted_commas_and_line_breaks(scratch, tmp_path, ending):
     records = ["any,header", '007," a,""b""\\",NULL, NULL ,null,"one\r\ntwo\rthree\n4"', "#1,,é", ",,,,,"]
     folder = write_files(tmp_path, {"site/supplies.csv": ending.join(records) + ending, "site/devices.csv": "h\nx"})
-    assert values(read_csv_extract(spark, folder, "supplies")) == [
+    assert values(read_csv_extract(folder, "supplies", scratch)) == [
         ("#1", None, "é", None, None, None),
         ("007", 'a,"b"\\', None, None, "null", "one\r\ntwo\rthree\n4"),
         (None,) * 6,
     ]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 2**20])
+def test_csv_records_are_the_same_whether_a_file_is_split_or_not(spark, scratch, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", whole_file_bytes)
+    monkeypatch.setattr(csv_records, "LINES_PER_BLOCK", 50)
+    # Deliberately damaged text, with quotes in all places.
+    text = "header\n" + "".join(random.Random(3).choices(["a", "é", ",", '"', "\n", "\r\n"], k=20_000))
+    rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row][1:]
+    expected = [[value.strip() or None for value in (row + [""] * 6)[:6]] for row in rows]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        records = read_extract_records(write_files(tmp_path, {"supplies.csv": text}), scratch)
+        assert dict(values(records, "src_row_number", "field_values")) == dict(enumerate(expected, start=1))
+
+
 def test_json_keeps_empty_text_apart_from_null_while_pipes_do_not(spark, tmp_path):
     files = {"json/a": json.dumps({"date": "", "code": "007"}), "pipe/a": '|NULL|"open|007| pad\\ |""'}
     folder, schema = write_files(tmp_path, files), extract_schema("supplies")

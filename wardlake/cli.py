@@ -91,7 +91,7 @@ def _superseded(store: TableStore, options: argparse.Namespace) -> None:
 
 def _origin(options: argparse.Namespace) -> InputFolder:
     if options.files:
-        return DeliveredFiles(options.input, entity_folders=options.entity_folders, multi_line=options.multi_line)
+        return DeliveredFiles(options.input, entity_folders=options.entity_folders)
     return LandedTables(options.input)
 
 
@@ -110,9 +110,6 @@ def _add_run_options(command: argparse.ArgumentParser, needs_input: bool) -> Non
     command.add_argument("--input", required=needs_input, help="folder of landed input tables")
     command.add_argument("--files", action="store_true", help="the input folder holds delivered files instead")
     command.add_argument("--entity-folders", action="store_true", help="extracts lie in one folder per entity")
-    command.add_argument(
-        "--no-multi-line", dest="multi_line", action="store_false", help="no CSV value holds a line break: split files"
-    )
     command.add_argument("--as-of", type=_utc_time, default=today, help="reporting time in UTC (default: today)")
     for name in ("--readmission-days", "--followup-hours", "--recent-days", "--link-hours"):
         command.add_argument(name, type=int, metavar="N")

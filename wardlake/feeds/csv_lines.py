@@ -5,34 +5,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.csv import split_values
 from wardlake.functions.text import clean, mapped, trim
 from wardlake.operators.lookup import with_keys
 from wardlake.operators.picks import keep_greatest
 from wardlake.sources.schemas import EXTRACT_COLUMNS, EXTRACT_LINEAGE
 
-# What an opening quote encloses. Possessive, so that long values neither backtrack nor use up the stack.
-_ENCLOSED = r'[^"]*+(?:""[^"]*+)*+'
-_VALUE_AFTER_COMMA = rf',((?:"{_ENCLOSED}"?)?+[^,]*+)'
-
-
-def split_values(line: Column) -> Column:
-    """The clean values of one line.
-
-    ``from_csv`` is not used because it guesses at damaged quoting. Here the rule is fixed: only a quote that
-    starts a value opens it, an unclosed quote runs to the end of the line, and text after the closing quote
-    is appended.
-    """
-
-    def unquoted(value: Column) -> Column:
-        enclosed = F.regexp_extract(value, f'"({_ENCLOSED})', 1)
-        after_closing_quote = F.substr(value, F.length(enclosed) + 3)
-        plain = F.concat(F.replace(enclosed, F.lit('""'), F.lit('"')), after_closing_quote)
-        return F.when(value.startswith('"'), plain).otherwise(value)
-
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_VALUE_AFTER_COMMA), 1)
-    values = F.when(line.contains('"'), F.transform(quote_aware, unquoted)).otherwise(F.split(line, ","))
-    return F.transform(values, clean)
-
 
 def split_records(lines: DataFrame, entities: Iterable[str] = EXTRACT_COLUMNS) -> DataFrame:
     """One row per data line of the entities' files: its lineage, ``entity`` and ``field_values``.

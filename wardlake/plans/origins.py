@@ -42,14 +42,13 @@ class DeliveredFiles:
     """A folder tree of extracts and of ``.hl7``, ``.txt`` and ``.xml`` files as the senders delivered them.
 
     The two tables that are kept by hand lie at its top, as ``patient_xref.parquet`` and ``allergen_map.parquet``.
-    ``csv_pattern`` is the glob of the files that are landed as CSV lines. ``entity_folders`` and ``multi_line`` say
-    how extracts are named and split; see ``read_extract_records``.
+    ``csv_pattern`` is the glob of the files that are landed as CSV lines. ``entity_folders`` says how extracts are
+    named; see ``read_extract_records``.
     """
 
     folder: str
     csv_pattern: str = landing.CSV_FILES
     entity_folders: bool = False
-    multi_line: bool = True
     has_files = True
 
     def read(self, run: Run, name: str) -> DataFrame:
@@ -64,7 +63,7 @@ class DeliveredFiles:
         if name == "ccda_docs":
             return landing.land_ccda_files(self.folder, run.scratch, run.started_at)
         if name == extract_records.name:
-            return read_extract_records(self.folder, run.scratch, self.entity_folders, self.multi_line)
+            return read_extract_records(self.folder, run.scratch, self.entity_folders)
         if name in CLINICAL_EXTRACTS:
             return extract(run, name)
         return read_input(run.spark, self.folder, name)

@@ -1,14 +1,14 @@
 """Reading extract files straight into a declared schema, without landing their lines first."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from wardlake.functions.csv import split_values
 from wardlake.functions.text import clean, mapped, trim
 from wardlake.operators.frames import stack
 from wardlake.sources import listing
+from wardlake.sources.csv_records import read_records
 from wardlake.sources.filesystem import Folder
 from wardlake.sources.inputs import InputError
 from wardlake.sources.landing import number_lines, scan_files, scan_lines
@@ -21,21 +21,16 @@ NULL_MARKER = "NULL"
 FILE_FORMATS = ("json", "parquet", "pipe")
 
 
-def read_csv_extract(
-    spark: SparkSession, folder: str, entity: str, file_pattern: str | None = None, multi_line: bool = True
-) -> DataFrame:
+def read_csv_extract(folder: str, entity: str, scratch: Scratch, file_pattern: str | None = None) -> DataFrame:
     """The records of an entity's CSV files anywhere under ``folder``, bound to its columns by position.
 
     The files are those named ``<entity>.csv``, or those that match the glob ``file_pattern``. Each starts
     with a header. Values are trimmed, and null if blank or the word ``NULL``.
-
-    A file whose quoted values may hold line breaks cannot be split between tasks. For large files without
-    such values, pass ``multi_line=False``.
     """
-    schema = extract_schema(entity)
-    reader = _csv_reader(spark, schema, multi_line)
-    records = reader.csv(folder, recursiveFileLookup=True, pathGlobFilter=file_pattern or f"{entity}.csv")
-    return records.select(*(F.nullif(clean(name), F.lit(NULL_MARKER)).alias(name) for name in schema.names))
+    names, root, pattern = extract_schema(entity).names, Folder(scratch.spark, folder), file_pattern or f"{entity}.csv"
+    records = _csv_values(root, pattern, scratch)
+    _refuse_hidden(root, listing.is_named(pattern), scratch)
+    return records.select(*(F.get("values", index).alias(name) for index, name in enumerate(names)))
 
 
 def read_extract(spark: SparkSession, folder: str, file_format: str, schema: StructType) -> DataFrame:
@@ -54,67 +49,58 @@ def read_extract(spark: SparkSession, folder: str, file_format: str, schema: Str
     return rows.withColumns({name: F.nullif(F.col(name), F.lit(NULL_MARKER)) for name in texts})
 
 
-def read_extract_records(
-    folder: str, scratch: Scratch, entity_folders: bool = False, multi_line: bool = True
-) -> DataFrame:
+def read_extract_records(folder: str, scratch: Scratch, entity_folders: bool = False) -> DataFrame:
     """The records of all extracts under a folder, in any mix of CSV, JSON lines, Parquet and pipe-delimited text.
 
     A file is named ``<entity>.<format>``, with the format ``csv`` or one of ``FILE_FORMATS``. With ``entity_folders``
     it is ``<entity>/<delivery>.<format>`` instead, and its records carry just the delivery as ``src_filename``.
     ``src_row_number`` counts a file's records from 1, and ``field_values`` has one clean value per column of the
-    entity. ``multi_line`` is as in ``read_csv_extract``.
+    entity. Parquet columns must be text. A line that is no JSON object gives a record of nulls.
     """
     spark, root, file = scratch.spark, Folder(scratch.spark, folder), F.col("file")
     stem = "*" if entity_folders else "{" + ",".join(EXTRACT_COLUMNS) + "}"
     entity = F.regexp_extract(file, r"\A([^/]*)/" if entity_folders else r"([^/.]*)\.\w+\z", 1)
     is_extract = entity.isin(*EXTRACT_COLUMNS)
-    scans = {
-        "csv": _scan_csv(spark, root, f"{stem}.csv", multi_line),
-        "json": _scan_json(spark, root, f"{stem}.json", entity),
-        "parquet": _scan_parquet(spark, root, f"{stem}.parquet", entity),
-        "pipe": _scan_pipes(spark, root, f"{stem}.pipe"),
-    }
-    named = listing.is_named(stem + ".{" + ",".join(scans) + "}")
-    if hidden := listing.list_files(root, scratch).where(named & is_extract & listing.is_hidden()).take(10):
-        raise InputError(f"Extracts cannot be read under names that start with _ or . : {[row.file for row in hidden]}")
+    scanned = stack(
+        _scan_json(spark, root, f"{stem}.json", entity),
+        _scan_parquet(spark, root, f"{stem}.parquet", entity),
+        _scan_pipes(spark, root, f"{stem}.pipe"),
+    )
+    _refuse_hidden(root, listing.is_named(stem + ".{" + ",".join(["csv", *FILE_FORMATS]) + "}") & is_extract, scratch)
 
-    scanned = stack(*(scan.withColumn("file_format", F.lit(name)) for name, scan in scans.items()))
+    records = stack(_csv_values(root, f"{stem}.csv", scratch), number_lines(scanned, scratch)).where(is_extract)
     width = mapped(entity, {name: len(columns) for name, columns in EXTRACT_COLUMNS.items()})
     padded = F.concat("values", F.array_repeat(F.lit(None).cast("string"), width))
-    records = scanned.where(is_extract).withColumn("values", F.transform(F.slice(padded, 1, width), clean))
-    return number_lines(records, scratch).select(
+    return records.select(
         entity.alias("entity"),
         (F.regexp_replace(file, r"\A[^/]*/|\.\w+\z", "") if entity_folders else file).alias("src_filename"),
         F.col("number").alias("src_row_number"),
-        "file_format",
-        F.col("values").alias("field_values"),
+        F.substring_index(file, ".", -1).alias("file_format"),
+        F.transform(F.slice(padded, 1, width), clean).alias("field_values"),
     )
 
 
-def _csv_reader(spark: SparkSession, schema: StructType | str, multi_line: bool) -> DataFrameReader:
-    reader = spark.read.schema(schema).options(header=True, escape='"', multiLine=multi_line)
-    # Left to detect line endings, the parser would also rewrite those inside quoted values.
-    return reader.option("lineSep", "\n") if multi_line else reader
+def _refuse_hidden(root: Folder, is_extract: Column, scratch: Scratch) -> None:
+    if hidden := listing.list_files(root, scratch).where(is_extract & listing.is_hidden()).take(10):
+        raise InputError(f"Extracts cannot be read under names that start with _ or . : {[row.file for row in hidden]}")
 
 
-def _text_schema(names: Sequence[str]) -> str:
-    return ", ".join(f"`{name}` string" for name in names)
+def _csv_values(root: Folder, pattern: str, scratch: Scratch) -> DataFrame:
+    records = read_records(root, pattern, scratch)
+    return records.select("file", "number", _without_null_markers(split_values(F.col("text"))).alias("values"))
 
 
-def _with_values(scanned: DataFrame, values: Column) -> DataFrame:
-    return scanned.select("file", "split", values.alias("values"))
+def _without_null_markers(values: Column) -> Column:
+    return F.transform(values, lambda value: F.when(value != NULL_MARKER, value))
 
 
-def _scan_csv(spark: SparkSession, root: Folder, pattern: str, multi_line: bool) -> DataFrame:
-    # With a declared column that is never read, Spark pads shorter records without treating each as malformed.
-    names = [f"value_{number}" for number in range(max(map(len, EXTRACT_COLUMNS.values())) + 1)]
-    scanned = scan_files(_csv_reader(spark, _text_schema(names), multi_line), root, pattern, "csv")
-    return _with_values(scanned, F.transform(F.array(*names[:-1]), lambda v: F.when(trim(v) != NULL_MARKER, v)))
+def _with_values(scanned: DataFrame, values: Column) -> DataFrame:
+    return scanned.select("file", "split", values.alias("values"))
 
 
 def _scan_pipes(spark: SparkSession, root: Folder, pattern: str) -> DataFrame:
     lines = scan_lines(spark.read, root, pattern).where(trim("text") != "")
-    return _with_values(lines, F.transform(F.split("text", r"\|"), lambda value: F.when(value != NULL_MARKER, value)))
+    return _with_values(lines, _without_null_markers(F.split("text", r"\|")))
 
 
 def _scan_json(spark: SparkSession, root: Folder, pattern: str, entity: Column) -> DataFrame:
@@ -126,6 +112,6 @@ def _scan_json(spark: SparkSession, root: Folder, pattern: str, entity: Column)
 
 def _scan_parquet(spark: SparkSession, root: Folder, pattern: str, entity: Column) -> DataFrame:
     names = sorted({name for columns in EXTRACT_COLUMNS.values() for name in columns})
-    scanned = scan_files(spark.read.schema(_text_schema(names)), root, pattern, "parquet")
+    scanned = scan_files(spark.read.schema(", ".join(f"`{name}` string" for name in names)), root, pattern, "parquet")
     of_entities = (F.when(entity == name, F.array(*columns)) for name, columns in EXTRACT_COLUMNS.items())
     return _with_values(scanned, F.coalesce(*of_entities))

@@ -55,9 +55,14 @@ def passed_over(root: Folder, pattern: str, scratch: Scratch) -> DataFrame:
     return listing.list_files(root, scratch).where(listing.is_named(pattern) & is_unscanned).select("file")
 
 
-def scan_files(reader: Reader, root: Folder, pattern: str, file_format: str) -> DataFrame:
-    """The rows of the matching files, each with its ``file`` and the offset of the ``split`` that it was read from."""
+def scan_files(reader: Reader, root: Folder, pattern: str, file_format: str, only: Column | None = None) -> DataFrame:
+    """The rows of the matching files, each with its ``file`` and the offset of the ``split`` that it was read from.
+
+    ``only`` is a further test of a file's ``_metadata``. Files that fail it are not opened.
+    """
     rows = reader.format(file_format).options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root.uri)
+    if only is not None:
+        rows = rows.where(only)
     file = _name_under(root, F.col("_metadata.file_path"))
     return rows.select(file.alias("file"), F.col("_metadata.file_block_start").alias("split"), "*")
 

@@ -14,7 +14,7 @@ def leaks(spark, scratch, texts, items, matching=Matching()):
     return [found[number]["leaks"] for number in range(len(texts))]
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(words_per_pass=250)])
+@pytest.mark.parametrize("matching", [Matching(), Matching(entries_per_pass=50_000)])
 def test_exact_copies_of_any_size_are_found_at_any_place(spark, scratch, matching):
     cases = [(size, before, after) for size in ITEMS for before, after in [(0, 0), (3, 0), (0, 3), (8190, 50)]]
     texts = [f"{prose(before, 'before')} {ITEMS[size]} {prose(after, 'after')}" for size, before, after in cases]

@@ -88,9 +88,9 @@ class KeyIndex:
     _LOW_BITS = 2**22 - 1
 
     def __init__(self, keys: np.ndarray) -> None:
-        self._entries = np.argsort(keys)
+        self._entries = narrow(np.argsort(keys))
         ordered = keys[self._entries]
-        self._starts, self._lengths = runs(ordered)
+        self._starts, self._lengths = map(narrow, runs(ordered))
         self._keys = ordered[self._starts]
         present = np.zeros(self._LOW_BITS + 1, bool)
         present[self._keys & self._LOW_BITS] = True
@@ -103,4 +103,4 @@ class KeyIndex:
         slots = np.searchsorted(self._keys, probes[likely]).clip(max=len(self._keys) - 1)
         found = self._keys[slots] == probes[likely]
         starts, lengths = self._starts[slots[found]], self._lengths[slots[found]]
-        return np.repeat(likely[found], lengths), self._entries[ranges(starts, lengths)]
+        return np.repeat(likely[found], lengths), self._entries[ranges(starts, lengths)].astype(np.int64)

@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
 from pyspark import Broadcast
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import distinct, ranges, window_hashes
 from wardlake.llm.batches import annotate
-from wardlake.llm.simhash import MAX_WINDOW, HammingIndex, fingerprints
+from wardlake.llm.simhash import MAX_WINDOW, HammingIndex, entries, fingerprints
 from wardlake.llm.words import Words, split_words
+from wardlake.operators.frames import stack
 from wardlake.sources.scratch import Scratch
 
 LEAKS = "array<struct<similarity: double, item_id: long, first_word: long, end_word: long>>"
@@ -35,12 +37,12 @@ _PROBES_AT_ONCE = 2**15
 
 @dataclass(frozen=True)
 class Matching:
-    """When a window counts as an item, and how many words of the benchmark are broadcast for one pass."""
+    """When a window counts as an item, and about how many words and index entries one pass broadcasts and holds."""
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 8
-    words_per_pass: int = 200_000
+    entries_per_pass: int = 8_000_000
 
 
 class _Item(NamedTuple):
@@ -61,14 +63,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, matching
     or empty text is clean. An item with fewer words than a shingle is no evidence of a leak and matches nothing.
     Repeated benchmark rows count once. A large benchmark takes several passes, with the same result.
     """
-    items = _weighted_items(benchmark, matching.shingle_words, scratch)
-    passes = math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 0) / matching.words_per_pass)
-    scanned = docs.withColumn("leaks", F.array().cast(LEAKS))
-    for number in range(passes):
-        share = items.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == number).collect()
+    items = _weighted_items(benchmark, matching, scratch)
+    passes = math.ceil((items.agg(F.sum("entries")).first()[0] or 1) / matching.entries_per_pass)
+
+    def scan(texts: DataFrame, number: int) -> DataFrame:
+        share = items.where(F.pmod("wording", F.lit(passes)) == number).collect()
         sent = [(row.item_id, np.array(row.words).view(np.uint64), row.weights) for row in share]
         scanner = _Scanner(docs.sparkSession.sparkContext.broadcast(sent), matching)
-        scanned = annotate(scanned, scanner.scan, f"leaks {LEAKS}", F.col("leaks"), portion_bytes=_PORTION_BYTES)
+        return annotate(texts, scanner.scan, f"leaks {LEAKS}", portion_bytes=_PORTION_BYTES)
+
+    if passes == 1:
+        scanned = scan(docs, 0)
+    else:
+        scanned = _with_leaks_of(docs, (scan(docs.select("text"), number) for number in range(passes)), scratch)
     return scanned.withColumns({"leaks": F.sort_array("leaks", asc=False), "contaminated": F.size("leaks") > 0})
 
 
@@ -92,16 +99,31 @@ def _split(texts: Sequence[bytes]) -> Words:
     return split_words(folded, at_punctuation=True)
 
 
-def _weighted_items(benchmark: DataFrame, shingle_words: int, scratch: Scratch) -> DataFrame:
-    """Each item's ``words``, and the ``weights`` of its shingles: one over the number of different items with each."""
+def _with_leaks_of(docs: DataFrame, scans: Iterator[DataFrame], scratch: Scratch) -> DataFrame:
+    """Run the scans one after another, so that a task holds one index at a time, and join what they find."""
+    name, digest = f"digest_{uuid4().hex}", F.sha2("text", 256)
+    found = stack(*(scratch.hold(scan.select(digest.alias(name), F.explode("leaks").alias("leak"))) for scan in scans))
+    by_text = scratch.hold(found.groupBy(name).agg(F.collect_set("leak").alias("leaks")))
+    joined = docs.drop("leaks").join(by_text, digest == F.col(name), "left").drop(name)
+    return joined.withColumn("leaks", F.coalesce("leaks", F.array().cast(LEAKS)))
+
+
+def _weighted_items(benchmark: DataFrame, matching: Matching, scratch: Scratch) -> DataFrame:
+    """Each item's ``words``, its number of index ``entries`` and the ``weights`` of its shingles.
+
+    A weight is one over the number of different items that have the shingle.
+    """
 
     def hash_items(texts: list[bytes]) -> Iterator[tuple]:
         words = _split(texts)
         for hashes in map(words.of_text, range(len(texts))):
-            yield hashes.view(np.int64), distinct(window_hashes(hashes, shingle_words)).view(np.int64)
+            stretches = len(hashes) - window_size(len(hashes)) + 1
+            shingles = distinct(window_hashes(hashes, matching.shingle_words))
+            yield hashes.view(np.int64), shingles.view(np.int64), len(hashes) + stretches * entries(matching.radius)
 
     texts = benchmark.select(F.col("item_id").cast("long"), "text")
-    items = scratch.hold(annotate(texts, hash_items, "words array<long>, shingles array<long>").drop("text").distinct())
+    hashed = annotate(texts, hash_items, "words array<long>, shingles array<long>, entries long")
+    items = scratch.hold(hashed.drop("text").distinct())
     holders = items.select(F.xxhash64("words").alias("wording"), "shingles").distinct()
     holders = holders.select("wording", F.explode("shingles").alias("shingle"))
     weighted = holders.join(holders.groupBy("shingle").count(), "shingle").groupBy("wording")
@@ -133,8 +155,8 @@ class _Scanner:
             indexes[size] = index, np.repeat(numbers, counts), ranges(0, counts)
         return indexes
 
-    def scan(self, texts: list[bytes], earlier: list[list[dict]]) -> Iterator[tuple]:
-        """For each text, the leaks of earlier passes and those of this one."""
+    def scan(self, texts: list[bytes]) -> Iterator[tuple]:
+        """The leaks of each text."""
         words = _split(texts)
         shingles = window_hashes(words.hashes, self._matching.shingle_words).view(np.int64)
         best: list[dict[int, dict]] = [{} for _ in texts]
@@ -145,7 +167,7 @@ class _Scanner:
             to_beat = best[text][number]["similarity"] if number in best[text] else 0
             if similarity >= self._matching.min_similarity and similarity > to_beat:
                 best[text][number] = dict(similarity=similarity, item_id=item.item_id, first_word=first, end_word=end)
-        return (([*known, *found.values()],) for known, found in zip(earlier, best))
+        return ((list(found.values()),) for found in best)
 
     def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
         """Each text, item and word of that text at which the item would start."""

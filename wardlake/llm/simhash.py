@@ -1,5 +1,6 @@
 """SimHash fingerprints of word windows, and an index that finds all fingerprints within a Hamming radius."""
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -29,6 +30,11 @@ def fingerprints(hashes: np.ndarray, windows: Sequence[int]) -> list[np.ndarray]
     return results
 
 
+def entries(radius: int) -> int:
+    """How many entries a ``HammingIndex`` has for each fingerprint."""
+    return sum(math.comb(width, flips) for _, width in _BLOCKS for flips in range(radius // len(_BLOCKS) + 1))
+
+
 class HammingIndex:
     """Multi-index hashing (Norouzi et al., "Fast search in Hamming space with multi-index hashing", 2012).
 

@@ -68,3 +68,11 @@ def test_a_long_conversation_is_formatted_in_parts_and_reads_back_whole(spark):
     assert report.turns_sha256 == sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest()
     assert (report.n_turns, report.loss_chars) == (1500, len(answers))
     assert report.loss_sha256 == sha256(answers.encode()).hexdigest()
+
+
+def test_a_part_whose_turn_numbers_repeat_is_cut_into_pieces(spark):
+    rows = spark.createDataFrame([(1, None, "assistant", f"{number:05}") for number in range(1100)], TURNS)
+    sizes = format_conversations(rows).selectExpr("part", "piece", "size(turns)").collect()
+    assert sizes == [(0, 0, 512), (0, 1, 512), (0, 2, 76)]
+    answers = "".join(f"{number:05}" for number in range(1100))
+    assert chat_round_trip(rows).first().loss_sha256 == sha256(answers.encode()).hexdigest()

@@ -8,7 +8,7 @@ prompt. That is reported, and the turns are then probed in the final output inst
 
 from collections.abc import Collection, Iterator, Sequence
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, groupby, starmap
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from wardlake.llm.chat_templates import TAGGED, ChatTemplate, Render, Turn
 
-EXAMPLES = """conv_id long, part long, text string, first_rewrite int,
+EXAMPLES = """conv_id long, part long, piece long, text string, first_rewrite int,
     turns array<struct<role: string, start: long, end: long, text_start: long, text_end: long>>,
     loss_spans array<struct<start: long, end: long>>"""
 
@@ -57,7 +57,7 @@ def format_conversations(
     An example has the formatted ``text``, its ``turns``, the ``loss_spans`` that hold the texts of ``trained_roles``,
     and ``first_rewrite``, which is null unless the template rewrote history. Spans are in code points from 0, and
     exclude their end. A long conversation is cut into parts of ``turns_per_part`` turn numbers, each an example of its
-    own, so that no task holds all of it.
+    own, so that no task holds all of it. A part with more rows than that, because numbers repeat, is cut into pieces.
 
     A null role or text is empty. Rows without a turn number come last in part 0. Rows with the same number are all
     kept, ordered by role and text. Rows without a ``conv_id`` form one conversation.
@@ -70,7 +70,8 @@ def format_conversations(
         *(F.coalesce(F.col(name), F.lit("")).cast("binary").alias(name) for name in Turn._fields),
     )
     ordered = rows.repartition("conv_id", "part").sortWithinPartitions(*map(F.asc_nulls_last, rows.columns))
-    return ordered.mapInArrow(partial(_examples, template, trained_roles, to_arrow_type(schema)), schema)
+    examples = partial(_examples, template, trained_roles, turns_per_part, to_arrow_type(schema))
+    return ordered.mapInArrow(examples, schema)
 
 
 def locate_turns(render: Render, turns: Sequence[Turn]) -> Rendering:
@@ -112,9 +113,13 @@ def _common_prefix(one: str, other: str) -> int:
 
 
 def _examples(
-    template: ChatTemplate, trained_roles: Collection[str], row_type: pa.DataType, batches: Iterator[pa.RecordBatch]
+    template: ChatTemplate,
+    trained_roles: Collection[str],
+    most_turns: int,
+    row_type: pa.DataType,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    def example(key: tuple, rows: Iterator[dict]) -> tuple:
+    def example(key: tuple, rows: Sequence[dict]) -> tuple:
         turns = [Turn(*(row[name].decode(errors="replace") for name in Turn._fields)) for row in rows]
         escaped = [Turn(*map(template.escape, turn)) for turn in turns]
         text, spans, first_rewrite = locate_turns(template.render, escaped)
@@ -122,5 +127,6 @@ def _examples(
         return *key, text, first_rewrite, [(turn.role, *span) for turn, span in zip(turns, spans)], loss
 
     parts = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id", "part"))
-    for examples in batched((example(key, rows) for key, rows in parts), _EXAMPLES_PER_BATCH):
+    pieces = (((*key, number), piece) for key, rows in parts for number, piece in enumerate(batched(rows, most_turns)))
+    for examples in batched(starmap(example, pieces), _EXAMPLES_PER_BATCH):
         yield pa.RecordBatch.from_struct_array(pa.array(examples, row_type))

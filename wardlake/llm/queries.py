@@ -75,8 +75,8 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
 
     The parts of a long conversation pass through its digests one at a time, so that none is held whole.
     """
-    examples = format_conversations(turns, TAGGED).drop("turns")
-    return examples.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(_read_back, _CHAT_DIGESTS)
+    examples = format_conversations(turns, TAGGED).drop("turns").repartition("conv_id")
+    return examples.sortWithinPartitions("conv_id", "part", "piece").mapInArrow(_read_back, _CHAT_DIGESTS)
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import by_id, documents, prose
-from wardlake.llm import quality_classifier
 from wardlake.llm.byte_cnn import STRIDE, ByteCnn, Training, fit, untrained
-from wardlake.llm.quality_classifier import SampleBound, train_classifier
+from wardlake.llm.quality_classifier import SampleBound, training_sample
 from wardlake.llm.queries import quality_scores, read_table
 
 
@@ -37,17 +36,13 @@ def test_a_pattern_counts_at_the_end_of_a_long_text_and_across_chunks():
     assert model.probabilities([long[:at] + b"#$#$#" + long[at:] for at in places]).max() < 0.5
 
 
-def test_training_sees_a_bounded_sample_of_usable_labels(spark, monkeypatch):
-    monkeypatch.setattr(quality_classifier, "fit", lambda texts, labels, _: dict(zip(texts, labels, strict=True)))
+def test_training_sees_a_bounded_sample_of_usable_labels(spark):
     docs = documents(spark, [(number, f"{number:010}") for number in range(500)])
-    rows = [(1, 1), (1, 0), (2, None), (None, 1), (999, 1), (3, 0)]
-    assert train_classifier(docs, spark.createDataFrame(rows, "doc_id long, label int")) == {
-        b"0000000001": 0.5,
-        b"0000000003": 0,
-    }
+    labels = spark.createDataFrame([(1, 1), (1, 0), (2, None), (None, 1), (999, 1), (3, 0)], "doc_id long, label int")
+    assert sorted(training_sample(docs, labels).collect()) == [(1, b"0000000001", 0.5), (3, b"0000000003", 0)]
     labels = docs.selectExpr("doc_id", "1 AS label")
-    assert len(train_classifier(docs, labels, SampleBound(documents=20))) == 20
-    assert len(train_classifier(docs, labels, SampleBound(text_bytes=75))) == 7
+    assert training_sample(docs, labels, SampleBound(documents=20)).count() == 20
+    assert training_sample(docs, labels, SampleBound(text_bytes=75)).count() == 7
 
 
 def test_accuracy_on_held_out_documents(spark, sample_dir):

@@ -6,11 +6,13 @@ where it lies, without a shuffle. It sees nothing but the text.
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.batches import annotate, text_bytes
-from wardlake.llm.byte_cnn import ByteCnn, Training, fit
+from wardlake.llm.byte_cnn import ByteCnn, Training, fit, untrained
 from wardlake.llm.frames import bounded_sample
 
 
@@ -22,23 +24,34 @@ class SampleBound:
     text_bytes: int = 32 * 2**20
 
 
-def train_classifier(
-    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), training: Training = Training()
-) -> ByteCnn:
-    """Fit a network to ``labels`` (``doc_id`` and a ``label`` of 0 or 1), on a seeded sample of whole texts.
+def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), seed: int = 0) -> DataFrame:
+    """A seeded sample of whole texts, each with its ``label`` from ``labels`` (``doc_id`` and a ``label`` of 0 or 1).
 
-    Null labels are ignored, and several labels of one document are averaged. A null text is empty. Without any
-    labelled document the network gives every text one half.
+    Null labels are ignored, and several labels of one document are averaged. A null text is empty.
     """
     known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
-    draw = F.xxhash64(F.lit(training.seed), "doc_id")
+    draw = F.xxhash64(F.lit(seed), "doc_id")
     chosen = bounded_sample(known.groupBy("doc_id").agg(F.avg("label").alias("label")), draw, bound.documents)
     texts = docs.select("doc_id", text_bytes()).where(F.length("text") <= bound.text_bytes)
     examples = texts.join(F.broadcast(chosen), "doc_id").distinct()
-    bytes_so_far = F.sum(F.length("text")).over(Window.orderBy(draw, "text"))
-    within_bound = examples.withColumn("bytes_so_far", bytes_so_far).where(F.col("bytes_so_far") <= bound.text_bytes)
-    sample = within_bound.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return fit(sample["text"].to_pylist(), sample["label"].to_numpy(), training)
+    fits = F.sum(F.length("text")).over(Window.orderBy(draw, "text")) <= bound.text_bytes
+    return examples.withColumn("fits", fits).where("fits").drop("fits")
+
+
+def train_classifier(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), training: Training = Training()
+) -> ByteCnn:
+    """Fit a network to the ``training_sample``, in one task. Without any labelled document it gives one half."""
+
+    def fitted(sample: pa.Table) -> pa.Table:
+        ordered = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        model = fit(ordered["text"].to_pylist(), ordered["label"].to_numpy(), training)
+        return pa.table({name: [weights.ravel()] for name, weights in model._asdict().items()})
+
+    schema = ", ".join(f"`{name}` array<float>" for name in ByteCnn._fields)
+    rows = training_sample(docs, labels, bound, training.seed).groupBy().applyInArrow(fitted, schema).collect()
+    start = untrained(training)
+    return ByteCnn(*(np.float32(flat).reshape(like.shape) for flat, like in zip(rows[0], start))) if rows else start
 
 
 def score_quality(docs: DataFrame, model: ByteCnn) -> DataFrame:

@@ -47,7 +47,8 @@ def test_portions_cover_everything_and_isolate_heavy_elements():
 @given(*[st.lists(st.sampled_from([0, 1, 2, 2**40 + 1, 2**64 - 1]))] * 2)
 def test_key_index_finds_all_equal_pairs(keys, probes):
     found = KeyIndex(np.array(keys, np.uint64)).matches(np.array(probes, np.uint64))
-    assert sorted(zip(*found)) == [(p, k) for p, probe in enumerate(probes) for k, key in enumerate(keys) if key == probe]
+    equal = [(p, k) for p, probe in enumerate(probes) for k, key in enumerate(keys) if key == probe]
+    assert sorted(zip(*found)) == equal
 
 
 @pytest.mark.parametrize("count", [0, 1, 63, 64, 50_000])

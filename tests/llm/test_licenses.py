@@ -33,12 +33,13 @@ def test_coverage_counts_the_words_that_survive_edits(spark):
 
 
 def test_lookalikes_are_no_notices(spark):
-    texts = ["Released under the Acme License.", "Licensed under the Apache License, Version 1.1", "all", "rights", None]
-    assert notices(spark, [*texts, "reserved", "the rights of all are reserved"]) == [[]] * 7
+    texts = ["Released under the Acme License.", "Licensed under the Apache License, Version 1.1"]
+    assert notices(spark, [*texts, "all", "rights", None, "reserved", "the rights of all are reserved"]) == [[]] * 7
 
 
 def test_all_notices_of_a_long_text_are_listed_in_order(spark):
-    text = f"{'All rights reserved. ' * 50} {prose(100_000, 1)} Licensed under CC BY-NC 4.0. Released under the MIT License"
+    ending = "Licensed under CC BY-NC 4.0. Released under the MIT License"
+    text = f"{'All rights reserved. ' * 50} {prose(100_000, 1)} {ending}"
     [found] = notices(spark, [text])
     assert [name for name, _, _ in found] == ["All-Rights-Reserved"] * 50 + ["CC-BY-NC-4.0", "MIT"]
 

@@ -15,8 +15,8 @@ from wardlake.llm.quality_classifier import score_quality, train_classifier
 from wardlake.llm.quality_rules import apply_host_rules, apply_page_rules
 from wardlake.llm.secret_scan import find_secrets, labelled_samples, train_randomness
 
-CLASHING = """size target weight repeats taken last_draw leaks contaminated licenses secrets n_lines n_dropped label SCORE
-predicted stamp head component_id n_words page_failed kept host_rejected pages document""".split()
+CLASHING = """size target weight repeats taken last_draw leaks contaminated licenses secrets n_lines n_dropped
+label SCORE predicted stamp head component_id n_words page_failed kept host_rejected pages document""".split()
 BYSTANDER = "a.b c"
 
 
@@ -45,7 +45,11 @@ OPERATORS = {
         "size(secrets) = 0",
         "forall(secrets, span -> span.kind = 'random')",
     ),
-    "lines": (lambda docs, scratch: drop_common_lines(docs, index_lines(docs, scratch)), "n_lines = 1", "n_dropped = 0"),
+    "lines": (
+        lambda docs, scratch: drop_common_lines(docs, index_lines(docs, scratch)),
+        "n_lines = 1",
+        "n_dropped = 0",
+    ),
     "classifier": (classified, "predicted IN (0, 1)", "score BETWEEN 0 AND 1"),
     "language model": (
         lambda docs, scratch: score_texts(docs, train_model(docs, scratch, passes=1)),

@@ -14,7 +14,8 @@ from wardlake.llm.secret_scan import find_secrets, labelled_samples, train_rando
 ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 IDENTIFIERS = """getElementsByTagNameNS AbstractSingletonProxyFactoryBean maximum_number_of_retries_allowed
 DEFAULT_SOCKET_TIMEOUT_MILLIS usr/local/share/applications internationalization_support quarterly-report-2023-final
-NullPointerExceptionHandler src/main/resources/templates 4111111111111111222233334444 ------------------------""".split()
+NullPointerExceptionHandler src/main/resources/templates 4111111111111111222233334444
+------------------------""".split()
 
 
 @pytest.fixture(scope="module")

@@ -6,6 +6,7 @@ Each stage takes what the one before it kept. All but the last return the column
 """
 
 import argparse
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,11 +70,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    scratch = _prepare(spark)
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is written to the shared folder and read again, and is removed once the next one is written.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), nullcontext()
     for _, stage in STAGES:
-        docs = scratch.hold(stage(spark, docs, sf_dir))
+        scratch = _prepare(spark)
+        with previous:
+            docs = scratch.hold(stage(spark, docs, sf_dir))
+        previous = scratch
     return docs
 
 

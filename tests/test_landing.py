@@ -91,7 +91,7 @@ def test_csv_extracts_keep_quoted_commas_and_line_breaks(scratch, tmp_path, endi
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 2**20])
-def test_csv_records_are_the_same_whether_a_file_is_split_or_not(spark, scratch, tmp_path, monkeypatch, whole_file_bytes):
+def test_whole_and_split_csv_files_give_the_same_records(spark, scratch, tmp_path, monkeypatch, whole_file_bytes):
     monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", whole_file_bytes)
     monkeypatch.setattr(csv_records, "LINES_PER_BLOCK", 50)
     # Deliberately damaged text, with quotes in all places.

@@ -43,9 +43,11 @@ def test_plan_of_treatment(run_over):
         return f'<{kind}><code code="{name[0]}" displayName="{name}"/><effectiveTime value="20240301"/></{kind}>'
 
     grouped = f"<component>{planned('observation', 'Weigh')}</component><component/>"
-    table = "<tr><td>Date</td><td>Goal</td><td>Instructions</td></tr><tr><td>2024-04-01</td><td>Walk</td><td>Daily</td></tr>"
+    table = "<tr><td>Date</td><td>Goal</td><td>Instructions</td></tr>"
+    table += "<tr><td>2024-04-01</td><td>Walk</td><td>Daily</td></tr>"
+    rivals = planned("observation", "Lost") + planned("procedure", "Scan")
     sections = (
-        f"<title>PLAN OF TREATMENT</title><entry>{planned('observation', 'Lost')}{planned('procedure', 'Scan')}</entry>",
+        f"<title>PLAN OF TREATMENT</title><entry>{rivals}</entry>",
         f'<code code=" 18776-5 "/><entry><organizer>{grouped}</organizer></entry>',
         f'<templateId/><templateId root="2.16.840.1.113883.10.20.22.2.10"/><text><table>{table}</table></text>',
         f"<title>Treatment</title><entry>{planned('act', 'Elsewhere')}</entry>",

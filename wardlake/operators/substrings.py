@@ -39,8 +39,8 @@ def candidate_terms(rows: DataFrame, text: str, terms: DataFrame, term: str, key
         return lookup(hashed, pieces, ["_hash"], "inner").drop("_hash")
 
     in_texts = pieces_of(rows, text, F.concat(*(_cuts(text, n) for n in _PIECE_LENGTHS)))
-    in_terms = pieces_of(terms, term, F.coalesce(*(F.when(F.length(term) >= n, _cuts(term, n)) for n in _PIECE_LENGTHS)))
-    counted = lookup(in_terms, in_texts.groupBy("_piece").count(), ["_piece"])
+    longest_cuts = F.coalesce(*(F.when(F.length(term) >= n, _cuts(term, n)) for n in _PIECE_LENGTHS))
+    counted = lookup(pieces_of(terms, term, longest_cuts), in_texts.groupBy("_piece").count(), ["_piece"])
     anchors = counted.groupBy("_hash").agg(F.min_by("_piece", F.struct("count", "_piece")).alias("_piece"))
     asked = with_pieces(rows, text, in_texts.join(anchors.select("_piece").distinct(), "_piece", "left_semi"))
     return lookup(asked, with_pieces(terms, term, anchors), [*keys, "_piece"], "inner").drop("_piece")

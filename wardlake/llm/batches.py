@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -11,6 +11,17 @@ from pyspark.sql.types import StructType
 from wardlake.llm.frames import text_or_empty, with_fields
 from wardlake.llm.words import SPLIT_BYTES, text_portions
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small, unless it has its own setting.
+
+    Executors and their Python workers keep the memory that their largest batch needed.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def text_bytes() -> Column:
     """The column ``text`` as UTF-8, with null as empty. As bytes, a damaged text cannot fail its batch."""

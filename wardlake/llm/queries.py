@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from wardlake.llm.batches import limit_batches
 from wardlake.llm.chat import format_conversations
 from wardlake.llm.chat_templates import TAGGED, read_tagged, unescape
 from wardlake.llm.decontamination import find_leaks
@@ -155,6 +156,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_batches(spark)
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 

@@ -50,6 +50,7 @@ def tangled_corpus():
     [
         (Similarity(), Blocking()),
         (Similarity(), Blocking(entries_per_shard=2500, entries_per_block=1500, rows_per_block=16)),
+        (Similarity(), Blocking(entries_per_shard=100)),
         (Similarity(2, 55), Blocking(entries_per_block=2000, rows_per_block=30)),
     ],
 )
@@ -59,10 +60,12 @@ def test_classes_equal_those_of_all_pairs(spark, scratch, similarity, blocking):
     assert sorted(found.collect()) == all_pairs(rows, similarity)
 
 
-def test_crowds_of_copies_keep_all_their_links(spark, scratch):
+@pytest.mark.parametrize("entries_per_shard", [Blocking.entries_per_shard, 1000])
+def test_crowds_of_copies_keep_all_their_links(spark, scratch, entries_per_shard):
     near, exact = prose(100, "near"), prose(100, "exact")
     rows = [(number, f"{near} own{number}" if number < 1500 else exact) for number in range(2500)]
-    found = by_id(near_duplicate_classes(documents(spark, rows), scratch, blocking=Blocking(rows_per_block=256)))
+    blocking = Blocking(entries_per_shard, rows_per_block=256)
+    found = by_id(near_duplicate_classes(documents(spark, rows), scratch, blocking=blocking))
     assert [(found[number]["component_id"], found[number]["n_links"]) for number in range(2500)] == (
         [(0, 1499)] * 1500 + [(1500, 999)] * 1000
     )

@@ -86,3 +86,10 @@ def test_the_report_learns_only_from_documents_that_are_not_held_out(spark, smal
     assert_scores(found, texts, textbook)
     assert {doc_id for doc_id, row in found.items() if row["held_out"]} == held_out
     assert {row["train_tokens"] for row in found.values()} == {textbook.tokens}
+
+
+def test_hundreds_of_shards_give_the_same_model(spark, scratch):
+    texts = {number: prose(number % 25, number % 70, vocabulary=30) for number in range(100)}
+    docs = documents(spark, texts.items())
+    model = train_model(docs, scratch, passes=1, text_per_shard=20)
+    assert_scores(by_id(score_texts(docs, model)), texts, TextbookModel(list(texts.values()), 3))

@@ -48,6 +48,12 @@ def test_an_index_cleans_other_documents_without_a_shuffle(spark, scratch):
     assert "Exchange" not in plan_of(result)
 
 
+def test_hundreds_of_shards_hold_every_line(spark, scratch):
+    docs = documents(spark, [(number, prose(10, number // 5)) for number in range(2000)])
+    found = by_id(drop_common_lines(docs, index_lines(docs, scratch, keys_per_shard=2)))
+    assert [found[number]["n_dropped"] for number in range(2000)] == [1, 1, 1, 1, 0] * 400
+
+
 def test_the_report_equals_its_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")

@@ -9,7 +9,7 @@ in the low ones. That keeps different texts under one id apart.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,9 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.arrays import KeyIndex, bounds_of, distinct, groups, mix, narrow, ranges, runs, window_hashes
+from wardlake.llm.arrays import KeyIndex, bounds_of, distinct, mix, narrow, ranges, runs, window_hashes
 from wardlake.llm.batches import text_bytes
-from wardlake.llm.shards import PARCELS, Arrays, each_shard, parcels, shard_count, shard_of
+from wardlake.llm.shards import PARCELS, Arrays, Sender, by_lane, each_shard, parcels, plan_routes, shard_of
 from wardlake.llm.words import SPLIT_BYTES, split_words, text_portions
 from wardlake.sources.scratch import Scratch
 
@@ -62,7 +62,7 @@ class _Rows(NamedTuple):
         """The shard in which each row is put together."""
         return shard_of(mix(self.ids.view(np.uint64) ^ self.stamps.view(np.uint64)), shards)
 
-    def send(self, entries: np.ndarray, destinations: np.ndarray) -> pa.RecordBatch:
+    def send(self, entries: np.ndarray, destinations: np.ndarray, lanes: int) -> pa.RecordBatch:
         """Parcels that take these entries, given in ascending order, to their shards."""
         owners = self.owners()
 
@@ -71,7 +71,23 @@ class _Rows(NamedTuple):
             rows = owners[chosen[starts]]
             return _Rows(self.ids[rows], self.stamps[rows], narrow(lengths), self.columns[chosen])
 
-        return parcels((shard, part(entries[positions])) for shard, positions in groups(destinations))
+        return parcels((lane, part(entries[positions])) for lane, positions in by_lane(destinations, lanes))
+
+
+class _Salted:
+    """The salted columns and their rough counts. Each task indexes them when it first needs them."""
+
+    def __init__(self, crowded: Broadcast) -> None:
+        self._crowded = crowded
+
+    @cached_property
+    def _index(self) -> KeyIndex:
+        return KeyIndex(self._crowded.value[0])
+
+    def among(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the salted ones among these columns, and their counts."""
+        positions, listed = self._index.matches(columns)
+        return positions, self._crowded.value[1][listed]
 
 
 def shared_incidence(
@@ -83,13 +99,15 @@ def shared_incidence(
     profile_schema = "doc_id long, stamp long, digest long, crowded array<struct<shingle: long, documents: long>>"
     profile = scratch.hold(texts.mapInArrow(partial(_profile, shingle_words), profile_schema))
     documents = profile.select("doc_id", "stamp", "digest", F.shiftright("stamp", 32).alias("size"))
-    shards = shard_count(spark, documents.agg(F.sum("size")).first()[0], entries_per_shard)
-    salted = spark.sparkContext.broadcast(_most_crowded(profile))
+    routes = plan_routes(spark, documents.agg(F.sum("size")).first()[0], entries_per_shard)
+    salted = _Salted(spark.sparkContext.broadcast(_most_crowded(profile)))
 
-    entries = texts.where("doc_id IS NOT NULL").mapInArrow(partial(_by_column, shingle_words, salted, shards), PARCELS)
-    shared = each_shard(entries, shards, width, partial(_rank_columns, salted, shards), PARCELS)
+    by_column, by_row = partial(_send_by_column, salted, routes.shards), partial(_send_by_row, routes.shards)
+    identified = texts.where("doc_id IS NOT NULL")
+    entries = identified.mapInArrow(partial(_entries, shingle_words, by_column, routes.lanes), PARCELS)
+    shared = each_shard(entries, routes, width, by_column, partial(_rank_columns, salted, *routes), PARCELS)
     row_schema = "doc_id long, stamp long, anchor long, columns array<long>"
-    return Incidence(documents, each_shard(shared, shards, width, partial(_assemble_rows, percent), row_schema))
+    return Incidence(documents, each_shard(shared, routes, width, by_row, partial(_assemble_rows, percent), row_schema))
 
 
 def _shingle_sets(rows: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -133,38 +151,45 @@ def _most_crowded(profile: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingles.view(np.uint64), documents
 
 
-def _by_column(
-    shingle_words: int, salted: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]
+def _entries(
+    shingle_words: int, send: Sender, lanes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send each entry to the shard of its column, or to that of its row if the column is salted."""
-    salted_columns = KeyIndex(salted.value[0])
     for batch in batches:
         for part in text_portions(batch, _PORTION_BYTES):
             sets = _shingle_sets(part, shingle_words)
             names = np.stack([part["doc_id"].to_numpy(), _stamps_and_digests(sets)[0]])
             (ids, stamps), firsts = np.unique(names, axis=1, return_index=True)
             sets = [sets[first] for first in firsts]
-            rows = _Rows(ids, stamps, np.array([len(shingles) for shingles in sets]), np.concatenate(sets))
-            destinations = shard_of(rows.columns, shards)
-            spread, _ = salted_columns.matches(rows.columns)
-            destinations[spread] = rows.home_shards(shards)[rows.owners()[spread]]
-            yield rows.send(np.arange(len(destinations)), destinations)
+            yield send(lanes, _Rows(ids, stamps, np.array([len(shingles) for shingles in sets]), np.concatenate(sets)))
+
+
+def _send_by_column(salted: _Salted, shards: int, lanes: int, arrays: Arrays) -> pa.RecordBatch:
+    """Send each entry to the shard of its column, or to that of its row if the column is salted."""
+    rows = _Rows(*arrays)
+    destinations = shard_of(rows.columns, shards)
+    spread, _ = salted.among(rows.columns)
+    destinations[spread] = rows.home_shards(shards)[rows.owners()[spread]]
+    return rows.send(np.arange(len(destinations)), destinations, lanes)
+
+
+def _send_by_row(shards: int, lanes: int, arrays: Arrays) -> pa.RecordBatch:
+    rows = _Rows(*arrays)
+    return rows.send(np.arange(len(rows.columns)), rows.home_shards(shards)[rows.owners()], lanes)
 
 
-def _rank_columns(salted: Broadcast, shards: int, _shard: int, arrays: Arrays) -> pa.RecordBatch:
+def _rank_columns(salted: _Salted, shards: int, lanes: int, _shard: int, arrays: Arrays) -> pa.RecordBatch:
     """Count each column's documents, and send the entries of shared columns to the shards of their rows."""
     rows = _Rows(*arrays)
     order = np.argsort(rows.columns)
     _, lengths = runs(rows.columns[order])
     documents = np.empty(len(order), np.int64)
     documents[order] = np.repeat(lengths, lengths)
-    salted_columns, salted_counts = salted.value
-    spread, listed = KeyIndex(salted_columns).matches(rows.columns)
-    documents[spread] = salted_counts[listed]
+    spread, rough_counts = salted.among(rows.columns)
+    documents[spread] = rough_counts
 
     ranked = np.log2(documents).astype(np.uint64) << _HASH_BITS | rows.columns & 2**_HASH_BITS - 1
     shared = np.flatnonzero(documents > 1)
-    return rows._replace(columns=ranked).send(shared, rows.home_shards(shards)[rows.owners()[shared]])
+    return rows._replace(columns=ranked).send(shared, rows.home_shards(shards)[rows.owners()[shared]], lanes)
 
 
 def _assemble_rows(percent: int, _shard: int, arrays: Arrays) -> pa.RecordBatch:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wardlake.llm.arrays import groups, narrow
 from wardlake.llm.batches import annotate, text_bytes
 from wardlake.llm.perfect_hash import PerfectHash
-from wardlake.llm.shards import PARCELS, Arrays, ShardFiles, deal, shard_count, shard_of
+from wardlake.llm.shards import PARCELS, Arrays, ShardFiles, deal, plan_routes, shard_of
 from wardlake.llm.words import text_portions
 from wardlake.sources.scratch import Scratch
 
@@ -65,8 +65,10 @@ def index_lines(docs: DataFrame, scratch: Scratch, min_chars: int = 40, keys_per
             F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("keeper")
         )
     )
-    files = ShardFiles(scratch.new_path("lines"), shard_count(docs.sparkSession, counted.count(), keys_per_shard))
-    files.fill(counted.mapInArrow(partial(_to_shards, files.shards), PARCELS), len(counted.columns), _build_shard)
+    shards, lanes = plan_routes(docs.sparkSession, counted.count(), keys_per_shard)
+    files = ShardFiles(scratch.new_path("lines"), shards)
+    sent = counted.mapInArrow(partial(_to_lanes, shards, lanes), PARCELS)
+    files.fill(sent, lanes, len(counted.columns), partial(_send, shards), _build_shard)
     return LineIndex(files, min_chars)
 
 
@@ -103,11 +105,14 @@ def _occurrences(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             yield pa.record_batch({"high": high, "low": low, "doc_id": part["doc_id"].take(keys.text)})
 
 
-def _to_shards(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_lanes(shards: int, lanes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         high, low, counts, keepers = (column.to_numpy() for column in batch.columns)
-        high, low = high.view(np.uint64), low.view(np.uint64)
-        yield deal((shard_of(high, shards), [high, low, counts, keepers]))
+        yield _send(shards, lanes, [high.view(np.uint64), low.view(np.uint64), counts, keepers])
+
+
+def _send(shards: int, lanes: int, arrays: Arrays) -> pa.RecordBatch:
+    return deal(lanes, (shard_of(arrays[0], shards), arrays))
 
 
 def _build_shard(arrays: Arrays) -> Arrays:

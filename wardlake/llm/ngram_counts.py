@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from wardlake.llm.arrays import GOLDEN, bounds_of, portions, sequence_hashes
 from wardlake.llm.batches import text_bytes
 from wardlake.llm.count_tables import CountTable, sum_by
-from wardlake.llm.shards import PARCELS, Arrays, ShardFiles, deal, each_shard, parcels, run_out, shard_count, shard_of
+from wardlake.llm.shards import PARCELS, Arrays, ShardFiles, deal, each_shard, parcels, plan_routes, run_out, shard_of
 from wardlake.llm.words import SPLIT_BYTES, split_words, text_portions
 from wardlake.sources.scratch import Scratch
 
@@ -92,7 +92,8 @@ def count_ngrams(
 ) -> tuple[NgramCounts, list[Totals]]:
     """The counts of all rows, and their totals for each length from 1. Those of the plain word counts come first."""
     spark, texts = docs.sparkSession, docs.select(text_bytes())
-    shards = shard_count(spark, texts.agg(F.sum(F.length("text") + 1)).first()[0], text_per_shard * passes)
+    routes = plan_routes(spark, texts.agg(F.sum(F.length("text") + 1)).first()[0], text_per_shard * passes)
+    shards, lanes = routes
 
     def files(name: str) -> ShardFiles:
         return ShardFiles(scratch.new_path(name), shards * passes)
@@ -106,10 +107,11 @@ def count_ngrams(
         contexts={length: CountTable(files("contexts"), _FOLLOWER_SUMS) for length in range(1, order)},
     )
     for number in range(passes):
-        sent = texts.mapInArrow(partial(_count_portions, counts, number), PARCELS)
+        sent = texts.mapInArrow(partial(_count_portions, counts, lanes, number), PARCELS)
         for length in range(order, 0, -1):
             width = length + 2 + 1 + _FOLLOWER_SUMS
-            sent = each_shard(sent, shards, width, partial(_store_level, counts, number, length), PARCELS)
+            store = partial(_store_level, counts, lanes, number)
+            sent = each_shard(sent, routes, width, partial(_send, counts), store, PARCELS)
         run_out(sent)
 
     schema = ", ".join(f"{name} long" for name in ("length", *Totals._fields))
@@ -129,7 +131,9 @@ def ngrams_of(texts: Sequence[bytes], order: int) -> Iterator[tuple[Arrays, np.n
         yield columns, tokens
 
 
-def _count_portions(counts: NgramCounts, number: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_portions(
+    counts: NgramCounts, lanes: int, number: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def in_pass(columns: Arrays) -> Arrays:
         chosen = np.flatnonzero(shard_of(columns[-2], counts.passes) == number)
         return [column[chosen] for column in columns]
@@ -140,23 +144,31 @@ def _count_portions(counts: NgramCounts, number: int, batches: Iterator[pa.Recor
             pieces = [in_pass(columns) for columns, _ in ngrams_of(part["text"].to_pylist(), counts.order)]
             columns = [np.concatenate(column) for column in zip(*pieces)]
             ones = np.ones(len(columns[0]), np.uint8)
-            yield _send(counts, columns, [ones, ones], no_contexts)
+            yield _send(counts, lanes, [*columns, ones, ones, *no_contexts])
 
 
-def _send(counts: NgramCounts, columns: Arrays, values: Arrays, contexts: Arrays) -> pa.RecordBatch:
+def _parts_of(arrays: Arrays) -> tuple[Arrays, Arrays, Arrays]:
+    """A parcel has the words of n-grams, their adjusted and plain counts, and the keys and sums of contexts."""
+    contexts = len(arrays) - 1 - _FOLLOWER_SUMS
+    return arrays[: contexts - 2], arrays[contexts - 2 : contexts], arrays[contexts:]
+
+
+def _send(counts: NgramCounts, lanes: int, arrays: Arrays) -> pa.RecordBatch:
     """Sum the values of equal n-grams and those of equal contexts, and send each sum to its shard."""
+    columns, values, contexts = _parts_of(arrays)
     firsts, keys, sums = sum_by(sequence_hashes(columns), *values)
     _, context_keys, context_sums = sum_by(*contexts)
     return deal(
+        lanes,
         (counts.shard_in_pass(keys), [*(column[firsts] for column in columns), *sums]),
         (counts.shard_in_pass(context_keys), [context_keys, *context_sums]),
     )
 
 
-def _store_level(counts: NgramCounts, number: int, length: int, shard: int, arrays: Arrays) -> pa.RecordBatch:
+def _store_level(counts: NgramCounts, lanes: int, number: int, shard: int, arrays: Arrays) -> pa.RecordBatch:
     """Store a shard's n-grams and contexts of one length, and send on what the next shorter ones need."""
-    columns, values, contexts = arrays[:length], arrays[length : length + 2], arrays[length + 2 :]
-    file = counts.file_number(shard, number)
+    columns, values, contexts = _parts_of(arrays)
+    length, file = len(columns), counts.file_number(shard, number)
     if length < counts.order:
         counts.contexts[length].write(file, *sum_by(*contexts)[1:])
     firsts, keys, (adjusted, plain) = sum_by(sequence_hashes(columns), *values)
@@ -167,7 +179,7 @@ def _store_level(counts: NgramCounts, number: int, length: int, shard: int, arra
     adjusted = np.where(columns[0] == _START, plain, adjusted)
     counts.grams[length].write(file, keys, [adjusted])
     followers = [sequence_hashes(columns[:-1]), adjusted, adjusted == 1, adjusted == 2, adjusted > 2]
-    return _send(counts, columns[1:], [np.ones(len(keys), np.uint8), plain], followers)
+    return _send(counts, lanes, [*columns[1:], np.ones(len(keys), np.uint8), plain, *followers])
 
 
 def _finish_shards(counts: NgramCounts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,11 +2,18 @@
 
 A corpus has hundreds of hashes per document, and a Spark row for each would be mostly overhead. So a task sends
 each shard one *parcel*: a row that holds that shard's part of several arrays.
+
+Shards have a bounded size, so their number grows with the corpus, and parcels for each would shrink to single values.
+Many shards therefore share a *lane*, which is one partition of the shuffle. The task at its end deals what arrives
+into parcels for its own shards, and Spark sorts these, on disk if need be, so that the task holds one shard at a time.
 """
 
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
@@ -20,12 +27,29 @@ from wardlake.llm.arrays import groups
 
 PARCELS = "shard int, arrays binary"
 
+# Parcels for so many lanes are still large, so no more shards than that need to share one.
+_MIN_LANES = 64
+
 Arrays = Sequence[np.ndarray]
+# Deals arrays into parcels for the given number of lanes. A shard's lane is its number modulo that.
+Sender = Callable[[int, Arrays], pa.RecordBatch]
+
+
+class Routes(NamedTuple):
+    """How many ``shards`` there are, and through how many ``lanes`` they are reached."""
+
+    shards: int
+    lanes: int
+
 
+def plan_routes(spark: SparkSession, total: int | None, per_shard: int) -> Routes:
+    """Enough shards to keep each within ``per_shard``, and enough lanes to keep all cores busy.
 
-def shard_count(spark: SparkSession, total: int | None, per_shard: int) -> int:
-    """Enough shards to keep each within ``per_shard`` and all cores busy."""
-    return max(math.ceil((total or 0) / per_shard), spark.sparkContext.defaultParallelism)
+    A lane never has more shards than there are lanes. ``spark.default.parallelism`` overrides the number of cores.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    shards = max(math.ceil((total or 0) / per_shard), cores)
+    return Routes(shards, min(shards, max(_MIN_LANES, 2 * cores, math.ceil(math.sqrt(shards)))))
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -34,37 +58,56 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 
 def parcels(contents: Iterable[tuple[int, Arrays]]) -> pa.RecordBatch:
-    """A parcel for each pair of a shard and its arrays."""
+    """A parcel for each pair of a shard, or the first shard of a lane, and its arrays."""
     rows = [(shard, _pack(arrays)) for shard, arrays in contents]
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct({"shard": pa.int32(), "arrays": pa.binary()})))
 
 
-def deal(*tables: tuple[np.ndarray, Arrays]) -> pa.RecordBatch:
-    """Parcels with each shard's rows of every table. A table is the shard of each row and its columns."""
-    by_shard = [dict(groups(destinations)) for destinations, _ in tables]
+def by_lane(destinations: np.ndarray, lanes: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each lane that leads to some of these shards, with their positions in ascending order."""
+    return groups(destinations.astype(np.uint32) % np.uint32(lanes))
+
+
+def deal(lanes: int, *tables: tuple[np.ndarray, Arrays]) -> pa.RecordBatch:
+    """Parcels with each lane's rows of every table. A table is the shard of each row and its columns."""
+    chosen = [dict(by_lane(destinations, lanes)) for destinations, _ in tables]
 
-    def share(shard: int) -> Arrays:
-        return [column[rows.get(shard, slice(0))] for rows, (_, columns) in zip(by_shard, tables) for column in columns]
+    def share(lane: int) -> Arrays:
+        return [column[rows.get(lane, slice(0))] for rows, (_, columns) in zip(chosen, tables) for column in columns]
 
-    return parcels((shard, share(shard)) for shard in set().union(*by_shard))
+    return parcels((lane, share(lane)) for lane in set().union(*chosen))
 
 
 def each_shard(
-    sent: DataFrame, shards: int, width: int, work: Callable[[int, Arrays], pa.RecordBatch], schema: str
+    sent: DataFrame,
+    routes: Routes,
+    width: int,
+    send: Sender,
+    work: Callable[[int, Arrays], pa.RecordBatch],
+    schema: str,
 ) -> DataFrame:
-    """Shuffle parcels of ``width`` arrays, and call ``work`` with each shard's number and its arrays end to end.
+    """Shuffle the parcels of ``width`` arrays that ``send`` made, and call ``work`` for each shard.
 
-    It is also called for a shard that was sent nothing.
+    It gets the shard's number and its arrays end to end, also if the shard was sent nothing.
     """
+    nothing = [np.empty(0, np.uint64)] * width
+
+    def deal_to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield parcels((shard, nothing) for shard in range(TaskContext.get().partitionId(), routes.shards, routes.lanes))
+        for arrays in (_end_to_end(batch["arrays"]) for batch in batches):
+            if any(map(len, arrays)):
+                yield send(routes.shards, arrays)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contents = (_unpack(parcel.as_buffer()) for batch in batches for parcel in batch["arrays"])
-        arrays = [np.concatenate([part for part in parts if len(part)] or parts[:1]) for parts in zip(*contents)]
-        yield work(TaskContext.get().partitionId(), arrays)
+        rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["arrays"]))
+        for shard, own in groupby(rows, itemgetter(0)):
+            yield work(shard, _end_to_end(parcel for _, parcel in own))
 
-    nothing = F.lit(_pack([np.empty(0, np.uint64)] * width))
-    roll_call = sent.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"), nothing.alias("arrays"))
-    return sent.unionByName(roll_call).repartitionById(shards, "shard").mapInArrow(receive, schema)
+    lanes = sent.sparkSession.range(routes.lanes).select(F.col("id").cast("int").alias("shard"))
+    arrived = sent.unionByName(lanes.withColumn("arrays", F.lit(_pack(nothing)))).repartitionById(routes.lanes, "shard")
+    if routes.lanes < routes.shards:
+        arrived = arrived.mapInArrow(deal_to_shards, PARCELS).sortWithinPartitions("shard")
+    return arrived.mapInArrow(receive, schema)
 
 
 def run_out(work: DataFrame) -> None:
@@ -89,14 +132,14 @@ class ShardFiles:
         self._open: dict[int, Arrays] = {}
         self._loaded_bytes = 0
 
-    def fill(self, sent: DataFrame, width: int, build: Callable[[Arrays], Arrays]) -> None:
-        """Write for each shard the arrays that ``build`` makes of the parcels sent to it."""
+    def fill(self, sent: DataFrame, lanes: int, width: int, send: Sender, build: Callable[[Arrays], Arrays]) -> None:
+        """Write for each shard the arrays that ``build`` makes of what ``send`` addressed to it."""
 
         def store(shard: int, arrays: Arrays) -> pa.RecordBatch:
             self.write(shard, build(arrays))
             return parcels([])
 
-        run_out(each_shard(sent, self.shards, width, store, PARCELS))
+        run_out(each_shard(sent, Routes(self.shards, lanes), width, send, store, PARCELS))
 
     def write(self, shard: int, arrays: Arrays) -> None:
         """Store a shard. It appears whole or not at all, so a task may be lost or run twice."""
@@ -126,6 +169,12 @@ class ShardFiles:
         return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", self.folder))
 
 
+def _end_to_end(received: Iterable[pa.BinaryScalar]) -> Arrays:
+    """The arrays of several parcels, joined. Empty ones have no say in the type of the result."""
+    contents = (_unpack(parcel.as_buffer()) for parcel in received)
+    return [np.concatenate([part for part in parts if len(part)] or parts[:1]) for parts in zip(*contents)]
+
+
 def _pack(arrays: Arrays) -> bytes:
     """For each array its type code, seven bytes of length, and its data padded to a multiple of eight bytes."""
     parts = []

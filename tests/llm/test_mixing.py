@@ -29,9 +29,16 @@ def test_a_budget_out_of_reach_fills_the_weighted_sources_to_their_caps(spark, s
     assert found == {"a": 25, "b": 0, "c": 0, "gone": 0}
 
 
-def test_weights_rotate_in_code_point_order_with_null_last(spark):
+def test_weights_rotate_in_code_point_order_with_null_last(spark, scratch):
     docs = documents(spark, [(0, "", source) for source in ["é", None, "b", "B", "", "b"]])
-    assert dict(rotating_weights(docs).collect()) == {"": 3, "B": 1, "b": 2, "é": 3, None: 1}
+    assert dict(rotating_weights(docs, scratch).collect()) == {"": 3, "B": 1, "b": 2, "é": 3, None: 1}
+
+
+def test_weights_rotate_on_across_partitions(spark, scratch):
+    hosts = spark.range(500_000).selectExpr("concat(lpad(id, 6, '0'), '.', md5(string(id))) AS source")
+    weights = rotating_weights(hosts, scratch)
+    assert len(weights.inputFiles()) > 1
+    assert weights.where("weight = array(3, 1, 2)[int(left(source, 6)) % 3]").count() == 500_000
 
 
 def test_samples_are_close_to_the_target_and_depend_only_on_the_seed(spark, scratch):
@@ -39,7 +46,7 @@ def test_samples_are_close_to_the_target_and_depend_only_on_the_seed(spark, scra
 
     def mixed(rows, partitions, mix):
         sized = with_sizes(documents(spark, rows, partitions))
-        return by_id(with_repeats(sized, plan_mix(sized, rotating_weights(sized), scratch, mix), mix))
+        return by_id(with_repeats(sized, plan_mix(sized, rotating_weights(sized, scratch), scratch, mix), mix))
 
     first = mixed(rows, 1, Mix())
     taken = Counter()

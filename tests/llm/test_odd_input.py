@@ -22,7 +22,7 @@ BYSTANDER = "a.b c"
 
 def mixed(docs, scratch):
     sized = with_sizes(docs)
-    return with_repeats(sized, plan_mix(sized, rotating_weights(sized), scratch))
+    return with_repeats(sized, plan_mix(sized, rotating_weights(sized, scratch), scratch))
 
 
 def decontaminated(docs, scratch):

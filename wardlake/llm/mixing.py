@@ -8,7 +8,7 @@ ends as one row per source. Texts are not shuffled.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.frames import WORD, text_or_empty, with_source_facts
@@ -18,6 +18,8 @@ from wardlake.sources.scratch import Scratch
 _DRAW_BITS = 52
 _DOCUMENTS_PER_BLOCK = 100_000
 _MIN_BLOCKS = 256
+# Increasing ids start this far apart in consecutive partitions.
+_IDS_PER_PARTITION = 2**33
 
 
 @dataclass(frozen=True)
@@ -34,10 +36,15 @@ def with_sizes(docs: DataFrame) -> DataFrame:
     return docs.withColumn("size", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long"))
 
 
-def rotating_weights(docs: DataFrame, pattern: Sequence[float] = (3, 1, 2)) -> DataFrame:
-    """A ``weight`` for each ``source``: the pattern, repeated over the sources in code point order with null last."""
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", F.lit(list(pattern))[rank % len(pattern)])
+def rotating_weights(docs: DataFrame, scratch: Scratch, pattern: Sequence[float] = (3, 1, 2)) -> DataFrame:
+    """A ``weight`` for each ``source``: the pattern, repeated over the sources in code point order with null last.
+
+    Each sorted partition ranks its own sources, counting on from those of the partitions before it.
+    """
+    ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    placed = scratch.hold(ordered.withColumn("place", F.monotonically_increasing_id()))
+    ranked = running_sum(placed.withColumn("rank", F.lit(1)), [], F.col("place"), ["rank"], _IDS_PER_PARTITION)
+    return ranked.select("source", F.lit(list(pattern))[(F.col("rank") - 1) % len(pattern)].alias("weight"))
 
 
 def plan_mix(sized: DataFrame, weights: DataFrame, scratch: Scratch, mix: Mix = Mix()) -> DataFrame:

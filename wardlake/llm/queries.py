@@ -53,7 +53,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 3, 1 and 2 in turn."""
     scratch = Scratch(spark).until_exit()
     sized = scratch.hold(with_sizes(read_table(spark, data_dir, "documents")).select("doc_id", "source", "size"))
-    mixed = with_repeats(sized, plan_mix(sized, rotating_weights(sized), scratch))
+    mixed = with_repeats(sized, plan_mix(sized, rotating_weights(sized, scratch), scratch))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "repeats")
 
 

@@ -53,7 +53,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample the documents until their sources weigh 3, 1 and 2 in turn; ``epoch`` numbers the repeats."""
-    return mix_sources(docs, rotating_weights(docs), _prepare(spark))
+    scratch = _prepare(spark)
+    return mix_sources(docs, rotating_weights(docs, scratch), scratch)
 
 
 STAGES = [

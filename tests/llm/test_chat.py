@@ -76,3 +76,12 @@ def test_a_part_whose_turn_numbers_repeat_is_cut_into_pieces(spark):
     assert sizes == [(0, 0, 512), (0, 1, 512), (0, 2, 76)]
     answers = "".join(f"{number:05}" for number in range(1100))
     assert chat_round_trip(rows).first().loss_sha256 == sha256(answers.encode()).hexdigest()
+
+
+def test_gaps_in_the_turn_numbers_do_not_cut_a_conversation(spark):
+    numbers = {1: [-(2**63), -1, 0, 700, 2**63 - 1, None], None: [1000, 2000], 2: [10**9 + 60 * n for n in range(20)]}
+    rows = [(conv_id, number, "user", str(number)) for conv_id, own in numbers.items() for number in own]
+    examples = format_conversations(spark.createDataFrame([*rows, (2, None, "user", "None")], TURNS), turns_per_part=8)
+    found = {(row.conv_id, row.part): [turn.text for turn in read_tagged(row.text)] for row in examples.collect()}
+    parts = {(1, 0): numbers[1], (None, 0): numbers[None], (2, 0): numbers[2][:8], (2, 1): numbers[2][8:16]}
+    assert found == {key: list(map(str, own)) for key, own in (parts | {(2, 2): [*numbers[2][16:], None]}).items()}

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from wardlake.llm.chat_templates import TAGGED, ChatTemplate, Render, Turn
+from wardlake.operators.lookup import lookup
 
 EXAMPLES = """conv_id long, part long, piece long, text string, first_rewrite int,
     turns array<struct<role: string, start: long, end: long, text_start: long, text_end: long>>,
@@ -56,20 +57,22 @@ def format_conversations(
 
     An example has the formatted ``text``, its ``turns``, the ``loss_spans`` that hold the texts of ``trained_roles``,
     and ``first_rewrite``, which is null unless the template rewrote history. Spans are in code points from 0, and
-    exclude their end. A long conversation is cut into parts of ``turns_per_part`` turn numbers, each an example of its
-    own, so that no task holds all of it. A part with more rows than that, because numbers repeat, is cut into pieces.
+    exclude their end. A conversation of more than ``turns_per_part`` turns is cut into parts of about that many, each
+    an example of its own, so that no task holds all of it. A part with more, because its turn numbers repeat or lie
+    close together, is cut into pieces.
 
-    A null role or text is empty. Rows without a turn number come last in part 0. Rows with the same number are all
-    kept, ordered by role and text. Rows without a ``conv_id`` form one conversation.
+    Turn numbers only order the rows, and may have gaps. A null role or text is empty. Rows without a turn number come
+    last. Rows with the same number are all kept, ordered by role and text. Rows without a ``conv_id`` form one
+    conversation.
     """
     schema = StructType.fromDDL(EXAMPLES)
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        F.zeroifnull(F.floor(F.col("turn") / turns_per_part)).alias("part"),
         "turn",
         *(F.coalesce(F.col(name), F.lit("")).cast("binary").alias(name) for name in Turn._fields),
     )
-    ordered = rows.repartition("conv_id", "part").sortWithinPartitions(*map(F.asc_nulls_last, rows.columns))
+    order = map(F.asc_nulls_last, ("conv_id", "part", "turn", *Turn._fields))
+    ordered = _with_parts(rows, turns_per_part).repartition("conv_id", "part").sortWithinPartitions(*order)
     examples = partial(_examples, template, trained_roles, turns_per_part, to_arrow_type(schema))
     return ordered.mapInArrow(examples, schema)
 
@@ -87,6 +90,22 @@ def locate_turns(render: Render, turns: Sequence[Turn]) -> Rendering:
     return Rendering(before, spans, None)
 
 
+def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part``, which cuts a conversation's turn numbers into equal ranges.
+
+    Low numbers always lie in part 0, so most rows need not be joined with the extent of their conversation.
+    """
+    keyed, turn = rows.withColumn("conversation", F.struct("conv_id")), F.col("turn").cast("double")
+    extents = keyed.groupBy("conversation").agg(
+        F.min(turn).alias("first"), F.max(turn).alias("last"), F.count(turn).alias("turns")
+    )
+    progress = F.try_divide(F.coalesce(turn, "last") - F.col("first"), F.col("last") - F.col("first"))
+    part = F.zeroifnull(F.floor(F.round(progress * (F.col("turns") - 1)) / turns_per_part))
+    is_low = (turn < turns_per_part).eqNullSafe(True)
+    later = lookup(keyed.where(~is_low), extents, ["conversation"], "inner").select(*rows.columns, part.alias("part"))
+    return rows.where(is_low).withColumn("part", F.lit(0)).unionByName(later)
+
+
 def _locate_in_final_output(render: Render, turns: Sequence[Turn], first_rewrite: int) -> Rendering:
     """Markers cannot be told to belong to a turn once they have moved, so a turn's span is just its text."""
     output = render(turns)

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from wardlake.llm.chat import format_conversations, locate_turns
+from wardlake.llm.chat_digests import digest_conversations, digest_whole
 from wardlake.llm.chat_templates import CONTROL_STRINGS, INSTRUCTIONS, TAGGED, Turn, read_tagged, unescape
 from wardlake.llm.queries import chat_round_trip
 
@@ -85,3 +86,18 @@ def test_gaps_in_the_turn_numbers_do_not_cut_a_conversation(spark):
     found = {(row.conv_id, row.part): [turn.text for turn in read_tagged(row.text)] for row in examples.collect()}
     parts = {(1, 0): numbers[1], (None, 0): numbers[None], (2, 0): numbers[2][:8], (2, 1): numbers[2][8:16]}
     assert found == {key: list(map(str, own)) for key, own in (parts | {(2, 2): [*numbers[2][16:], None]}).items()}
+
+
+def test_only_cut_conversations_carry_their_text_to_the_digests(spark, scratch):
+    whole = {1: [0, 1, 2, 3], 2: [10, 500, None], 3: [None]}
+    cut = {4: [0, 1, 2, 3, 4], 5: [0, 1, 2, 3, None], 6: [7] * 9, None: [0, 900, 901, 902, 903]}
+    texts = {conv_id: [f"{at} </s>" for at in range(len(own))] for conv_id, own in (whole | cut).items()}
+    rows = [(key, turn, "assistant", text) for key, own in (whole | cut).items() for turn, text in zip(own, texts[key])]
+    examples = scratch.hold(format_conversations(spark.createDataFrame(rows, TURNS), turns_per_part=4))
+    carried = {(row.conv_id, bool(row.digests), bool(row.pending)) for row in digest_whole(examples).collect()}
+    assert carried == {(conv_id, conv_id in whole, conv_id in cut) for conv_id in texts}
+    digests = digest_conversations(examples).collect()
+    assert len(digests) == len(texts)
+    assert {row.conv_id: (row.n_turns, row.loss_sha256) for row in digests} == {
+        conv_id: (len(own), sha256("".join(own).encode()).hexdigest()) for conv_id, own in texts.items()
+    }

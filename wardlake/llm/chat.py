@@ -21,13 +21,15 @@ from pyspark.sql.types import StructType
 from wardlake.llm.chat_templates import TAGGED, ChatTemplate, Render, Turn
 from wardlake.operators.lookup import lookup
 
-EXAMPLES = """conv_id long, part long, piece long, text string, first_rewrite int,
+EXAMPLES = """conv_id long, part long, piece long, is_whole boolean, text string, first_rewrite int,
     turns array<struct<role: string, start: long, end: long, text_start: long, text_end: long>>,
     loss_spans array<struct<start: long, end: long>>"""
 
 # Two private-use characters. Whatever a template writes around a text, it differs from at least one of them.
 _PROBES = chr(0xE000), chr(0xE001)
 _EXAMPLES_PER_BATCH = 64
+# The part of a row that holds no turn. It arrives just before part 0, and says that the conversation is cut.
+_NOTICE = -1
 
 
 class TurnSpan(NamedTuple):
@@ -59,7 +61,7 @@ def format_conversations(
     and ``first_rewrite``, which is null unless the template rewrote history. Spans are in code points from 0, and
     exclude their end. A conversation of more than ``turns_per_part`` turns is cut into parts of about that many, each
     an example of its own, so that no task holds all of it. A part with more, because its turn numbers repeat or lie
-    close together, is cut into pieces.
+    close together, is cut into pieces. ``is_whole`` tells the examples that are all of their conversation.
 
     Turn numbers only order the rows, and may have gaps. A null role or text is empty. Rows without a turn number come
     last. Rows with the same number are all kept, ordered by role and text. Rows without a ``conv_id`` form one
@@ -72,9 +74,9 @@ def format_conversations(
         *(F.coalesce(F.col(name), F.lit("")).cast("binary").alias(name) for name in Turn._fields),
     )
     order = map(F.asc_nulls_last, ("conv_id", "part", "turn", *Turn._fields))
-    ordered = _with_parts(rows, turns_per_part).repartition("conv_id", "part").sortWithinPartitions(*order)
+    parts = _with_parts(rows, turns_per_part).repartition("conv_id", F.greatest("part", F.lit(0)))
     examples = partial(_examples, template, trained_roles, turns_per_part, to_arrow_type(schema))
-    return ordered.mapInArrow(examples, schema)
+    return parts.sortWithinPartitions(*order).mapInArrow(examples, schema)
 
 
 def locate_turns(render: Render, turns: Sequence[Turn]) -> Rendering:
@@ -91,19 +93,21 @@ def locate_turns(render: Render, turns: Sequence[Turn]) -> Rendering:
 
 
 def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part``, which cuts a conversation's turn numbers into equal ranges.
+    """Add ``part``, which cuts a conversation's turn numbers into equal ranges, and a notice for each long one.
 
     Low numbers always lie in part 0, so most rows need not be joined with the extent of their conversation.
     """
     keyed, turn = rows.withColumn("conversation", F.struct("conv_id")), F.col("turn").cast("double")
     extents = keyed.groupBy("conversation").agg(
-        F.min(turn).alias("first"), F.max(turn).alias("last"), F.count(turn).alias("turns")
+        F.min(turn).alias("first"), F.max(turn).alias("last"), F.count(turn).alias("turns"), F.count("*").alias("rows")
     )
     progress = F.try_divide(F.coalesce(turn, "last") - F.col("first"), F.col("last") - F.col("first"))
     part = F.zeroifnull(F.floor(F.round(progress * (F.col("turns") - 1)) / turns_per_part))
     is_low = (turn < turns_per_part).eqNullSafe(True)
     later = lookup(keyed.where(~is_low), extents, ["conversation"], "inner").select(*rows.columns, part.alias("part"))
-    return rows.where(is_low).withColumn("part", F.lit(0)).unionByName(later)
+    notices = extents.where(F.col("rows") > turns_per_part).select("conversation.conv_id", F.lit(_NOTICE).alias("part"))
+    placed = rows.where(is_low).withColumn("part", F.lit(0)).unionByName(later)
+    return placed.unionByName(notices, allowMissingColumns=True)
 
 
 def _locate_in_final_output(render: Render, turns: Sequence[Turn], first_rewrite: int) -> Rendering:
@@ -131,6 +135,17 @@ def _common_prefix(one: str, other: str) -> int:
     return low
 
 
+def _pieces(rows: Iterator[dict], most_turns: int) -> Iterator[tuple[tuple, Sequence[dict]]]:
+    """The rows of each example, after its conversation, part, piece and whether it is whole."""
+    for conv_id, own in groupby(rows, itemgetter("conv_id")):
+        is_whole = True
+        for part, turns in groupby(own, itemgetter("part")):
+            is_whole &= part == 0
+            if part != _NOTICE:
+                for number, piece in enumerate(batched(turns, most_turns)):
+                    yield (conv_id, part, number, is_whole), piece
+
+
 def _examples(
     template: ChatTemplate,
     trained_roles: Collection[str],
@@ -145,7 +160,6 @@ def _examples(
         loss = [(span.text_start, span.text_end) for turn, span in zip(turns, spans) if turn.role in trained_roles]
         return *key, text, first_rewrite, [(turn.role, *span) for turn, span in zip(turns, spans)], loss
 
-    parts = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id", "part"))
-    pieces = (((*key, number), piece) for key, rows in parts for number, piece in enumerate(batched(rows, most_turns)))
+    pieces = _pieces((row for batch in batches for row in batch.to_pylist()), most_turns)
     for examples in batched(starmap(example, pieces), _EXAMPLES_PER_BATCH):
         yield pa.RecordBatch.from_struct_array(pa.array(examples, row_type))

@@ -5,20 +5,13 @@ digests in place of long texts, so that two runs are cheap to compare. What they
 process ends.
 """
 
-from collections.abc import Iterator
-from hashlib import sha256
-from itertools import batched, groupby, starmap
-from operator import itemgetter
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from wardlake.llm.batches import limit_batches
 from wardlake.llm.chat import format_conversations
-from wardlake.llm.chat_templates import TAGGED, read_tagged, unescape
+from wardlake.llm.chat_digests import digest_conversations
+from wardlake.llm.chat_templates import TAGGED
 from wardlake.llm.decontamination import find_leaks
 from wardlake.llm.frames import text_or_empty
 from wardlake.llm.jaccard_join import near_duplicate_classes
@@ -32,17 +25,6 @@ from wardlake.llm.secret_scan import find_secrets, labelled_samples, train_rando
 from wardlake.sources.inputs import input_path
 from wardlake.sources.scratch import Scratch
 
-_CHAT_DIGESTS = (
-    StructType()
-    .add("conv_id", "long")
-    .add("n_turns", "long")
-    .add("turns_sha256", "string")
-    .add("loss_chars", "long")
-    .add("loss_sha256", "string")
-    .add("formatted_chars", "long")
-    .add("rewrites_history", "boolean")
-)
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -72,12 +54,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format conversations, then digest for each the turns and the trained text as they read back from the output.
-
-    The parts of a long conversation pass through its digests one at a time, so that none is held whole.
-    """
-    examples = format_conversations(turns, TAGGED).drop("turns").repartition("conv_id")
-    return examples.sortWithinPartitions("conv_id", "part", "piece").mapInArrow(_read_back, _CHAT_DIGESTS)
+    """Format conversations, then digest the turns and the trained text of each as they read back from the output."""
+    return digest_conversations(format_conversations(turns, TAGGED))
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,20 +145,3 @@ def _in_fold(fold: int, of: int) -> Column:
 
 def _listed(spans: Column, label: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"])), ",")
-
-
-def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def digests(conv_id: int | None, parts: Iterator[dict]) -> tuple:
-        of_turns, of_loss, n_turns, loss_chars, chars, rewrites = sha256(), sha256(), 0, 0, 0, False
-        for part in parts:
-            turns = read_tagged(part["text"])
-            loss_text = "".join(unescape(part["text"][span["start"] : span["end"]]) for span in part["loss_spans"])
-            of_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-            of_loss.update(loss_text.encode())
-            n_turns, loss_chars, chars = n_turns + len(turns), loss_chars + len(loss_text), chars + len(part["text"])
-            rewrites |= part["first_rewrite"] is not None
-        return conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), chars, rewrites
-
-    conversations = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id"))
-    for rows in batched(starmap(digests, conversations), 1000):
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, to_arrow_type(_CHAT_DIGESTS)))

@@ -1,5 +1,9 @@
 """Benchmark items are found wherever they stand, and clean documents are left alone."""
 
+import math
+import random
+from collections import Counter
+
 import pytest
 
 from tests.llm.corpus import by_id, documents, edited, prose
@@ -14,7 +18,25 @@ def leaks(spark, scratch, texts, items, matching=Matching()):
     return [found[number]["leaks"] for number in range(len(texts))]
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(entries_per_pass=50_000)])
+def shingles_of(words):
+    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+
+def brute_force(text, items, min_similarity=0.8):
+    """The leaks of a text, from scoring every window against every item."""
+    holders = Counter(shingle for item in set(items.values()) for shingle in shingles_of(item.split()))
+    words, found = text.split(), []
+    for item_id, item in items.items():
+        size, own = len(item.split()), shingles_of(item.split())
+        windows = [own & shingles_of(words[at : at + size]) for at in range(max(len(words) - size, 0) + 1)]
+        whole, *held = (math.fsum(1 / holders[shingle] for shingle in shingles) for shingles in [own, *windows])
+        if max(held) / whole >= min_similarity:
+            first = held.index(max(held))
+            found.append((max(held) / whole, item_id, first, min(first + size, len(words))))
+    return [dict(zip(("similarity", "item_id", "first_word", "end_word"), leak)) for leak in sorted(found)[::-1]]
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(entries_per_pass=50_000), Matching(entries_per_pass=400)])
 def test_exact_copies_of_any_size_are_found_at_any_place(spark, scratch, matching):
     cases = [(size, before, after) for size in ITEMS for before, after in [(0, 0), (3, 0), (0, 3), (8190, 50)]]
     texts = [f"{prose(before, 'before')} {ITEMS[size]} {prose(after, 'after')}" for size, before, after in cases]
@@ -32,6 +54,34 @@ def test_nearly_all_edited_copies_are_found_and_scored_exactly(spark, scratch):
     assert all(leak["similarity"] == pytest.approx(1 - 5 / (36 + leak["item_id"] % 30)) for leak in found)
 
 
+@pytest.mark.parametrize("size, lost, changed", [(40, 4, 0), (40, 6, 0), (48, 8, 0), (56, 0, 4), (44, 8, 0)])
+def test_every_shortened_or_block_edited_copy_is_found(spark, scratch, size, lost, changed):
+    items = {number: prose(size, f"item {number}") for number in range(100)}
+    copies = [edited(" ".join(item.split()[: size - lost]), *range(20, 20 + changed)) for item in items.values()]
+    texts = [f"{prose(30, number)} {copy} {prose(30, f'after {number}')}" for number, copy in enumerate(copies)]
+    found = leaks(spark, scratch, texts, items.items())
+    assert sum(map(len, found)) == len(items)
+    assert found == [brute_force(text, {number: items[number]}) for number, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.8, 1.0])
+def test_repeated_and_shared_shingles_score_as_by_brute_force(spark, scratch, min_similarity):
+    draw, template = random.Random(1), prose(20, "template")
+    items = {number: prose(6 + 3 * number, number, vocabulary=3) for number in range(8)}
+    items |= {number: f"{template} {prose(number, number)}" for number in range(8, 16)}
+    pieces = [item.split()[cut:] for item in items.values() for cut in (0, 1, 4, 16)]
+    texts = [" ".join(word for piece in draw.choices(pieces, k=1 + number % 4) for word in piece) for number in range(60)]
+    found = leaks(spark, scratch, texts, items.items(), Matching(min_similarity=min_similarity))
+    assert found == [brute_force(text, items, min_similarity) for text in texts]
+
+
+def test_shortened_copies_are_found_all_along_a_long_text(spark, scratch):
+    items = {number: prose(48, f"item {number}") for number in range(900)}
+    text = " ".join(word for item in items.values() for word in item.split()[:41])
+    [found] = leaks(spark, scratch, [text], items.items())
+    assert {leak["item_id"]: leak["similarity"] for leak in found} == dict.fromkeys(items, 37 / 44)
+
+
 def test_case_and_punctuation_do_not_hide_an_item(spark, scratch):
     item = "Wie groß ist die Fläche, wenn jede Seite drei Meter misst?"
     [found] = leaks(spark, scratch, [f"FRAGE: «{item.upper().replace(' ', '!!\n')}»"], [(1, item)])

@@ -1,16 +1,14 @@
 """Finding benchmark items inside documents, also after small edits.
 
-Windows the size of the items slide over every document, one word at a time. A window whose SimHash is within a
-Hamming radius of an item's is a candidate, and is verified exactly: its similarity is the weighted share of the
-item's shingles that it holds. A shingle weighs less the more items have it, so a template that many items share
-counts for little.
+A window is a run of as many words as an item has, or a whole text that is shorter. Its similarity is the weighted
+share of the item's shingles that it holds. A shingle weighs less the more items have it, so a template that many
+items share counts for little. Case and punctuation are ignored.
 
-Item sizes are rounded down, by less than a fifth, so that a document needs few passes. Every stretch of an item
-that has the rounded size is indexed, so an exact copy is always found. Case and punctuation are ignored.
+Every window that reaches the threshold is found. An item's heaviest shingles are indexed, so many that the others
+cannot reach the threshold without them. Wherever a text holds enough of those, all windows around them are scored.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,13 +16,13 @@ from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.arrays import distinct, ranges, window_hashes
+from wardlake.llm.arrays import KeyIndex, bounds_of, distinct, window_hashes
 from wardlake.llm.batches import annotate
-from wardlake.llm.simhash import MAX_WINDOW, HammingIndex, entries, fingerprints
 from wardlake.llm.words import Words, split_words
 from wardlake.operators.frames import stack
 from wardlake.sources.scratch import Scratch
@@ -33,6 +31,8 @@ LEAKS = "array<struct<similarity: double, item_id: long, first_word: long, end_w
 
 _PORTION_BYTES = 2**20
 _PROBES_AT_ONCE = 2**15
+# An upper bound is raised by this much, so that rounding never loses a window that lies exactly on the threshold.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -41,19 +41,45 @@ class Matching:
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 8
     entries_per_pass: int = 8_000_000
 
 
 class _Item(NamedTuple):
-    item_id: int | None
-    words: np.ndarray
-    weights: dict[int, float]
+    """An item of ``length`` words, with its different shingles in ascending order and the weight of each."""
 
-    def share_in(self, shingles: np.ndarray) -> float:
-        """The weighted share of the item's shingles that are among these."""
-        shared = self.weights.keys() & shingles.tolist()
-        return math.fsum(self.weights[shingle] for shingle in shared) / math.fsum(self.weights.values())
+    item_id: int | None
+    length: int
+    shingles: np.ndarray
+    weights: np.ndarray
+
+    def anchors(self, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
+        """The heaviest shingles and their shares. The others together weigh less than half of the threshold.
+
+        Just under the threshold would miss nothing either, but then one common phrase would make a candidate.
+        """
+        order = np.argsort(self.weights, kind="stable")
+        shares = self.weights[order] / self.weights.sum()
+        light = np.searchsorted(np.cumsum(shares[:-1]), min_similarity / 2)
+        return self.shingles[order[light:]], shares[light:]
+
+    def best_window(self, shingles: np.ndarray, width: int) -> tuple[float, int]:
+        """The similarity and the start of the best run of ``width`` among these shingles, the first among equals."""
+        slots = np.searchsorted(self.shingles, shingles).clip(max=len(self.shingles) - 1)
+        at = np.flatnonzero(self.shingles[slots] == shingles)
+        at = at[np.argsort(slots[at], kind="stable")]
+        slots = slots[at]
+        # A repeated shingle counts only for the windows that start after its previous occurrence.
+        since = np.maximum(at - width + 1, 0)
+        repeats = np.flatnonzero(slots[1:] == slots[:-1]) + 1
+        since[repeats] = np.maximum(since[repeats], at[repeats - 1] + 1)
+        # Running sums of integers do not drift, so windows with the same shingles tie exactly.
+        units = (self.weights[slots] / self.weights.sum() * 2**62).astype(np.int64)
+        steps = np.zeros(len(shingles) + 1, np.int64)
+        np.add.at(steps, since, units)
+        np.subtract.at(steps, at + 1, units)
+        start = int(np.cumsum(steps).argmax())
+        held = distinct(slots[(start <= at) & (at < start + width)])
+        return math.fsum(self.weights[held]) / math.fsum(self.weights), start
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, matching: Matching = Matching()) -> DataFrame:
@@ -67,9 +93,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, matching
     passes = math.ceil((items.agg(F.sum("entries")).first()[0] or 1) / matching.entries_per_pass)
 
     def scan(texts: DataFrame, number: int) -> DataFrame:
-        share = items.where(F.pmod("wording", F.lit(passes)) == number).collect()
-        sent = [(row.item_id, np.array(row.words).view(np.uint64), row.weights) for row in share]
-        scanner = _Scanner(docs.sparkSession.sparkContext.broadcast(sent), matching)
+        share = items.where(F.pmod("wording", F.lit(passes)) == number).select(*_Item._fields).toArrow()
+        scanner = _Scanner(docs.sparkSession.sparkContext.broadcast(share), matching)
         return annotate(texts, scanner.scan, f"leaks {LEAKS}", portion_bytes=_PORTION_BYTES)
 
     if passes == 1:
@@ -87,13 +112,6 @@ def drop_contaminated(
     return scanned.where(~F.col("contaminated")).select("document.*")
 
 
-def window_size(words: int) -> int:
-    """An item's number of words, rounded down to three binary digits."""
-    words = min(words, MAX_WINDOW)
-    dropped = max(words.bit_length() - 3, 0)
-    return words >> dropped << dropped
-
-
 def _split(texts: Sequence[bytes]) -> Words:
     folded = [text if text.isascii() else text.decode(errors="replace").casefold().encode() for text in texts]
     return split_words(folded, at_punctuation=True)
@@ -109,7 +127,7 @@ def _with_leaks_of(docs: DataFrame, scans: Iterator[DataFrame], scratch: Scratch
 
 
 def _weighted_items(benchmark: DataFrame, matching: Matching, scratch: Scratch) -> DataFrame:
-    """Each item's ``words``, its number of index ``entries`` and the ``weights`` of its shingles.
+    """The fields of each ``_Item``, a hash of its ``wording`` and its number of words and index ``entries``.
 
     A weight is one over the number of different items that have the shingle.
     """
@@ -117,67 +135,89 @@ def _weighted_items(benchmark: DataFrame, matching: Matching, scratch: Scratch)
     def hash_items(texts: list[bytes]) -> Iterator[tuple]:
         words = _split(texts)
         for hashes in map(words.of_text, range(len(texts))):
-            stretches = len(hashes) - window_size(len(hashes)) + 1
             shingles = distinct(window_hashes(hashes, matching.shingle_words))
-            yield hashes.view(np.int64), shingles.view(np.int64), len(hashes) + stretches * entries(matching.radius)
+            yield hashes.view(np.int64), shingles.view(np.int64), len(hashes) + len(shingles)
 
     texts = benchmark.select(F.col("item_id").cast("long"), "text")
     hashed = annotate(texts, hash_items, "words array<long>, shingles array<long>, entries long")
-    items = scratch.hold(hashed.drop("text").distinct())
-    holders = items.select(F.xxhash64("words").alias("wording"), "shingles").distinct()
+    items = scratch.hold(hashed.drop("text").distinct()).withColumn("wording", F.xxhash64("words"))
+    holders = items.select("wording", "shingles").distinct()
     holders = holders.select("wording", F.explode("shingles").alias("shingle"))
     weighted = holders.join(holders.groupBy("shingle").count(), "shingle").groupBy("wording")
-    weights = weighted.agg(F.map_from_entries(F.collect_list(F.struct("shingle", 1 / F.col("count")))).alias("weights"))
-    return scratch.hold(items.join(weights, F.xxhash64("words") == F.col("wording")).drop("shingles"))
+    ordered = F.sort_array(F.collect_list(F.struct("shingle", (1 / F.col("count")).alias("weight"))))
+    weights = weighted.agg(ordered["shingle"].alias("shingles"), ordered["weight"].alias("weights"))
+    sized = items.select("item_id", "wording", "entries", F.size("words").alias("length"))
+    return scratch.hold(sized.join(weights, "wording"))
+
+
+class _AnchorIndex:
+    """Finds the stretches of texts in which a window may reach the threshold."""
+
+    def __init__(self, items: list[_Item], shingle_words: int, min_similarity: float) -> None:
+        self.items, self.shingle_words = items, shingle_words
+        anchors, shares = zip(*(item.anchors(min_similarity) for item in items))
+        self._index = KeyIndex(np.concatenate(anchors).view(np.uint64))
+        self._owners = np.repeat(np.arange(len(items)), [len(of_item) for of_item in anchors])
+        self._shares = np.concatenate(shares)
+        self._needed = np.array([min_similarity - (1 - of_item.sum()) for of_item in shares])
+        self._reach = np.array([item.length - shingle_words for item in items])
+
+    def stretches(self, words: Words, shingles: np.ndarray) -> Iterator[list[int]]:
+        """Each text and item, with the first word of a stretch and the word after it, counted through all texts."""
+        for first in range(0, len(shingles), _PROBES_AT_ONCE):
+            # The pieces overlap, so that every window lies wholly in one of them.
+            at, entry = self._index.matches(shingles[first : first + _PROBES_AT_ONCE + self._reach.max()])
+            order = np.argsort(self._owners[entry], kind="stable")
+            at, entry = first + at[order], entry[order]
+            inside = at + self.shingle_words <= words.bounds[words.text_of(at) + 1]
+            if inside.any():
+                yield from self._around(words, at[inside], entry[inside]).tolist()
+
+    def _around(self, words: Words, at: np.ndarray, entry: np.ndarray) -> np.ndarray:
+        """The stretches around runs of one item's anchors that weigh enough. A gap that no window spans ends a run."""
+        text, item = words.text_of(at), self._owners[entry]
+        apart = (np.diff(item) != 0) | (np.diff(text) != 0) | (np.diff(at) > self._reach[item[1:]])
+        heads, tails = np.flatnonzero(np.r_[True, apart]), np.flatnonzero(np.r_[apart, True])
+        text, item = text[heads], item[heads]
+        first = np.maximum(at[heads] - self._reach[item], words.bounds[text])
+        end = np.minimum(at[tails] + self._reach[item] + self.shingle_words, words.bounds[text + 1])
+        enough = np.add.reduceat(self._shares[entry], heads) + _ROUNDING >= self._needed[item]
+        return np.stack([text, item, first, end], axis=1)[enough]
 
 
 class _Scanner:
     """Searches texts for the items of one pass. Each task builds the index for itself when it first needs it."""
 
-    def __init__(self, items: Broadcast, matching: Matching) -> None:
+    def __init__(self, items: Broadcast[pa.Table], matching: Matching) -> None:
         self._broadcast, self._matching = items, matching
 
     @cached_property
-    def _items(self) -> list[_Item]:
-        return [_Item(*item) for item in self._broadcast.value]
-
-    @cached_property
-    def _indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
-        """For each window size its index, and for each fingerprint in that the item and the offset into it."""
-        by_size = defaultdict(list)
-        for number, item in enumerate(self._items):
-            by_size[window_size(len(item.words))].append(number)
-        indexes = {}
-        for size, numbers in by_size.items():
-            stretches = [fingerprints(self._items[number].words, [size])[0] for number in numbers]
-            counts = np.array([len(of_item) for of_item in stretches])
-            index = HammingIndex(np.concatenate(stretches), self._matching.radius)
-            indexes[size] = index, np.repeat(numbers, counts), ranges(0, counts)
-        return indexes
+    def _indexes(self) -> list[_AnchorIndex]:
+        items = [
+            _Item(item_id.as_py(), length.as_py(), shingles.values.to_numpy(), weights.values.to_numpy())
+            for item_id, length, shingles, weights in zip(*self._broadcast.value.columns)
+        ]
+        return [_AnchorIndex(items, self._matching.shingle_words, self._matching.min_similarity)] if items else []
 
     def scan(self, texts: list[bytes]) -> Iterator[tuple]:
         """The leaks of each text."""
         words = _split(texts)
-        shingles = window_hashes(words.hashes, self._matching.shingle_words).view(np.int64)
-        best: list[dict[int, dict]] = [{} for _ in texts]
-        for text, number, start in sorted(self._candidates(words)):
-            item, offset = self._items[number], words.bounds[text]
-            first, end = max(start, 0), min(start + len(item.words), len(words.of_text(text)))
-            similarity = item.share_in(shingles[offset + first : offset + end - self._matching.shingle_words + 1])
-            to_beat = best[text][number]["similarity"] if number in best[text] else 0
+        leaks: list[list[dict]] = [[] for _ in texts]
+        for index in self._indexes:
+            for (text, _), leak in self._best_windows(words, index).items():
+                leaks[text].append(leak)
+        return ((found,) for found in leaks)
+
+    def _best_windows(self, words: Words, index: _AnchorIndex) -> dict[tuple[int, int], dict]:
+        """The leak of each text and item that has one."""
+        shingles, overlap = window_hashes(words.hashes, index.shingle_words), index.shingle_words - 1
+        best = {}
+        for text, number, start, stop in index.stretches(words, shingles):
+            item, offset = index.items[number], int(words.bounds[text])
+            stretch = shingles[start : stop - overlap].view(np.int64)
+            similarity, skipped = item.best_window(stretch, item.length - overlap)
+            first, end = start + skipped - offset, min(start + skipped + item.length, stop) - offset
+            to_beat = best[text, number]["similarity"] if (text, number) in best else 0
             if similarity >= self._matching.min_similarity and similarity > to_beat:
-                best[text][number] = dict(similarity=similarity, item_id=item.item_id, first_word=first, end_word=end)
-        return ((list(found.values()),) for found in best)
-
-    def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
-        """Each text, item and word of that text at which the item would start."""
-        candidates, sizes = set(), list(self._indexes)
-        for size, probes in zip(sizes, fingerprints(words.hashes, sizes)):
-            index, items, offsets = self._indexes[size]
-            for first in range(0, len(probes), _PROBES_AT_ONCE):
-                probe, stored = index.near(probes[first : first + _PROBES_AT_ONCE])
-                window = first + probe
-                text = words.text_of(window)
-                found = np.stack([text, items[stored], window - offsets[stored] - words.bounds[text]], axis=1)
-                candidates.update(map(tuple, found[window + size <= words.bounds[text + 1]].tolist()))
-        return candidates
+                best[text, number] = dict(similarity=similarity, item_id=item.item_id, first_word=first, end_word=end)
+        return best

@@ -92,7 +92,15 @@ def test_shuffled_words_fragments_and_neighbouring_documents_are_clean(spark, sc
     words = ITEMS[59].split()
     texts = [" ".join(words[::-1]), " ".join(words[:30]), " ".join(words[30:]), "too short to count", None, ""]
     items = [*ITEMS.items(), (1, "too short to count"), (2, None), (3, "")]
-    assert leaks(spark, scratch, texts, items) == [[]] * len(texts)
+    whole_item = {"similarity": 1.0, "item_id": 1, "first_word": 0, "end_word": 4}
+    assert leaks(spark, scratch, texts, items) == [[], [], [], [whole_item], [], []]
+
+
+def test_an_item_shorter_than_a_shingle_is_found_only_whole(spark, scratch):
+    items = [(1, "Name the largest moon."), (2, "Photosynthesis?"), (3, "?!")]
+    texts = ["Now name the largest moon, Jo", "name the largest", "moon the largest name", "on photosynthesis", "?!"]
+    found = [[tuple(leak.values()) for leak in of_text] for of_text in leaks(spark, scratch, texts, items)]
+    assert found == [[(1.0, 1, 1, 5)], [], [], [(1.0, 2, 1, 2)], []]
 
 
 def test_a_template_that_many_items_share_is_no_leak(spark, scratch):

@@ -9,6 +9,7 @@ cannot reach the threshold without them. Wherever a text holds enough of those,
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -43,6 +44,10 @@ class Matching:
     min_similarity: float = 0.8
     entries_per_pass: int = 8_000_000
 
+    def shingle_size(self, item_words: int) -> int:
+        """The words in each shingle of an item. A short item is its own one shingle."""
+        return max(min(item_words, self.shingle_words), 1)
+
 
 class _Item(NamedTuple):
     """An item of ``length`` words, with its different shingles in ascending order and the weight of each."""
@@ -86,7 +91,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, matching
     """Add ``leaks`` and ``contaminated``: the items of ``benchmark`` (``item_id, text``) that each text holds.
 
     Each item is listed once, with its best window (the first among equals), from the most similar item down. A null
-    or empty text is clean. An item with fewer words than a shingle is no evidence of a leak and matches nothing.
+    or empty text is clean. An item with fewer words than a shingle must occur whole; one without any matches nothing.
     Repeated benchmark rows count once. A large benchmark takes several passes, with the same result.
     """
     items = _weighted_items(benchmark, matching, scratch)
@@ -135,7 +140,7 @@ def _weighted_items(benchmark: DataFrame, matching: Matching, scratch: Scratch)
     def hash_items(texts: list[bytes]) -> Iterator[tuple]:
         words = _split(texts)
         for hashes in map(words.of_text, range(len(texts))):
-            shingles = distinct(window_hashes(hashes, matching.shingle_words))
+            shingles = distinct(window_hashes(hashes, matching.shingle_size(len(hashes))))
             yield hashes.view(np.int64), shingles.view(np.int64), len(hashes) + len(shingles)
 
     texts = benchmark.select(F.col("item_id").cast("long"), "text")
@@ -193,11 +198,12 @@ class _Scanner:
 
     @cached_property
     def _indexes(self) -> list[_AnchorIndex]:
-        items = [
-            _Item(item_id.as_py(), length.as_py(), shingles.values.to_numpy(), weights.values.to_numpy())
-            for item_id, length, shingles, weights in zip(*self._broadcast.value.columns)
-        ]
-        return [_AnchorIndex(items, self._matching.shingle_words, self._matching.min_similarity)] if items else []
+        """One index for each size of shingle."""
+        by_size = defaultdict(list)
+        for item_id, length, shingles, weights in zip(*self._broadcast.value.columns):
+            item = _Item(item_id.as_py(), length.as_py(), shingles.values.to_numpy(), weights.values.to_numpy())
+            by_size[self._matching.shingle_size(item.length)].append(item)
+        return [_AnchorIndex(items, size, self._matching.min_similarity) for size, items in by_size.items()]
 
     def scan(self, texts: list[bytes]) -> Iterator[tuple]:
         """The leaks of each text."""

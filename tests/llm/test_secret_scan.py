@@ -24,7 +24,7 @@ def model(spark, sample_dir):
 
 
 def plain_findings(text):
-    found = [(*match.span(2), "assign") for match in re.finditer(ASSIGNED, text, re.I | re.A) if len(match[2]) >= 8]
+    found = [(*match.span(), "assign") for match in re.finditer(ASSIGNED, text, re.I | re.A) if len(match[2]) >= 8]
     found += [(*match.span(), "access") for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     found += [(*match.span(), "hex") for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return [{"kind": kind, "start": start, "end": end} for start, end, kind in sorted(found, key=lambda span: span[0])]
@@ -54,10 +54,15 @@ def test_unseen_random_strings_are_told_from_unseen_identifiers(spark, model):
 
 def test_a_span_that_a_pattern_found_is_not_listed_again(spark, model):
     found = find_secrets(documents(spark, [(1, "token = Zq8xV2mK9pL4wR7tY1nB6cD3")]), model)
-    assert found.first().secrets == [("assign", 8, 32)]
+    assert found.first().secrets == [("assign", 0, 32)]
     assert not re.search("Python|Pandas|Arrow|Exchange", plan_of(found))
 
 
+def test_an_assignment_starts_at_its_name_and_only_its_value_must_be_long(spark, model):
+    found = find_secrets(documents(spark, [(1, f'\U0001f600 API_KEY": "{"a" * 32}" password = 1234567')]), model)
+    assert found.first().secrets == [("assign", 2, 45), ("hex", 13, 45)]
+
+
 def test_training_needs_both_kinds_and_ignores_nulls(spark):
     rows = [("abab", True), ("aaaa", False), (None, True), ("", False), ("zz", None)]
     samples = spark.createDataFrame(rows, "token string, is_random boolean")

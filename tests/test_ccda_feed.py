@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.builders import document, input_frame, values, vitals
@@ -16,6 +17,28 @@ def deliveries(**docs):
     return [{"file_name": name, "doc": doc} for name, doc in docs.items()]
 
 
+def test_parsing_holds_little_xml_at_a_time_and_loses_no_document(spark, monkeypatch):
+    session = spark.newSession()
+    text = F.concat(F.lit("<r>"), F.repeat(F.lit("x"), 10_000 + F.col("id").cast("int") % 7), F.lit("</r>"))
+    docs = session.range(3000, numPartitions=1).withColumn("doc", F.when(F.col("id") > 0, text))
+    map_in_arrow = type(docs).mapInArrow
+
+    def with_bounded_batches(rows, parse, schema):
+        def within(limit: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+            if batch.nbytes > limit:
+                raise ValueError(f"A batch of {batch.nbytes} bytes")
+            return batch
+
+        def bounded(batches):
+            return (within(2 * 2**20, parsed) for parsed in parse(within(9 * 2**20, batch) for batch in batches))
+
+        return map_in_arrow(rows.coalesce(1), bounded, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", with_bounded_batches)
+    lengths = read_xml(docs, "doc", {"text": "."}).select("id", F.length("doc.content.text"))
+    assert sorted(lengths.collect()) == [(0, None), *((number, 10_000 + number % 7) for number in range(1, 3000))]
+
+
 def test_shapes_follow_first_children_and_ignore_namespaces(spark):
     xml = '<r xmlns:n="urn:n"><a/><a><b v="2"/></a><n:t> x<!-- no --><i>y</i><![CDATA[<z>]]>&amp; </n:t></r>'
     shape = {"first": "a/b/@v", "any": First(".//a/b", "@v"), "text": "t", "all": Each("a", {"v": "b/@v"})}

@@ -8,7 +8,6 @@ process ends.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm.batches import limit_batches
 from wardlake.llm.chat import format_conversations
 from wardlake.llm.chat_digests import digest_conversations
 from wardlake.llm.chat_templates import TAGGED
@@ -22,6 +21,7 @@ from wardlake.llm.mixing import plan_mix, rotating_weights, with_repeats, with_s
 from wardlake.llm.quality_classifier import score_quality, train_classifier
 from wardlake.llm.quality_rules import apply_host_rules, apply_page_rules
 from wardlake.llm.secret_scan import find_secrets, labelled_samples, train_randomness
+from wardlake.session import limit_batches
 from wardlake.sources.inputs import input_path
 from wardlake.sources.scratch import Scratch
 

@@ -33,10 +33,14 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from wardlake.functions.text import WHITE_SPACE
 from wardlake.operators.frames import on_all_cores
+from wardlake.session import limit_batches
 
 # Tasks carry this module's code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Values leave Python as soon as so much XML has been read, since as objects they take many times their size.
+_PORTION_BYTES = 2**20
+
 
 class First(NamedTuple):
     """The shape of the first element that the selector finds."""
@@ -68,6 +72,8 @@ def read_xml(rows: DataFrame, column: str, shape: Mapping[str, Shape]) -> DataFr
 
     ``content`` has the given shape. ``syntax_error`` is set if the text is not well-formed, and ``failure``
     if it could not be read for another reason. Neither affects any other row.
+
+    A worker holds a few megabytes of documents at a time, or one larger document; see ``limit_batches``.
     """
     others = [field for field in rows.schema if field.name != column]
     parsed_type = _data_type({"root_name": ".", "content": shape, "syntax_error": ".", "failure": "."})
@@ -75,16 +81,28 @@ def read_xml(rows: DataFrame, column: str, shape: Mapping[str, Shape]) -> DataFr
     read = _reader(shape)
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches, column):
             parsed = [_parse(text.as_py() or b"", read) for text in batch.column(column)]
             yield batch.drop_columns([column]).append_column(column, pa.array(parsed, arrow_type))
 
+    limit_batches(rows.sparkSession)
     # As bytes, a document that is not valid UTF-8 is ill-formed on its own and does not fail its batch.
     encoded = rows.withColumn(column, F.col(column).cast("binary"))
     schema = StructType([*others, StructField(column, parsed_type)])
     return on_all_cores(encoded, lambda documents: documents.mapInArrow(parse_batches, schema))
 
 
+def _portions(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with about ``_PORTION_BYTES`` in ``column`` each. No document is cut."""
+    for batch in batches:
+        start = size = 0
+        for stop, text in enumerate(batch.column(column), 1):
+            size += text.as_buffer().size if text.is_valid else 0
+            if size >= _PORTION_BYTES or stop == len(batch):
+                yield batch[start:stop]
+                start, size = stop, 0
+
+
 def _parse(text: bytes, read: Callable[[Element], Any]) -> dict[str, Any]:
     try:
         root = ElementTree.fromstring(text, ElementTree.XMLParser(encoding="utf-8"))

@@ -8,10 +8,10 @@ from hypothesis import strategies as st
 from pyarrow import fs
 
 from wardlake.llm.alignment import GAP, MATCH, MISMATCH, align_in_band, winnow
-from wardlake.llm.arrays import KeyIndex, portions
-from wardlake.llm.count_tables import CountTable
+from wardlake.llm.arrays import KeyIndex, numbered, portions
+from wardlake.llm.count_tables import CountTable, sum_by
 from wardlake.llm.perfect_hash import PerfectHash
-from wardlake.llm.shards import ShardFiles
+from wardlake.llm.shards import ShardFiles, range_of, shard_of
 from wardlake.llm.simhash import HammingIndex, fingerprints
 from wardlake.llm.tiles import least_connected, overlap_counts
 from wardlake.llm.words import split_words
@@ -76,6 +76,23 @@ def test_count_table_returns_stored_counts_and_zero_for_the_rest(tmp_path, count
     assert (found[:, :count] == columns).all() and not found[:, count:].any()
 
 
+@repeatably
+@given(st.lists(st.integers(0, 5) | st.integers(0, 2**64 - 1)), st.integers(1, 3))
+def test_sums_and_numbers_keep_apart_hashes_that_differ_only_in_their_low_bits(listed, copies):
+    keys, different = np.array(listed * copies, np.uint64), sorted(set(listed))
+    firsts, ordered, (sums,) = sum_by(keys, np.full(len(keys), 200, np.uint8))
+    assert ordered.tolist() == keys[firsts].tolist() == different
+    assert sums.tolist() == [200 * copies * listed.count(key) for key in different]
+    assert [part.tolist() for part in numbered(keys)] == [different, [*map(different.index, listed)] * copies]
+
+
+@pytest.mark.parametrize("shards", [1, 2, 6, 761])
+def test_the_ranges_of_shards_cover_every_hash_once(shards):
+    edges = np.array([range_of(shard, shards) for shard in range(shards)])
+    assert (shard_of(edges, shards).T == np.arange(shards)).all()
+    assert (edges[0, 0], edges[-1, 1]) == (0, 2**64 - 1) and (edges[1:, 0] == edges[:-1, 1] + 1).all()
+
+
 def test_shards_can_lie_in_a_store_that_is_not_mounted(tmp_path, monkeypatch):
     store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     monkeypatch.setattr(ShardFiles, "_location", lambda _files: (store, "model"))

@@ -7,6 +7,8 @@ import numpy as np
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# So many hashes and their working copies stay in the processor's cache.
+_CACHED_HASHES = 2**15
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -21,11 +23,15 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def sequence_hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
     """One hash for each row across equally long columns of hashes. Their order matters."""
-    combined = columns[0].copy()
-    for column in columns[1:]:
-        combined *= GOLDEN
-        combined += column
-    return mix(combined)
+    hashes = columns[0].copy()
+    for start in range(0, len(hashes), _CACHED_HASHES):
+        part = slice(start, start + _CACHED_HASHES)
+        combined = hashes[part]
+        for column in columns[1:]:
+            combined *= GOLDEN
+            combined += column[part]
+        hashes[part] = mix(combined)
+    return hashes
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -61,6 +67,34 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[runs(ordered)[0]]
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions that put hashes in ascending order, and the hashes in that order.
+
+    Sorting values is several times faster than ``np.argsort``, so each position travels in the low bits of its hash.
+    The rare hashes that differ in those bits alone are put right afterwards.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    packed = hashes & ~low_bits
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= low_bits
+    order = packed.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return order[mended], ordered[mended]
+    return order, ordered
+
+
+def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes in ascending order, and the place of each given hash among them."""
+    order, ordered = sort_hashes(hashes)
+    starts, lengths = runs(ordered)
+    places = np.empty(len(hashes), np.int64)
+    places[order] = np.repeat(np.arange(len(starts)), lengths)
+    return ordered.take(starts), places
+
+
 def groups(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each of the non-negative numbers once, with its positions in ascending order."""
     order = np.argsort(narrow(numbers), kind="stable")

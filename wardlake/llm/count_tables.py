@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from wardlake.llm.arrays import bounds_of, groups, narrow, runs, sequence_hashes
+from wardlake.llm.arrays import bounds_of, groups, narrow, numbered, sequence_hashes, sort_hashes
 from wardlake.llm.shards import Arrays, ShardFiles
 
 # A bucket holds 8 to 16 hashes on average.
@@ -13,11 +13,21 @@ _BUCKET_BITS = 4
 
 def sum_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray, Arrays]:
     """One position of each distinct key, those keys in ascending order, and the sums of their values."""
-    order = np.argsort(keys)
-    ordered = keys[order]
-    starts, _ = runs(ordered)
-    sums = [narrow(np.add.reduceat(value[order], starts, dtype=np.uint64)) for value in values]
-    return order[starts], ordered[starts], sums
+    order, ordered = sort_hashes(keys)
+    is_first = np.ones(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:])
+    starts = np.flatnonzero(is_first)
+    firsts = order.take(starts)
+    if 2 * len(starts) < len(keys):
+        sums = [np.add.reduceat(value.take(order), starts, dtype=np.uint64) for value in values]
+    else:
+        # ``reduceat`` pays for every key. Where most come once, only the repeats are added.
+        repeats = np.flatnonzero(~is_first)
+        owners, positions = repeats - np.arange(1, len(repeats) + 1), order.take(repeats)
+        sums = [value.take(firsts).astype(np.uint64) for value in values]
+        for total, value in zip(sums, values):
+            np.add.at(total, owners, value.take(positions).astype(np.uint64))
+    return firsts, ordered.take(starts), [narrow(total) for total in sums]
 
 
 class CountTable:
@@ -35,12 +45,11 @@ class CountTable:
         """Store one shard's distinct keys, given in ascending order, and their columns of counts."""
         leading = _leading_bits(len(keys))
         directory = bounds_of(np.bincount(_buckets(keys, leading), minlength=2**leading))
-        row_hashes = sequence_hashes([column.astype(np.uint64) for column in columns])
-        codes = np.searchsorted(np.sort(np.unique_values(row_hashes)), row_hashes) + 1
+        codes, examples = _row_codes(columns)
         # Code 0 is a row of zeros, for unknown keys.
-        rows = np.zeros((codes.max(initial=0) + 1, self._width), np.int64)
-        rows[codes] = np.stack(columns, axis=1)
-        self.files.write(shard, [narrow(directory), self._suffixes(keys, leading), narrow(codes), rows.ravel()])
+        rows = np.zeros((len(examples) + 1, self._width), np.int64)
+        rows[1:] = np.stack([column.take(examples) for column in columns], axis=1)
+        self.files.write(shard, [narrow(directory), self._suffixes(keys, leading), codes, rows.ravel()])
 
     def look_up(self, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The columns of counts for keys that lie in the given shards. An unknown key has counts of 0."""
@@ -66,14 +75,24 @@ class CountTable:
             return np.zeros(len(keys), np.int64)
         leading = _leading_bits(len(codes))
         buckets, wanted = _buckets(keys, leading), self._suffixes(keys, leading)
-        slots, last = directory.take(buckets).astype(np.int64), directory.take(buckets + 1).astype(np.int64) - 1
+        slots, last = directory.take(buckets).astype(np.int64), directory[1:].take(buckets).astype(np.int64) - 1
         occupied = slots <= last
+        probes = np.empty_like(slots)
         for power in reversed(range(int((last - slots).max(initial=0)).bit_length())):
-            slots += (suffixes.take(np.minimum(slots + 2**power, last)) <= wanted) * 2**power
-        slots = np.minimum(slots, last)
+            np.minimum(np.add(slots, 2**power, out=probes), last, out=probes)
+            slots += (suffixes.take(probes) <= wanted) * 2**power
+        np.minimum(slots, last, out=slots)
         return codes.take(slots).astype(np.int64) * (occupied & (suffixes.take(slots) == wanted))
 
 
+def _row_codes(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A number from 1 for each row of counts, the same for equal rows, and the position of one row of each number."""
+    different, places = numbered(sequence_hashes([column.astype(np.uint64) for column in columns]))
+    examples = np.empty(len(different), np.int64)
+    examples[places] = np.arange(len(places))
+    return narrow(places + 1), examples
+
+
 def _leading_bits(size: int) -> int:
     return max(size.bit_length() - _BUCKET_BITS, 1)
 

@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from wardlake.llm.arrays import bounds_of
+from wardlake.llm.arrays import bounds_of, numbered
 from wardlake.llm.batches import annotate
 from wardlake.llm.ngram_counts import NgramCounts, Totals, count_ngrams, ngrams_of
 from wardlake.llm.shards import Arrays
@@ -36,14 +36,16 @@ class NgramModel:
 
     def probabilities(self, columns: Arrays) -> tuple[np.ndarray, np.ndarray]:
         """For n-grams given as a column per word: the last word's probability after the others, and its plain count."""
-        continuations, plain = self.counts.of_words(columns[-1])
+        # Words repeat far more than longer n-grams, so each is looked up once.
+        different, places = numbered(columns[-1])
+        continuations, plain = self.counts.of_words(different)
         words = self.totals[1]
         followers = (words.total, words.once, words.twice, words.different - words.once - words.twice)
-        probability = _interpolate(continuations, followers, discounts(words), 1 / (words.different + 1))
+        probability = _interpolate(continuations, followers, discounts(words), 1 / (words.different + 1)).take(places)
         for length, totals in enumerate(self.totals[2:], 2):
             counts, followers = self.counts.of_grams(columns[-length:]), self.counts.followers(columns[-length:-1])
             probability = _interpolate(counts, followers, discounts(totals), probability)
-        return probability, plain
+        return probability, plain.take(places)
 
 
 def train_model(

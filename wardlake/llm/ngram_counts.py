@@ -21,10 +21,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.arrays import GOLDEN, bounds_of, portions, sequence_hashes
+from wardlake.llm.arrays import GOLDEN, bounds_of, numbered, portions, sequence_hashes
 from wardlake.llm.batches import text_bytes
 from wardlake.llm.count_tables import CountTable, sum_by
-from wardlake.llm.shards import PARCELS, Arrays, ShardFiles, deal, each_shard, parcels, plan_routes, run_out, shard_of
+from wardlake.llm.shards import (
+    PARCELS,
+    Arrays,
+    ShardFiles,
+    deal,
+    each_shard,
+    parcels,
+    plan_routes,
+    range_of,
+    run_out,
+    shard_of,
+)
 from wardlake.llm.words import SPLIT_BYTES, split_words, text_portions
 from wardlake.sources.scratch import Scratch
 
@@ -72,7 +83,10 @@ class NgramCounts:
 
     def followers(self, columns: Arrays) -> np.ndarray:
         """For each context the total count of its followers, and how many have a count of one, of two and of more."""
-        return self._look_up(self.contexts[len(columns)], columns, columns[-1])
+        if len(columns) > 1:
+            return self._look_up(self.contexts[len(columns)], columns, columns[-1])
+        words, places = numbered(columns[0])
+        return self._look_up(self.contexts[1], [words], words).take(places, axis=1)
 
     def shard_in_pass(self, keys: np.ndarray) -> np.ndarray:
         """A key's shard. It is not a range of keys, since the tables need their leading bits to vary."""
@@ -134,9 +148,11 @@ def ngrams_of(texts: Sequence[bytes], order: int) -> Iterator[tuple[Arrays, np.n
 def _count_portions(
     counts: NgramCounts, lanes: int, number: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    least, greatest = range_of(number, counts.passes)
+
     def in_pass(columns: Arrays) -> Arrays:
-        chosen = np.flatnonzero(shard_of(columns[-2], counts.passes) == number)
-        return [column[chosen] for column in columns]
+        chosen = np.flatnonzero(columns[-2] - least <= greatest - least)
+        return [column.take(chosen) for column in columns]
 
     no_contexts = [np.empty(0, np.uint64)] * (1 + _FOLLOWER_SUMS)
     for batch in batches:
@@ -160,7 +176,7 @@ def _send(counts: NgramCounts, lanes: int, arrays: Arrays) -> pa.RecordBatch:
     _, context_keys, context_sums = sum_by(*contexts)
     return deal(
         lanes,
-        (counts.shard_in_pass(keys), [*(column[firsts] for column in columns), *sums]),
+        (counts.shard_in_pass(keys), [*(column.take(firsts) for column in columns), *sums]),
         (counts.shard_in_pass(context_keys), [context_keys, *context_sums]),
     )
 
@@ -175,7 +191,7 @@ def _store_level(counts: NgramCounts, lanes: int, number: int, shard: int, array
     if length == 1:
         counts.words_by_pass.write(file, [keys, adjusted, plain])
         return parcels([])
-    columns = [column[firsts] for column in columns]
+    columns = [column.take(firsts) for column in columns]
     adjusted = np.where(columns[0] == _START, plain, adjusted)
     counts.grams[length].write(file, keys, [adjusted])
     followers = [sequence_hashes(columns[:-1]), adjusted, adjusted == 1, adjusted == 2, adjusted > 2]

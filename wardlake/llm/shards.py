@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm.arrays import groups
+from wardlake.llm.arrays import bounds_of, groups
 
 PARCELS = "shard int, arrays binary"
 
@@ -57,10 +57,19 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(shards)) >> 32
 
 
+def range_of(shard: int, shards: int) -> tuple[np.uint64, np.uint64]:
+    """The least and the greatest hash that ``shard_of`` gives to a shard."""
+    start, stop = (-(-(number << 32) // shards) << 32 for number in (shard, shard + 1))
+    return np.uint64(start), np.uint64(stop - 1)
+
+
 def parcels(contents: Iterable[tuple[int, Arrays]]) -> pa.RecordBatch:
     """A parcel for each pair of a shard, or the first shard of a lane, and its arrays."""
-    rows = [(shard, _pack(arrays)) for shard, arrays in contents]
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct({"shard": pa.int32(), "arrays": pa.binary()})))
+    rows = [(shard, _pieces(arrays)) for shard, arrays in contents]
+    offsets = pa.array(bounds_of([sum(map(len, pieces)) for _, pieces in rows]), pa.int32())
+    data = pa.py_buffer(b"".join(piece for _, pieces in rows for piece in pieces))
+    packed = pa.Array.from_buffers(pa.binary(), len(rows), [None, offsets.buffers()[1], data])
+    return pa.record_batch({"shard": pa.array([shard for shard, _ in rows], pa.int32()), "arrays": packed})
 
 
 def by_lane(destinations: np.ndarray, lanes: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -176,11 +185,16 @@ def _end_to_end(received: Iterable[pa.BinaryScalar]) -> Arrays:
 
 
 def _pack(arrays: Arrays) -> bytes:
+    return b"".join(_pieces(arrays))
+
+
+def _pieces(arrays: Arrays) -> list[bytes | np.ndarray]:
     """For each array its type code, seven bytes of length, and its data padded to a multiple of eight bytes."""
     parts = []
     for array in arrays:
-        parts += [array.dtype.char.encode(), len(array).to_bytes(7), array.tobytes(), bytes(-array.nbytes % 8)]
-    return b"".join(parts)
+        data = np.ascontiguousarray(array).view(np.uint8)
+        parts += [array.dtype.char.encode(), len(array).to_bytes(7), data, bytes(-array.nbytes % 8)]
+    return parts
 
 
 def _unpack(packed: pa.Buffer) -> Arrays:

@@ -13,6 +13,7 @@ from tests.expected import assert_same_rows
 from wardlake.plans.origins import LandedTables
 from wardlake.queries.common import DEFAULT_SETTINGS
 from wardlake.sources.inputs import InputError
+from wardlake.sources.scratch import Scratch
 from wardlake.streaming import arrivals, ingest, measures, warehouse
 
 
@@ -97,6 +98,48 @@ def test_a_stream_stopped_within_a_batch_equals_the_batch_job(
         assert_same_rows(store.read(table), awkward_expected.table(definition))
 
 
+def test_small_batches_revise_what_a_large_one_built(
+    monkeypatch, deliver, store, awkward_rows, awkward_dir, awkward_expected
+):
+    monkeypatch.setattr(warehouse, "REBUILD_SHARE", 1.0)
+    fixtures = deliver, store, awkward_rows, awkward_dir, awkward_expected
+    test_a_stream_stopped_within_a_batch_equals_the_batch_job(*fixtures, *STREAMS[-1])
+    assert store.version("silver/revised_slices") == 2
+
+
+def test_a_large_batch_is_not_copied_and_a_small_one_fetches_only_its_patients(monkeypatch, deliver, store):
+    copied, hold = [], Scratch.hold
+
+    def counting_visits(scratch, rows):
+        held = hold(scratch, rows)
+        if "encounterclass" in held.columns:
+            copied.append(held.count())
+        return held
+
+    monkeypatch.setattr(Scratch, "hold", counting_visits)
+    deliver(
+        warehouse.WAREHOUSE,
+        encounters=[visit(patient, "2024-02-09") for patient in "ABCDEFGHIJ"],
+        medications=[{"patient": "A", "description": "Aspirin", "start_raw": "2024-02-10"}],
+        allergies=[],
+    )
+    assert copied == []
+    late = {"encounters": [visit("A", "2024-02-10")], "allergies": [{"patient": "A", "description": "aspirin"}]}
+    deliver(warehouse.WAREHOUSE, medications=[], **late)
+    assert copied == [2]
+    assert values(store.read("gold/med_errors_per_1000_members")) == [(date(2024, 2, 1), 2, 10, 200.0)]
+
+
+def test_parquet_files_arrive_whatever_their_names(deliver, store, tmp_path):
+    inbox, names = tmp_path / "inbox" / "hl7_lines", ["a b+%20", "c[1]{x,y}", "d*", "dé"]
+    inbox.mkdir(parents=True)
+    for name in names:
+        lines = [{"filename": name, "file_row_number": number, "line": "MSH"} for number in (1, 2)]
+        pq.write_table(input_table("hl7_lines", lines), inbox / f"{name}.parquet", row_group_size=1)
+    deliver(ingest.HL7_INGEST, hl7_lines=[])
+    assert values(store.read("bronze/hl7_lines"), "filename") == sorted(names * 2)
+
+
 def test_documents_are_replaced_only_by_newer_parsed_versions(deliver, store):
     def delivery(day: int, doc: str) -> dict:
         return {"file_name": "a.xml", "load_ts": datetime(2024, 1, day), "doc": doc}

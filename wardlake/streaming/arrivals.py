@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from wardlake.operators.frames import stack
 from wardlake.plans import inputs
 from wardlake.plans.run import Run
 from wardlake.sources import landing, listing
-from wardlake.sources.filesystem import Folder
+from wardlake.sources.filesystem import Folder, literal_path
 from wardlake.sources.inputs import empty_input
 from wardlake.sources.schemas import INPUT_SCHEMAS
 from wardlake.sources.store import TableStore
@@ -35,9 +36,19 @@ class Arrivals(NamedTuple):
 
 
 def parquet_arrivals(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> Arrivals:
-    """Parquet files with rows of the input ``name``. All lines of one HL7 file must come in the same batch."""
-    stream = _reader(spark, max_files).schema(INPUT_SCHEMAS[name]).parquet(folder)
-    return Arrivals(stream, lambda batch, run: run.scratch.hold(batch))
+    """Parquet files with rows of the input ``name``. All lines of one HL7 file must come in the same batch.
+
+    The stream only names the files. A batch reads them where they lie, and each step just the columns that it needs.
+    """
+    partitions = {"basePath": folder} if literal_path(folder) == folder else {}
+
+    def to_rows(files: DataFrame, run: Run) -> DataFrame:
+        paths = sorted({literal_path(unquote(file.file_path)) for file in files.collect()})
+        reader = run.spark.read.schema(INPUT_SCHEMAS[name]).options(**partitions)
+        return reader.parquet(*paths) if paths else empty_input(run.spark, name)
+
+    rows = _reader(spark, max_files).schema(INPUT_SCHEMAS[name]).parquet(folder)
+    return Arrivals(rows.where("_metadata.row_index = 0").select("_metadata.file_path"), to_rows)
 
 
 def bronze_arrivals(store: TableStore, name: str) -> Arrivals:

@@ -15,7 +15,7 @@ from wardlake.plans.settings import Settings
 from wardlake.sources.inputs import InputError, empty_input
 from wardlake.sources.schemas import KEPT_BY_HAND
 from wardlake.sources.scratch import Scratch
-from wardlake.sources.store import TableStore
+from wardlake.sources.store import PARQUET_OPTIONS, TableStore
 from wardlake.streaming.arrivals import Arrivals
 
 
@@ -53,7 +53,7 @@ class StreamJob:
             raise InputError(f"Another job wrote {self.owns.path}; give {self.name} an output folder of its own")
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            with Scratch(store.spark) as scratch:
+            with Scratch(store.spark, PARQUET_OPTIONS) as scratch:
                 origin = _OnceOnly(static, is_first=batch_id == 0)
                 run = Run(origin, store.for_batch(self.name, batch_id), scratch, settings)
                 _provide_arrivals(run, batch, arrivals)

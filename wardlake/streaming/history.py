@@ -1,5 +1,6 @@
 """Keeping the parsed feeds of a stream, and fetching the whole history of the patients that a batch concerns."""
 
+from collections.abc import Iterable
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -48,22 +49,45 @@ class History(NamedTuple):
     people: DataFrame
 
 
-def take_in(run: Run) -> History:
+def take_in(run: Run) -> None:
     """Parse the batch and add it to the stored feeds. Call ``confirm_documents`` once everything is revised."""
     run.for_each([_parse_documents, _parse_lines, lambda _run: run.hold(master_ids)], lambda step: step(run))
-    arrived = {table: _with_subject(table, table(run)) for table in _SUBJECTS}
-
-    def subjects(of_orders: bool) -> DataFrame:
-        tables = [table for table, column in _SUBJECTS.items() if (column == ORDER_KEY) == of_orders]
-        return stack(*(arrived[table].select("subject") for table in tables))
 
     def store(table: Table) -> None:
         if table in _DOCUMENT_SUBJECTS:
             run.store.append(table.path, table(run), clearing=parsed_documents(run).select("file_name"))
         else:
-            run.store.append(table.path, arrived[table], key="subject")
+            run.store.append(table.path, _with_subject(table, table(run)), key="subject")
 
     run.for_each(list(_SUBJECTS), store)
+
+
+def batch_share(run: Run) -> float:
+    """The share of the stored feeds' rows that came with the batch just taken in. A repeated batch gets the same."""
+
+    def count(tables: Iterable[DataFrame]) -> int:
+        return stack(*(rows.select(F.lit(1).alias("row")) for rows in tables)).count()
+
+    stored = count(run.store.read(table.path) for table in _SUBJECTS)
+    return count(table(run) for table in _SUBJECTS) / stored if stored else 1.0
+
+
+def whole_history(run: Run) -> Run:
+    """A run whose feeds are the stored ones, read where they lie."""
+    history = replace(run)
+    history.provide(master_ids, master_ids(run))
+    for table in _SUBJECTS:
+        history.provide(table, run.store.read(table.path).drop("subject"))
+    return history
+
+
+def concerned_history(run: Run) -> History:
+    """A copy of the stored rows of the patients and orders that the batch just taken in concerns."""
+
+    def subjects(of_orders: bool) -> DataFrame:
+        tables = [table for table, column in _SUBJECTS.items() if (column == ORDER_KEY) == of_orders]
+        return stack(*(_with_subject(table, table(run)).select("subject") for table in tables))
+
     orders = run.scratch.hold(subjects(of_orders=True).distinct())
     patients, people = _concerned(run, subjects(of_orders=False).toDF("patient_id"))
     history = replace(run)

@@ -37,10 +37,15 @@ def shifted_totals(
     return stack(*signed).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts)).where(F.col(counts[0]) > 0)
 
 
-def revise_followup(run: Run, patients: DataFrame) -> None:
-    """Flag anew the notifications of these master ids, whose whole history the run's event tables must hold."""
+def check_contact_keys(run: Run) -> None:
+    """Raise ``InputError`` if one patient's contact could count for another, which no revision would notice."""
     if "mpi_id" not in run.settings.contact_keys:
         raise InputError("A stream can only match contacts to notifications of the same patient")
+
+
+def revise_followup(run: Run, patients: DataFrame) -> None:
+    """Flag anew the notifications of these master ids, whose whole history the run's event tables must hold."""
+    check_contact_keys(run)
     rows, measure = followup.followup_attribution, followup.followup_kpi_monthly
     after = run.held(rows)
     shares = map(monthly_followup, (stored_matching(run, rows, patients, after), after))

@@ -2,6 +2,9 @@
 
 A batch is parsed once. Silver is then worked out anew for just the patients and orders that it concerns. Measures that
 add up are shifted by the difference. Those that count distinct values are recounted for the months or slices affected.
+
+A large batch, such as a first load or a backfill, concerns nearly everyone. Picking their rows out of every table and
+putting them back would move more data than the tables hold, so those are then rebuilt from the stored, parsed feeds.
 """
 
 from pyspark.sql import DataFrame
@@ -18,8 +21,14 @@ from wardlake.plans.run import Run, Table
 from wardlake.silver.immunizations import visits_of_doses
 from wardlake.sources.schemas import CLINICAL_EXTRACTS
 from wardlake.streaming.batches import StreamJob
-from wardlake.streaming.history import History, confirm_documents, take_in
-from wardlake.streaming.revisions import revise_followup, revise_link_counts, shifted_totals, stored_matching
+from wardlake.streaming.history import History, batch_share, concerned_history, confirm_documents, take_in, whole_history
+from wardlake.streaming.revisions import (
+    check_contact_keys,
+    revise_followup,
+    revise_link_counts,
+    shifted_totals,
+    stored_matching,
+)
 
 MEASURES = (
     readmission.readmission_rates_monthly,
@@ -29,17 +38,54 @@ MEASURES = (
     immunization.immunization_coverage,
 )
 
+# A batch with this share of all rows so far is large. A rebuild thus reads at most four times the batch's rows.
+REBUILD_SHARE = 0.25
+
 _MEMBERS = "gold/monthly_members"
 
+# The tables that ``_revise`` starts from, besides the measures, the silver allergies and the members.
+_REVISED_TABLES = (
+    readmission.silver_encounters,
+    readmission.readmission_fact,
+    identity.silver_patient_merge,
+    followup.notification_counts,
+    *followup.SILVER_TABLES,
+    followup.followup_attribution,
+    allergies.ade_events,
+    immunization.immunization_union,
+    med_errors.med_errors,
+    med_errors.med_error_link_counts,
+    med_errors.med_errors_monthly,
+)
+
 
 def update_warehouse(run: Run) -> None:
     """Take in a batch of any feeds, and revise what it changes."""
-    history = take_in(run)
-    run.for_each([_readmissions, _followups, _adverse_events, _coverage], lambda revise: revise(history))
-    _errors(history)
+    check_contact_keys(run)
+    take_in(run)
+    if batch_share(run) >= REBUILD_SHARE:
+        _rebuild(whole_history(run))
+    else:
+        _revise(concerned_history(run))
     confirm_documents(run)
 
 
+def _rebuild(run: Run) -> None:
+    """Replace every table that ``_revise`` keeps. The run's feeds must hold all rows so far."""
+    # Not sorted across files, as publishing would have it: revisions keep this table in buckets.
+    noted = run.store.replace(allergies.silver_allergy.path, allergies.silver_allergy(run))
+    run.provide(allergies.silver_allergy, noted)
+    run.provide(immunization.visit_context, visits_of_doses(inputs.encounters(run), inputs.immunizations(run)))
+    run.publish(*_REVISED_TABLES, *(each for each in MEASURES if each is not med_errors.med_errors_per_1000_members))
+    run.store.replace(_MEMBERS, _members(readmission.silver_encounters(run)))
+    _error_rates(run)
+
+
+def _revise(history: History) -> None:
+    history.run.for_each([_readmissions, _followups, _adverse_events, _coverage], lambda revise: revise(history))
+    _errors(history)
+
+
 def _readmissions(history: History) -> None:
     run, patients, _ = history
     tables = readmission.silver_encounters, readmission.readmission_fact, identity.silver_patient_merge
@@ -104,6 +150,10 @@ def _errors(history: History) -> None:
     link_counts = error_rates.count_links(revised, matching(windows, revised.select("patient_key")))
     revise_link_counts(run, link_counts, error_ids)
     run.store.append(med_errors.med_errors.path, revised, clearing=error_ids)
+    _error_rates(run)
+
+
+def _error_rates(run: Run) -> None:
     rates = error_rates.per_1000_members(med_errors.med_errors_monthly(run), run.store.read(_MEMBERS))
     run.store.replace(med_errors.med_errors_per_1000_members.path, rates)
 

@@ -74,7 +74,7 @@ def count_covering(
     )
     steps = intervals.where(start <= end).select("*", F.inline(edges))
     signed = {name: weight * F.col("_sign") for name, weight in weights.items()}
-    return attach_totals(points, steps, keys, probe_time=at, event_time=F.col("_edge"), values=signed)
+    return attach_totals(points, steps, keys, probe_time=at, event_time=F.col("_edge"), values=signed, count_keys=True)
 
 
 def least_covering(

@@ -4,18 +4,27 @@ Probes and events are merged into one timeline with a single row per key and sec
 key has, a block of its timeline has at most as many rows as seconds. The probes are read twice, once for
 the timeline and once to receive the answers, so they should come from a stored table.
 
+Blocks take several shuffles, and only crowded keys need them. With ``count_keys`` a job finds those keys at once,
+and all others are settled by one window, in one shuffle. The answers are the same.
+
 Times are given as columns of whole seconds.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.operators.frames import stack
 from wardlake.operators.lookup import lookup, with_keys
 from wardlake.operators.running import SECONDS_PER_BLOCK, running_min, running_sum
 
+# A key with more probes and events than this is crowded.
+ROWS_PER_WINDOW = 20_000
+
+# With more crowded keys than this, all keys are treated as crowded.
+_MAX_NAMED_KEYS = 1000
+
 
 def attach_next(
     probes: DataFrame,
@@ -25,16 +34,14 @@ def attach_next(
     probe_time: Column,
     event_time: Column,
     values: Mapping[str, Column],
+    count_keys: bool = False,
 ) -> DataFrame:
     """Give each probe the least of each value among its key's events at or after ``probe_time``.
 
     A value that is the event's time, or a struct that starts with it, thus describes the next event.
     Events for which a value is null are passed over for that value. Null keys and times match nothing.
     """
-    probes = probes.withColumn("_second", probe_time)
-    timeline = _timeline(probes, events, keys, event_time, values, F.min)
-    upcoming = running_min(timeline, keys, -F.col("_second"), list(values), SECONDS_PER_BLOCK)
-    return lookup(probes, upcoming, [*keys, "_second"]).drop("_second")
+    return _attach(probes, events, keys, -probe_time, -event_time, values, F.min, running_min, count_keys)
 
 
 def attach_totals(
@@ -45,23 +52,56 @@ def attach_totals(
     probe_time: Column,
     event_time: Column,
     values: Mapping[str, Column],
+    count_keys: bool = False,
 ) -> DataFrame:
     """Give each probe the sum of each value over its key's events up to ``probe_time``; 0 without any."""
-    probes = probes.withColumn("_second", probe_time)
-    timeline = _timeline(probes, events, keys, event_time, values, F.sum)
-    totals = running_sum(timeline, keys, F.col("_second"), list(values), SECONDS_PER_BLOCK)
-    return lookup(probes, totals, [*keys, "_second"]).drop("_second").fillna(0, list(values))
+    totals = _attach(probes, events, keys, probe_time, event_time, values, F.sum, running_sum, count_keys)
+    return totals.fillna(0, list(values))
 
 
-def _timeline(
+def _attach(
     probes: DataFrame,
     events: DataFrame,
     keys: Sequence[str],
+    probe_time: Column,
     event_time: Column,
     values: Mapping[str, Column],
     aggregate: Callable[[str], Column],
+    running: Callable[..., DataFrame],
+    count_keys: bool,
 ) -> DataFrame:
+    """Give each probe the ``aggregate`` of each value up to its time. ``running`` is the same aggregate, by blocks."""
     moment = [*keys, "_second"]
     named = [value.alias(name) for name, value in values.items()]
-    marks = stack(events.select(*keys, event_time.alias("_second"), *named), probes.select(*moment))
-    return with_keys(marks, moment).groupBy(*moment).agg(*(aggregate(name).alias(name) for name in values))
+    sides = (
+        probes.withColumn("_second", probe_time),
+        with_keys(events.select(*keys, event_time.alias("_second"), *named), moment),
+    )
+
+    def in_one_window(asking: DataFrame, happened: DataFrame) -> DataFrame:
+        # A probe without a time sorts before every event.
+        so_far = Window.partitionBy(*keys).orderBy("_second").rangeBetween(Window.unboundedPreceding, 0)
+        marks = stack(asking.withColumn("_is_probe", F.lit(True)), happened)
+        answered = marks.withColumns({name: aggregate(name).over(so_far) for name in values})
+        return answered.where("_is_probe").drop("_second", "_is_probe")
+
+    def in_blocks(asking: DataFrame, happened: DataFrame) -> DataFrame:
+        marks = stack(happened, with_keys(asking.select(*moment), moment))
+        timeline = marks.groupBy(*moment).agg(*(aggregate(name).alias(name) for name in values))
+        so_far = running(timeline, keys, F.col("_second"), list(values), SECONDS_PER_BLOCK)
+        return lookup(asking, so_far, moment).drop("_second")
+
+    if not count_keys:
+        return in_blocks(*sides)
+    # A key must have the same hash on both sides, even if one has it in a wider type.
+    both = stack(*(side.select(*moment) for side in sides))
+    key_hash = F.xxhash64(F.struct(*(F.col(key).cast(both.schema[key].dataType) for key in keys)))
+    sizes = both.groupBy(key_hash.alias("key_hash")).count()
+    crowded = [row.key_hash for row in sizes.where(F.col("count") > ROWS_PER_WINDOW).take(_MAX_NAMED_KEYS + 1)]
+    if not crowded:
+        return in_one_window(*sides)
+    if len(crowded) > _MAX_NAMED_KEYS:
+        return in_blocks(*sides)
+    is_crowded = key_hash.isin(crowded)
+    ordinary = in_one_window(*(side.where(~is_crowded) for side in sides))
+    return ordinary.unionByName(in_blocks(*(side.where(is_crowded) for side in sides)))

@@ -4,6 +4,7 @@ Files are found anywhere under a folder and are named by their path from it. Spa
 ``sources.listing`` supplies those that they pass over.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
@@ -14,7 +15,7 @@ from wardlake.functions.hl7 import present_line, segment_type
 from wardlake.functions.text import null_if_empty
 from wardlake.functions.times import wall_literal
 from wardlake.sources import listing
-from wardlake.sources.filesystem import Folder
+from wardlake.sources.filesystem import Folder, literal_path
 from wardlake.sources.scratch import Scratch
 
 CSV_FILES = "*.csv"
@@ -63,8 +64,7 @@ def scan_files(reader: Reader, root: Folder, pattern: str, file_format: str, onl
     rows = reader.format(file_format).options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root.uri)
     if only is not None:
         rows = rows.where(only)
-    file = _name_under(root, F.col("_metadata.file_path"))
-    return rows.select(file.alias("file"), F.col("_metadata.file_block_start").alias("split"), "*")
+    return _with_origin(rows, root)
 
 
 def scan_lines(reader: Reader, root: Folder, pattern: str) -> DataFrame:
@@ -72,6 +72,12 @@ def scan_lines(reader: Reader, root: Folder, pattern: str) -> DataFrame:
     return scan_files(reader, root, pattern, "text").withColumnRenamed("value", "text")
 
 
+def scan_named_lines(reader: DataFrameReader, root: Folder, files: Sequence[str]) -> DataFrame:
+    """``scan_lines`` for just these files, without listing the folder."""
+    lines = reader.text([literal_path(root.path(file)) for file in files])
+    return _with_origin(lines, root).withColumnRenamed("value", "text")
+
+
 def number_lines(scanned: DataFrame, scratch: Scratch) -> DataFrame:
     """Give the rows of ``scan_files``, still in the order of the scan, their ``number`` in their file.
 
@@ -110,6 +116,11 @@ def _all_lines(root: Folder, pattern: str, scratch: Scratch) -> DataFrame:
     return scanned.unionByName(listing.read_lines(passed_over(root, pattern, scratch), root))
 
 
+def _with_origin(rows: DataFrame, root: Folder) -> DataFrame:
+    file = _name_under(root, F.col("_metadata.file_path"))
+    return rows.select(file.alias("file"), F.col("_metadata.file_block_start").alias("split"), "*")
+
+
 def _name_under(root: Folder, uri: Column) -> Column:
     """A file's path from the root folder, given its percent-encoded URI (in which ``+`` is a plus)."""
     relative = F.regexp_replace(uri, rf"\A[^:]+:(?://[^/]*)?(?:/[^/]+){{{root.depth}}}/", "")

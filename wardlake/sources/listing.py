@@ -69,7 +69,8 @@ def _shared_out(files: DataFrame) -> DataFrame:
     return files.select("file").repartition(min(files.count(), cores) or 1)
 
 
-def _location(uri: str) -> tuple[fs.FileSystem, str]:
+def location(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system for a folder, and the folder's path in it."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
@@ -77,7 +78,7 @@ def _location(uri: str) -> tuple[fs.FileSystem, str]:
 
 def _walk(uri: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Files with their size, and then the folders that are still to be listed, without one."""
-    store, root = _location(uri)
+    store, root = location(uri)
     row_type = pa.struct({"file": pa.string(), "bytes": pa.int64(), "modified": pa.int64()})
     folders = [name for batch in batches for name in batch["file"].to_pylist()]
     while folders and budget > 0:
@@ -91,7 +92,7 @@ def _walk(uri: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _opened(uri: str, batches: Iterator[pa.RecordBatch], newline: str | None) -> Iterator[tuple[str, io.TextIOBase]]:
-    store, root = _location(uri)
+    store, root = location(uri)
     for name in (name for batch in batches for name in batch["file"].to_pylist()):
         with io.TextIOWrapper(store.open_input_stream(f"{root}/{name}"), "utf-8-sig", "replace", newline) as text:
             yield name, text

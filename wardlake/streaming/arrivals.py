@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wardlake.functions.times import wall_literal
-from wardlake.operators.frames import stack
 from wardlake.plans import inputs
 from wardlake.plans.run import Run
-from wardlake.sources import landing, listing
+from wardlake.sources import landing
 from wardlake.sources.filesystem import Folder, literal_path
-from wardlake.sources.inputs import empty_input
+from wardlake.sources.inputs import InputError, empty_input
 from wardlake.sources.schemas import INPUT_SCHEMAS
 from wardlake.sources.store import TableStore
+from wardlake.sources.watched import WatchedFolder, read_documents, read_lines
 
 _COMMITS_PER_BATCH = 1000
 
@@ -27,12 +27,12 @@ _DELIVERY_STAMP = r"@(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)(?=\.xml\z)
 class Arrivals(NamedTuple):
     """A stream, and how to turn one of its micro-batches into rows of an input.
 
-    With ``lists_folder``, every batch also looks for the files that Spark's stream does not see.
+    With a ``watched`` folder the stream only says when to look, and ``to_rows`` gets the batch's files instead.
     """
 
     stream: DataFrame
     to_rows: Callable[[DataFrame, Run], DataFrame]
-    lists_folder: bool = False
+    watched: WatchedFolder | None = None
 
 
 def parquet_arrivals(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> Arrivals:
@@ -67,26 +67,24 @@ def hl7_file_arrivals(spark: SparkSession, folder: str, max_files: int | None =
     """New ``.hl7`` and ``.txt`` files anywhere under the folder, as numbered lines."""
     root = Folder(spark, folder)
 
-    def to_rows(batch: DataFrame, run: Run) -> DataFrame:
-        others = listing.read_lines(_newly_passed_over(run, root, landing.HL7_FILES, "hl7"), root)
-        return landing.raw_hl7_lines(landing.number_lines(batch, run.scratch).unionByName(others), run.started_at)
+    def to_rows(files: DataFrame, run: Run) -> DataFrame:
+        return landing.raw_hl7_lines(read_lines(files, root, run.scratch), run.started_at)
 
-    return Arrivals(landing.scan_lines(_reader(spark, max_files), root, landing.HL7_FILES), to_rows, lists_folder=True)
+    return _watching(spark, WatchedFolder(root, landing.HL7_FILES, max_files), to_rows)
 
 
 def ccda_file_arrivals(spark: SparkSession, folder: str, max_files: int | None = None) -> Arrivals:
     """New ``.xml`` files anywhere under the folder, for the bronze document table.
 
-    Spark reads a path only once. To deliver a file again, a sender adds the delivery time to its name, as in
+    A path is read only once. To deliver a file again, a sender adds the delivery time to its name, as in
     ``summary@20240105T103000.xml``; that lands as ``summary.xml`` with this time as ``load_ts``.
     """
     root = Folder(spark, folder)
 
-    def to_rows(batch: DataFrame, run: Run) -> DataFrame:
-        others = listing.read_whole(_newly_passed_over(run, root, landing.CCDA_FILES, "ccda"), root)
+    def to_rows(files: DataFrame, run: Run) -> DataFrame:
         iso_stamp = F.regexp_replace("file_name", rf"(?s).*{_DELIVERY_STAMP}.*", "$1-$2-$3 $4:$5:$6")
         stamp = F.when(F.col("file_name").rlike(_DELIVERY_STAMP), iso_stamp.try_cast("timestamp_ntz"))
-        return batch.union(others).select(
+        return read_documents(files, root).select(
             F.regexp_replace("file_name", _DELIVERY_STAMP, "").alias("file_name"),
             "doc",
             F.coalesce(stamp, wall_literal(run.started_at)).alias("load_ts"),
@@ -94,16 +92,14 @@ def ccda_file_arrivals(spark: SparkSession, folder: str, max_files: int | None =
             F.octet_length("doc").cast("long").alias("doc_bytes"),
         )
 
-    return Arrivals(landing.scan_documents(_reader(spark, max_files), root), to_rows, lists_folder=True)
+    return _watching(spark, WatchedFolder(root, landing.CCDA_FILES, max_files), to_rows)
 
 
-def _newly_passed_over(run: Run, root: Folder, pattern: str, feed: str) -> DataFrame:
-    """The files that Spark passes over and no earlier batch took. The choice is stored, so a repeat makes the same."""
-    ledger = f"bronze/{feed}_passed_over"
-    files = landing.passed_over(root, pattern, run.scratch).withColumn("is_new", F.lit(True))
-    if (known := run.store.find(ledger)) is not None:
-        files = stack(files, known.withColumn("is_new", F.lit(False)))
-    return run.store.replace(ledger, files.groupBy("file").agg(F.bool_and("is_new").alias("is_new"))).where("is_new")
+def _watching(spark: SparkSession, folder: WatchedFolder, to_rows: Callable[[DataFrame, Run], DataFrame]) -> Arrivals:
+    if not folder.root.has("."):
+        raise InputError(f"{folder.root.uri} does not exist")
+    clock = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return Arrivals(clock, to_rows, folder)
 
 
 def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:

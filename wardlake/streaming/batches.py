@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from uuid import uuid4
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from wardlake.sources.inputs import InputError, empty_input
 from wardlake.sources.schemas import KEPT_BY_HAND
 from wardlake.sources.scratch import Scratch
 from wardlake.sources.store import PARQUET_OPTIONS, TableStore
+from wardlake.sources.watched import not_taken
 from wardlake.streaming.arrivals import Arrivals
 
 
@@ -52,27 +53,43 @@ class StreamJob:
         if self.owns and store.version(self.owns.path) and self.name not in store.writers(self.owns.path):
             raise InputError(f"Another job wrote {self.owns.path}; give {self.name} an output folder of its own")
 
-        def process(batch: DataFrame, batch_id: int) -> None:
+        folders = {name: each.watched for name, each in arrivals.items() if each.watched}
+        ledgers = {name: f"_streams/{self.name}-files/{name}" for name in folders}
+
+        def update(batch: DataFrame, label: str, listed: Mapping[str, DataFrame]) -> bool:
+            """Run the update on the batch and on the next of the listed files. False if there was nothing to do."""
+            once, is_first = store.for_batch(self.name, label), label == "0"
             with Scratch(store.spark, PARQUET_OPTIONS) as scratch:
-                origin = _OnceOnly(static, is_first=batch_id == 0)
-                run = Run(origin, store.for_batch(self.name, batch_id), scratch, settings)
-                _provide_arrivals(run, batch, arrivals)
+                waiting = {name: scratch.hold(not_taken(listed[name], store, ledgers[name])) for name in folders}
+                is_due = is_first or not folders or any(map(once.has_batch, ledgers.values()))
+                streamed = (batch.where(F.isnotnull(name)) for name in arrivals if name not in folders)
+                if not is_due and all(rows.isEmpty() for rows in (*waiting.values(), *streamed)):
+                    return False
+                files = {name: folder.take(waiting[name], once, ledgers[name]) for name, folder in folders.items()}
+                run = Run(_OnceOnly(static, is_first), once, scratch, settings)
+                _provide_arrivals(run, batch, files, arrivals)
                 self.update(run)
+                return True
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with Scratch(store.spark) as scratch:
+                listed = {name: folder.files(scratch) for name, folder in folders.items()}
+                # A stream that is about to stop works off the remaining files in further parts of its batch.
+                for part in count():
+                    label = f"{batch_id}.{part}" if part else str(batch_id)
+                    finished = f"_streams/{self.name}-parts/{label}"
+                    if store.folder.has(finished):
+                        continue
+                    if not update(batch.limit(0) if part else batch, label, listed) or every or not folders:
+                        return
+                    store.folder.add_text(finished, "finished")
 
         # All feeds go through one query, so that each table has one writer and one order of batches.
         merged = stack(*(each.stream.select(F.struct("*").alias(name)) for name, each in sorted(arrivals.items())))
-        if any(each.lists_folder for each in arrivals.values()):
-            merged = stack(merged, self._starts(store))
         writer = merged.writeStream.foreachBatch(process)
         timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return timed.option("checkpointLocation", store.folder.path(f"_streams/{self.name}")).start()
 
-    def _starts(self, store: TableStore) -> DataFrame:
-        """A stream with one row per start, so that a batch runs even if Spark sees no new file."""
-        folder = f"_streams/{self.name}-starts"
-        store.folder.add_text(f"{folder}/{uuid4().hex}", "started")
-        return store.spark.readStream.text(store.folder.path(folder))
-
 
 @dataclass(frozen=True)
 class _OnceOnly:
@@ -91,9 +108,11 @@ class _OnceOnly:
         return empty_input(run.spark, name)
 
 
-def _provide_arrivals(run: Run, batch: DataFrame, arrivals: Mapping[str, Arrivals]) -> None:
+def _provide_arrivals(
+    run: Run, batch: DataFrame, files: Mapping[str, DataFrame], arrivals: Mapping[str, Arrivals]
+) -> None:
     def provide(name: str) -> None:
-        own_rows = batch.where(F.isnotnull(name)).select(f"{name}.*")
+        own_rows = files[name] if name in files else batch.where(F.isnotnull(name)).select(f"{name}.*")
         run.provide(INPUTS[name], arrivals[name].to_rows(own_rows, run))
 
     if len(arrivals) > 1:

@@ -43,6 +43,27 @@ def test_load_fills_the_segment_tables(run_over, store):
     assert store.read("bronze/hl7_gt1").isEmpty()
 
 
+def test_a_shared_segment_table_scans_only_its_own_lines(run_over):
+    run = run_over(hl7_lines=TWO_MESSAGES)
+    hl7_feed.share_segments(run, ["PID", "PV1", "OBR", "OBX"])
+    results = hl7_feed.segment(run, "OBX")
+    results.collect()
+    scan = results._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2
+
+
+# Made-up damage: missing and empty lines, and a type that would not do as a folder name.
+DAMAGED = hl7_file(None, "", "NULL", "PV1", "../=|x", "MSH", "PID", "PV1|1", filename="damaged.hl7")
+
+
+@pytest.mark.parametrize("lines", [[], [*TWO_MESSAGES, *TWO_MESSAGES, *DAMAGED]], ids=["empty", "odd"])
+def test_shared_segment_tables_equal_those_made_alone(run_over, lines):
+    kinds, shared, alone = ["PV1", "AL1", "NTE", "GT1"], run_over(hl7_lines=lines), run_over(hl7_lines=lines)
+    hl7_feed.share_segments(shared, kinds)
+    for kind in kinds:
+        assert values(hl7_feed.segment(shared, kind)) == values(hl7_feed.segment(alone, kind))
+
+
 def test_a_result_belongs_to_the_nearest_request_above_it(run_over):
     orders = hl7_feed.hl7_order_results(run_over(hl7_lines=TWO_MESSAGES))
     assert values(orders, "placer_order_number", "result_count", "turnaround_seconds") == [("O1", 1, 1800)]

@@ -3,6 +3,7 @@
 import os
 import random
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from wardlake.plans.origins import LandedTables
 from wardlake.queries.common import DEFAULT_SETTINGS
 from wardlake.sources.inputs import InputError
 from wardlake.sources.scratch import Scratch
-from wardlake.streaming import arrivals, ingest, measures, warehouse
+from wardlake.streaming import arrivals, history, ingest, measures, warehouse
 
 
 @pytest.fixture
@@ -130,6 +131,16 @@ def test_a_large_batch_is_not_copied_and_a_small_one_fetches_only_its_patients(m
     assert values(store.read("gold/med_errors_per_1000_members")) == [(date(2024, 2, 1), 2, 10, 200.0)]
 
 
+def test_the_share_of_a_first_batch_needs_no_count(run_over, store):
+    first = run_over(encounters=[visit("A", "2024-02-09"), visit("A", "2024-02-09"), visit(None, "")])
+    history.take_in(first)
+    with patch.object(store, "read", side_effect=AssertionError("a stored feed was read")):
+        assert history.batch_share(first) == 1.0
+    second = run_over(encounters=[visit("B", "2024-02-10")])
+    history.take_in(second)
+    assert history.batch_share(second) == 0.25
+
+
 def test_parquet_files_arrive_whatever_their_names(deliver, store, tmp_path):
     inbox, names = tmp_path / "inbox" / "hl7_lines", ["a b+%20", "c[1]{x,y}", "d*", "dé"]
     inbox.mkdir(parents=True)

@@ -68,6 +68,9 @@ def batch_share(run: Run) -> float:
     def count(tables: Iterable[DataFrame]) -> int:
         return stack(*(rows.select(F.lit(1).alias("row")) for rows in tables)).count()
 
+    # Tables that only this batch has written hold nothing else.
+    if all(run.store.version(table.path) == 1 for table in _SUBJECTS):
+        return 1.0
     stored = count(run.store.read(table.path) for table in _SUBJECTS)
     return count(table(run) for table in _SUBJECTS) / stored if stored else 1.0
 

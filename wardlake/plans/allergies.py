@@ -98,7 +98,7 @@ def ade_rate_monthly(run: Run) -> DataFrame:
 @table(GOLD)
 def ade_patient_history(run: Run) -> DataFrame:
     """Each patient's drug events in one row."""
-    return adverse_events.patient_history(ade_events(run), run.settings.as_of.date())
+    return adverse_events.patient_history(ade_drug_events(run), run.settings.as_of.date())
 
 
 @table(GOLD)
@@ -110,13 +110,13 @@ def ade_patient_month(run: Run) -> DataFrame:
 @table(GOLD)
 def ade_top_agents(run: Run) -> DataFrame:
     """The agents behind the most drug events."""
-    return adverse_events.top_agents(ade_events(run))
+    return adverse_events.top_agents(ade_drug_events(run))
 
 
 @table(GOLD)
 def ade_patient_top_agents(run: Run) -> DataFrame:
     """Each patient's agents with the most drug events."""
-    return adverse_events.patient_top_agents(ade_events(run))
+    return adverse_events.patient_top_agents(ade_drug_events(run))
 
 
 @table(GOLD)

@@ -64,7 +64,8 @@ def readmitted_discharges(run: Run) -> DataFrame:
 @table(GOLD)
 def readmit_pairs(run: Run) -> DataFrame:
     """Each discharge with each admission in its window, as counted rows."""
-    return followup.readmit_pairs(run.held(encounter_union), run.scratch, run.settings.followup_hours)
+    readmitted = readmitted_discharges(run) if run.has(readmitted_discharges) else None
+    return followup.readmit_pairs(run.held(encounter_union), run.scratch, run.settings.followup_hours, readmitted)
 
 
 @table(GOLD)

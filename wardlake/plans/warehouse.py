@@ -4,7 +4,7 @@ import hashlib
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.frames import stack
@@ -64,7 +64,12 @@ def _load_documents(run: Run) -> None:
 # The jobs of a stage read only what earlier stages stored, so they run at the same time.
 _STAGES: dict[str, Sequence[Job]] = {
     "bronze": (csv_feed.load_csv, hl7_feed.load_hl7, publishing(*(inputs.INPUTS[name] for name in _COPIED_INPUTS))),
-    "silver documents and crosswalks": (_load_documents, identity.merge_crosswalks, identity.merge_patient_dim),
+    "silver documents and crosswalks": (
+        _load_documents,
+        identity.merge_crosswalks,
+        identity.merge_patient_dim,
+        lambda run: run.hold(identity.master_ids),
+    ),
     "silver": (
         publishing(identity.silver_patient_merge, readmission.silver_encounters, immunization.immunization_union),
         allergies.publish_silver_allergy,
@@ -85,11 +90,16 @@ _STAGES: dict[str, Sequence[Job]] = {
 @table(GOLD)
 def refresh_report(run: Run) -> DataFrame:
     """The number of rows that the store holds of each main table."""
-    def counted(stored: Table) -> DataFrame:
+
+    def marked(stored: Table) -> DataFrame:
+        return run.store.read(stored.path).select(F.lit(REPORTED_TABLES.index(stored)).alias("table"))
+
+    def counted(stored: Table) -> Column:
         names = (F.lit(stored.name).alias("table_name"), F.lit(stored.layer).alias("layer"))
-        return run.store.read(stored.path).select(*names, F.count("*").alias("row_count"))
+        return F.struct(*names, F.count_if(F.col("table") == REPORTED_TABLES.index(stored)).alias("row_count"))
 
-    return stack(*map(counted, REPORTED_TABLES)).repartition(1)
+    counts = stack(*map(marked, REPORTED_TABLES)).agg(F.array(*map(counted, REPORTED_TABLES)).alias("counts"))
+    return counts.select(F.inline("counts"))
 
 
 def refresh_warehouse(spark: SparkSession, origin: InputFolder, output_folder: str, settings: Settings) -> DataFrame:

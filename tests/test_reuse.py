@@ -3,7 +3,7 @@
 import pytest
 
 from tests.builders import values, visit
-from wardlake.plans import allergies, followup, warehouse
+from wardlake.plans import allergies, followup, readmission, scorecard, warehouse
 from wardlake.silver import identity as silver_identity
 
 # Made-up stays: repeated, without an id, without a patient, and with missing or unreadable times.
@@ -52,3 +52,12 @@ def test_a_refresh_derives_master_ids_once_and_counts_its_tables_in_one_pass(run
     assert len(index_reads) == 1
     warehouse.refresh_report(run).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_the_scorecard_derives_master_ids_once_and_pairs_visits_in_one_scan(run_over, index_reads, capsys):
+    run = run_over(encounters=STAYS)
+    assert values(scorecard.kpi_scorecard_monthly(run), "discharges", "readmission_pct") == [(1, 0.0), (5, 60.0)]
+    assert len(index_reads) == 1
+    for table in (readmission.readmission_fact, followup.readmitted_discharges):
+        table(run).explain()
+        assert capsys.readouterr().out.count("FileScan") == 1

@@ -100,6 +100,14 @@ def test_texts_that_share_a_prefix_give_few_candidates(spark, keys):
     assert candidate_terms(texts, "text", terms, "term", keys).count() == 10_000
 
 
+def test_texts_without_keys_are_scanned_once_for_their_candidates(spark, scratch):
+    texts = scratch.hold(spark.createDataFrame([("aspirin 81",), ("aspirin 81",), ("",), (None,)], "text string"))
+    terms = scratch.hold(spark.createDataFrame([("aspirin",), ("aspirin",), ("",), (None,)], "term string"))
+    candidates = candidate_terms(texts, "text", terms, "term")
+    assert candidates.collect() == [("aspirin 81", "aspirin")]
+    assert plan_of(candidates).count("FileScan parquet [text") == 1
+
+
 def test_xml_text_is_not_sorted_or_grouped(spark, sample_dir):
     plan = plan_of(ccda_feed.domain(open_run(spark, sample_dir), "vitals"))
     before_parsing = plan.partition("MapInArrow")[2]

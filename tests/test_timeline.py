@@ -6,8 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import values
 from wardlake.functions.times import DAY
 from wardlake.operators import timeline
+from wardlake.operators.intervals import count_covering
 
 
 def attached(attach, probes, events, value):
@@ -43,3 +45,26 @@ def test_answers_do_not_depend_on_which_keys_are_crowded(spark, monkeypatch, row
 
     assert answers(timeline.attach_next) == Counter((*row, min(amounts(*row[:2], 1), default=None)) for row in probes)
     assert answers(timeline.attach_totals) == Counter((*row, sum(amounts(*row[:2], -1))) for row in probes)
+
+
+@pytest.mark.parametrize(
+    ("count", "rows_per_window", "named_keys"), [(0, 1, 1), (300, 1000, 10), (300, 150, 10), (300, 1, 1)]
+)
+def test_probes_may_be_a_condition_on_the_events(spark, monkeypatch, count, rows_per_window, named_keys):
+    monkeypatch.setattr(timeline, "ROWS_PER_WINDOW", rows_per_window)
+    monkeypatch.setattr(timeline, "_MAX_NAMED_KEYS", named_keys)
+    choose, times = random.Random(4).choice, [None, *range(-100 * DAY, 100 * DAY, 25 * DAY)]
+    columns = ([1, 1, 1, 1, 2, 3, None], times, times, [None, 1, 2, 3])
+    drawn = [tuple(map(choose, columns)) for _ in range(count)]
+    rows = spark.createDataFrame(drawn, "key int, at long, until long, n int")
+    is_probe, at, until = F.col("n") > 1, F.col("at"), F.col("until")
+
+    def following(probes):
+        bounds = {"probe_time": until, "event_time": at}
+        return timeline.attach_next(probes, rows, ["key"], **bounds, values={"found": at}, count_keys=True)
+
+    def covering(probes):
+        return count_covering(probes, rows, ["key"], at=until, start=at, end=until, weights={"found": F.col("n")})
+
+    for join in (following, covering):
+        assert values(join(is_probe)) == values(join(rows.where(is_probe)))

kpi_scorecard_monthly: read shared inputs fewer times

Symptom: The scorecard scanned the same visits and rebuilt the same lookups several times.
Evidence: Both readmission measures scanned their visits four times, master ids were derived five times and contacts twice, and the rule search made its distinct texts twice.
Fix: Take the probes and events of a self-join from one scan, and compute master ids, contacts and those texts once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1166 -> 1205 s, shuffle 3.32 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.50 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 3748 -> 3637 s, shuffle 22.85 -> 24.78 GB, spill 0.00 -> 0.00 GB, read 24.53 -> 16.95 GB, longest task 38 -> 40 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1144 -> 1121 s, shuffle 3.34 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.50 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -56,9 +56,9 @@ def first_contacts(notifications: DataFrame, contacts: DataFrame, keys: Sequence
 
 def readmitted_discharges(encounters: DataFrame, hours: int = FOLLOWUP_HOURS) -> DataFrame:
     """The discharges that the same patient's admissions follow within ``hours``, with how many: ``readmissions``."""
-    discharges = with_keys(encounters, ["mpi_id", "discharge_ts"]).select(*VISIT_KEY, "discharge_ts")
-    counted = count_covering(discharges, encounters, ["mpi_id"], **_window(hours), weights={"readmissions": F.lit(1)})
-    return counted.where(F.col("readmissions") > 0)
+    visits, is_discharged = with_keys(encounters, ["mpi_id"]), F.isnotnull("discharge_ts")
+    counted = count_covering(is_discharged, visits, ["mpi_id"], **_window(hours), weights={"readmissions": F.lit(1)})
+    return counted.where(F.col("readmissions") > 0).select(*VISIT_KEY, "discharge_ts", "readmissions")
 
 
 def readmit_pairs(

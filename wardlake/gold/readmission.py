@@ -32,14 +32,15 @@ GENDER_SPELLINGS = {
 }
 
 
-def discharges(classes: DataFrame) -> DataFrame:
-    """The discharged encounters of a known class: the rows of the fact."""
+def discharges(classes: DataFrame, *carried: str) -> DataFrame:
+    """The discharged encounters of a known class: the rows of the fact, followed by the ``carried`` columns."""
     discharged = _of_known_class(classes).where(F.isnotnull("discharge_ts"))
     return discharged.select(
         "encounter_id",
         "patient_id",
         F.col("discharge_ts").alias("discharge_date"),
         F.col("class_norm").alias("origin_class"),
+        *carried,
     )
 
 
@@ -49,25 +50,25 @@ def readmission_fact(classes: DataFrame, days: int = READMISSION_DAYS) -> DataFr
     An admission counts if it is after the discharge and has a known class. The earliest one is given overall
     and per class, with a flag for each destination and for each pair of origin and destination.
     """
-    discharged = discharges(classes)
     next_times = {name: f"next_admit_ts_to_{name}" for name in CLASSES}
     followed = attach_next(
-        discharged,
+        F.isnotnull("discharge_ts"),
         _of_known_class(classes),
         ["patient_id"],
-        probe_time=wall_seconds("discharge_date") + 1,
+        probe_time=wall_seconds("discharge_ts") + 1,
         event_time=wall_seconds("admit_ts"),
         values={next_times[name]: F.when(_is_class("class_norm", name), F.col("admit_ts")) for name in CLASSES},
         count_keys=True,
     )
-    in_window = followed.withColumns(
+    discharged = discharges(followed, *next_times.values())
+    in_window = discharged.withColumns(
         {time: F.when(_within(days, "discharge_date", time), F.col(time)) for time in next_times.values()}
     ).withColumn("next_admit_ts_any", F.least(*next_times.values()))
 
     came_from = {name: _is_class("origin_class", name) for name in CLASSES}
     went_to = {name: F.isnotnull(time) for name, time in next_times.items()}
     return in_window.select(
-        *discharged.columns,
+        *discharged.drop(*next_times.values()).columns,
         flag(F.isnotnull("next_admit_ts_any")).alias("readmitted_in_30days_flag"),
         *(flag(went_to[name]).alias(f"readmit_30d_to_{name}") for name in CLASSES),
         *(

@@ -55,7 +55,7 @@ def join_covering(
 
 
 def count_covering(
-    points: DataFrame,
+    points: DataFrame | Column,
     intervals: DataFrame,
     keys: Sequence[str],
     *,
@@ -66,15 +66,22 @@ def count_covering(
 ) -> DataFrame:
     """Give each point the sum of each weight over the intervals that cover it, without listing them.
 
-    An interval adds its weights where it starts and takes them away after it ends.
+    An interval adds its weights where it starts and takes them away after it ends. Points that are themselves rows
+    of ``intervals`` may be given as a condition on those, which spares them a scan of their own.
     """
     edges = F.array(
         F.struct(start.alias("_edge"), F.lit(1).alias("_sign")),
         F.struct((end + 1).alias("_edge"), F.lit(-1).alias("_sign")),
     )
-    steps = intervals.where(start <= end).select("*", F.inline(edges))
+    if isinstance(points, Column):
+        # A row without a valid interval may still be a point. It asks once, along with its first edge.
+        steps = intervals.select("*", F.inline(edges)).withColumn("_edge", F.when(start <= end, F.col("_edge")))
+        points = points & (F.col("_sign") == 1)
+    else:
+        steps = intervals.where(start <= end).select("*", F.inline(edges))
     signed = {name: weight * F.col("_sign") for name, weight in weights.items()}
-    return attach_totals(points, steps, keys, probe_time=at, event_time=F.col("_edge"), values=signed, count_keys=True)
+    sums = attach_totals(points, steps, keys, probe_time=at, event_time=F.col("_edge"), values=signed, count_keys=True)
+    return sums.drop("_edge", "_sign")
 
 
 def least_covering(

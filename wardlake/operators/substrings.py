@@ -31,11 +31,11 @@ def candidate_terms(rows: DataFrame, text: str, terms: DataFrame, term: str, key
 
     def pieces_of(table: DataFrame, column: str, cuts: Column) -> DataFrame:
         # Pieces carry a hash in place of their text, or a long text would be shuffled once per character.
-        cut = unnest(table.select(column).distinct(), F.array_distinct(cuts), "_piece")
+        cut = unnest(_distinct(table, [column]), F.array_distinct(cuts), "_piece")
         return cut.select(F.xxhash64(column).alias("_hash"), "_piece")
 
     def with_pieces(table: DataFrame, column: str, pieces: DataFrame) -> DataFrame:
-        hashed = with_keys(table, [*keys, column]).select(*keys, column, F.xxhash64(column).alias("_hash")).distinct()
+        hashed = _distinct(table, [*keys, column]).withColumn("_hash", F.xxhash64(column))
         return lookup(hashed, pieces, ["_hash"], "inner").drop("_hash")
 
     in_texts = pieces_of(rows, text, F.concat(*(_cuts(text, n) for n in _PIECE_LENGTHS)))
@@ -46,5 +46,9 @@ def candidate_terms(rows: DataFrame, text: str, terms: DataFrame, term: str, key
     return lookup(asked, with_pieces(terms, term, anchors), [*keys, "_piece"], "inner").drop("_piece")
 
 
+def _distinct(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return with_keys(table, columns).select(*columns).distinct()
+
+
 def _cuts(column: str, length: int) -> Column:
     return F.regexp_extract_all(column, F.lit(f"(?s)(?=(.{{{length}}}))"), 1)

@@ -7,10 +7,15 @@ the timeline and once to receive the answers, so they should come from a stored
 Blocks take several shuffles, and only crowded keys need them. With ``count_keys`` a job finds those keys at once,
 and all others are settled by one window, in one shuffle. The answers are the same.
 
+To join a table with itself, give ``probes`` as a condition on ``events``. The count and the window then scan the table
+once each, and not once for each side.
+
 Times are given as columns of whole seconds.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +32,7 @@ _MAX_NAMED_KEYS = 1000
 
 
 def attach_next(
-    probes: DataFrame,
+    probes: DataFrame | Column,
     events: DataFrame,
     keys: Sequence[str],
     *,
@@ -45,7 +50,7 @@ def attach_next(
 
 
 def attach_totals(
-    probes: DataFrame,
+    probes: DataFrame | Column,
     events: DataFrame,
     keys: Sequence[str],
     *,
@@ -60,7 +65,7 @@ def attach_totals(
 
 
 def _attach(
-    probes: DataFrame,
+    probes: DataFrame | Column,
     events: DataFrame,
     keys: Sequence[str],
     probe_time: Column,
@@ -73,15 +78,19 @@ def _attach(
     """Give each probe the ``aggregate`` of each value up to its time. ``running`` is the same aggregate, by blocks."""
     moment = [*keys, "_second"]
     named = [value.alias(name) for name, value in values.items()]
+    is_self_join = isinstance(probes, Column)
     sides = (
-        probes.withColumn("_second", probe_time),
+        (events.where(probes) if is_self_join else probes).withColumn("_second", probe_time),
         with_keys(events.select(*keys, event_time.alias("_second"), *named), moment),
     )
+    if is_self_join:
+        both = _in_both_roles(probes, events, keys, probe_time, event_time, values)
+    else:
+        both = stack(sides[0].withColumn("_is_probe", F.lit(True)), sides[1])
 
-    def in_one_window(asking: DataFrame, happened: DataFrame) -> DataFrame:
+    def in_one_window(marks: DataFrame) -> DataFrame:
         # A probe without a time sorts before every event.
         so_far = Window.partitionBy(*keys).orderBy("_second").rangeBetween(Window.unboundedPreceding, 0)
-        marks = stack(asking.withColumn("_is_probe", F.lit(True)), happened)
         answered = marks.withColumns({name: aggregate(name).over(so_far) for name in values})
         return answered.where("_is_probe").drop("_second", "_is_probe")
 
@@ -94,14 +103,33 @@ def _attach(
     if not count_keys:
         return in_blocks(*sides)
     # A key must have the same hash on both sides, even if one has it in a wider type.
-    both = stack(*(side.select(*moment) for side in sides))
     key_hash = F.xxhash64(F.struct(*(F.col(key).cast(both.schema[key].dataType) for key in keys)))
     sizes = both.groupBy(key_hash.alias("key_hash")).count()
     crowded = [row.key_hash for row in sizes.where(F.col("count") > ROWS_PER_WINDOW).take(_MAX_NAMED_KEYS + 1)]
     if not crowded:
-        return in_one_window(*sides)
+        return in_one_window(both)
     if len(crowded) > _MAX_NAMED_KEYS:
         return in_blocks(*sides)
     is_crowded = key_hash.isin(crowded)
-    ordinary = in_one_window(*(side.where(~is_crowded) for side in sides))
+    ordinary = in_one_window(both.where(~is_crowded))
     return ordinary.unionByName(in_blocks(*(side.where(is_crowded) for side in sides)))
+
+
+def _in_both_roles(
+    probes: Column,
+    rows: DataFrame,
+    keys: Sequence[str],
+    probe_time: Column,
+    event_time: Column,
+    values: Mapping[str, Column],
+) -> DataFrame:
+    """Each row as a probe with its own columns, if it is one, and as an event with ``values``, if it is one."""
+    is_probe = F.col("_is_probe")
+    is_event = reduce(and_, map(F.isnotnull, [*keys, event_time]))
+    roles = rows.withColumn("_is_probe", F.explode(F.array(F.when(probes, True), F.when(is_event, False))))
+    return roles.where(is_probe.isNotNull()).select(
+        *(name if name in keys else F.when(is_probe, F.col(name)).alias(name) for name in rows.columns),
+        F.when(is_probe, probe_time).otherwise(event_time).alias("_second"),
+        is_probe,
+        *(F.when(~is_probe, value).alias(name) for name, value in values.items()),
+    )

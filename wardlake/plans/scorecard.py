@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wardlake.gold.scorecard import monthly_scorecard
-from wardlake.plans import allergies, followup, immunization, med_errors, readmission
+from wardlake.plans import allergies, followup, identity, immunization, med_errors, readmission
 from wardlake.plans.parsing import parse_once
 from wardlake.plans.run import GOLD, Run, table
 
@@ -22,5 +22,6 @@ def kpi_scorecard_monthly(run: Run) -> DataFrame:
     segments = sorted({*followup.SEGMENTS, *med_errors.SEGMENTS})
     domains = sorted({*followup.DOMAINS, *med_errors.DOMAINS, "immunizations"})
     parse_once(run, segments, domains)
-    run.hold(readmission.silver_encounters, allergies.silver_allergy)
+    run.hold(identity.master_ids)
+    run.hold(readmission.silver_encounters, allergies.silver_allergy, followup.post_discharge_contacts)
     return monthly_scorecard(*run.for_each(_MEASURES, run.rows))
